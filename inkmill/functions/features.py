@@ -1,6 +1,6 @@
 """The forms that an ``image`` column can take, and how models read them.
 
-* ``ARRAY<DOUBLE>`` holds ready features.
+* ``ARRAY<DOUBLE>`` and MLlib vectors hold ready features.
 * ``ARRAY<INT>`` and ``BINARY`` hold raw pixels. They stand for the standard normalisation of
   those pixels modulo 256, which is looked up only inside the task that needs it.
 * The struct made by ``compact`` holds ready features in as few bytes as is lossless.
@@ -11,7 +11,7 @@ the compact forms.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegralType
@@ -38,16 +38,8 @@ def feature_matrix(images: ArrowColumn) -> np.ndarray:
         if values.dtype.kind == "f":
             return values.astype(np.float64, copy=False)
         return FEATURE_OF_BYTE[values.astype(np.uint8, copy=False)]
-    pixels, doubles = images.flatten()
-    if not pixels.null_count:
-        return feature_matrix(pixels)
-    wide = pixels.is_null().to_numpy(zero_copy_only=False)
-    exact = to_matrix(doubles.drop_null()).view(np.float64)
-    features = np.empty((len(images), exact.shape[1]))
-    features[wide] = exact
-    if not wide.all():
-        features[~wide] = feature_matrix(pixels.drop_null())
-    return features
+    is_compact = images.type.field(0).name == "pixels"
+    return _unpack_features(images) if is_compact else _unpack_vectors(images)
 
 
 def restored_matrix(images: ArrowColumn) -> np.ndarray:
@@ -58,11 +50,9 @@ def restored_matrix(images: ArrowColumn) -> np.ndarray:
 def compact(samples: DataFrame, column: str = "image") -> DataFrame:
     """Store an image column in its smallest lossless form. Raw pixels become ``BINARY``."""
     kind = samples.schema[column].dataType
-    if isinstance(kind, VectorUDT):
-        return compact(samples.withColumn(column, vector_to_array(column)), column)
-    if not isinstance(kind, ArrayType):
+    if not isinstance(kind, ArrayType | VectorUDT):
         return samples
-    if isinstance(kind.elementType, IntegralType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, IntegralType):
         return convert_column(samples, column, _pack_pixels, f"{column} BINARY")
     result = f"{column} STRUCT<pixels: BINARY, doubles: BINARY>"
     return convert_column(samples, column, _pack_features, result)
@@ -116,3 +106,27 @@ def _pack_features(images: pa.Array) -> pa.Array:
         ],
         ["pixels", "doubles"],
     )
+
+
+def _unpack_features(images: pa.StructArray) -> np.ndarray:
+    pixels, doubles = images.flatten()
+    if not pixels.null_count:
+        return feature_matrix(pixels)
+    wide = pixels.is_null().to_numpy(zero_copy_only=False)
+    exact = to_matrix(doubles.drop_null()).view(np.float64)
+    features = np.empty((len(images), exact.shape[1]))
+    features[wide] = exact
+    if not wide.all():
+        features[~wide] = feature_matrix(pixels.drop_null())
+    return features
+
+
+def _unpack_vectors(images: pa.StructArray) -> np.ndarray:
+    """MLlib vectors as Arrow carries them: only sparse ones have a size and indices."""
+    _, sizes, indices, values = images.flatten()
+    if sizes.null_count == len(images):
+        return to_matrix(values)
+    features = np.zeros((len(images), sizes.drop_null()[0].as_py()))
+    for row, places, entries in zip(features, indices, values):
+        row[places.values.to_numpy() if places.is_valid else ...] = entries.values.to_numpy()
+    return features

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.arrow import to_matrix
 from inkmill.functions.features import compact, feature_matrix
 from inkmill.models.centers import MAX_CENTERS, Centers, ClusterTotals, nearest
+from inkmill.models.seeding import good_start, plus_plus
 from inkmill.operators.groups import GroupSizes, map_groups_on_cluster
 from inkmill.operators.naming import apply_names, majority_labels
 from inkmill.operators.scoring import score_features
@@ -28,8 +29,6 @@ MODEL_SCHEMA = "cluster_no INT, center ARRAY<DOUBLE>, n_seen BIGINT, majority_la
 
 # The size of the uniform sample among which starting centers are chosen.
 SEED_ROWS = 1024
-# A full fit starts from the best of this many fits to that sample.
-RESTARTS = 3
 # Lloyd's algorithm stops when a step lowers the inertia by less than this share.
 TOLERANCE = 2e-3
 MAX_STEPS = 100
@@ -92,7 +91,7 @@ def seed_centers(samples: DataFrame, n_clusters: int,
     if drawn.num_rows < n_clusters:
         return None, None
     features = feature_matrix(drawn["image"])
-    chosen = _plus_plus(features, n_clusters, np.random.default_rng(seed))
+    chosen = plus_plus(features, n_clusters, np.random.default_rng(seed))
     return Centers.fresh(features[chosen]), drawn.take(chosen)
 
 
@@ -116,7 +115,7 @@ def fit_centers(samples: DataFrame, sizes: Sequence[int], seed: int = 0) -> list
     drawn = draw_rows(samples, _sample_size(max(sizes)), seed)
     rng = np.random.default_rng(seed)
     sizes = [size for size in sizes if size <= drawn.num_rows]
-    models = [_fit_sample(feature_matrix(drawn["image"]), size, rng) for size in sizes]
+    models = [Centers.fresh(good_start(feature_matrix(drawn["image"]), k, rng)) for k in sizes]
     losses = dict.fromkeys(range(len(models)), math.inf)
     for _ in range(MAX_STEPS):
         if not losses:
@@ -157,39 +156,3 @@ def _sample_size(n_clusters: int) -> int:
     if not 1 <= n_clusters <= MAX_CENTERS:
         raise ValueError(f"n_clusters must be from 1 to {MAX_CENTERS}, not {n_clusters}")
     return max(SEED_ROWS, 3 * n_clusters)
-
-
-def _plus_plus(features: np.ndarray, n_clusters: int, rng: np.random.Generator) -> list[int]:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws each time."""
-    norms = np.einsum("ij,ij->i", features, features)
-
-    def sq_distances(rows: np.ndarray) -> np.ndarray:
-        scale = norms[rows, None] + norms
-        distances = scale - 2 * (features[rows] @ features.T)
-        return np.where(distances > 1e-12 * scale, distances, 0.0)
-
-    chosen = [int(rng.integers(len(features)))]
-    closest = sq_distances(np.array(chosen))[0]
-    while len(chosen) < n_clusters and closest.any():
-        draws = rng.choice(len(features), 2 + int(math.log(n_clusters)), p=closest / closest.sum())
-        outcomes = np.minimum(closest, sq_distances(draws))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(int(draws[best]))
-        closest = outcomes[best]
-    # With fewer different images than clusters, the rest are copies.
-    spare = np.setdiff1d(np.arange(len(features)), chosen)
-    return chosen + spare[:n_clusters - len(chosen)].tolist()
-
-
-def _fit_sample(features: np.ndarray, n_clusters: int, rng: np.random.Generator) -> Centers:
-    attempts = []
-    for _ in range(RESTARTS):
-        centers, loss = Centers.fresh(features[_plus_plus(features, n_clusters, rng)]), math.inf
-        for _ in range(MAX_STEPS):
-            vector = ClusterTotals.vector_of(features, centers.vectors)
-            totals = ClusterTotals.from_vector(vector, n_clusters)
-            centers, previous, loss = centers.recenter(totals), loss, totals.inertia.sum()
-            if loss >= (1 - TOLERANCE) * previous:
-                break
-        attempts.append((loss, centers))
-    return min(attempts, key=lambda attempt: attempt[0])[1]

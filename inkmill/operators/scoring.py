@@ -120,5 +120,5 @@ def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str],
         results = load(model)(members) if members.num_rows else []
         return pa.concat_tables([layout.arrow_schema.empty_table(), *results])
 
-    keys = [*by, "_slice"]
-    return slices.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(score, layout.schema)
+    left, right = (side.drop("group_rows").groupBy(*by, "_slice") for side in (slices, copies))
+    return left.cogroup(right).applyInArrow(score, layout.schema)

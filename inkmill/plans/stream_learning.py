@@ -54,9 +54,9 @@ def stream_custom_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return _train(_lines(spark, data_dir), model, out, intake).drop("objective")
 
 
-def stream_socket_train(spark: SparkSession, data_dir: str | None, output_dir: str | None = None,
-                        *, host: str | None = None, port: int = DEFAULT_PORT,
-                        model: Learner = LinearSvm(),
+def stream_socket_train(spark: SparkSession, data_dir: str | None = None,
+                        output_dir: str | None = None, *, host: str | None = None,
+                        port: int = DEFAULT_PORT, model: Learner = LinearSvm(),
                         batch_seconds: float = BATCH_SECONDS) -> DataFrame:
     """Train on the lines of a TCP connection, cut by the wall clock, until the query is stopped.
 
@@ -64,6 +64,8 @@ def stream_socket_train(spark: SparkSession, data_dir: str | None, output_dir: s
     Without ``host`` no connection is made: the job rehearses on the bare payloads of the stored
     lines, each of which counts as it would on a socket, and ends with them.
     """
+    if not host and not data_dir:
+        raise ValueError("give either the host of a sender or a data_dir with stored lines")
     out = Workspace.for_job(spark, "stream_socket_train", output_dir)
     lines = socket_lines(spark, host, port) if host else _lines(spark, data_dir).select("payload")
     intake = Intake(batch_seconds=batch_seconds, by_trigger=True, live=bool(host))

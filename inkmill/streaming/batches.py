@@ -93,7 +93,7 @@ class Arrival:
         """
         table = _report_table(self.out)
         scored = self.changed if batch_ids is None else batch_ids
-        due = unlisted_batches(table, self.span, scored)
+        due = unlisted_batches(table, self.trigger, self.span, scored)
         rows = due.join(scores, "batch_id", "left").fillna(0, ["n_rows"])
         table.replace(due, rows.to(StructType.fromDDL(self.report_schema)), self.trigger)
 
@@ -141,12 +141,13 @@ def read_reports(out: Workspace, schema: str) -> DataFrame:
     return _report_table(out).read(schema)
 
 
-def unlisted_batches(table: KeyedTable, span: tuple[int, int],
+def unlisted_batches(table: KeyedTable, trigger: int, span: tuple[int, int],
                      anyway: Sequence[int] = ()) -> DataFrame:
     """The ``batch_id`` values that a table without gaps needs in order to cover ``span``, too."""
     spark, (first, last) = table.out.spark, span
     low = high = None
-    if table.out.is_complete(table.name):
+    # A repeat of the first trigger starts the table anew, whatever the first try has written.
+    if trigger:
         low, high = table.read("batch_id BIGINT").agg(F.min("batch_id"), F.max("batch_id")).first()
     if low is None:
         return spark.range(first, last + 1, numPartitions=1).toDF("batch_id")

@@ -34,7 +34,7 @@ def count_batches(lines: DataFrame, out: Workspace, batch_seconds: float = BATCH
         counts = combine(counted)
         span = counted.agg(F.min("batch_id"), F.max("batch_id")).first()
         if span[0] is not None:
-            passed = unlisted_batches(table, span).withColumn("split", both_splits())
+            passed = unlisted_batches(table, trigger, span).withColumn("split", both_splits())
             counts = counts.unionByName(passed, allowMissingColumns=True)
         table.accumulate(counts, combine, trigger)
 
