@@ -59,17 +59,19 @@ def split_by(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.T
     if not keys:
         yield (), table
         return
-    codes = np.stack([
-        as_array(table[key]).dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for key in keys
-    ])
-    order = np.lexsort(codes)
-    starts = np.flatnonzero(np.diff(codes[:, order]).any(axis=0)) + 1
-    for places in np.split(order, starts):
-        rows = table.take(places) if len(starts) else table
+    table = table.combine_chunks()
+    order, starts = _runs(table.select(keys))
+    for places in np.split(order, starts[1:]):
+        rows = table.take(places) if len(starts) > 1 else table
         yield tuple(rows[key][0].as_py() for key in keys), rows
 
 
+def count_copies(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The different rows of a non-empty table without lists, and how often each occurs."""
+    order, starts = _runs(table.flatten())
+    return table.take(order[starts]), np.diff(starts, append=len(order))
+
+
 def repeat_keys(table: pa.Table, keys: Sequence[str], n_rows: int) -> dict[str, pa.Array]:
     """The key columns of a group's rows, at the length of the group's result."""
     return {key: pa.repeat(table[key][0], n_rows) for key in keys}
@@ -105,14 +107,26 @@ class Layout:
 
 
 def map_tables(frame: DataFrame, function: Callable[[pa.Table], Iterator[pa.Table]],
-               layout: Layout) -> DataFrame:
-    """Replace each non-empty Arrow batch of ``frame`` by the tables that ``function`` yields."""
+               layout: Layout, min_bytes: int = 0) -> DataFrame:
+    """Replace each non-empty Arrow batch of ``frame`` by the tables that ``function`` yields.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Consecutive batches are passed as one table until that has ``min_bytes``.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting = []
         for batch in batches:
-            if batch.num_rows:
-                for table in function(pa.Table.from_batches([batch])):
-                    yield from table.to_batches()
+            waiting += [batch] if batch.num_rows else []
+            if sum(each.nbytes for each in waiting) > min_bytes:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gather(batches):
+            for table in function(rows):
+                yield from table.to_batches()
 
     return frame.mapInArrow(run, layout.schema)
 
@@ -134,3 +148,13 @@ def convert_column(frame: DataFrame, column: str, convert: Callable[[pa.Array],
             yield layout.extend(rows, {name: convert(values)})
 
     return map_tables(frame, run, layout)
+
+
+def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order that puts equal rows next to each other, and where each run starts in it."""
+    codes = np.stack([
+        as_array(column).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        for column in table.columns
+    ])
+    order = np.lexsort(codes)
+    return order, np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))

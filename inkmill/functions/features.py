@@ -42,9 +42,15 @@ def feature_matrix(images: ArrowColumn) -> np.ndarray:
     return _unpack_features(images) if is_compact else _unpack_vectors(images)
 
 
+def pixel_scale(features: np.ndarray, mean: float = PIXEL_MEAN,
+                std: float = PIXEL_STD) -> np.ndarray:
+    """``images.denormalize`` for a matrix."""
+    return (features * std + mean) * 255.0
+
+
 def restored_matrix(images: ArrowColumn) -> np.ndarray:
     """An image column's features turned back into pixels, truncated like ``images.restore``."""
-    return _pixel_scale(feature_matrix(images)).astype(np.int32)
+    return pixel_scale(feature_matrix(images)).astype(np.int32)
 
 
 def compact(samples: DataFrame, column: str = "image") -> DataFrame:
@@ -82,10 +88,6 @@ def with_feature_vectors(samples: DataFrame) -> DataFrame:
     return with_feature_arrays(samples).withColumn("image", array_to_vector("image"))
 
 
-def _pixel_scale(features: np.ndarray) -> np.ndarray:
-    return (features * PIXEL_STD + PIXEL_MEAN) * 255.0
-
-
 def _pack_pixels(images: pa.Array) -> pa.Array:
     return binary_column(to_matrix(images).astype(np.uint8))
 
@@ -97,7 +99,7 @@ def _unpack_pixels(images: pa.Array) -> pa.Array:
 def _pack_features(images: pa.Array) -> pa.Array:
     """Bytes for the images that are exactly normalised bytes, and doubles for all others."""
     features = feature_matrix(images)
-    pixels = np.clip(np.rint(_pixel_scale(features)), 0, 255).astype(np.uint8)
+    pixels = np.clip(np.rint(pixel_scale(features)), 0, 255).astype(np.uint8)
     lossless = (FEATURE_OF_BYTE[pixels] == features).all(axis=1)
     return pa.StructArray.from_arrays(
         [

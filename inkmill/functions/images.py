@@ -21,10 +21,9 @@ def map_grid(grid: Column, function: Callable[[Column], Column]) -> Column:
     return F.transform(grid, lambda row: F.transform(row, lambda value: function(value)))
 
 
-def count_in_grid(grid: Column, condition: Callable[[Column], Column]) -> Column:
-    """The number of values in a grid's non-null rows that meet ``condition``."""
-    values = F.flatten(F.array_compact(grid))
-    return F.coalesce(F.array_size(F.filter(values, lambda value: condition(value))), F.lit(0))
+def grid_values(grid: Column) -> Column:
+    """All values of a grid's non-null rows, whatever its shape."""
+    return F.flatten(F.array_compact(grid))
 
 
 def wrap_byte(integer: Column) -> Column:

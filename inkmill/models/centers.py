@@ -1,6 +1,7 @@
 """The state of a k-means model, and the steps that change it."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,14 @@ MAX_CENTERS = 16_384
 STARVED_PERCENT = 1
 
 
+class ClusterTotals(NamedTuple):
+    """Per center: the number of rows nearest to it, their squared distances and their sum."""
+
+    n_rows: np.ndarray
+    inertia: np.ndarray
+    sums: np.ndarray
+
+
 @dataclass(frozen=True)
 class Centers:
     """Centers by ascending ``cluster_no``, and how many rows each has absorbed."""
@@ -59,14 +68,14 @@ class Centers:
         """The same as a DataFrame."""
         return spark.createDataFrame(self.to_table(**columns)).coalesce(1)
 
-    def fold(self, totals: "ClusterTotals") -> "Centers":
+    def fold(self, totals: ClusterTotals) -> "Centers":
         """Take a batch into the running means (Sculley, 2010). Centers without rows stay."""
         n_seen = self.n_seen + totals.n_rows
         means = (self.n_seen[:, None] * self.vectors + totals.sums) / np.maximum(n_seen, 1)[:, None]
         vectors = np.where(totals.n_rows[:, None] > 0, means, self.vectors)
         return replace(self, vectors=vectors, n_seen=n_seen)
 
-    def recenter(self, totals: "ClusterTotals") -> "Centers":
+    def recenter(self, totals: ClusterTotals) -> "Centers":
         """One step of Lloyd's algorithm: like ``fold``, but forgetting all earlier rows."""
         return replace(self, n_seen=np.zeros_like(self.n_seen)).fold(totals)
 
@@ -83,29 +92,6 @@ class Centers:
         return replace(self, vectors=vectors, n_seen=n_seen)
 
 
-@dataclass(frozen=True)
-class ClusterTotals:
-    """Per center: the number of rows nearest to it, their squared distances and their sum."""
-
-    n_rows: np.ndarray
-    inertia: np.ndarray
-    sums: np.ndarray
-
-    @staticmethod
-    def vector_of(features: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The totals of some rows as one vector, to which those of other rows can be added."""
-        index, sq_distance = nearest(features, vectors)
-        membership = (index == np.arange(len(vectors))[:, None]).astype(np.float64)
-        columns = [membership.sum(axis=1), membership @ sq_distance, membership @ features]
-        return np.column_stack(columns).reshape(-1)
-
-    @classmethod
-    def from_vector(cls, vector: np.ndarray, n_centers: int) -> "ClusterTotals":
-        """Read a sum of ``vector_of`` results."""
-        matrix = vector.reshape(n_centers, -1)
-        return cls(matrix[:, 0].astype(np.int64), matrix[:, 1], matrix[:, 2:])
-
-
 def nearest(features: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of each row's nearest vector, the first on a tie, and the squared distance."""
     norms = np.einsum("ij,ij->i", vectors, vectors)

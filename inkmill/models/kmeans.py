@@ -6,7 +6,7 @@ centers, which is what carrying a model from batch to batch needs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,13 +52,16 @@ def cluster_totals(samples: DataFrame, models: Sequence[Centers]) -> list[Cluste
     """What each of several models makes of ``samples``, in one pass over them."""
     matrices = [model.vectors for model in models]
 
-    def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
-        features = feature_matrix(batch["image"])
-        return [ClusterTotals.vector_of(features, vectors) for vectors in matrices]
+    def totals_of(features: np.ndarray) -> Iterator[tuple]:
+        for vectors in matrices:
+            index, sq_distance = nearest(features, vectors)
+            members = index == np.arange(len(vectors))[:, None]
+            yield members.sum(axis=1), members @ sq_distance, members.astype(float) @ features
 
-    nothing = [np.zeros(vectors.size + 2 * len(vectors)) for vectors in matrices]
-    sums = sum_batches(samples.select("image"), summarize) or nothing
-    return [ClusterTotals.from_vector(total, len(each)) for total, each in zip(sums, matrices)]
+    sums = sum_batches(
+        samples.select("image"), lambda batch: totals_of(feature_matrix(batch["image"]))
+    )
+    return [ClusterTotals(*totals) for totals in sums or totals_of(matrices[0][:0])]
 
 
 def update(samples: DataFrame, centers: Centers) -> tuple[Centers, np.ndarray]:

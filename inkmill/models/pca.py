@@ -37,13 +37,13 @@ class Moments:
     def of(cls, samples: DataFrame) -> "Moments":
         """Measure the ``image`` column of ``samples``."""
 
-        def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
+        def summarize(batch: pa.RecordBatch) -> list[tuple]:
             features = feature_matrix(batch["image"])
             products = (features.T @ features)[np.tri(features.shape[1], dtype=bool)]
-            return [np.array([len(features)]), features.sum(axis=0), products]
+            return [(len(features), features.sum(axis=0), products)]
 
         totals = sum_batches(samples.select("image"), summarize)
-        return cls(int(totals[0][0]), *totals[1:]) if totals else cls()
+        return cls(*totals[0]) if totals else cls()
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "Moments":

@@ -2,8 +2,8 @@
 
 A plain window over a group sorts all of its rows in one task. Here rows are cut into blocks by
 the leading bits of their id. A window runs within each block, and the totals of the earlier
-blocks are added to it. Those are running totals themselves and are found in the same way, so no
-window spans more than 2**18 ids, however the ids are distributed.
+blocks are added to it. Those are running totals themselves. If there can be many of them, they
+are found in the same way, so every window is bounded however the ids are distributed.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of a 64-bit id that each level resolves. The 17 bits left over form the top level.
-LEVEL_BITS = (12, 18, 17)
+# A block of rows spans 2**12 ids. Windows over the much narrower block totals span 2**18.
+ROW_BITS = 12
+TOTAL_BITS = 18
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str],
@@ -21,9 +22,13 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str],
 
     They are its sums over the earlier rows and over all rows of the same ``by`` group. The
     ``order`` columns must identify a row within its group, and the first must be an integer.
-    Neither they nor the ``by`` columns may be null.
+    Neither they nor the ``by`` columns may be null. These columns are read more than once.
     """
-    return _running_totals(rows, list(by), list(order), list(amounts), LEVEL_BITS)
+    low, high = rows.selectExpr(f"min({order[0]})", f"max({order[0]})").first()
+    level_bits = [ROW_BITS]
+    while low is not None and (high - low) >> sum(level_bits) >> TOTAL_BITS:
+        level_bits.append(TOTAL_BITS)
+    return _running_totals(rows, list(by), list(order), list(amounts), level_bits)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

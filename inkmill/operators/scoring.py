@@ -20,21 +20,28 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 # Rows that meet one copy of their model when the model table is larger than that.
 ROWS_PER_SLICE = 8192
 
-Scorer = Callable[[pa.Table], Iterable[pa.Table]]
+# Rows of many groups are scored in larger batches, so that each model gets enough at a time.
+GROUPED_BATCH_BYTES = 24 << 20
 
+# Images that are expanded to doubles at a time.
+ROWS_PER_PRODUCT = 1024
 
-def apply_models(rows: DataFrame, models: DataFrame, by: Sequence[str],
-                 load: Callable[[pa.Table], Scorer], layout: Layout) -> DataFrame:
-    """Pass the rows of each ``by`` group through ``load(the group's rows of models)``.
+# From a group's model rows and some of its sample rows to result tables.
+Scorer = Callable[[pa.Table, pa.Table], Iterable[pa.Table]]
 
-    A group without a model gets an empty table to load. The model table is measured first. If it
+
+def apply_models(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
+                 layout: Layout) -> DataFrame:
+    """Pass the rows of each ``by`` group, with that group's rows of ``models``, to ``scorer``.
+
+    A group without a model gets an empty model table. The model table is measured first. If it
     is small enough it is broadcast, and the rows stay where they are. Otherwise each group's rows
     are cut into slices of a bounded size, and every slice meets a copy of the group's model.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _measure(models) > limit:
-        return _apply_by_shuffle(rows, models, by, load, layout)
+        return _apply_by_shuffle(rows, models, by, scorer, layout)
 
     table = models.toArrow()
     no_model = table.schema.empty_table()
@@ -42,9 +49,9 @@ def apply_models(rows: DataFrame, models: DataFrame, by: Sequence[str],
 
     def score(batch: pa.Table) -> Iterator[pa.Table]:
         for key, members in split_by(batch, by):
-            yield from load(shared.value.get(key, no_model))(members)
+            yield from scorer(shared.value.get(key, no_model), members)
 
-    return map_tables(rows, score, layout)
+    return map_tables(rows, score, layout, GROUPED_BATCH_BYTES if by else 0)
 
 
 def score_features(samples: DataFrame, models: DataFrame, by: Sequence[str], per: Sequence[str],
@@ -62,18 +69,19 @@ def score_features(samples: DataFrame, models: DataFrame, by: Sequence[str], per
     added = StructType([models.schema[name] for name in per] + StructType.fromDDL(result).fields)
     layout = Layout(samples, kept, added)
 
-    def load(table: pa.Table) -> Scorer:
-        def scorer(rows: pa.Table) -> Iterator[pa.Table]:
-            if not table.num_rows:
-                yield layout.extend(rows, {})
+    def scorer(table: pa.Table, members: pa.Table) -> Iterator[pa.Table]:
+        if not table.num_rows:
+            yield layout.extend(members, {})
+            return
+        variants = [model for _, model in split_by(table, per)]
+        for start in range(0, members.num_rows, ROWS_PER_PRODUCT):
+            rows = members.slice(start, ROWS_PER_PRODUCT)
             features = feature_matrix(rows["image"])
-            for _, model in split_by(table, per):
+            for model in variants:
                 names = repeat_keys(model, per, rows.num_rows)
                 yield layout.extend(rows, {**names, **score(model, features)})
 
-        return scorer
-
-    return apply_models(samples, models, by, load, layout)
+    return apply_models(samples, models, by, scorer, layout)
 
 
 def first_best(estimates: np.ndarray, slack: np.ndarray,
@@ -105,8 +113,8 @@ def _measure(models: DataFrame) -> int:
     return models.selectExpr(f"8 * coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
-def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str],
-                      load: Callable[[pa.Table], Scorer], layout: Layout) -> DataFrame:
+def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
+                      layout: Layout) -> DataFrame:
     # The draw is stored with the rows, so a retried task sends each of them to the same slice.
     rows = materialize(compact(rows).withColumn("_draw", F.rand()))
     sizes = GroupSizes.of(rows, by)
@@ -117,7 +125,7 @@ def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str],
     )
 
     def score(members: pa.Table, model: pa.Table) -> pa.Table:
-        results = load(model)(members) if members.num_rows else []
+        results = scorer(model, members) if members.num_rows else []
         return pa.concat_tables([layout.arrow_schema.empty_table(), *results])
 
     left, right = (side.drop("group_rows").groupBy(*by, "_slice") for side in (slices, copies))

@@ -1,83 +1,87 @@
-"""Summing fixed-size statistics over a table: the step that distributed learners repeat."""
+"""Summing model-sized statistics over a table: the step that distributed learners repeat."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.functions.arrow import Layout, split_by, to_matrix
+from inkmill.functions.arrow import Layout, split_by
 from inkmill.operators.groups import map_groups_in_tasks
 
 # The most partial sums of one statistic that are ever added up in one place.
 FAN_IN = 32
 
-Summarize = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+# A tuple of numbers, arrays or lists. Two of them are added part by part with ``+``.
+Statistic = tuple
+Finish = Callable[[int, Statistic], Statistic]
 
 
-def sum_partitions(rows: DataFrame, summarize: Summarize,
-                   finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
-                   fan_in: int = FAN_IN) -> list[np.ndarray]:
-    """Add up the vectors that ``summarize`` makes of each non-empty partition of ``rows``.
+def sum_partitions(rows: DataFrame,
+                   summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[Statistic]],
+                   finish: Finish | None = None, fan_in: int = FAN_IN) -> list[Statistic]:
+    """Add up the statistics that ``summarize`` makes of each partition of ``rows``.
 
-    ``summarize`` returns the same number of vectors, of the same lengths, for every partition.
-    They are added in a tree, so neither a task nor the caller receives more than ``fan_in`` of a
-    kind. ``finish(i, total)`` runs in the task that holds the i-th total, and only its result is
-    returned. A table without rows gives an empty list.
+    ``summarize`` returns the same kinds of statistics in the same order for every partition, or
+    none for an empty one. They are added in a tree, so neither a task nor the caller receives
+    more than ``fan_in`` of a kind. ``finish(i, total)`` runs in the task that holds the i-th
+    total, and only its result is returned. A table without rows gives an empty list.
     """
-    layout = Layout(rows, [], "statistic INT, source INT, vector BINARY")
+    layout = Layout(rows, [], "kind INT, source INT, statistic BINARY")
 
-    def partial(statistic: int, source: int, vector: np.ndarray) -> pa.Table:
-        content = np.asarray(vector, np.float64).tobytes()
-        return layout.table({"statistic": [statistic], "source": [source], "vector": [content]})
+    def partial(kind: int, source: int, statistic: Statistic) -> pa.Table:
+        content = pickle.dumps(statistic, pickle.HIGHEST_PROTOCOL)
+        return layout.table({"kind": [kind], "source": [source], "statistic": [content]})
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        filled = (batch for batch in batches if batch.num_rows)
-        for statistic, vector in enumerate(summarize(filled)):
-            yield from partial(statistic, source, vector).to_batches()
+        for kind, statistic in enumerate(summarize(batch for batch in batches if batch.num_rows)):
+            yield from partial(kind, source, statistic).to_batches()
 
     def merge(group: pa.Table) -> pa.Table:
-        statistic, source = group["statistic"][0].as_py(), group["source"][0].as_py()
-        return partial(statistic, source // fan_in, _total(group))
+        return partial(group["kind"][0].as_py(), group["branch"][0].as_py(), _total(group))
 
     def conclude(group: pa.Table) -> pa.Table:
-        statistic = group["statistic"][0].as_py()
-        return partial(statistic, 0, finish(statistic, _total(group)))
+        kind = group["kind"][0].as_py()
+        return partial(kind, 0, finish(kind, _total(group)))
 
     n_sources = rows.rdd.getNumPartitions()
     partials = rows.mapInArrow(summarize_partition, layout.schema)
     while n_sources > fan_in:
         branches = partials.withColumn("branch", F.expr(f"source div {fan_in}"))
-        partials = branches.groupBy("statistic", "branch").applyInArrow(merge, layout.schema)
+        partials = branches.groupBy("kind", "branch").applyInArrow(merge, layout.schema)
         n_sources = math.ceil(n_sources / fan_in)
     if finish:
-        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, fan_in)
-        partials = map_groups_in_tasks(
-            partials, ["statistic"], F.col("statistic"), n_tasks, conclude, layout
-        )
-    totals = {key: _total(group) for key, group in split_by(partials.toArrow(), ["statistic"])}
-    return [totals[key] for key in sorted(totals)]
+        n_tasks = min(2 * rows.sparkSession.sparkContext.defaultParallelism, fan_in)
+        partials = map_groups_in_tasks(partials, ["kind"], F.col("kind"), n_tasks, conclude, layout)
+    totals = {kind: _total(group) for kind, group in split_by(partials.toArrow(), ["kind"])}
+    return [totals[kind] for kind in sorted(totals)]
 
 
-def sum_batches(rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-                finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
-                fan_in: int = FAN_IN) -> list[np.ndarray]:
-    """``sum_partitions`` for vectors that are made of one Arrow batch at a time."""
+def sum_batches(rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Statistic]],
+                finish: Finish | None = None, fan_in: int = FAN_IN) -> list[Statistic]:
+    """``sum_partitions`` for statistics that are made of one Arrow batch at a time."""
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-        totals: dict[int, np.ndarray] = {}
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> list[Statistic]:
+        totals = []
         for batch in batches:
-            for statistic, vector in enumerate(summarize(batch)):
-                totals[statistic] = totals.get(statistic, 0.0) + vector
-        return list(totals.values())
+            statistics = summarize(batch)
+            totals = list(map(_add, totals, statistics) if totals else statistics)
+        return totals
 
     return sum_partitions(rows, accumulate, finish, fan_in)
 
 
-def _total(partials: pa.Table) -> np.ndarray:
-    """The sum of partial vectors, in an order that does not depend on their arrival."""
-    return to_matrix(partials.sort_by("source")["vector"]).view(np.float64).sum(axis=0)
+def _add(left: Statistic, right: Statistic) -> Statistic:
+    return tuple(one + other for one, other in zip(left, right))
+
+
+def _total(partials: pa.Table) -> Statistic:
+    """The sum of partial statistics, in an order that does not depend on their arrival."""
+    contents = partials["statistic"]
+    order = partials["source"].to_numpy().argsort()
+    return reduce(_add, (pickle.loads(contents[place].as_buffer()) for place in order))

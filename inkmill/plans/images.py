@@ -1,12 +1,16 @@
 """Jobs that cast, reshape, normalise and transform images, each row by itself."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.constants import N_PIXELS, PIXEL_MEAN, PIXEL_STD
+from inkmill.constants import HEIGHT, N_PIXELS, PIXEL_MEAN, PIXEL_STD, WIDTH
 from inkmill.functions import images
+from inkmill.functions.arrow import Layout, list_column, map_tables, split_by, to_matrix
+from inkmill.functions.features import pixel_scale
 from inkmill.functions.transforms import STANDARD, Normalize, Step, apply_chain, mirror, transpose
 from inkmill.operators.screening import usable
 from inkmill.plans import inputs
@@ -18,12 +22,15 @@ CHAINS = {"identity": (), "standard": STANDARD, "custom": (transpose, mirror, No
 
 def uint8_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast grids of any numbers to unsigned bytes, and count the changed and invalid values."""
-    grid = F.col("grid")
-    return read_table(spark, data_dir, "image_grids").select(
-        "grid_id",
-        images.map_grid(grid, images.to_byte).alias("byte_grid"),
-        images.count_in_grid(grid, lambda value: images.to_byte(value) != value).alias("n_changed"),
-        images.count_in_grid(grid, lambda value: ~images.is_castable(value)).alias("n_invalid"),
+    given, cast = images.grid_values(F.col("grid")), images.grid_values(F.col("byte_grid"))
+    # True for each changed value and null for each invalid one.
+    marks = F.array_remove(F.zip_with(given, cast, lambda value, byte: value != byte), False)
+    return (
+        read_table(spark, data_dir, "image_grids")
+        .withColumn("byte_grid", images.map_grid(F.col("grid"), images.to_byte))
+        .withColumn("marks", F.coalesce(marks, F.array()))
+        .withColumn("n_changed", F.size(F.array_compact("marks")))
+        .selectExpr("grid_id", "byte_grid", "n_changed", "size(marks) - n_changed AS n_invalid")
     )
 
 
@@ -62,16 +69,19 @@ def normalize_pixels(spark: SparkSession, data_dir: str, *, mean: float = PIXEL_
 def denormalize_pixels(spark: SparkSession, data_dir: str, *, mean: float = PIXEL_MEAN,
                        std: float = PIXEL_STD) -> DataFrame:
     """Restore normalised images to integer grids, and count the values that truncation lowers."""
+    rows = usable(inputs.training_rows(spark, data_dir), labelled=False).select("row_id", "image")
+    layout = Layout(rows, ["row_id"], "grid ARRAY<ARRAY<INT>>, n_below_rounded INT")
 
-    def is_lowered(feature):
-        value = images.denormalize(feature, mean, std)
-        return F.floor(value + 0.5) > value.cast("int")
+    # Spark interprets array lambdas value by value. With this much arithmetic, Arrow is faster.
+    def restore(batch: pa.Table) -> Iterator[pa.Table]:
+        values = pixel_scale(to_matrix(batch["image"]), mean, std)
+        pixels = values.astype(np.int32)
+        yield layout.extend(batch, {
+            "grid": list_column(pixels.reshape(-1, HEIGHT, WIDTH)),
+            "n_below_rounded": (values - pixels >= 0.5).sum(axis=1),
+        })
 
-    return usable(read_table(spark, data_dir, "training_rows"), labelled=False).select(
-        "row_id",
-        images.reshape(images.restore(F.col("image"), mean, std)).alias("grid"),
-        F.array_size(F.filter("image", is_lowered)).alias("n_below_rounded"),
-    )
+    return map_tables(rows, restore, layout)
 
 
 def transform_chain(spark: SparkSession, data_dir: str, *,
@@ -97,22 +107,24 @@ def transform_chain(spark: SparkSession, data_dir: str, *,
 def normalization_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each split's own pixel mean and standard deviation, on the scale from 0 to 1.
 
-    The sums are exact integers, so the result does not depend on the order of the rows.
+    They come from an exact histogram, so the result does not depend on the order of the rows.
     """
-    # One pass over an image gives both its sums: the squares are kept in the upper 32 bits.
-    both_sums = (
-        "aggregate(image, 0L, (sums, raw) -> sums + (raw & 255) * ((raw & 255) * 4294967296L + 1))"
-    )
+    rows = usable(inputs.digit_samples(spark, data_dir), labelled=False).select("split", "image")
+    layout = Layout(rows, ["split"], "pixel INT, n BIGINT")
+
+    def histogram(batch: pa.Table) -> Iterator[pa.Table]:
+        for _, members in split_by(batch, ["split"]):
+            counts = np.bincount(to_matrix(members["image"]).astype(np.uint8).ravel())
+            yield layout.summarize(members, {"pixel": np.arange(len(counts)), "n": counts})
+
     return (
-        usable(inputs.digit_samples(spark, data_dir), labelled=False)
-        .selectExpr("split", f"{both_sums} AS sums")
+        map_tables(rows, histogram, layout)
+        .withColumn("n", F.col("n").cast("decimal(20)"))
         .groupBy("split")
         .agg(
-            F.count("*").alias("n_images"),
-            F.expr(f"double(sum(sums & 4294967295L)) / count(*) / {N_PIXELS} AS mean"),
-            F.expr(
-                f"double(sum(decimal(shiftright(sums, 32)))) / count(*) / {N_PIXELS} AS mean_square"
-            ),
+            F.expr(f"sum(n) div {N_PIXELS} AS n_images"),
+            F.expr("double(sum(n * pixel)) / sum(n) AS mean"),
+            F.expr("double(sum(n * (pixel * pixel))) / sum(n) AS mean_square"),
         )
         .selectExpr(
             "split",

@@ -79,7 +79,7 @@ def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=1)
     lines = stream_messages(spark, out.path("lines"))
     intake = Intake(split, by_trigger=True)
-    trainer.train_stream(lines, LinearSvm(), out, intake, per_message=True).awaitTermination()
+    trainer.train_per_message(lines, LinearSvm(), out, intake).awaitTermination()
     return read_reports(out, trainer.MESSAGE_REPORT).where("n_rows > 0").selectExpr(
         "sender_id AS folder_id", "message_id AS message_no", "n_labels", "objective",
         *metrics.SCORES,

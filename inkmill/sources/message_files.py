@@ -69,7 +69,7 @@ def stream_messages(spark: SparkSession, folder: str, pause_seconds: float = PAU
     arrived, counted from the epoch, had the sender paused after each line. So the order of the
     batches does not depend on the order in which their files appear.
     """
-    reader = apply_defaults(spark).readStream.option("wholetext", "true")
+    reader = apply_defaults(spark).readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
@@ -77,7 +77,7 @@ def stream_messages(spark: SparkSession, folder: str, pause_seconds: float = PAU
         return f"regexp_extract(_metadata.file_path, '{_FILE_NAME}', {group})"
 
     return (
-        reader.format("text").load(f"{folder}/*/*.jsonl")
+        reader.text(f"{folder}/*", pathGlobFilter="*.jsonl", wholetext=True)
         .selectExpr(
             f"{name_part(1)} AS split",
             f"bigint({name_part(2)}) AS sender_id",

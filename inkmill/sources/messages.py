@@ -10,8 +10,10 @@ it cannot both tell ``"17"`` from ``17`` and keep one bad value from costing the
 """
 
 import json
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ RECORD_KEYS = [f"feature-{place}" for place in range(N_PIXELS)] + ["label"]
 
 BAD_MESSAGE = "bad_message"
 
+# A line exactly as senders write it, with values of up to three digits.
+_PLAIN_RECORD = ", ".join(f'"{key}": (?:0|[1-9][0-9]?+[0-9]?+)' for key in RECORD_KEYS)
+_PLAIN_LINE = (r'\{(?:"[0-9]++": \{' + _PLAIN_RECORD + r'\}(?:, (?=")|(?=\})))++\}').encode()
+
 _RECORDS = (
     "records ARRAY<STRUCT<record_no: INT, image: BINARY, label: INT, reason: STRING, "
     "text: STRING, keys: ARRAY<STRING>>>"
@@ -97,6 +103,8 @@ def _parse_lines(lines: DataFrame, with_keys: bool = False) -> DataFrame:
 
 
 def _parse_line(line: bytes | None, with_keys: bool) -> list[dict]:
+    if line and re.fullmatch(_PLAIN_LINE, line):
+        return _parse_plain_line(line)
     message = _load(line) if line else None
     if not isinstance(message, dict):
         text = None if line is None else line.decode(errors="replace")
@@ -107,6 +115,21 @@ def _parse_line(line: bytes | None, with_keys: bool) -> list[dict]:
     ]
 
 
+def _parse_plain_line(line: bytes) -> list[dict]:
+    """Read the digits after each colon, which is several times faster than building objects."""
+    text = np.frombuffer(line, np.uint8)
+    colons = np.flatnonzero(text == ord(":")).reshape(-1, 1 + len(RECORD_KEYS))[:, 1:]
+    values, more = np.zeros(colons.shape, np.int16), True
+    for offset in (2, 3, 4):
+        digits = text[offset:].take(colons) - ord("0")
+        more &= digits < 10
+        values = np.where(more, 10 * values + digits, values)
+    return [
+        {"record_no": record_no, "image": row[:-1].astype(np.uint8).tobytes(), "label": int(row[-1])}
+        for record_no, row in enumerate(values)
+    ]
+
+
 def _load(line: bytes) -> object:
     """The value of a line of strict JSON, or None."""
 

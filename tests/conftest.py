@@ -28,7 +28,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("local[4]", {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -94,7 +94,7 @@ def test_forest_does_not_depend_on_partitioning(spark):
 
     model = rows_of(forest.fit(samples))
 
-    assert sum(row["n_trees"] for row in model) == 9
+    assert sum(len(row["roots"]) for row in model) == 9
     assert_rows(forest.fit(samples.orderBy(F.desc("id")).coalesce(1)), model)
 
 

@@ -93,9 +93,9 @@ def test_sums_pass_through_a_tree_of_several_levels(spark):
     rows = spark.range(100, numPartitions=11).where("id NOT BETWEEN 20 AND 49")
 
     def summarize(batch):
-        return [np.array([batch.num_rows]), np.array([1.0, 2.0]) * batch["id"].to_numpy().sum()]
+        return [(batch.num_rows,), (np.array([1.0, 2.0]) * batch["id"].to_numpy().sum(),)]
 
-    totals = sum_batches(rows, summarize, lambda index, total: total + index, fan_in=3)
+    (count,), (sums,) = sum_batches(rows, summarize, lambda n, total: (total[0] + n,), fan_in=3)
 
-    assert [total.tolist() for total in totals] == [[70], [3916, 7831]]
+    assert (count, sums.tolist()) == (70, [3916, 7831])
     assert sum_batches(rows.where("id < 0"), summarize) == []
