@@ -1,4 +1,4 @@
-"""Chains of image transforms. A chain is a column expression, so it serves tables and streams."""
+"""Chains of image transforms. A chain works row by row, so it serves tables and streams alike."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 
 from inkmill.constants import PIXEL_MEAN, PIXEL_STD
 from inkmill.functions import images
-from inkmill.functions.arrow import list_column, scatter, to_matrix
+from inkmill.functions.arrow import convert_column, list_column, to_matrix
 from inkmill.functions.features import compact, with_pixel_arrays
 
-# A step maps a grid of doubles (an array of rows) to another one.
-Step = Callable[[Column], Column]
+GRID_TYPE = "ARRAY<ARRAY<DOUBLE>>"
 
-GRID_TYPE = "array<array<double>>"
+
+@dataclass(frozen=True)
+class NumpyStep:
+    """A step given as a function from one NumPy matrix to another, such as ``numpy.rot90``."""
+
+    function: Callable[[np.ndarray], np.ndarray]
+
+    def convert(self, grids: pa.Array) -> pa.Array:
+        """Apply the function to a batch of grids of one shape."""
+        rows = to_matrix(grids.flatten())
+        stack = rows.reshape(len(grids), -1, rows.shape[1]).copy()
+        return list_column(np.stack([self.function(grid) for grid in stack]).astype(np.float64))
+
+
+# A step maps a grid of doubles (an array of rows) to another, in NumPy or as a column expression.
+Step = NumpyStep | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -30,28 +44,6 @@ class Normalize:
         return images.map_grid(grid, lambda value: images.normalize(value, self.mean, self.std))
 
 
-@dataclass(frozen=True)
-class NumpyStep:
-    """A step given as a function from one NumPy matrix to another, such as ``numpy.rot90``."""
-
-    function: Callable[[np.ndarray], np.ndarray]
-
-    def __call__(self, grid: Column) -> Column:
-        function = self.function
-
-        @F.arrow_udf(GRID_TYPE)
-        def numpy_step(grids: pa.Array) -> pa.Array:
-            present = grids.drop_null()
-            if not len(present):
-                return grids
-            rows = to_matrix(present.flatten())
-            stack = rows.reshape(len(present), -1, rows.shape[1]).copy()
-            results = np.stack([function(matrix) for matrix in stack]).astype(np.float64)
-            return scatter(list_column(results), grids.is_valid().to_numpy(zero_copy_only=False))
-
-        return numpy_step(grid)
-
-
 def transpose(grid: Column) -> Column:
     """The step that swaps rows with columns."""
     return F.transform(F.get(grid, 0), lambda _, at: F.transform(grid, lambda row: row[at]))
@@ -65,13 +57,15 @@ def mirror(grid: Column) -> Column:
 STANDARD: tuple[Step, ...] = (Normalize(),)
 
 
-def apply_chain(grid: Column, steps: Sequence[Step]) -> Column:
-    """Apply ``steps`` from left to right. An empty chain only casts the grid to doubles."""
-    grid = grid.cast(GRID_TYPE)
+def apply_chain(frame: DataFrame, column: str, steps: Sequence[Step]) -> DataFrame:
+    """Pass a column of grids through ``steps``, from left to right. The result holds doubles."""
+    frame = frame.withColumn(column, F.col(column).cast(GRID_TYPE))
     for step in steps:
-        # Spark allows no Python function inside a lambda, and computes its argument once anyway.
-        grid = step(grid) if isinstance(step, NumpyStep) else images.bind(grid, step)
-    return grid
+        if isinstance(step, NumpyStep):
+            frame = convert_column(frame, column, step.convert, f"{column} {GRID_TYPE}")
+        else:
+            frame = frame.withColumn(column, images.bind(F.col(column), step))
+    return frame
 
 
 def prepare(samples: DataFrame, steps: Sequence[Step] = STANDARD) -> DataFrame:
@@ -79,5 +73,6 @@ def prepare(samples: DataFrame, steps: Sequence[Step] = STANDARD) -> DataFrame:
     if tuple(steps) == STANDARD:
         # Raw pixels already stand for their standard normalisation.
         return samples
-    features = F.flatten(apply_chain(images.reshape(F.col("pixels")), steps))
-    return compact(with_pixel_arrays(samples).withColumn("image", features).drop("pixels"))
+    grids = with_pixel_arrays(samples).withColumn("image", images.reshape(F.col("pixels")))
+    transformed = apply_chain(grids.drop("pixels"), "image", steps)
+    return compact(transformed.withColumn("image", F.flatten("image")))

@@ -13,6 +13,9 @@ from inkmill.functions.arrow import Layout
 from inkmill.session import run_together
 from inkmill.sources.workspace import empty_frame, materialize
 
+# The sizes of up to this many groups are broadcast. Those of more are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
+
 # Groups whose Spark jobs ``map_groups_on_cluster`` runs side by side.
 CONCURRENT_GROUPS = 8
 
@@ -30,8 +33,13 @@ class GroupSizes:
     def of(cls, rows: DataFrame, by: Sequence[str]) -> "GroupSizes":
         """Count the groups of ``rows``. Without ``by``, all rows are one group."""
         counts = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-        n_rows, largest = counts.agg(F.sum("group_rows"), F.max("group_rows")).first()
-        return cls(list(by), counts, n_rows or 0, largest or 0)
+        listed = counts.limit(BROADCAST_GROUPS + 1).toArrow()
+        if listed.num_rows > BROADCAST_GROUPS:
+            n_rows, largest = counts.agg(F.sum("group_rows"), F.max("group_rows")).first()
+            return cls(list(by), counts, n_rows, largest)
+        sizes = listed["group_rows"].to_pylist()
+        counts = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        return cls(list(by), counts, sum(sizes), max(sizes, default=0))
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add ``group_rows`` to any DataFrame that has the group columns."""

@@ -1,7 +1,7 @@
 """Quality of predictions, per group of any key columns.
 
-Rows count if they have both a ``label`` and a ``prediction``. Every figure starts from counters
-that each task sums before the shuffle, so a dominant group costs no more than a small one.
+Rows without a ``label`` are left out. Every figure starts from counters that each task sums before
+the shuffle, so a dominant group costs no more than a small one.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ RAW_SCORES = ("raw_precision", "raw_recall", "raw_f1")
 
 
 def scored(rows: DataFrame) -> DataFrame:
-    """The rows that count."""
+    """The rows that have both a label and a prediction."""
     return rows.where("label IS NOT NULL AND prediction IS NOT NULL")
 
 
@@ -28,12 +28,14 @@ def scores(rows: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()
     Precision and recall are plain means over ``classes``. A class that was never predicted, or
     never occurs, adds 0, so a perfect batch of three digits scores 0.3. Other values have no term
     of their own but count in the denominators. ``f1`` is the harmonic mean of the two means, not
-    the mean of per-class F1, and is null if both are 0.
+    the mean of per-class F1, and is null if both are 0. A null prediction counts as wrong, and a
+    group without any prediction has no scores.
     """
-    tallies = scored(rows).groupBy(*by).agg(
+    accuracy = "if(count(prediction) > 0, count_if(label = prediction) / count(*), NULL)"
+    tallies = rows.where("label IS NOT NULL").groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         *extra,
-        F.expr("try_divide(count_if(label = prediction), count(*)) AS accuracy"),
+        F.expr(accuracy).alias("accuracy"),
         _tally("label = {0}", classes, "_actual"),
         _tally("prediction = {0}", classes, "_predicted"),
         _tally("label = {0} AND prediction = {0}", classes, "_right"),
@@ -167,7 +169,7 @@ def _with_macro_scores(tallies: DataFrame, names: Sequence[str], right: str, pre
     def mean_share(totals: str) -> Column:
         shares = f"zip_with({right}, {totals}, (hits, n) -> coalesce(try_divide(hits, n), 0D))"
         total = f"aggregate({shares}, 0D, (total, share) -> total + share)"
-        return F.expr(f"if(n_rows > 0, {total} / size({right}), NULL)")
+        return F.expr(f"if(accuracy IS NOT NULL, {total} / size({right}), NULL)")
 
     precision, recall, f1 = names
     harmonic_mean = F.expr(f"try_divide(2 * {precision} * {recall}, {precision} + {recall})")

@@ -1,17 +1,20 @@
 """Contact sheets: pages of restored images laid out side by side."""
 
 import math
-from collections.abc import Sequence
+import struct
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from inkmill.constants import HEIGHT, WIDTH
-from inkmill.functions.arrow import Layout, list_column
+from inkmill.functions.arrow import Layout, list_column, map_tables
 from inkmill.functions.features import restored_matrix
 from inkmill.operators.batching import cut, require_positive
 from inkmill.operators.numbering import number_rows
+from inkmill.sources.files import put_file
 
 # Blank pixels around every image of a sheet.
 PADDING = 2
@@ -42,6 +45,36 @@ def contact_sheets(samples: DataFrame, by: Sequence[str], order: Sequence[str],
     return pages.groupBy(*keys).applyInArrow(assemble, layout.schema)
 
 
+def write_pictures(sheets: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+    """Plan one greyscale PNG file per sheet. They are written when the result is computed.
+
+    It has the columns of ``sheets``, with the ``file`` within ``folder`` in place of the pixels.
+    """
+    layout = Layout(sheets, [name for name in sheets.columns if name != "sheet"], "file STRING")
+
+    def write(pages: pa.Table) -> Iterator[pa.Table]:
+        names = []
+        for page, sheet in zip(pages.drop_columns("sheet").to_pylist(), pages["sheet"]):
+            parents = [f"{key}={page[key]}" for key in by]
+            names.append("/".join([*parents, f"page-{page['page_no']:010d}.png"]))
+            pixels = sheet.values.to_numpy().reshape(page["height"], page["width"])
+            put_file(f"{folder}/{names[-1]}", _png(pixels))
+        yield layout.extend(pages, {"file": names})
+
+    return map_tables(sheets, write, layout)
+
+
+def _png(pixels: np.ndarray) -> bytes:
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    # Eight bits of grey per pixel, and a leading 0 in each row for "not filtered".
+    header = struct.pack(">2I5B", pixels.shape[1], pixels.shape[0], 8, 0, 0, 0, 0)
+    rows = np.pad(np.clip(pixels, 0, 255).astype(np.uint8), ((0, 0), (1, 0)))
+    chunks = [(b"IHDR", header), (b"IDAT", zlib.compress(rows.tobytes(), 3)), (b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*each) for each in chunks)
+
+
 def _tile(images: np.ndarray, per_row: int) -> np.ndarray:
     down, across = HEIGHT + PADDING, WIDTH + PADDING
     n_rows, n_columns = math.ceil(len(images) / per_row), min(len(images), per_row)

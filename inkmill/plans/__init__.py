@@ -2,5 +2,6 @@
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write tables also
 take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``. Giving
-a streaming job the same ``output_dir`` again resumes it.
+a streaming job the same ``output_dir`` again resumes it. Where a job takes a stored ``model``, that
+is its name in the table of such models, or the folder in which another job saved it.
 """

@@ -13,16 +13,17 @@ from inkmill.operators import metrics
 from inkmill.operators.naming import apply_names, majority_labels
 from inkmill.operators.numbering import number_rows
 from inkmill.operators.screening import usable
-from inkmill.operators.sheets import contact_sheets
+from inkmill.operators.sheets import contact_sheets, write_pictures
 from inkmill.plans import inputs
 from inkmill.session import cached
+from inkmill.sources.files import MANIFEST
 from inkmill.sources.tables import read_model, read_table
 from inkmill.sources.workspace import Workspace
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str, *, model_name: str = "live") -> DataFrame:
+def kmeans_assign(spark: SparkSession, data_dir: str, *, model: str = "live") -> DataFrame:
     """Assign every sound image to the nearest center of a stored model."""
-    centers = read_model(spark, data_dir, "cluster_centers", model_name)
+    centers = read_model(spark, data_dir, "cluster_centers", model)
     return assign(_sound_images(spark, data_dir), centers)
 
 
@@ -44,10 +45,10 @@ def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str, *,
-                              model_name: str = "live") -> DataFrame:
+                              model: str = "live") -> DataFrame:
     """Estimate how tight each cluster is, by quantiles of its images' squared distances."""
     return (
-        kmeans_assign(spark, data_dir, model_name=model_name)
+        kmeans_assign(spark, data_dir, model=model)
         .groupBy("cluster_no")
         .agg(
             F.count("*").alias("n_rows"),
@@ -75,10 +76,10 @@ def kmeans_classify(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def kmeans_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                   model_name: str = "wide") -> DataFrame:
+                   model: str = "wide") -> DataFrame:
     """Name a model's clusters on the training split, and label the test split with those names."""
     out = Workspace.for_job(spark, "kmeans_holdout", output_dir)
-    centers = read_model(spark, data_dir, "cluster_centers", model_name)
+    centers = read_model(spark, data_dir, "cluster_centers", model)
     samples = usable(inputs.digit_samples(spark, data_dir), labelled=False)
     assigned = out.write("clusters", assign(samples, centers))
     names = out.write("cluster_names", majority_labels(assigned.where(F.col("split") == TRAIN)))
@@ -87,34 +88,44 @@ def kmeans_holdout(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def group_by_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                        model_name: str = "live") -> DataFrame:
+                        model: str = "live") -> DataFrame:
     """Store the restored ``images`` with one folder per predicted label, numbered by their id."""
     out = Workspace.for_job(spark, "group_by_prediction", output_dir)
-    with _classified(spark, data_dir, model_name, out) as named:
+    with _classified(spark, data_dir, model, out) as named:
         restored = with_restored_pixels(number_rows(named, ["prediction"], ["row_id"]))
         buckets = restored.select("prediction", "ordinal", "row_id", "pixels")
         return out.write("images", buckets, ["prediction"])
 
 
 def class_contact_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                         model_name: str = "live", page_size: int = 100,
+                         model: str = "live", page_size: int = 100,
                          per_row: int = 10) -> DataFrame:
     """Tile each predicted label's restored images into ``sheets``, one folder per label."""
     out = Workspace.for_job(spark, "class_contact_sheets", output_dir)
-    with _classified(spark, data_dir, model_name, out) as named:
+    with _classified(spark, data_dir, model, out) as named:
         sheets = contact_sheets(named, ["prediction"], ["row_id"], page_size, per_row)
         return out.write("sheets", sheets, ["prediction"])
 
 
+def class_sheet_pictures(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                         model: str = "live", page_size: int = 100,
+                         per_row: int = 10) -> DataFrame:
+    """Save each predicted label's contact sheets as PNG ``pictures`` that people can look at."""
+    out = Workspace.for_job(spark, "class_sheet_pictures", output_dir)
+    with _classified(spark, data_dir, model, out) as named:
+        sheets = contact_sheets(named, ["prediction"], ["row_id"], page_size, per_row)
+        return out.write(MANIFEST, write_pictures(sheets, ["prediction"], out.path("pictures")))
+
+
 def _sound_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(inputs.training_rows(spark, data_dir), labelled=False).select("row_id", "image")
 
 
 @contextmanager
-def _classified(spark: SparkSession, data_dir: str, model_name: str,
+def _classified(spark: SparkSession, data_dir: str, model: str,
                 out: Workspace) -> Iterator[DataFrame]:
     """Provide the labelled images of all splits with their cluster's commonest label."""
-    centers = read_model(spark, data_dir, "cluster_centers", model_name)
+    centers = read_model(spark, data_dir, "cluster_centers", model)
     samples = usable(inputs.training_rows(spark, data_dir)).select("row_id", "label", "image")
     with cached(assign(samples, centers, keep_image=True)) as assigned:
         names = out.write("cluster_names", majority_labels(assigned))

@@ -63,7 +63,7 @@ def kmeans_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def kmeans_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                  model_name: str = "cold", epochs: int = 3) -> DataFrame:
+                  model: str = "cold", epochs: int = 3) -> DataFrame:
     """Fold the batches into a stored model for several epochs, and track its loss.
 
     ``states`` gets a version after each epoch. A later call goes on from the last one.
@@ -73,7 +73,7 @@ def kmeans_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     states = Versions(out, "states", "epoch", _EPOCH)
     saved = states.latest_before(epochs)
     if saved is None:
-        first, start = 0, read_model(spark, data_dir, "cluster_centers", model_name)
+        first, start = 0, read_model(spark, data_dir, "cluster_centers", model)
     else:
         first, start = saved + 1, states.load(saved)
     centers = Centers.from_frame(start)
@@ -90,10 +90,10 @@ def kmeans_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return states.read(list(range(epochs))).withColumn("epoch", F.col("epoch").cast("int"))
 
 
-def kmeans_reassign_starved(spark: SparkSession, data_dir: str, *, model_name: str = "wide",
+def kmeans_reassign_starved(spark: SparkSession, data_dir: str, *, model: str = "wide",
                             seed: int = 0) -> DataFrame:
     """Fold all images into a stored model, then move its starved centers onto random images."""
-    stored = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model_name))
+    stored = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model))
     samples = _training_images(spark, data_dir, "row_id")
     updated, n_new = kmeans.update(samples, stored)
     centers, chosen = kmeans.reassign_starved(samples, updated, seed, int(n_new.sum()))

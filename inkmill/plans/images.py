@@ -89,19 +89,13 @@ def transform_chain(spark: SparkSession, data_dir: str, *,
     """Cast each sound grid to bytes and give the flat result of every named chain of steps."""
     grid = F.col("grid")
     sound = images.has_shape(grid) & F.forall(F.flatten(grid), images.is_castable)
-    results = [
-        F.struct(
-            F.lit(name).alias("chain_name"),
-            F.flatten(apply_chain(F.col("bytes"), steps)).alias("features"),
-        )
-        for name, steps in chains.items()
-    ]
-    return (
-        read_table(spark, data_dir, "image_grids")
-        .where(sound)
-        .withColumn("bytes", images.map_grid(grid, images.to_byte))
-        .select("grid_id", F.inline_outer(F.array(*results)), "label")
-    )
+    grids = read_table(spark, data_dir, "image_grids").where(sound)
+    grids, results = grids.withColumn("grid", images.map_grid(grid, images.to_byte)), []
+    for place, (name, steps) in enumerate(chains.items()):
+        own = f"chain_{place}"
+        grids = apply_chain(grids.withColumn(own, grid), own, steps)
+        results.append(F.struct(F.lit(name).alias("chain_name"), F.flatten(own).alias("features")))
+    return grids.select("grid_id", F.inline_outer(F.array(*results)), "label")
 
 
 def normalization_constants(spark: SparkSession, data_dir: str) -> DataFrame:

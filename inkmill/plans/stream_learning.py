@@ -1,6 +1,8 @@
 """Jobs that train and evaluate models on the message stream.
 
-Each works off the lines that are there and returns its results so far. Called again with the
+``data_dir`` holds the table ``stream_messages``, or is the ``lines`` folder of a replay.
+
+A job works off the lines that are there and returns its results so far. Called again with the
 same ``output_dir``, it takes only the files that were added since. With ``live`` it keeps
 running, and the call returns when the query is stopped.
 """
@@ -17,22 +19,22 @@ from inkmill.operators import metrics
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.plans.messages import replay_idx_to_messages
-from inkmill.sources.message_files import stream_messages
+from inkmill.sources.message_files import stream_lines
 from inkmill.sources.socket import DEFAULT_PORT, socket_lines
-from inkmill.sources.tables import read_model, stream_table
+from inkmill.sources.tables import read_model
 from inkmill.sources.workspace import Workspace
 from inkmill.streaming import clustering, components, trainer
 from inkmill.streaming.batches import Intake, read_reports
 
 
 def stream_train_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                     model: Learner = LinearSvm(), split: str = TRAIN,
+                     learner: Learner = LinearSvm(), split: str = TRAIN,
                      transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
                      live: bool = False) -> DataFrame:
     """Fit a linear SVM to each batch of the stream, and report its scores on that batch."""
     out = Workspace.for_job(spark, "stream_train_svm", output_dir)
     intake = Intake(split, transforms, batch_seconds, live=live)
-    return _train(_lines(spark, data_dir), model, out, intake)
+    return _train(stream_lines(spark, data_dir), learner, out, intake)
 
 
 def stream_train_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -42,21 +44,21 @@ def stream_train_forest(spark: SparkSession, data_dir: str, output_dir: str | No
     out = Workspace.for_job(spark, "stream_train_forest", output_dir)
     intake = Intake(split, batch_seconds=batch_seconds, live=live)
     forest = RandomForest(n_trees, max_depth)
-    return _train(_lines(spark, data_dir), forest, out, intake).drop("objective")
+    return _train(stream_lines(spark, data_dir), forest, out, intake).drop("objective")
 
 
 def stream_custom_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                        model: Learner = NearestClassMean(), split: str = TRAIN,
+                        learner: Learner = NearestClassMean(), split: str = TRAIN,
                         batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Let the stream trainer drive any learner, by default a nearest-class-mean classifier."""
     out = Workspace.for_job(spark, "stream_custom_model", output_dir)
     intake = Intake(split, batch_seconds=batch_seconds, live=live)
-    return _train(_lines(spark, data_dir), model, out, intake).drop("objective")
+    return _train(stream_lines(spark, data_dir), learner, out, intake).drop("objective")
 
 
 def stream_socket_train(spark: SparkSession, data_dir: str | None = None,
                         output_dir: str | None = None, *, host: str | None = None,
-                        port: int = DEFAULT_PORT, model: Learner = LinearSvm(),
+                        port: int = DEFAULT_PORT, learner: Learner = LinearSvm(),
                         batch_seconds: float = BATCH_SECONDS) -> DataFrame:
     """Train on the lines of a TCP connection, cut by the wall clock, until the query is stopped.
 
@@ -67,9 +69,9 @@ def stream_socket_train(spark: SparkSession, data_dir: str | None = None,
     if not host and not data_dir:
         raise ValueError("give either the host of a sender or a data_dir with stored lines")
     out = Workspace.for_job(spark, "stream_socket_train", output_dir)
-    lines = socket_lines(spark, host, port) if host else _lines(spark, data_dir).select("payload")
+    lines = socket_lines(spark, host, port) if host else stream_lines(spark, data_dir).select("payload")
     intake = Intake(batch_seconds=batch_seconds, by_trigger=True, live=bool(host))
-    return _train(lines, model, out, intake)
+    return _train(lines, learner, out, intake)
 
 
 def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -77,7 +79,7 @@ def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Run sender and trainer end to end: IDX folders to JSON lines to one SVM per message."""
     out = Workspace.for_job(spark, "idx_to_svm_reports", output_dir)
     replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=1)
-    lines = stream_messages(spark, out.path("lines"))
+    lines = stream_lines(spark, out.path("lines"))
     intake = Intake(split, by_trigger=True)
     trainer.train_per_message(lines, LinearSvm(), out, intake).awaitTermination()
     return read_reports(out, trainer.MESSAGE_REPORT).where("n_rows > 0").selectExpr(
@@ -87,36 +89,40 @@ def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_svm_next_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                          model: Learner = LinearSvm(), split: str = TRAIN,
+                          learner: Learner = LinearSvm(), split: str = TRAIN,
                           live: bool = False) -> DataFrame:
     """Score each batch with the SVM of the batch before it: held-out scores during training."""
     out = Workspace.for_job(spark, "stream_svm_next_batch", output_dir)
-    intake = Intake(split, live=live)
-    trainer.validate_on_next_batch(_lines(spark, data_dir), model, out, intake).awaitTermination()
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    trainer.validate_on_next_batch(lines, learner, out, intake).awaitTermination()
     return trainer.held_out_reports(out)
 
 
 def stream_evaluate_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                        model_name: str = "live", split: str = TEST,
-                        live: bool = False) -> DataFrame:
-    """Score each batch with a model of ``linear_models``, with a confusion matrix for each."""
+                        model: str = "live", split: str = TEST, live: bool = False) -> DataFrame:
+    """Score each batch with a stored linear SVM, with a confusion matrix for each."""
     out = Workspace.for_job(spark, "stream_evaluate_svm", output_dir)
-    model = read_model(spark, data_dir, "linear_models", model_name)
-    return _evaluate(_lines(spark, data_dir), LinearSvm(), model, out, Intake(split, live=live))
+    weights = read_model(spark, data_dir, "linear_models", model)
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    return _evaluate(lines, LinearSvm(), weights, out, intake)
 
 
 def stream_evaluate_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                           n_trees: int = 100, max_depth: int | None = None, split: str = TEST,
+                           model: str | None = None, n_trees: int = 100,
+                           max_depth: int | None = None, split: str = TEST,
                            live: bool = False) -> DataFrame:
-    """Fit a forest to ``training_rows`` once, then score each batch with the saved ``model``."""
+    """Score each batch with a saved random forest, with a confusion matrix for each.
+
+    Unless ``model`` is the folder of one, it is first fitted to ``training_rows``, once.
+    """
     out = Workspace.for_job(spark, "stream_evaluate_forest", output_dir)
     forest = RandomForest(n_trees, max_depth)
-    if not out.is_complete("model"):
+    if not model and not out.is_complete("model"):
         rows = inputs.training_rows(spark, data_dir, TRAIN).select("row_id", "label", "image")
         with screened(rows, out) as samples:
             out.save("model", forest.fit(samples))
-    intake = Intake(split, live=live)
-    return _evaluate(_lines(spark, data_dir), forest, out.read("model"), out, intake)
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    return _evaluate(lines, forest, spark.read.parquet(model or out.path("model")), out, intake)
 
 
 def stream_train_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -124,31 +130,30 @@ def stream_train_kmeans(spark: SparkSession, data_dir: str, output_dir: str | No
                         live: bool = False) -> DataFrame:
     """Carry one k-means model across the batches, and report its loss and scores on each."""
     out = Workspace.for_job(spark, "stream_train_kmeans", output_dir)
-    model, intake = clustering.IncrementalKMeans(n_clusters, seed), Intake(split, live=live)
-    clustering.train_stream(_lines(spark, data_dir), model, out, intake).awaitTermination()
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    kmeans = clustering.IncrementalKMeans(n_clusters, seed)
+    clustering.train_stream(lines, kmeans, out, intake).awaitTermination()
     return read_reports(out, clustering.CLUSTER_REPORT).drop(*metrics.RAW_SCORES)
 
 
 def stream_kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                         model_name: str = "cold", split: str = TRAIN,
-                         live: bool = False) -> DataFrame:
+                         model: str = "cold", split: str = TRAIN, live: bool = False) -> DataFrame:
     """Continue a stored k-means model over the stream, and return its state after each batch."""
     out = Workspace.for_job(spark, "stream_kmeans_resume", output_dir)
-    start = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model_name))
-    model = clustering.IncrementalKMeans(start=start, reassign=False)
-    intake = Intake(split, live=live)
-    clustering.update_stream(_lines(spark, data_dir), model, out, intake).awaitTermination()
+    start = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model))
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    kmeans = clustering.IncrementalKMeans(start=start, reassign=False)
+    clustering.update_stream(lines, kmeans, out, intake).awaitTermination()
     return clustering.center_versions(out).read().drop("trigger_no")
 
 
 def stream_evaluate_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                           model_name: str = "live", split: str = TEST,
-                           live: bool = False) -> DataFrame:
+                           model: str = "live", split: str = TEST, live: bool = False) -> DataFrame:
     """Classify each batch by stored centers, with a confusion matrix and contact sheets."""
     out = Workspace.for_job(spark, "stream_evaluate_kmeans", output_dir)
-    centers = read_model(spark, data_dir, "cluster_centers", model_name)
-    intake = Intake(split, live=live)
-    clustering.evaluate_stream(_lines(spark, data_dir), centers, out, intake).awaitTermination()
+    centers = read_model(spark, data_dir, "cluster_centers", model)
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    clustering.evaluate_stream(lines, centers, out, intake).awaitTermination()
     return read_reports(out, clustering.CLUSTER_REPORT)
 
 
@@ -157,15 +162,11 @@ def stream_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None
                live: bool = False) -> DataFrame:
     """Keep the leading principal components of all streamed samples up to date."""
     out = Workspace.for_job(spark, "stream_pca", output_dir)
-    lines, intake = _lines(spark, data_dir), Intake(split, live=live)
+    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
     components.track_components(lines, out, intake, n_components).awaitTermination()
     return components.latest_components(out).drop("mean", "variance_share")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "stream_messages")
-
-
 def _train(lines: DataFrame, learner: Learner, out: Workspace, intake: Intake) -> DataFrame:
     trainer.train_stream(lines, learner, out, intake).awaitTermination()
     return read_reports(out, trainer.TRAINING_REPORT)

@@ -1,75 +1,78 @@
 """Jobs that keep tables up to date from streams of lines, log entries and file deliveries.
 
-Each works off the input that is there and returns its table. Called again with the same
-``output_dir``, it takes only the files that were added since. The functions of
-``inkmill.streaming`` that they call can also run without end.
+A job works off the input that is there and returns its table. Called again with the same
+``output_dir``, it takes only the files that were added since. With ``live`` it keeps running, and
+the call returns when the query is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkmill.constants import BATCH_SECONDS
+from inkmill.sources.message_files import stream_lines
 from inkmill.sources.tables import read_table, stream_table
 from inkmill.sources.workspace import Workspace
 from inkmill.streaming import ingest, monitoring, storage, traffic
+from inkmill.streaming.batches import Intake
 
 
-def stream_training_table(spark: SparkSession, data_dir: str,
-                          output_dir: str | None = None) -> DataFrame:
+def stream_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                          live: bool = False) -> DataFrame:
     """Decode and normalise the message stream into a training table, each sample once."""
     out = Workspace.for_job(spark, "stream_training_table", output_dir)
-    lines = stream_table(spark, data_dir, "stream_messages")
-    storage.append_training_table(lines, out).awaitTermination()
+    lines, intake = stream_lines(spark, data_dir), Intake(split=None, live=live)
+    storage.append_training_table(lines, out, intake).awaitTermination()
     return storage.read_training_table(out)
 
 
 def stream_archive_to_idx(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                          shard_size: int = 1000) -> DataFrame:
+                          shard_size: int = 1000, live: bool = False) -> DataFrame:
     """Archive the bulky message stream as IDX ``shards`` that can be replayed later."""
     out = Workspace.for_job(spark, "stream_archive_to_idx", output_dir)
-    lines = stream_table(spark, data_dir, "stream_messages")
-    storage.archive(lines, out, shard_size).awaitTermination()
+    storage.archive(stream_lines(spark, data_dir), out, shard_size, live).awaitTermination()
     return storage.read_archive_manifest(out)
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                        batch_seconds: float = BATCH_SECONDS) -> DataFrame:
+                        batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Count the lines and samples of each split in every batch, empty batches included."""
     out = Workspace.for_job(spark, "stream_batch_counts", output_dir)
-    lines = stream_table(spark, data_dir, "stream_messages")
-    traffic.count_batches(lines, out, batch_seconds).awaitTermination()
+    lines = stream_lines(spark, data_dir)
+    traffic.count_batches(lines, out, batch_seconds, live).awaitTermination()
     return traffic.read_batch_counts(out)
 
 
-def stream_sender_totals(spark: SparkSession, data_dir: str,
-                         output_dir: str | None = None) -> DataFrame:
+def stream_sender_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                         live: bool = False) -> DataFrame:
     """Keep running totals per sender: its load, and how many of its lines arrive broken."""
     out = Workspace.for_job(spark, "stream_sender_totals", output_dir)
-    traffic.count_senders(stream_table(spark, data_dir, "stream_messages"), out).awaitTermination()
+    traffic.count_senders(stream_lines(spark, data_dir), out, live).awaitTermination()
     return traffic.read_sender_totals(out)
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str,
-                            output_dir: str | None = None) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                            live: bool = False) -> DataFrame:
     """Keep a confusion table for each kind of model while scored rows arrive."""
     out = Workspace.for_job(spark, "stream_confusion_counts", output_dir)
     entries = stream_table(spark, data_dir, "prediction_log")
-    runs = read_table(spark, data_dir, "trainer_runs")
-    monitoring.count_confusion(entries, runs, out).awaitTermination()
+    monitoring.count_confusion(
+        entries, lambda: read_table(spark, data_dir, "trainer_runs"), out, live
+    ).awaitTermination()
     return monitoring.read_confusion_counts(out)
 
 
-def stream_latest_predictions(spark: SparkSession, data_dir: str,
-                              output_dir: str | None = None) -> DataFrame:
+def stream_latest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                              live: bool = False) -> DataFrame:
     """Keep each run's newest prediction per sample while epochs score the samples again."""
     out = Workspace.for_job(spark, "stream_latest_predictions", output_dir)
     entries = stream_table(spark, data_dir, "prediction_log")
-    monitoring.keep_latest_predictions(entries, out).awaitTermination()
+    monitoring.keep_latest_predictions(entries, out, live).awaitTermination()
     return monitoring.read_latest_predictions(out)
 
 
-def stream_idx_ingest(spark: SparkSession, data_dir: str,
-                      output_dir: str | None = None) -> DataFrame:
+def stream_idx_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                      live: bool = False) -> DataFrame:
     """Keep a sample table current while image and label files arrive apart, late or again."""
     out = Workspace.for_job(spark, "stream_idx_ingest", output_dir)
-    ingest.ingest_deliveries(stream_table(spark, data_dir, "idx_files"), out).awaitTermination()
+    deliveries = stream_table(spark, data_dir, "idx_files")
+    ingest.ingest_deliveries(deliveries, out, live).awaitTermination()
     return ingest.read_samples(out)

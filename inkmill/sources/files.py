@@ -5,6 +5,7 @@ not allow. Here a file's name and content depend only on its rows, and it appear
 So a retried task or a repeated job writes the same file again, and none is ever seen half done.
 """
 
+import os
 import posixpath
 import re
 import uuid
@@ -15,8 +16,11 @@ from pyarrow import fs
 MANIFEST = "manifest"
 
 
-def put_file(location: str, content: bytes) -> None:
-    """Create or replace the file at a fully qualified location, with any missing folders."""
+def put_file(location: str, content: bytes, modified: float | None = None) -> None:
+    """Create or replace the file at a fully qualified location, with any missing folders.
+
+    On a mounted file system it gets the time ``modified``; object stores keep their own.
+    """
     files, path = _resolve(location)
     folder, name = posixpath.split(path)
     files.create_dir(folder, recursive=True)
@@ -24,6 +28,8 @@ def put_file(location: str, content: bytes) -> None:
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
+    if modified and isinstance(files, fs.LocalFileSystem):
+        os.utime(draft, (modified, modified))
     files.move(draft, path)
 
 

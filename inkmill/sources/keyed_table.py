@@ -28,6 +28,8 @@ class KeyedTable:
     name: str
     range_key: str
     range_size: int
+    # Whether new rows already come ordered by ``range_key``, which saves a shuffle.
+    ordered: bool = False
 
     def read(self, schema: str | StructType) -> DataFrame:
         """The current rows."""
@@ -76,7 +78,7 @@ class KeyedTable:
             self.out.save(f"{self.name}/part={part}", initial.limit(0))
 
     def _publish(self, staged: str, schema: StructType) -> None:
-        rows = self._with_part(self.out.read(staged, schema))
+        rows = self.out.read(staged, schema).withColumn("part", self._part())
         self.out.replace_partitions(self.name, rows, ["part"])
 
     def _part(self) -> Column:
@@ -87,4 +89,5 @@ class KeyedTable:
         return [part for (part,) in rows.select(self._part()).distinct().collect()]
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", self._part())
+        rows = rows.withColumn("part", self._part())
+        return rows if self.ordered else rows.hint("rebalance", "part")

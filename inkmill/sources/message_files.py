@@ -1,10 +1,12 @@
 """Folders of JSON lines: writing batches of samples as messages, and streaming them back.
 
 A line holds nothing but its samples, so the file name tells who sent it and where it stands:
-``<split>/<sender>_<number of its first message>.jsonl``. Names sort in sending order.
+``<split>/<sender>_<number of its first message>.jsonl``. Names sort in sending order. So do a
+sender's modification times, by which Spark's file streams go, where the storage lets us set them.
 """
 
 import hashlib
+import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout
 from inkmill.operators.batching import require_positive
-from inkmill.session import apply_defaults
 from inkmill.sources.files import put_file
 from inkmill.sources.messages import RECORD_KEYS
+from inkmill.sources.tables import file_stream, stream_table
+from inkmill.sources.workspace import Workspace
 
 # A sample takes about 14 kB as JSON, which makes files of 15 MB and lines of at most 240 MB.
 SAMPLES_PER_FILE = 1024
@@ -44,6 +47,7 @@ def write_messages(batches: DataFrame, folder: str, batch_size: int,
     file_no = F.expr(f"batch_no div {max(SAMPLES_PER_FILE // batch_size, 1)} AS file_no")
     samples = batches.select(*kept, file_no, "slot", "image", "label")
     layout = Layout(samples, kept, "file STRING, line_bytes BIGINT, line_sha256 STRING")
+    started = int(time.time())
 
     def write(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("batch_no", "ascending"), ("slot", "ascending")])
@@ -51,7 +55,8 @@ def write_messages(batches: DataFrame, folder: str, batch_size: int,
         lines = [_encode(rows.slice(start, batch_size)) for start in starts]
         split, sender_id, first = (rows[name][0].as_py() for name in kept[:3])
         name = f"{split}/{sender_id:019d}_{first:019d}.jsonl"
-        put_file(f"{folder}/{name}", b"\n".join([*lines, b""]))
+        modified = started + (rows["file_no"][0].as_py() + 0.5) / 1000
+        put_file(f"{folder}/{name}", b"\n".join([*lines, b""]), modified)
         return layout.extend(rows.take(starts), {
             "file": [name] * len(lines),
             "line_bytes": [len(line) for line in lines],
@@ -61,23 +66,28 @@ def write_messages(batches: DataFrame, folder: str, batch_size: int,
     return samples.groupBy("split", "sender_id", "file_no").applyInArrow(write, layout.schema)
 
 
-def stream_messages(spark: SparkSession, folder: str, pause_seconds: float = PAUSE_SECONDS,
-                    files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table ``stream_messages`` of ``data_dir`` or, if it has none, its line files."""
+    if Workspace(spark, data_dir).exists("stream_messages.parquet"):
+        return stream_table(spark, data_dir, "stream_messages")
+    return stream_line_files(spark, data_dir)
+
+
+def stream_line_files(spark: SparkSession, folder: str,
+                      pause_seconds: float = PAUSE_SECONDS) -> DataFrame:
     """Stream a folder from ``write_messages`` with the columns of the ``stream_messages`` table.
 
     ``message_id`` is a line's number among its sender's. ``received_at`` is when it would have
     arrived, counted from the epoch, had the sender paused after each line. So the order of the
     batches does not depend on the order in which their files appear.
     """
-    reader = apply_defaults(spark).readStream
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def name_part(group: int) -> str:
         return f"regexp_extract(_metadata.file_path, '{_FILE_NAME}', {group})"
 
     return (
-        reader.text(f"{folder}/*", pathGlobFilter="*.jsonl", wholetext=True)
+        file_stream(spark)
+        .text(f"{folder}/*", pathGlobFilter="*.jsonl", wholetext=True)
         .selectExpr(
             f"{name_part(1)} AS split",
             f"bigint({name_part(2)}) AS sender_id",

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from inkmill.session import apply_defaults
+from inkmill.sources.workspace import Workspace
+
+# The session setting for how many files a trigger takes. Unset, it takes all that are waiting.
+FILES_PER_TRIGGER_SETTING = "spark.inkmill.filesPerTrigger"
 
 SCHEMAS = {
     # The labelled data set: flat images of raw pixels.
@@ -44,20 +49,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream that also picks up the files added to it later."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its timestamp, at the session's pace."""
+    reader = apply_defaults(spark).readStream.option("maxFileAge", "36500d")
+    if files_per_trigger := spark.conf.get(FILES_PER_TRIGGER_SETTING, None):
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader
 
 
-def read_model(spark: SparkSession, data_dir: str, table: str, model_name: str) -> DataFrame:
-    """The rows of one stored model of ``linear_models`` or ``cluster_centers``."""
-    models = read_table(spark, data_dir, table)
-    model = models.where(F.col("model_name") == model_name).drop("model_name")
-    if model.isEmpty():
-        raise ValueError(f"{table} has no model named {model_name!r}")
-    return model
+def read_model(spark: SparkSession, data_dir: str, table: str, model: str) -> DataFrame:
+    """One model: the folder that a job saved it in, or else its ``model_name`` in ``table``."""
+    if "/" in model and Workspace(spark, model).is_complete("."):
+        return spark.read.parquet(model)
+    rows = read_table(spark, data_dir, table).where(F.col("model_name") == model)
+    if rows.isEmpty():
+        raise ValueError(f"{model!r} is neither a saved model nor a name in {table}")
+    return rows.drop("model_name")

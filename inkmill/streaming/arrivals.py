@@ -9,6 +9,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from inkmill.sources.workspace import Workspace
 
+# Up to this many periods, every task may write a file of its own into each.
+FEW_PERIODS = 16
+
 
 def period_of(timestamp: str, seconds: float) -> Column:
     """The number of the period of ``seconds`` that a time falls in; an edge opens the later one."""
@@ -19,6 +22,14 @@ def period_of(timestamp: str, seconds: float) -> Column:
     return F.expr(f"({micros} - pmod({micros}, {length}L)) div {length}L")
 
 
+def gathered(rows: DataFrame, period: str, periods: Sequence[int]) -> DataFrame:
+    """Rows that are to be written by ``period``, arranged so that they do not make tiny files.
+
+    That matters when a trigger catches up on many periods. Spark still splits a large one.
+    """
+    return rows.hint("rebalance", period) if len(periods) > FEW_PERIODS else rows
+
+
 @dataclass(frozen=True)
 class ArrivalLog:
     """A table of the distinct rows of a stream, partitioned by ``period`` and then by trigger.
@@ -33,14 +44,14 @@ class ArrivalLog:
     period: str
     keys: Sequence[str]
 
-    def append(self, rows: DataFrame, trigger: int, periods: Iterable[int]) -> None:
+    def append(self, rows: DataFrame, trigger: int, periods: Sequence[int]) -> None:
         """Store those of a trigger's rows, all within ``periods``, that no earlier one had."""
         identity = [self.period, *self.keys]
         fresh = rows.dropDuplicates(identity)
         if trigger:
             earlier = self._read(periods, rows.schema).where(F.col("trigger_no") < trigger)
             fresh = fresh.join(earlier, identity, "left_anti")
-        stamped = fresh.withColumn("trigger_no", F.lit(trigger))
+        stamped = gathered(fresh, self.period, periods).withColumn("trigger_no", F.lit(trigger))
         self.out.replace_partitions(self.name, stamped, [self.period, "trigger_no"])
 
     def admit(self, rows: DataFrame, trigger: int) -> DataFrame:

@@ -23,7 +23,7 @@ from inkmill.sources import messages
 from inkmill.sources.keyed_table import KeyedTable
 from inkmill.sources.workspace import Workspace, empty_frame
 from inkmill.streaming import runner
-from inkmill.streaming.arrivals import ArrivalLog, period_of
+from inkmill.streaming.arrivals import ArrivalLog, gathered, period_of
 
 # What identifies a sample within its batch, in the order in which samples are listed.
 SAMPLE_KEYS = ("message_id", "sender_id", "record_no")
@@ -77,7 +77,7 @@ class Arrival:
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace, in a table partitioned by ``batch_id``, the batches that occur in ``rows``."""
-        self.out.replace_partitions(name, rows, ["batch_id"])
+        self.out.replace_partitions(name, gathered(rows, "batch_id", self.changed), ["batch_id"])
 
     def write(self, name: str, rows: DataFrame,
               batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -132,8 +132,8 @@ def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
             rejects = messages.rejects(records)
             run_together(out.spark, process, lambda: quarantine.append(rejects, trigger, spoiled))
 
-    pace = intake.batch_seconds if intake.live else None
-    return runner.start(lines.withColumn("split", split_of()), out, on_trigger, pace)
+    lines = lines.withColumn("split", split_of())
+    return runner.start(lines, out, on_trigger, intake.live, intake.batch_seconds)
 
 
 def read_reports(out: Workspace, schema: str) -> DataFrame:
@@ -149,13 +149,15 @@ def unlisted_batches(table: KeyedTable, trigger: int, span: tuple[int, int],
     # A repeat of the first trigger starts the table anew, whatever the first try has written.
     if trigger:
         low, high = table.read("batch_id BIGINT").agg(F.min("batch_id"), F.max("batch_id")).first()
+
+    def between(start: int, end: int) -> DataFrame:
+        return spark.range(start, end, 1, 1 + (end - start) // 1_000_000).toDF("batch_id")
+
     if low is None:
-        return spark.range(first, last + 1, numPartitions=1).toDF("batch_id")
-    before = spark.range(min(first, low), low, numPartitions=1)
-    after = spark.range(high + 1, max(last, high) + 1, numPartitions=1)
+        return between(first, last + 1)
     listed = F.lit([batch_id for batch_id in anyway if low <= batch_id <= high])
     again = spark.range(1).select(F.explode(listed.cast("array<bigint>")))
-    return before.union(after).union(again).toDF("batch_id")
+    return between(min(first, low), low).union(between(high + 1, max(last, high) + 1)).union(again)
 
 
 def _identify(lines: DataFrame, intake: Intake, trigger: int) -> DataFrame:
@@ -174,4 +176,4 @@ def _sample_log(out: Workspace) -> ArrivalLog:
 
 
 def _report_table(out: Workspace) -> KeyedTable:
-    return KeyedTable(out, "reports", "batch_id", BATCHES_PER_PART)
+    return KeyedTable(out, "reports", "batch_id", BATCHES_PER_PART, ordered=True)

@@ -20,7 +20,7 @@ FOLDERS_PER_PART = 256
 
 
 def ingest_deliveries(deliveries: DataFrame, out: Workspace,
-                      every_seconds: float | None = None) -> StreamingQuery:
+                      live: bool = False) -> StreamingQuery:
     """Keep ``samples`` equal to the samples of the sound pairs among all deliveries so far.
 
     The table ``files`` holds each folder's current files, also while one waits for its
@@ -36,14 +36,15 @@ def ingest_deliveries(deliveries: DataFrame, out: Workspace,
         pairs = materialize(idx.check_pairs(current))
         keys = pairs.select("folder_id", "split")
         sound = pairs.where(F.col("status") == idx.OK)
-        rows = idx.spread(idx.scan_pairs(sound, "image_file_id", "label_file_id"))
+        rows = idx.scan_pairs(sound, "image_file_id", "label_file_id")
+        rows = rows.repartitionByRange("folder_id", "split", "ordinal")
         run_together(
             out.spark,
             lambda: samples.replace(keys, with_pixel_arrays(rows), trigger),
             lambda: verdicts.replace(keys, pairs.drop("image_bytes", "label_bytes"), trigger),
         )
 
-    return runner.start(deliveries, out, on_trigger, every_seconds)
+    return runner.start(deliveries, out, on_trigger, live)
 
 
 def read_samples(out: Workspace) -> DataFrame:
@@ -52,4 +53,4 @@ def read_samples(out: Workspace) -> DataFrame:
 
 
 def _table(out: Workspace, name: str) -> KeyedTable:
-    return KeyedTable(out, name, "folder_id", FOLDERS_PER_PART)
+    return KeyedTable(out, name, "folder_id", FOLDERS_PER_PART, ordered=name == "samples")

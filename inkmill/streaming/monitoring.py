@@ -16,11 +16,11 @@ from inkmill.streaming.arrivals import ArrivalLog, period_of
 LOOKUP_SECONDS = 12 * 3600
 
 
-def count_confusion(entries: DataFrame, runs: DataFrame, out: Workspace,
-                    every_seconds: float | None = None) -> StreamingQuery:
+def count_confusion(entries: DataFrame, read_runs: Callable[[], DataFrame], out: Workspace,
+                    live: bool = False) -> StreamingQuery:
     """Keep the number of entries per kind of model, label and prediction.
 
-    Entries of a run that ``runs`` does not list count for the kind ``unknown``.
+    The runs are read anew for each trigger. Entries of an unlisted run count as ``unknown``.
     """
 
     def combine(cells: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def count_confusion(entries: DataFrame, runs: DataFrame, out: Workspace,
     def add(fresh: DataFrame, trigger: int) -> None:
         cells = (
             metrics.confusion_counts(fresh, ["run_id"])
-            .join(runs.select("run_id", "model_kind"), "run_id", "left")
+            .join(read_runs().select("run_id", "model_kind"), "run_id", "left")
             .fillna("unknown", ["model_kind"])
             .drop("run_id")
         )
         _confusion_table(out).accumulate(cells, combine, trigger)
 
     used = metrics.scored(entries).select("entry_id", "logged_at", "run_id", "label", "prediction")
-    return _follow_entries(used, out, add, every_seconds)
+    return _follow_entries(used, out, add, live)
 
 
 def read_confusion_counts(out: Workspace) -> DataFrame:
@@ -50,7 +50,7 @@ def read_confusion_counts(out: Workspace) -> DataFrame:
 
 
 def keep_latest_predictions(entries: DataFrame, out: Workspace,
-                            every_seconds: float | None = None) -> StreamingQuery:
+                            live: bool = False) -> StreamingQuery:
     """Keep, per run and sample, the entry of the greatest batch and the number of entries."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def keep_latest_predictions(entries: DataFrame, out: Workspace,
         _latest_table(out).accumulate(scorings, combine, trigger)
 
     used = entries.where("sample_id IS NOT NULL AND prediction IS NOT NULL").drop("cluster_no")
-    return _follow_entries(used, out, add, every_seconds)
+    return _follow_entries(used, out, add, live)
 
 
 def read_latest_predictions(out: Workspace) -> DataFrame:
@@ -80,7 +80,7 @@ def read_latest_predictions(out: Workspace) -> DataFrame:
 
 
 def _follow_entries(entries: DataFrame, out: Workspace, add: Callable[[DataFrame, int], None],
-                    every_seconds: float | None) -> StreamingQuery:
+                    live: bool) -> StreamingQuery:
     """Call ``add`` with the entries that each trigger brings for the first time."""
     log = ArrivalLog(out, "entries", "period", ["entry_id"])
 
@@ -88,7 +88,7 @@ def _follow_entries(entries: DataFrame, out: Workspace, add: Callable[[DataFrame
         add(log.admit(arrived, trigger).drop("period"), trigger)
 
     placed = entries.withColumn("period", period_of("logged_at", LOOKUP_SECONDS)).drop("logged_at")
-    return runner.start(placed, out, on_trigger, every_seconds)
+    return runner.start(placed, out, on_trigger, live)
 
 
 def _confusion_table(out: Workspace) -> KeyedTable:

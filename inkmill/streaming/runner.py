@@ -5,20 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from inkmill.constants import BATCH_SECONDS
 from inkmill.sources.workspace import Workspace
 
 
 def start(stream: DataFrame, out: Workspace, on_trigger: Callable[[DataFrame, int], None],
-          every_seconds: float | None = None) -> StreamingQuery:
+          live: bool = False, every_seconds: float = BATCH_SECONDS) -> StreamingQuery:
     """Call ``on_trigger(new rows, trigger number)`` for each micro-batch of ``stream``.
 
-    With ``every_seconds`` the query runs at that pace until it is stopped. Without, it works off
-    the input that is there and ends. Progress is kept in ``out``. After a crash Spark repeats the
+    A ``live`` query triggers at the given pace until it is stopped. Any other works off the
+    input that is there and ends. Progress is kept in ``out``. After a crash Spark repeats the
     last trigger with the same rows and number, so ``on_trigger`` must be safe to repeat.
     """
     writer = stream.writeStream.foreachBatch(on_trigger)
-    if every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
+    if live:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", out.path("checkpoint")).start()

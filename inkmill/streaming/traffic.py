@@ -21,7 +21,7 @@ _SENDER_COUNTS = ("n_messages", "n_bad_messages", "n_rows", "payload_bytes")
 
 
 def count_batches(lines: DataFrame, out: Workspace, batch_seconds: float = BATCH_SECONDS,
-                  every_seconds: float | None = None) -> StreamingQuery:
+                  live: bool = False) -> StreamingQuery:
     """Keep the numbers of lines and records per split and batch, empty batches included."""
     table = _batch_table(out)
 
@@ -38,7 +38,7 @@ def count_batches(lines: DataFrame, out: Workspace, batch_seconds: float = BATCH
             counts = counts.unionByName(passed, allowMissingColumns=True)
         table.accumulate(counts, combine, trigger)
 
-    return _follow_lines(lines, out, add, batch_seconds, every_seconds)
+    return _follow_lines(lines, out, add, batch_seconds, live)
 
 
 def read_batch_counts(out: Workspace) -> DataFrame:
@@ -49,7 +49,7 @@ def read_batch_counts(out: Workspace) -> DataFrame:
 
 
 def count_senders(lines: DataFrame, out: Workspace,
-                  every_seconds: float | None = None) -> StreamingQuery:
+                  live: bool = False) -> StreamingQuery:
     """Keep each sender's numbers of lines, samples and bytes, and its first and last time."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def count_senders(lines: DataFrame, out: Workspace,
         timed = counted.selectExpr("*", "received_at AS first_at", "received_at AS last_at")
         _sender_table(out).accumulate(combine(timed), combine, trigger)
 
-    return _follow_lines(lines, out, add, BATCH_SECONDS, every_seconds)
+    return _follow_lines(lines, out, add, BATCH_SECONDS, live)
 
 
 def read_sender_totals(out: Workspace) -> DataFrame:
@@ -79,7 +79,7 @@ def read_sender_totals(out: Workspace) -> DataFrame:
 
 
 def _follow_lines(lines: DataFrame, out: Workspace, add: Callable[[DataFrame, int], None],
-                  batch_seconds: float, every_seconds: float | None) -> StreamingQuery:
+                  batch_seconds: float, live: bool) -> StreamingQuery:
     """Call ``add`` with the counts of the lines that each trigger brings for the first time."""
     log = ArrivalLog(out, "lines", "batch_id", ["sender_id", "message_id"])
 
@@ -91,7 +91,7 @@ def _follow_lines(lines: DataFrame, out: Workspace, add: Callable[[DataFrame, in
     placed = lines.withColumns(
         {"split": split_of(), "batch_id": period_of("received_at", batch_seconds)}
     )
-    return runner.start(placed, out, on_trigger, every_seconds)
+    return runner.start(placed, out, on_trigger, live)
 
 
 def _batch_table(out: Workspace) -> KeyedTable:

@@ -43,7 +43,7 @@ def sha256(content) -> str:
 
 
 def matrix(samples) -> np.ndarray:
-    return np.array([sample["x"] for sample in samples]).reshape(len(samples), 784)
+    return np.array([sample["x"] for sample in samples]) if samples else np.empty((0, 784))
 
 
 def labels_of(samples) -> np.ndarray:

@@ -121,12 +121,12 @@ def run_stream(job, spark, tables: Tables, streamed: str, tmp_path: Path, **opti
     rows = random.Random(1).sample(tables[streamed], len(tables[streamed]))
     start = runner.start
 
-    def start_repeating(stream, out, on_trigger, every_seconds=None):
+    def start_repeating(stream, out, on_trigger, *pace):
         def twice(arrived, trigger):
             on_trigger(arrived, trigger)
             on_trigger(arrived, trigger)
 
-        return start(stream, out, twice, every_seconds)
+        return start(stream, out, twice, *pace)
 
     with mock.patch.object(runner, "start", start_repeating):
         for part in range(2):

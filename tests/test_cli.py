@@ -18,10 +18,10 @@ def test_a_job_runs_with_its_options(spark, built, out, capsys):
 def test_options_get_their_types():
     parse = cli.build_parser().parse_args
 
-    live = parse(["stream_socket_train", "--host", "sender", "--port", "7", "--model", "forest"])
+    live = parse(["stream_socket_train", "--host", "sender", "--port", "7", "--learner", "forest"])
     sweep = parse(["forest_size_sweep", "--data-dir", "tables", "--depths", "3", "4"])
 
-    assert (live.host, live.port, live.model) == ("sender", 7, RandomForest())
+    assert (live.host, live.port, live.learner) == ("sender", 7, RandomForest())
     assert (sweep.depths, sweep.tree_counts) == ([3, 4], (20, 100))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inkmill.functions import features, images
 from inkmill.functions.transforms import Normalize, NumpyStep, apply_chain, mirror, transpose
 from inkmill.plans.images import transform_chain
-from inkmill.sources.tables import stream_table
+from inkmill.sources.tables import FILES_PER_TRIGGER_SETTING, stream_table
 from tests.odd_tables import normalised
 from tests.support import assert_rows, rows_of
 
@@ -58,7 +58,7 @@ def test_steps_apply_from_left_to_right(spark, steps, expected):
     frame = spark.createDataFrame([(1, grid), (2, None)], "id INT, grid ARRAY<ARRAY<INT>>")
 
     assert_rows(
-        frame.coalesce(1).withColumn("grid", apply_chain(F.col("grid"), steps)),
+        apply_chain(frame.coalesce(1), "grid", steps),
         [{"id": 1, "grid": expected(np.array(grid, float))}, {"id": 2, "grid": None}],
     )
 
@@ -72,9 +72,10 @@ def test_numpy_steps_give_the_same_as_built_in_ones(spark, built):
     assert_rows(result, rows_of(transform_chain(spark, built.path, chains=same)))
 
 
-def test_the_same_chain_serves_a_stream(spark, built, out):
-    grids = stream_table(spark, built.path, "image_grids", files_per_trigger=2)
-    mirrored = grids.select("grid_id", apply_chain(F.col("grid"), [mirror]).alias("grid"))
+def test_the_same_chain_serves_a_stream(spark, built, out, setting):
+    setting(FILES_PER_TRIGGER_SETTING, "2")
+    grids = stream_table(spark, built.path, "image_grids")
+    mirrored = apply_chain(grids, "grid", [mirror])
 
     writer = mirrored.writeStream.option("checkpointLocation", out.path("checkpoint"))
     writer.trigger(availableNow=True).start(out.path("grids")).awaitTermination()

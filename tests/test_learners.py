@@ -1,10 +1,9 @@
 """The learners by themselves, above all the ways that they take when a group outgrows a task."""
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
@@ -132,9 +131,11 @@ def test_forest_ends_large_cells_at_the_depth_limit(spark, out):
 def test_forest_takes_features_on_another_scale(spark):
     samples = points(spark, 100, 300, 900)
     samples = samples.union(samples.withColumn("id", F.col("id") + 3))
-    forest = replace(RandomForest(), value_range=(0.0, 1000.0))
+    forest = RandomForest(value_range=(0.0, 1000.0))
 
     assert accuracy(forest.predict(forest.fit(samples), samples)) == 1
+    with pytest.raises(PythonException, match="value_range"):
+        RandomForest().fit(samples).count()
 
 
 @pytest.mark.parametrize("make", [
