@@ -66,10 +66,10 @@ def split_by(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.T
         yield tuple(rows[key][0].as_py() for key in keys), rows
 
 
-def count_copies(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The different rows of a non-empty table without lists, and how often each occurs."""
+def count_copies(table: pa.Table) -> pa.Table:
+    """The different rows of a non-empty table without lists, each with its number of ``copies``."""
     order, starts = _runs(table.flatten())
-    return table.take(order[starts]), np.diff(starts, append=len(order))
+    return table.take(order[starts]).append_column("copies", [np.diff(starts, append=len(order))])
 
 
 def repeat_keys(table: pa.Table, keys: Sequence[str], n_rows: int) -> dict[str, pa.Array]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import to_matrix
@@ -75,6 +75,7 @@ def draw_rows(samples: DataFrame, size: int, seed: int, n_rows: int | None = Non
 
     The draw is a hash of the identifying columns, so it does not depend on how rows are stored.
     Only a little more than ``size`` rows leave their tasks, however many tasks there are.
+    An estimate of ``n_rows`` saves counting them, and has no effect on the result.
     """
     identity = [name for name in samples.columns if name not in ("image", "label")] or ["image"]
     n_rows = samples.count() if n_rows is None else n_rows
@@ -87,10 +88,10 @@ def draw_rows(samples: DataFrame, size: int, seed: int, n_rows: int | None = Non
         share *= 4
 
 
-def seed_centers(samples: DataFrame, n_clusters: int,
-                 seed: int = 0) -> tuple[Centers, pa.Table] | tuple[None, None]:
+def seed_centers(samples: DataFrame, n_clusters: int, seed: int = 0,
+                 n_rows: int | None = None) -> tuple[Centers, pa.Table] | tuple[None, None]:
     """Starting centers by k-means++ and the rows they came from; None if there are too few."""
-    drawn = draw_rows(samples, _sample_size(n_clusters), seed)
+    drawn = draw_rows(samples, _sample_size(n_clusters), seed, n_rows)
     if drawn.num_rows < n_clusters:
         return None, None
     features = feature_matrix(drawn["image"])
@@ -140,16 +141,16 @@ class KMeans:
 
     def fit(self, samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows of ``MODEL_SCHEMA``. A group with fewer rows than clusters gets one per row."""
-        groups = GroupSizes.of(samples, by).counts.where("group_rows > 0")
+        groups = GroupSizes(samples, by).larger_than(0)
         return map_groups_on_cluster(samples, groups, by, self._fit_group, MODEL_SCHEMA)
 
     def predict(self, model: DataFrame, samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add ``cluster_no``, ``sq_distance`` and the cluster's name as ``prediction``."""
         return apply_names(assign(samples, model, by), model, by)
 
-    def _fit_group(self, samples: DataFrame, group: Row) -> DataFrame:
+    def _fit_group(self, samples: DataFrame, group: dict) -> DataFrame:
         with cached(compact(samples)) as rows:
-            (fitted,) = fit_centers(rows, [min(self.n_clusters, group.group_rows)], self.seed)
+            (fitted,) = fit_centers(rows, [min(self.n_clusters, group["group_rows"])], self.seed)
             centers = fitted.to_frame(rows.sparkSession)
             names = majority_labels(assign(rows, centers)).select("cluster_no", "majority_label")
             return materialize(centers.join(names, "cluster_no", "left"))

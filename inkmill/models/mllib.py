@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.features import with_feature_vectors
-from inkmill.operators.groups import GroupSizes, map_groups_on_cluster
+from inkmill.operators.groups import GroupSizes, map_groups_on_cluster, rows_of_group
 from inkmill.session import cached
 
 
@@ -29,7 +29,7 @@ class MllibLearner:
         """One row per group."""
         spark = samples.sparkSession
 
-        def fit_group(rows: DataFrame, _: Row) -> DataFrame:
+        def fit_group(rows: DataFrame, _: dict) -> DataFrame:
             indexer = StringIndexer(inputCol="label", outputCol="class_index")
             estimator = self.estimator.copy().setParams(
                 featuresCol="image", labelCol="class_index", predictionCol="predicted_index"
@@ -39,17 +39,15 @@ class MllibLearner:
                 Pipeline(stages=[indexer, estimator]).fit(vectors).save(path)
             return spark.range(1).select(F.lit(path).alias("path"))
 
-        return map_groups_on_cluster(samples, _groups(samples, by), by, fit_group, "path STRING")
+        groups = GroupSizes(samples, by).larger_than(0)
+        return map_groups_on_cluster(samples, groups, by, fit_group, "path STRING")
 
     def predict(self, model: DataFrame, samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add ``prediction``."""
         kept = samples.drop(*by, "image")
 
-        def predict_group(rows: DataFrame, group: Row) -> DataFrame:
-            saved = model
-            for name in by:
-                saved = saved.where(F.col(name) == group[name])
-            if (found := saved.first()) is None:
+        def predict_group(rows: DataFrame, group: dict) -> DataFrame:
+            if (found := rows_of_group(model, by, group).first()) is None:
                 return rows.select(*kept.columns, F.expr("int(NULL) AS prediction"))
             pipeline = PipelineModel.load(found.path)
             labels = F.lit([int(label) for label in pipeline.stages[0].labels])
@@ -59,8 +57,5 @@ class MllibLearner:
             )
 
         schema = f"{kept.schema.toNullable().toDDL()}, prediction INT"
-        return map_groups_on_cluster(samples, _groups(samples, by), by, predict_group, schema)
-
-
-def _groups(samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    return GroupSizes.of(samples, by).counts.where("group_rows > 0")
+        groups = GroupSizes(samples, by).larger_than(0)
+        return map_groups_on_cluster(samples, groups, by, predict_group, schema)

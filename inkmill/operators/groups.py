@@ -1,8 +1,7 @@
 """Working on groups of rows whose number and sizes are not known in advance."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -10,42 +9,44 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout
+from inkmill.operators.lookup import collect_if_small, look_up
 from inkmill.session import run_together
 from inkmill.sources.workspace import empty_frame, materialize
 
-# The sizes of up to this many groups are broadcast. Those of more are joined by a shuffle.
-BROADCAST_GROUPS = 100_000
-
 # Groups whose Spark jobs ``map_groups_on_cluster`` runs side by side.
 CONCURRENT_GROUPS = 8
 
 
-@dataclass(frozen=True)
 class GroupSizes:
-    """The row count of each group, as a DataFrame, and two totals to plan with."""
-
-    by: Sequence[str]
-    counts: DataFrame
-    n_rows: int
-    largest: int
+    """The row count of each group of ``rows``. Without ``by``, all rows are one group."""
 
-    @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str]) -> "GroupSizes":
-        """Count the groups of ``rows``. Without ``by``, all rows are one group."""
+    def __init__(self, rows: DataFrame, by: Sequence[str]):
+        self.by = list(by)
         counts = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-        listed = counts.limit(BROADCAST_GROUPS + 1).toArrow()
-        if listed.num_rows > BROADCAST_GROUPS:
-            n_rows, largest = counts.agg(F.sum("group_rows"), F.max("group_rows")).first()
-            return cls(list(by), counts, n_rows, largest)
-        sizes = listed["group_rows"].to_pylist()
-        counts = F.broadcast(rows.sparkSession.createDataFrame(listed))
-        return cls(list(by), counts, sum(sizes), max(sizes, default=0))
+        if (listed := collect_if_small(counts)) is None:
+            self._counts = materialize(counts)
+            totals = self._counts.agg(F.sum("group_rows"), F.max("group_rows")).first()
+        else:
+            self._counts, sizes = listed, listed["group_rows"].to_pylist()
+            totals = sum(sizes), max(sizes, default=0)
+        self.n_rows, self.largest = totals
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add ``group_rows`` to any DataFrame that has the group columns."""
         if not self.by:
             return frame.withColumn("group_rows", F.lit(self.n_rows))
-        return frame.join(self.counts, self.by)
+        return look_up(frame, self._counts, self.by, "inner")
+
+    def larger_than(self, n_rows: int) -> Iterator[dict]:
+        """The ``by`` values and ``group_rows`` of each group with more rows than that."""
+        if isinstance(self._counts, pa.Table):
+            return (group for group in self._counts.to_pylist() if group["group_rows"] > n_rows)
+        return map(Row.asDict, self._counts.where(f"group_rows > {n_rows}").toLocalIterator())
+
+
+def rows_of_group(frame: DataFrame, by: Sequence[str], group: dict) -> DataFrame:
+    """The rows whose ``by`` columns have the values in ``group``."""
+    return reduce(lambda kept, name: kept.where(F.col(name) == group[name]), by, frame)
 
 
 def map_groups_in_tasks(rows: DataFrame, by: Sequence[str], spread: Column, n_tasks: int,
@@ -65,12 +66,12 @@ def map_groups_in_tasks(rows: DataFrame, by: Sequence[str], spread: Column, n_ta
     )
 
 
-def map_groups_on_cluster(rows: DataFrame, groups: DataFrame, by: Sequence[str],
-                          function: Callable[[DataFrame, Row], DataFrame],
+def map_groups_on_cluster(rows: DataFrame, groups: Iterator[dict], by: Sequence[str],
+                          function: Callable[[DataFrame, dict], DataFrame],
                           schema: str) -> DataFrame:
     """Run ``function``, which submits Spark jobs itself, on the rows of each of ``groups``.
 
-    It gets a group's rows and its row of ``groups``, and returns the columns ``schema``. The
+    It gets a group's rows and its entry of ``groups``, and returns the columns ``schema``. The
     results come back as one DataFrame with the ``by`` columns in front.
     """
     spark = rows.sparkSession
@@ -79,13 +80,12 @@ def map_groups_on_cluster(rows: DataFrame, groups: DataFrame, by: Sequence[str],
         values = [F.lit(key.get(name)).cast(rows.schema[name].dataType).alias(name) for name in by]
         return result.select(*values, "*")
 
-    def run(group: Row) -> DataFrame:
-        members = reduce(lambda kept, name: kept.where(F.col(name) == group[name]), by, rows)
-        return with_key(function(members, group), group.asDict())
+    def run(group: dict) -> DataFrame:
+        return with_key(function(rows_of_group(rows, by, group), group), group)
 
     results = [with_key(empty_frame(spark, schema), {})]
-    for wave in _waves(groups.toLocalIterator(), CONCURRENT_GROUPS):
-        parts = run_together(spark, *[lambda group=group: run(group) for group in wave])
+    for wave in _waves(groups, CONCURRENT_GROUPS):
+        parts = run_together(spark, *[partial(run, group) for group in wave])
         result = reduce(DataFrame.unionByName, parts)
         results.append(materialize(result) if len(wave) == CONCURRENT_GROUPS else result)
     return reduce(DataFrame.unionByName, results)

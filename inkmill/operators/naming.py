@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmill.operators.lookup import look_up
+
 
 def majority_labels(rows: DataFrame, by: Sequence[str] = (),
                     summed: Sequence[str] = ()) -> DataFrame:
@@ -29,10 +31,6 @@ def majority_labels(rows: DataFrame, by: Sequence[str] = (),
 
 
 def apply_names(rows: DataFrame, names: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``prediction``, the majority label of a row's cluster, or null if that has none.
-
-    Spark broadcasts ``names`` if it measures them as small. Otherwise it shuffles both sides and
-    splits the partitions of crowded clusters.
-    """
+    """Add ``prediction``, the majority label of a row's cluster, or null if that has none."""
     keys = [*by, "cluster_no"]
-    return rows.join(names.selectExpr(*keys, "majority_label AS prediction"), keys, "left")
+    return look_up(rows, names.selectExpr(*keys, "majority_label AS prediction"), keys)

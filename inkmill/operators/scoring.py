@@ -117,7 +117,7 @@ def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], sco
                       layout: Layout) -> DataFrame:
     # The draw is stored with the rows, so a retried task sends each of them to the same slice.
     rows = materialize(compact(rows).withColumn("_draw", F.rand()))
-    sizes = GroupSizes.of(rows, by)
+    sizes = GroupSizes(rows, by)
     n_slices = f"greatest(ceil(group_rows / {ROWS_PER_SLICE}), 1)"
     slices = sizes.attach(rows).withColumn("_slice", F.expr(f"floor(_draw * {n_slices})"))
     copies = sizes.attach(models).withColumn(

@@ -66,7 +66,7 @@ def write_pictures(sheets: DataFrame, by: Sequence[str], folder: str) -> DataFra
 
 def _png(pixels: np.ndarray) -> bytes:
     def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+        return len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4)
 
     # Eight bits of grey per pixel, and a leading 0 in each row for "not filtered".
     header = struct.pack(">2I5B", pixels.shape[1], pixels.shape[0], 8, 0, 0, 0, 0)

@@ -32,7 +32,8 @@ def kmeans_seed(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Choose well-spread starting ``centers`` among the images; none if there are too few."""
     out = Workspace.for_job(spark, "kmeans_seed", output_dir)
     samples = _training_images(spark, data_dir, "row_id")
-    centers, sources = kmeans.seed_centers(samples, n_clusters, seed)
+    at_most = inputs.training_rows(spark, data_dir, TRAIN).count()
+    centers, sources = kmeans.seed_centers(samples, n_clusters, seed, at_most)
     state = empty_frame(spark, _SEEDS)
     if centers:
         state = centers.to_frame(spark, source_row_id=sources["row_id"]).select(*state.columns)
@@ -50,9 +51,10 @@ def kmeans_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
     out = Workspace.for_job(spark, "kmeans_update", output_dir)
     states = Versions(out, "states", "version", _UPDATED)
     if not states.has(0):
-        states.save(0, read_table(spark, data_dir, "cluster_centers").selectExpr("*", "0L AS n_new"))
-    previous = collect_centers(states.load(states.latest_before(version)))
-    models = {name: Centers.from_table(rows) for (name,), rows in split_by(previous, ["model_name"])}
+        stored = read_table(spark, data_dir, "cluster_centers")
+        states.save(0, stored.selectExpr("*", "0L AS n_new"))
+    previous = split_by(collect_centers(states.load(states.latest_before(version))), ["model_name"])
+    models = {name: Centers.from_table(rows) for (name,), rows in previous}
     totals = kmeans.cluster_totals(_training_images(spark, data_dir), list(models.values()))
     updated = [
         centers.fold(batch).to_table(model_name=name, n_new=batch.n_rows)

@@ -13,7 +13,7 @@ from inkmill.operators.numbering import number_rows, running_totals
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.sources import idx
-from inkmill.sources.files import MANIFEST
+from inkmill.sources.files import write_manifest
 from inkmill.sources.idx_folders import read_deliveries, write_shards
 from inkmill.sources.workspace import Workspace
 
@@ -65,8 +65,8 @@ def idx_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     out = Workspace.for_job(spark, "idx_reshard", output_dir)
     target = out.child("shards")
     numbered = _numbered_samples(spark, data_dir, out).withColumn("ordinal", F.col("sample_no"))
-    shards = target.write(MANIFEST, write_shards(numbered, target, shard_size, origin="folder_id"))
-    return shards.select(
+    shards = write_shards(numbered, target, shard_size, origin="folder_id")
+    return write_manifest(target, shards, "folder").select(
         "split", "shard_no", "n_items", "first_folder_id", "last_folder_id", "images_sha256",
         "labels_sha256",
     )
@@ -79,7 +79,7 @@ def export_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     target = out.child("shards")
     with screened(inputs.digit_samples(spark, data_dir), out) as samples:
         numbered = number_rows(samples, ["split"], ["sample_id"])
-        shards = target.write(MANIFEST, write_shards(numbered, target, shard_size))
+        shards = write_manifest(target, write_shards(numbered, target, shard_size), "folder")
     files = [
         F.struct(
             F.when(F.col("split") == TRAIN, kind.names[TRAIN])

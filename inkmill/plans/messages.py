@@ -10,7 +10,7 @@ from inkmill.operators.numbering import number_rows
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.sources import idx, messages
-from inkmill.sources.files import MANIFEST
+from inkmill.sources.files import write_manifest
 from inkmill.sources.idx_folders import read_deliveries
 from inkmill.sources.message_files import write_messages
 from inkmill.sources.tables import read_table
@@ -29,7 +29,7 @@ def message_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
         lines = write_messages(
             batches.withColumn("sender_id", F.lit(0)), out.path("lines"), batch_size, ["sample_id"]
         )
-        written = out.write(MANIFEST, lines)
+        written = write_manifest(out, lines, "file")
     return written.selectExpr(
         "split", "batch_no", "sample_id AS first_sample_id", "line_bytes", "line_sha256"
     )
@@ -47,8 +47,8 @@ def replay_idx_to_messages(spark: SparkSession, data_dir: str, output_dir: str |
         {"folder_id": "sender_id", "n_images": "n_items"}
     )
     batches = full_batches(samples, batch_size, epochs)
-    written = out.write(MANIFEST, write_messages(batches, out.path("lines"), batch_size, ["epoch"]))
-    return written.selectExpr(
+    lines = write_messages(batches, out.path("lines"), batch_size, ["epoch"])
+    return write_manifest(out, lines, "file").selectExpr(
         "sender_id AS folder_id", "epoch", "batch_no AS message_no", "line_bytes", "line_sha256"
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.operators import metrics
+from inkmill.operators.lookup import look_up
 from inkmill.operators.naming import apply_names, majority_labels
 from inkmill.plans.inputs import log_entries
 from inkmill.sources.keyed_table import KeyedTable
@@ -100,8 +101,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"if(clusters, {name}, NULL) AS cell_{name}")
         for name in ("batch_id", "cluster_no", "label")
     ]
+    kinds = runs.selectExpr("run_id", "model_kind = 'kmeans' AS clusters")
     totals = (
-        entries.join(runs.selectExpr("run_id", "model_kind = 'kmeans' AS clusters"), "run_id")
+        look_up(entries, kinds, ["run_id"], "inner")
         .where("if(clusters, cluster_no, prediction) IS NOT NULL")
         .groupBy("run_id", *cell)
         .agg(F.count("*").alias("n"), F.expr("count_if(clusters OR label = prediction) AS hits"))
@@ -150,8 +152,7 @@ def cluster_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clustered entry the commonest label of its cluster over its whole run."""
     columns = ["run_id", "cluster_no", "label"]
     entries = log_entries(spark, data_dir, "cluster_no IS NOT NULL", *columns)
-    names = materialize(majority_labels(entries, ["run_id"]))
-    named = apply_names(entries, names, ["run_id"])
+    named = apply_names(entries, majority_labels(entries, ["run_id"]), ["run_id"])
     return named.selectExpr("entry_id", *columns, "prediction AS predicted_label")
 
 

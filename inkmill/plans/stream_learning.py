@@ -19,7 +19,7 @@ from inkmill.operators import metrics
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.plans.messages import replay_idx_to_messages
-from inkmill.sources.message_files import stream_lines
+from inkmill.sources.message_files import stream_line_files, stream_lines
 from inkmill.sources.socket import DEFAULT_PORT, socket_lines
 from inkmill.sources.tables import read_model
 from inkmill.sources.workspace import Workspace
@@ -69,9 +69,9 @@ def stream_socket_train(spark: SparkSession, data_dir: str | None = None,
     if not host and not data_dir:
         raise ValueError("give either the host of a sender or a data_dir with stored lines")
     out = Workspace.for_job(spark, "stream_socket_train", output_dir)
-    lines = socket_lines(spark, host, port) if host else stream_lines(spark, data_dir).select("payload")
+    lines = socket_lines(spark, host, port) if host else stream_lines(spark, data_dir)
     intake = Intake(batch_seconds=batch_seconds, by_trigger=True, live=bool(host))
-    return _train(lines, learner, out, intake)
+    return _train(lines.select("payload"), learner, out, intake)
 
 
 def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -79,7 +79,7 @@ def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Run sender and trainer end to end: IDX folders to JSON lines to one SVM per message."""
     out = Workspace.for_job(spark, "idx_to_svm_reports", output_dir)
     replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=1)
-    lines = stream_lines(spark, out.path("lines"))
+    lines = stream_line_files(spark, out.path("lines"))
     intake = Intake(split, by_trigger=True)
     trainer.train_per_message(lines, LinearSvm(), out, intake).awaitTermination()
     return read_reports(out, trainer.MESSAGE_REPORT).where("n_rows > 0").selectExpr(

@@ -17,6 +17,9 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# About 800 MB of images.
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``WIDE_ROW_SETTINGS``, leaving alone every setting that the session already has."""
@@ -39,9 +42,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return apply_defaults(builder.getOrCreate())
 
 
-def task_count(spark: SparkSession, n_rows: int, max_rows_per_task: int) -> int:
-    """Enough tasks to occupy every core and to keep each below ``max_rows_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / max_rows_per_task))
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
+    """Tasks of about ``rows_per_task``: one to eight per core, and more if they get too long."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(math.ceil(n_rows / rows_per_task), 8 * cores)
+    return max(cores, wanted, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @contextmanager

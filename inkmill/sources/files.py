@@ -9,8 +9,12 @@ import os
 import posixpath
 import re
 import uuid
+import warnings
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from inkmill.sources.workspace import Workspace, materialize
 
 # The table, next to a set of such files, that lists the ones which belong to the latest run.
 MANIFEST = "manifest"
@@ -33,6 +37,20 @@ def put_file(location: str, content: bytes, modified: float | None = None) -> No
     files.move(draft, path)
 
 
+def write_manifest(out: Workspace, listing: DataFrame, column: str) -> DataFrame:
+    """Compute ``listing``, which writes the files named in its ``column``, and store it.
+
+    Files that only an earlier run listed are not deleted, but they are pointed out.
+    """
+    if not out.is_complete(MANIFEST):
+        return out.write(MANIFEST, listing)
+    earlier = materialize(out.read(MANIFEST).select(column))
+    manifest = out.write(MANIFEST, listing)
+    if n_left := earlier.subtract(manifest.select(column)).count():
+        warnings.warn(f"{out.root} still holds {n_left} {column}s of an earlier run", stacklevel=2)
+    return manifest
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", location)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from inkmill.constants import HEIGHT, TEST, TRAIN, WIDTH
 from inkmill.functions.arrow import Layout, binary_column, map_tables
 from inkmill.functions.splits import resolve_split
+from inkmill.operators.lookup import look_up
 from inkmill.sources.workspace import Workspace, materialize
 
 OK = "ok"
@@ -76,7 +77,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
     )
     # Files are checked where they are read, so only the verdicts are shuffled.
     verdicts = _with_status(deliveries, ["file_id", *names]).distinct()
-    return verdicts.join(latest, names).selectExpr(
+    return look_up(verdicts, latest, names).selectExpr(
         "file_id", *names, "file_id = current_id AS is_current", "status", "n_items"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, to_matrix
 from inkmill.operators.batching import cut
+from inkmill.operators.lookup import look_up
 from inkmill.session import apply_defaults
 from inkmill.sources.files import MANIFEST, put_file
 from inkmill.sources.idx import IMAGES, LABELS
@@ -77,8 +78,8 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
         files = files.join(source.read(MANIFEST, "folder STRING"), "folder", "left_semi")
     # No larger than the listing of these files, which Spark already holds in this process.
     folders = sorted(row.folder for row in files.select("folder").distinct().collect())
-    numbers = spark.createDataFrame(list(enumerate(folders)), "folder_id BIGINT, folder STRING")
-    return files.join(numbers, "folder").selectExpr(
+    numbers = pa.table({"folder": pa.array(folders, "str"), "folder_id": np.arange(len(folders))})
+    return look_up(files, spark.createDataFrame(numbers), ["folder"]).selectExpr(
         "xxhash64(relative) AS file_id",
         "folder_id",
         "substring_index(relative, '/', -1) AS file_name",

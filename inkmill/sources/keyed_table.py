@@ -59,23 +59,27 @@ class KeyedTable:
 
     def _change(self, touched: DataFrame, initial: DataFrame,
                 merge: Callable[[DataFrame], DataFrame], version: int | None) -> None:
+        """Start the table with ``initial``, or else ``merge`` the partitions of ``touched``."""
         if version == 0 or not self.out.is_complete(self.name):
             self.out.save(self.name, self._with_part(initial), ["part"])
             return
-        schema = initial.schema
+        schema, nothing = initial.schema, initial.limit(0)
         staging = f"{self.name}_staged"
         staged = f"{staging}/version={version or 0}"
         was_staged = self.out.is_complete(staging) and self.out.exists(staged)
-        if was_staged and version is None:
+        if was_staged:
             self._publish(staged, schema)
         parts = self._parts_of(touched)
+        # Without a version, what was staged may have been another change than this one.
         if version is None or not was_staged:
             merged = merge(self.out.read_partitions(self.name, "part", parts, schema))
             merged = self._with_part(merged).withColumn("version", F.lit(version or 0))
             self.out.save(staging, merged, ["version", "part"])
-        self._publish(staged, schema)
-        for part in set(parts) - set(self.out.partitions(staged, "part")):
-            self.out.save(f"{self.name}/part={part}", initial.limit(0))
+            self._publish(staged, schema)
+        for emptied in set(parts) - set(self.out.partitions(staged, "part")):
+            self.out.save(f"{self.name}/part={emptied}", nothing)
+        if version is None:
+            self.out.save(staging, nothing)
 
     def _publish(self, staged: str, schema: StructType) -> None:
         rows = self.out.read(staged, schema).withColumn("part", self._part())

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill.constants import TEST, TRAIN
 from inkmill.functions.arrow import Layout
 from inkmill.operators.batching import require_positive
 from inkmill.sources.files import put_file
@@ -68,8 +69,11 @@ def write_messages(batches: DataFrame, folder: str, batch_size: int,
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table ``stream_messages`` of ``data_dir`` or, if it has none, its line files."""
-    if Workspace(spark, data_dir).exists("stream_messages.parquet"):
+    folder = Workspace(spark, data_dir)
+    if folder.exists("stream_messages.parquet"):
         return stream_table(spark, data_dir, "stream_messages")
+    if not folder.exists(TRAIN) and not folder.exists(TEST):
+        raise ValueError(f"{data_dir} holds neither the table stream_messages nor files of lines")
     return stream_line_files(spark, data_dir)
 
 

@@ -124,9 +124,10 @@ def _parse_plain_line(line: bytes) -> list[dict]:
         digits = text[offset:].take(colons) - ord("0")
         more &= digits < 10
         values = np.where(more, 10 * values + digits, values)
+    samples = zip(values[:, :-1].astype(np.uint8), values[:, -1].tolist())
     return [
-        {"record_no": record_no, "image": row[:-1].astype(np.uint8).tobytes(), "label": int(row[-1])}
-        for record_no, row in enumerate(values)
+        {"record_no": record_no, "image": pixels.tobytes(), "label": label}
+        for record_no, (pixels, label) in enumerate(samples)
     ]
 
 

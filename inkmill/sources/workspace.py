@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# One row can hold a whole file, sheet or set of trees. These keep Parquet from buffering hundreds
+# of such rows when it writes, and Spark from unpacking as many at once when it reads.
+WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 8 << 20}
+
 
 class Workspace:
     """A folder of named Parquet tables, on any file system that Spark can reach.
@@ -84,8 +88,7 @@ class Workspace:
         (
             frame.write.mode("overwrite")
             .option("partitionOverwriteMode", scope)
-            # A row can hold a whole file; by default Parquet buffers 100 before it looks at sizes.
-            .option("parquet.page.size.row.check.min", 1)
+            .options(**WIDE_ROW_OPTIONS)
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )

@@ -10,6 +10,7 @@ outcome does not depend on how the stream was cut, ordered or restarted.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +37,10 @@ BATCHES_PER_PART = 1800
 class Intake:
     """Which lines a job takes and how it cuts and prepares them.
 
-    Lines have the columns of the ``stream_messages`` table. With ``by_trigger``, ``payload`` is
-    enough: a batch is then whatever a trigger brings, and it is never reopened. A ``live`` job
-    triggers every ``batch_seconds`` until it is stopped; others end with their input.
+    A ``split`` of None takes both. Lines have the columns of the ``stream_messages`` table. With
+    ``by_trigger``, ``payload`` is enough: a batch is then whatever a trigger brings, and it is
+    never reopened. A ``live`` job triggers every ``batch_seconds`` until it is stopped; others end
+    with their input.
     """
 
     split: str | None = TRAIN
@@ -57,19 +59,20 @@ class Arrival:
     # The batches that gained samples, ascending, and the first and last that got any line.
     changed: list[int]
     span: tuple[int, int]
-    transforms: Sequence[Step]
+    intake: Intake
     sample_schema: StructType
     report_schema: str | None
 
     def samples(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """All samples so far of the given batches, or else of the changed ones."""
         batch_ids = self.changed if batch_ids is None else batch_ids
-        return prepare(_sample_log(self.out).read(batch_ids, self.sample_schema), self.transforms)
+        rows = _sample_log(self.out).read(batch_ids, self.sample_schema)
+        return prepare(rows, self.intake.transforms)
 
     def new_samples(self) -> DataFrame:
         """The samples that no earlier trigger had."""
         rows = _sample_log(self.out).read(self.changed, self.sample_schema, self.trigger)
-        return prepare(rows, self.transforms)
+        return prepare(rows, self.intake.transforms)
 
     def filled_batches(self) -> list[int]:
         """All batches that have samples so far, ascending."""
@@ -89,13 +92,16 @@ class Arrival:
     def report(self, scores: DataFrame, batch_ids: Sequence[int] | None = None) -> None:
         """Put the ``scores`` of the given or changed batches into the table ``reports``.
 
-        Batches that the stream has now passed without a sample get a row with a count of 0.
+        Batches that the stream has now passed without a sample get a row with a count of 0. A live
+        job also prints the new rows, since it has no end at which to return them.
         """
         table = _report_table(self.out)
         scored = self.changed if batch_ids is None else batch_ids
         due = unlisted_batches(table, self.trigger, self.span, scored)
         rows = due.join(scores, "batch_id", "left").fillna(0, ["n_rows"])
         table.replace(due, rows.to(StructType.fromDDL(self.report_schema)), self.trigger)
+        if self.intake.live:
+            table.matching(due, self.report_schema).orderBy("batch_id").show()
 
 
 def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
@@ -117,10 +123,8 @@ def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
             changed = sorted(batch_id for batch_id, n_good, _ in touched if n_good)
             spoiled = [batch_id for batch_id, _, n_bad in touched if n_bad]
             samples = messages.good_samples(records)
-            arrival = Arrival(
-                out, trigger, changed, (batch_ids[0], batch_ids[-1]), intake.transforms,
-                samples.schema, report_schema,
-            )
+            span = (batch_ids[0], batch_ids[-1])
+            arrival = Arrival(out, trigger, changed, span, intake, samples.schema, report_schema)
 
             def process() -> None:
                 if changed:
@@ -143,11 +147,11 @@ def read_reports(out: Workspace, schema: str) -> DataFrame:
 
 def unlisted_batches(table: KeyedTable, trigger: int, span: tuple[int, int],
                      anyway: Sequence[int] = ()) -> DataFrame:
-    """The ``batch_id`` values that a table without gaps needs in order to cover ``span``, too."""
+    """Each ``batch_id`` that ``table`` needs to cover ``span`` without gaps, and ``anyway``."""
     spark, (first, last) = table.out.spark, span
     low = high = None
     # A repeat of the first trigger starts the table anew, whatever the first try has written.
-    if trigger:
+    if trigger and table.out.is_complete(table.name):
         low, high = table.read("batch_id BIGINT").agg(F.min("batch_id"), F.max("batch_id")).first()
 
     def between(start: int, end: int) -> DataFrame:
@@ -155,8 +159,8 @@ def unlisted_batches(table: KeyedTable, trigger: int, span: tuple[int, int],
 
     if low is None:
         return between(first, last + 1)
-    listed = F.lit([batch_id for batch_id in anyway if low <= batch_id <= high])
-    again = spark.range(1).select(F.explode(listed.cast("array<bigint>")))
+    listed = pa.array([batch_id for batch_id in anyway if low <= batch_id <= high], pa.int64())
+    again = spark.createDataFrame(pa.table({"batch_id": listed}))
     return between(min(first, low), low).union(between(high + 1, max(last, high) + 1)).union(again)
 
 

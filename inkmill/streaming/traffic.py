@@ -85,8 +85,8 @@ def _follow_lines(lines: DataFrame, out: Workspace, add: Callable[[DataFrame, in
 
     def on_trigger(arrived: DataFrame, trigger: int) -> None:
         with cached(messages.count_records(arrived)) as counted:
-            fresh = log.admit(counted, trigger)
-        add(fresh.selectExpr("*", "1 AS n_messages", "int(NOT readable) AS n_bad_messages"), trigger)
+            fresh = log.admit(counted, trigger).withColumn("n_messages", F.lit(1))
+        add(fresh.withColumn("n_bad_messages", F.expr("int(NOT readable)")), trigger)
 
     placed = lines.withColumns(
         {"split": split_of(), "batch_id": period_of("received_at", batch_seconds)}

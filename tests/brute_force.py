@@ -312,7 +312,7 @@ def lines(tables: Tables) -> list[dict]:
         except (ValueError, AttributeError):
             records = None
         batch_id = math.floor(row["received_at"].timestamp() / 2)
-        result.append({**row, "split": side(row["split"]), "batch_id": batch_id, "records": records})
+        result.append(dict(row, split=side(row["split"]), batch_id=batch_id, records=records))
     return result
 
 

@@ -26,7 +26,8 @@ def digits(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Byte images that can be told apart by their label, but not perfectly, and those labels."""
     rng = np.random.default_rng(seed)
     labels = rng.integers(0, 10, count)
-    inked = (_STROKES[labels] & (rng.random((count, 784)) < 0.6)) | (rng.random((count, 784)) < 0.05)
+    inked = _STROKES[labels] & (rng.random((count, 784)) < 0.6)
+    inked |= rng.random((count, 784)) < 0.05
     mistaken = rng.random(count) < 0.02
     pixels = inked * rng.integers(1, 256, (count, 784))
     return pixels.astype(np.uint8), np.where(mistaken, (labels + 1) % 10, labels)
@@ -134,8 +135,8 @@ def _idx_files() -> list[tuple]:
     damaged = bytearray(pack(images))
     damaged[-6] ^= 1
     broken = [
-        None, b"", images, pack(images)[:-30], bytes(damaged), pack(images) + b"trailing", pack(b""),
-        pack(images[:15]), pack(tags), pack(images[:-1]), pack(images + b"\0"),
+        None, b"", images, pack(images)[:-30], bytes(damaged), pack(images) + b"trailing",
+        pack(b""), pack(images[:15]), pack(tags), pack(images[:-1]), pack(images + b"\0"),
         pack(struct.pack(">4i", 2051, 40, 14, 56) + images[16:]),
         pack(struct.pack(">4i", 2051, -1, 28, 28)),
     ]
@@ -181,9 +182,9 @@ def _stream_messages() -> list[tuple]:
         *({**good, "feature-5": value} for value in changes),
         *({**records[n], "label": value}
           for n, value in enumerate((7.0, 0.5, -3, 300, 2**31, None, "7", False), 1)),
-        {**good, "feature-0": None, "label": 0.5}, {**good, "extra": 0}, dict(list(good.items())[1:]),
-        dict(sorted(good.items())), {"label": 1, **records[9]}, {}, None, 4, [0, 1], json.dumps(good),
-        {key.title(): value for key, value in good.items()},
+        {**good, "feature-0": None, "label": 0.5}, {**good, "extra": 0},
+        dict(list(good.items())[1:]), dict(sorted(good.items())), {"label": 1, **records[9]},
+        {}, None, 4, [0, 1], json.dumps(good), {key.title(): value for key, value in good.items()},
     ]
     odd_lines = [
         None, "", " ", "{}", "[]", "null", "7", line[:-1], line[:500], line + line, line + " x",
@@ -204,8 +205,9 @@ def _stream_messages() -> list[tuple]:
         ("test", -3.0, "cut"),
     ]
     ids = _ids(len(lines))
+    senders = (1, 1, 2, -7, 2**40)
     rows = [
-        (ids[n], (1, 1, 2, -7, 2**40)[n % 5] if n else 9, split, START + timedelta(seconds=at), text)
+        (ids[n], senders[n % 5] if n else 9, split, START + timedelta(seconds=at), text)
         for n, (split, at, text) in enumerate(lines)
     ]
     return rows + rows[::4] + [rows[1]] * 20

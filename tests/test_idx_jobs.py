@@ -114,7 +114,8 @@ def test_export_writes_the_literal_format(spark, tmp_path):
 
 def test_export_can_be_loaded_again_after_a_shorter_rerun(spark, built, out):
     idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=9)
-    idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=40)
+    with pytest.warns(UserWarning, match="earlier run"):
+        idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=40)
 
     loaded = idx_files.idx_load_samples(spark, out.path("shards"))
 

@@ -8,7 +8,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from inkmill.functions.features import with_feature_vectors
-from inkmill.models import KMeans, LinearSvm, MllibLearner, NearestClassMean, RandomForest, kmeans, pca
+from inkmill.models import (
+    KMeans,
+    LinearSvm,
+    MllibLearner,
+    NearestClassMean,
+    RandomForest,
+    kmeans,
+    pca,
+)
 from inkmill.models.centers import Centers
 from inkmill.models.trees import Examples, grow
 from inkmill.operators import scoring
@@ -56,6 +64,7 @@ def test_svm_refuses_what_it_cannot_do(options):
 def test_svm_spreads_a_large_group_and_keeps_a_small_one_in_a_task(spark, loss, power, margin):
     pixels, labels = digits(500)
     pixels, labels, batch = pixels[:, :20], labels % 3, np.arange(500) // 450
+    pixels[::3], labels[::3] = pixels[1], 2
     learner = LinearSvm(loss, max_task_rows=100)
 
     model = rows_of(learner.fit(frame_of(spark, pixels, labels, batch=batch), ["batch"]))
@@ -88,6 +97,16 @@ def test_a_stump_takes_the_split_of_least_gini_impurity(seed):
     assert impurity(stump.threshold[0]) == pytest.approx(min(map(impurity, range(255))))
 
 
+def test_a_tree_copes_with_billions_of_copies():
+    pixels, labels = digits(50)
+    weights = np.array([[4 * 10**10] + [1] * 49])
+    examples = Examples(pixels, np.arange(50), np.arange(10), labels)
+
+    tree = grow(examples, weights, np.inf, np.random.default_rng(0))
+
+    assert tree.vote(pixels).argmax(axis=1).tolist() == labels.tolist()
+
+
 def test_forest_does_not_depend_on_partitioning(spark):
     samples, forest = frame_of(spark, *digits(80)), RandomForest(n_trees=9, n_teams=4)
 
@@ -170,7 +189,7 @@ def test_learners_read_mllib_vectors(spark, out, learner):
 
 
 @pytest.mark.parametrize("by", [[], ["batch"]])
-def test_models_too_large_to_broadcast_meet_their_rows_in_slices(spark, out, setting, monkeypatch, by):
+def test_large_models_meet_their_rows_in_slices(spark, out, setting, monkeypatch, by):
     samples = frame_of(spark, *digits(120), batch=np.minimum(np.arange(120) // 10, 3))
     model = out.write("model", LinearSvm().fit(samples.where("batch > 0"), by))
     expected = rows_of(LinearSvm().predict(model, samples, by))

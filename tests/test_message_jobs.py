@@ -1,16 +1,19 @@
 """Writing, decoding and checking JSON lines."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from inkmill.plans import messages
 from inkmill.sources.messages import decode_records
 from tests import brute_force as plain
-from tests.odd_tables import KEYS, message, record
-from tests.support import assert_rows
+from tests.odd_tables import KEYS, START, digits, message, record
+from tests.support import Tables, assert_rows, write_table
 
 
 def test_decode(spark, tables):
-    expected = plain.picked(plain.stream_samples(tables), "message_id", "record_no", "pixels", "label")
+    samples = plain.stream_samples(tables)
+    expected = plain.picked(samples, "message_id", "record_no", "pixels", "label")
 
     assert_rows(messages.message_decode(spark, tables.path), expected)
 
@@ -47,6 +50,25 @@ def test_key_check(spark, tables):
     assert_rows(messages.message_key_check(spark, tables.path), expected)
 
 
+def test_lines_with_one_wrong_character(spark, tmp_path):
+    # Made up for the test: a sound line, corrupted near its start, its middle and its end.
+    line = message([record(image, int(label)) for image, label in zip(*digits(2))])
+    rng, spots = random.Random(0), [0, line.index('}, "1"') - 12, len(line) - 25]
+    rows = []
+    for message_id in range(400):
+        at, new = rng.choice(spots) + rng.randrange(26), rng.choice(["", *'0099-.e ,:"{}'])
+        rows.append((message_id, 1, "train", START, line[:at] + new + line[at + rng.randrange(2):]))
+    write_table(tmp_path, "stream_messages", [row for row in rows if row[-1].count('"0"') < 2])
+
+    samples = plain.stream_samples(Tables(tmp_path))
+
+    assert 50 < len(samples) < 700
+    assert_rows(
+        messages.message_decode(spark, str(tmp_path)),
+        plain.picked(samples, "message_id", "record_no", "pixels", "label"),
+    )
+
+
 def test_bytes_that_are_not_text_make_a_bad_message(spark):
     # Made up for the test: a JSON object with a byte that cannot occur in UTF-8.
     lines = spark.range(1).withColumn("payload", F.lit(b'{"\xff": 1}').cast("string"))

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from inkmill.operators import metrics
+from inkmill.operators import lookup, metrics
 from inkmill.operators.batching import full_batches
+from inkmill.operators.groups import GroupSizes
 from inkmill.operators.naming import apply_names, majority_labels
 from inkmill.operators.numbering import number_rows, running_totals
 from inkmill.operators.sheets import contact_sheets
@@ -43,6 +44,24 @@ def test_leftovers_are_dropped_in_every_epoch(spark):
         full_batches(numbered, 0)
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 3], ids=["broadcast", "salted"])
+def test_a_lookup_keeps_every_row_of_a_crowded_key(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookup, "SALTED_KEYS", 2)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
+    rows = spark.range(60).selectExpr("id", "least(id div 4, 7) AS kind")
+    table = spark.range(1, 20).selectExpr("id AS kind", "10 * id AS name")
+
+    joined, sizes = lookup.look_up(rows, table, ["kind"]), GroupSizes(rows, ["kind"])
+
+    assert sorted(joined.columns) == ["id", "kind", "name"]
+    assert_rows(joined, [{"id": n, "name": 10 * min(n // 4, 7) or None} for n in range(60)])
+    assert (sizes.n_rows, sizes.largest) == (60, 32)
+    assert list(sizes.larger_than(4)) == [{"kind": 7, "group_rows": 32}]
+    sized = [{"id": n, "group_rows": 4 if n < 28 else 32} for n in range(60)]
+    assert_rows(sizes.attach(rows), sized)
+
+
 def pairs(spark, labels, others, name="prediction"):
     return spark.createDataFrame(list(zip(labels, others)), f"label INT, {name} INT")
 

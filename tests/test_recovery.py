@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from inkmill.plans import stream_learning
+from inkmill.catalog import jobs
 from inkmill.sources.keyed_table import KeyedTable
 from inkmill.sources.versions import Versions
 from inkmill.sources.workspace import Workspace, empty_frame
@@ -60,9 +60,11 @@ def test_a_change_that_died_while_publishing_is_finished_once(spark, out, monkey
     assert content(table) == [(1, 3), (30, 9)]
 
 
-def test_kmeans_goes_on_from_the_last_complete_version(spark, built, out, monkeypatch):
-    expected = rows_of(stream_learning.stream_kmeans_resume(spark, built.path))
-    batch_ids = sorted({row["batch_id"] for row in expected})
+@pytest.mark.parametrize("name", ["stream_kmeans_resume", "stream_train_kmeans"])
+def test_kmeans_goes_on_from_the_last_complete_version(spark, built, out, monkeypatch, name):
+    job = jobs()[name]
+    expected = rows_of(job(spark, built.path, out.path("undisturbed")))
+    batch_ids = out.partitions("undisturbed/centers", "batch_id")
     save, attempts = Versions.save, []
 
     def die_in_the_third_batch(versions, version, state):
@@ -73,7 +75,7 @@ def test_kmeans_goes_on_from_the_last_complete_version(spark, built, out, monkey
 
     monkeypatch.setattr(Versions, "save", die_in_the_third_batch)
     with pytest.raises(StreamingQueryException):
-        stream_learning.stream_kmeans_resume(spark, built.path, out.root)
+        job(spark, built.path, out.root)
 
-    assert_rows(stream_learning.stream_kmeans_resume(spark, built.path, out.root), expected)
+    assert_rows(job(spark, built.path, out.root), expected)
     assert attempts == batch_ids[:3] + batch_ids[2:]

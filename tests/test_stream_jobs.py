@@ -55,7 +55,8 @@ def test_train_svm(stream, tables, out):
 
     result = rows_of(stream(stream_learning.stream_train_svm))
 
-    assert_rows(result, [{"batch_id": n, **svm_report(batch)} for n, batch in batches.items()], 1e-6)
+    exact = [{"batch_id": n, **svm_report(batch)} for n, batch in batches.items()]
+    assert_rows(result, exact, 1e-6)
     assert_rows(result, reports(batches, written(out)))
     n_bad = sum(
         1 if line["records"] is None else sum(bool(reason) for _, reason in line["records"])
@@ -279,7 +280,8 @@ def test_sender_and_trainer_end_to_end(spark, tables, out):
     ]
 
     for _ in range(2):
-        assert_rows(stream_learning.idx_to_svm_reports(spark, tables.path, out.root), expected, 1e-6)
+        result = stream_learning.idx_to_svm_reports(spark, tables.path, out.root)
+        assert_rows(result, expected, 1e-6)
 
 
 def test_bare_lines_are_batched_by_trigger(spark, built):
