@@ -34,18 +34,30 @@ def apply_models(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer:
                  layout: Layout) -> DataFrame:
     """Pass the rows of each ``by`` group, with that group's rows of ``models``, to ``scorer``.
 
-    A group without a model gets an empty model table. The model table is measured first. If it
-    is small enough it is broadcast, and the rows stay where they are. Otherwise each group's rows
-    are cut into slices of a bounded size, and every slice meets a copy of the group's model.
+    A group without a model gets an empty model table. If ``models`` is small enough it is
+    broadcast, and the rows stay where they are. Otherwise each group's rows are cut into slices of
+    a bounded size, and every slice meets a copy of the group's model.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _measure(models) > limit:
-        return _apply_by_shuffle(rows, models, by, scorer, layout)
+    apply = apply_by_broadcast if can_broadcast(models) else apply_by_shuffle
+    return apply(rows, models, by, scorer, layout)
 
+
+def can_broadcast(models: DataFrame) -> bool:
+    """Whether a table of numbers and arrays of numbers, at eight bytes each, is small enough."""
+    limit = int(models.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    widths = [
+        f"bigint(size({field.name}))" if isinstance(field.dataType, ArrayType) else "1"
+        for field in models.schema
+    ]
+    return models.selectExpr(f"8 * coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+
+
+def apply_by_broadcast(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
+                       layout: Layout) -> DataFrame:
+    """``apply_models`` for a model table that has passed ``can_broadcast``."""
     table = models.toArrow()
     no_model = table.schema.empty_table()
-    shared = spark.sparkContext.broadcast(dict(split_by(table, by)))
+    shared = rows.sparkSession.sparkContext.broadcast(dict(split_by(table, by)))
 
     def score(batch: pa.Table) -> Iterator[pa.Table]:
         for key, members in split_by(batch, by):
@@ -54,6 +66,26 @@ def apply_models(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer:
     return map_tables(rows, score, layout, GROUPED_BATCH_BYTES if by else 0)
 
 
+def apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
+                     layout: Layout) -> DataFrame:
+    """``apply_models`` for a model table of any size."""
+    # The draw is stored with the rows, so a retried task sends each of them to the same slice.
+    rows = materialize(compact(rows).withColumn("_draw", F.rand()))
+    sizes = GroupSizes(rows, by)
+    n_slices = f"greatest(ceil(group_rows / {ROWS_PER_SLICE}), 1)"
+    slices = sizes.attach(rows).withColumn("_slice", F.expr(f"floor(_draw * {n_slices})"))
+    copies = sizes.attach(models).withColumn(
+        "_slice", F.expr(f"explode(sequence(0L, {n_slices} - 1))")
+    )
+
+    def score(members: pa.Table, model: pa.Table) -> pa.Table:
+        results = scorer(model, members) if members.num_rows else []
+        return pa.concat_tables([layout.arrow_schema.empty_table(), *results])
+
+    left, right = (side.drop("group_rows").groupBy(*by, "_slice") for side in (slices, copies))
+    return left.cogroup(right).applyInArrow(score, layout.schema)
+
+
 def score_features(samples: DataFrame, models: DataFrame, by: Sequence[str], per: Sequence[str],
                    score: Callable[[pa.Table, np.ndarray], dict], result: str,
                    keep_image: bool = False) -> DataFrame:
@@ -102,31 +134,3 @@ def first_best(estimates: np.ndarray, slack: np.ndarray,
             scores[contenders, column] = exact(disputed[contenders], column)
         best[disputed] = scores.argmax(axis=1)
     return best
-
-
-def _measure(models: DataFrame) -> int:
-    """The size of a table of numbers and arrays of numbers, at eight bytes per number."""
-    widths = [
-        f"bigint(size({field.name}))" if isinstance(field.dataType, ArrayType) else "1"
-        for field in models.schema
-    ]
-    return models.selectExpr(f"8 * coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-
-
-def _apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
-                      layout: Layout) -> DataFrame:
-    # The draw is stored with the rows, so a retried task sends each of them to the same slice.
-    rows = materialize(compact(rows).withColumn("_draw", F.rand()))
-    sizes = GroupSizes(rows, by)
-    n_slices = f"greatest(ceil(group_rows / {ROWS_PER_SLICE}), 1)"
-    slices = sizes.attach(rows).withColumn("_slice", F.expr(f"floor(_draw * {n_slices})"))
-    copies = sizes.attach(models).withColumn(
-        "_slice", F.expr(f"explode(sequence(0L, {n_slices} - 1))")
-    )
-
-    def score(members: pa.Table, model: pa.Table) -> pa.Table:
-        results = scorer(model, members) if members.num_rows else []
-        return pa.concat_tables([layout.arrow_schema.empty_table(), *results])
-
-    left, right = (side.drop("group_rows").groupBy(*by, "_slice") for side in (slices, copies))
-    return left.cogroup(right).applyInArrow(score, layout.schema)

@@ -46,10 +46,15 @@ class ArrivalLog:
 
     def append(self, rows: DataFrame, trigger: int, periods: Sequence[int]) -> None:
         """Store those of a trigger's rows, all within ``periods``, that no earlier one had."""
+        if not periods:
+            return
         identity = [self.period, *self.keys]
         fresh = rows.dropDuplicates(identity)
         if trigger:
-            earlier = self._read(periods, rows.schema).where(F.col("trigger_no") < trigger)
+            # Ids tend to rise over time, so their range lets the scan skip most of a period.
+            low, high = rows.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+            nearby = self._read(periods, rows.schema).where(F.col(self.keys[0]).between(low, high))
+            earlier = nearby.where(F.col("trigger_no") < trigger)
             fresh = fresh.join(earlier, identity, "left_anti")
         stamped = gathered(fresh, self.period, periods).withColumn("trigger_no", F.lit(trigger))
         self.out.replace_partitions(self.name, stamped, [self.period, "trigger_no"])

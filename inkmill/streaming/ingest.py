@@ -17,6 +17,8 @@ SAMPLE_SCHEMA = (
 )
 
 FOLDERS_PER_PART = 256
+# A live job rewrites the changed parts of its tables this often.
+REFRESH_SECONDS = 60
 
 
 def ingest_deliveries(deliveries: DataFrame, out: Workspace,
@@ -44,7 +46,7 @@ def ingest_deliveries(deliveries: DataFrame, out: Workspace,
             lambda: verdicts.replace(keys, pairs.drop("image_bytes", "label_bytes"), trigger),
         )
 
-    return runner.start(deliveries, out, on_trigger, live)
+    return runner.start(deliveries, out, on_trigger, live, REFRESH_SECONDS)
 
 
 def read_samples(out: Workspace) -> DataFrame:

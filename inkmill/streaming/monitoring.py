@@ -14,6 +14,8 @@ from inkmill.streaming.arrivals import ArrivalLog, period_of
 
 # A trigger looks for copies of its entries among those logged in the same period of this length.
 LOOKUP_SECONDS = 12 * 3600
+# A live job rewrites the changed parts of its table this often.
+REFRESH_SECONDS = 60
 
 
 def count_confusion(entries: DataFrame, read_runs: Callable[[], DataFrame], out: Workspace,
@@ -88,7 +90,7 @@ def _follow_entries(entries: DataFrame, out: Workspace, add: Callable[[DataFrame
         add(log.admit(arrived, trigger).drop("period"), trigger)
 
     placed = entries.withColumn("period", period_of("logged_at", LOOKUP_SECONDS)).drop("logged_at")
-    return runner.start(placed, out, on_trigger, live)
+    return runner.start(placed, out, on_trigger, live, REFRESH_SECONDS)
 
 
 def _confusion_table(out: Workspace) -> KeyedTable:

@@ -81,7 +81,7 @@ def read_sender_totals(out: Workspace) -> DataFrame:
 def _follow_lines(lines: DataFrame, out: Workspace, add: Callable[[DataFrame, int], None],
                   batch_seconds: float, live: bool) -> StreamingQuery:
     """Call ``add`` with the counts of the lines that each trigger brings for the first time."""
-    log = ArrivalLog(out, "lines", "batch_id", ["sender_id", "message_id"])
+    log = ArrivalLog(out, "lines", "batch_id", ["message_id", "sender_id"])
 
     def on_trigger(arrived: DataFrame, trigger: int) -> None:
         with cached(messages.count_records(arrived)) as counted:
