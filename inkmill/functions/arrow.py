@@ -1,5 +1,7 @@
 """Conversions between Arrow batches and NumPy matrices, for use inside tasks."""
 
+import queue
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +13,10 @@ from pyspark.sql.types import StructType
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# A task that takes no input for this long is given another batch anyway, up to a few.
+STALL_SECONDS = 2
+MAX_BATCHES_AHEAD = 4
+
 
 def as_array(column: ArrowColumn) -> pa.Array:
     """A column as one contiguous array."""
@@ -124,7 +130,7 @@ def map_tables(frame: DataFrame, function: Callable[[pa.Table], Iterator[pa.Tabl
             yield pa.Table.from_batches(waiting)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in gather(batches):
+        for rows in gather(_read_ahead(batches)):
             for table in function(rows):
                 yield from table.to_batches()
 
@@ -150,6 +156,33 @@ def convert_column(frame: DataFrame, column: str, convert: Callable[[pa.Array],
     return map_tables(frame, run, layout)
 
 
+def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, read by a thread of their own.
+
+    Input and output share one socket to the JVM. If its receive buffer overflows while the worker
+    is blocked on a large result, some kernels freeze both directions until the worker reads again.
+    """
+    ready, wanted = queue.Queue(MAX_BATCHES_AHEAD), threading.Event()
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                wanted.clear()
+                ready.put(batch)
+                wanted.wait(STALL_SECONDS)
+            ready.put(None)
+        except Exception as error:
+            ready.put(error)
+
+    threading.Thread(target=read, daemon=True).start()
+    while (item := ready.get()) is not None:
+        if isinstance(item, Exception):
+            raise item
+        if ready.empty():
+            wanted.set()
+        yield item
+
+
 def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A stable order that puts equal rows next to each other, and where each run starts in it."""
     codes = np.stack([

@@ -29,6 +29,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     session = get_session("local[4]", {
         "spark.driver.memory": "3g",
+        # Lets the tests' many streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
