@@ -8,7 +8,7 @@ from inkmill.functions.features import with_pixel_arrays
 from inkmill.session import run_together
 from inkmill.sources import idx
 from inkmill.sources.keyed_table import KeyedTable
-from inkmill.sources.workspace import Workspace, materialize
+from inkmill.sources.workspace import Workspace
 from inkmill.streaming import runner
 
 SAMPLE_SCHEMA = (
@@ -35,7 +35,7 @@ def ingest_deliveries(deliveries: DataFrame, out: Workspace,
         newest = idx.current_files(arrived)
         files.accumulate(newest, idx.current_files, trigger)
         current = files.matching(newest.select("folder_id", "split"), newest.schema)
-        pairs = materialize(idx.check_pairs(current))
+        pairs = out.write("last_checked", idx.check_pairs(current))
         keys = pairs.select("folder_id", "split")
         sound = pairs.where(F.col("status") == idx.OK)
         rows = idx.scan_pairs(sound, "image_file_id", "label_file_id")

@@ -19,7 +19,7 @@ from inkmill.models import (
 )
 from inkmill.models.centers import Centers
 from inkmill.models.trees import Examples, grow
-from inkmill.operators import scoring
+from inkmill.operators import groups, scoring
 from tests import brute_force as plain
 from tests.odd_tables import digits, normalised
 from tests.support import assert_rows, rows_of
@@ -80,6 +80,16 @@ def test_svm_spreads_a_large_group_and_keeps_a_small_one_in_a_task(spark, loss,
         assert reached <= margin * minimum
 
 
+def test_fitting_and_scoring_in_one_go_also_copes_with_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(groups, "CONCURRENT_GROUPS", 2)
+    pixels, labels = digits(90)
+    samples = frame_of(spark, pixels[:, :200], labels % 2, batch=np.arange(90) // 40)
+
+    in_tasks = rows_of(LinearSvm().fit_predict(samples, ["batch"]).drop("margin"))
+
+    assert_rows(LinearSvm(max_task_rows=32).fit_predict(samples, ["batch"]), in_tasks, 0.002)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_a_stump_takes_the_split_of_least_gini_impurity(seed):
     rng = np.random.default_rng(seed)
