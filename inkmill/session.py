@@ -17,15 +17,24 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# For Python workers: glibc keeps freed arrays for reuse, instead of faulting in new pages for
+# every step of a solver.
+WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_THRESHOLD_": str(128 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+}
+
 # About 800 MB of images.
 MAX_ROWS_PER_TASK = 1_000_000
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply ``WIDE_ROW_SETTINGS``, leaving alone every setting that the session already has."""
+    """Apply the defaults above, leaving alone every setting that the session already has."""
     for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     return spark
 
 
