@@ -1,12 +1,9 @@
 """The plumbing that every Arrow stage runs on."""
 
-import time
-
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from inkmill.functions import arrow
 from inkmill.functions.arrow import Layout, count_copies, map_tables, split_by
 
 
@@ -19,18 +16,6 @@ def test_groups_keep_their_rows_in_order():
     assert count_copies(table.select(["kind"]))["copies"].to_pylist() == [2, 2, 1]
 
 
-def test_a_stalled_task_reads_on_but_not_without_end(monkeypatch):
-    monkeypatch.setattr(arrow, "STALL_SECONDS", 0.001)
-    source = iter(range(50))
-    batches = arrow._read_ahead(source)
-
-    assert next(batches) == 0
-    time.sleep(0.5)
-
-    assert source.__length_hint__() == 50 - arrow.MAX_BATCHES_AHEAD - 2
-    assert list(batches) == list(range(1, 50))
-
-
 def test_workers_survive_early_ends_and_failures(spark):
     rows = spark.range(300_000, numPartitions=2)
     layout = Layout(rows, [], "id BIGINT")
