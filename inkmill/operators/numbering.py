@@ -39,6 +39,23 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+def shuffled_totals(rows: DataFrame, by: Sequence[str], key: str, amount: str,
+                    seed: int = 0) -> DataFrame:
+    """``running_totals`` in a pseudorandom order that depends only on ``key`` and ``seed``.
+
+    The key may have any sortable type. Rows with equal keys follow each other in any order.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 2 * ROW_BITS))
+    placed = rows.withColumn("_place", place)
+    return _running_totals(placed, list(by), ["_place", key], [amount], [ROW_BITS]).drop("_place")
+
+
+def shuffled_ordinals(rows: DataFrame, by: Sequence[str], key: str, seed: int = 0) -> DataFrame:
+    """Add ``ordinal``, a row's place in its group from 0, in the order of ``shuffled_totals``."""
+    counted = shuffled_totals(rows.withColumn("_one", F.lit(1)), by, key, "_one", seed)
+    return counted.drop("_one", "_one_total").withColumnRenamed("_one_before", "ordinal")
+
+
 def _running_totals(rows: DataFrame, by: list[str], order: list[str], amounts: list[str],
                     level_bits: Sequence[int]) -> DataFrame:
     if not level_bits:
