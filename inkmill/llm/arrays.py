@@ -1,0 +1,112 @@
+"""NumPy building blocks for runs, ragged lists and hashes, for use inside tasks."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from inkmill.functions.arrow import ArrowColumn, as_array
+
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Map integers one to one onto evenly spread unsigned 64-bit values."""
+    values = values.astype(np.uint64)
+    values += GOLDEN_RATIO
+    for shift, multiplier in zip((30, 27), MIX_MULTIPLIERS):
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers.
+
+    If a key and its index fit into one word, sorting those words is several times faster.
+    """
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.uint64)
+    packed <<= index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    return packed.view(np.int64)
+
+
+def opens_run(*columns: np.ndarray) -> np.ndarray:
+    """True at the first row, and wherever a row differs from the one before it."""
+    opens = np.zeros(len(columns[0]), bool)
+    opens[:1] = True
+    for column in columns:
+        opens[1:] |= column[1:] != column[:-1]
+    return opens
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of every run of equal rows."""
+    starts = np.flatnonzero(opens_run(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where lists of these lengths start when laid end to end, and then where the last ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For lists of these lengths laid end to end, the list that each element belongs to."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges ``start, ..., start + length - 1``, laid end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of items whose sizes add up to at most ``limit`` plus one item."""
+    for start, length in zip(*runs(offsets_of(sizes)[:-1] // limit)):
+        yield slice(int(start), int(start + length))
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of half-open spans, as ascending spans that neither overlap nor touch."""
+    if not len(starts):
+        return starts, ends
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = starts[1:] > ends[:-1]
+    return starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Cut ``values`` into an Arrow column of lists."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut ``values`` into an Arrow column of byte strings; ``lengths`` count elements."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_lists(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a column of lists without nulls, and each list's length."""
+    column = as_array(column)
+    lengths = np.diff(column.offsets.to_numpy()).astype(np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False), lengths
+
+
+def from_binaries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column of byte strings without nulls, and each string's length."""
+    column = as_array(column).cast(pa.large_binary())
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0]:offsets[-1]], np.diff(offsets)
