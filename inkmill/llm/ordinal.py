@@ -30,6 +30,14 @@ class SparseRows:
         cells = ranges(offsets_of(self.lengths)[rows], self.lengths[rows])
         return SparseRows(self.columns[cells], self.values[cells], self.lengths[rows])
 
+    def rescaled(self, scales: np.ndarray) -> "SparseRows":
+        """The columns multiplied by ``scales``. Those of scale 0 go, and the rest move together."""
+        kept = scales[self.columns] > 0
+        columns = self.columns[kept]
+        lengths = np.diff(offsets_of(kept)[offsets_of(self.lengths)])
+        numbers = np.cumsum(scales > 0, dtype=np.int32) - 1
+        return SparseRows(numbers[columns], self.values[kept] * scales[columns], lengths)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row's product with ``weights``."""
         products = weights[self.columns] * self.values

@@ -36,7 +36,10 @@ N_MEASURES = 4
 N_COLUMNS = WORD_COLUMNS + SHAPE_COLUMNS + N_MEASURES
 
 # Shares and measures are few and speak for the whole text, so they weigh more than one word.
-DENSE_SCALE = 4.0
+DENSE_SCALE = 8.0
+
+# A feature that fewer documents of the sample have gets no weight.
+MIN_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class QualityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int = 20_000,
-            max_bytes: int = 64 << 20, sparsity: float = 0.05, n_steps: int = 1000,
+            max_bytes: int = 64 << 20, sparsity: float = 0.01, n_steps: int = 800,
             seed: int = 0) -> "QualityModel":
         """Learn from ``ratings`` (``doc_id``, and ``grade`` from 0) of the texts in ``docs``.
 
@@ -80,7 +83,12 @@ class QualityModel:
         table = map_texts(sample, describe, layout).toArrow().sort_by("doc_id")
         rows = SparseRows(from_lists(table["columns"])[0], *from_lists(table["values"]))
         grades = table["grade"].to_numpy()
-        return cls(*fit_ordinal(rows, grades, N_COLUMNS, n_grades, sparsity, n_steps, seed))
+        scales = _column_scales(rows, grades, n_grades)
+        used, weights = np.flatnonzero(scales), np.zeros(N_COLUMNS, np.float32)
+        weights[used], thresholds = fit_ordinal(
+            rows.rescaled(scales), grades, len(used), n_grades, sparsity, n_steps, seed
+        )
+        return cls(weights * scales, thresholds)
 
     def grade(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` of at least ``min_grade``, and ``keep``.
@@ -149,13 +157,26 @@ def text_features(texts: ArrowColumn) -> SparseRows:
         word_columns, WORD_COLUMNS + shape_columns, WORD_COLUMNS + SHAPE_COLUMNS + measure_columns
     ], dtype=np.int32)
     values = np.concatenate([
-        np.ones(len(word_rows)), DENSE_SCALE * shape_shares,
-        DENSE_SCALE * measures[measure_columns, measure_rows],
+        np.ones(len(word_rows)), shape_shares, measures[measure_columns, measure_rows]
     ], dtype=np.float32)
     order = stable_order(rows)
     return SparseRows(columns[order], values[order], np.bincount(rows, minlength=len(texts)))
 
 
+def _column_scales(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """How readily each column gets a weight: a word, by how unevenly the grades use it.
+
+    Without this, the few words that tell the grades apart drown in a long text's other words.
+    """
+    grade_of_cell = grades.repeat(rows.lengths)
+    counts = np.stack([np.bincount(rows.columns[grade_of_cell == grade], minlength=N_COLUMNS)
+                       for grade in range(n_grades)], dtype=np.float32)
+    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(len(rows.columns), 1)
+    scales = np.ptp(np.log((counts + 1) / (expected + 1)), axis=0)
+    scales[WORD_COLUMNS:] = DENSE_SCALE
+    return scales * (counts.sum(axis=0) >= MIN_DOCUMENTS)
+
+
 def _shapes(tokens: pa.Array) -> pa.Array:
     """Tokens with each run of capitals as ``A``, of digits as ``0``, and of other letters as ``a``.
 
