@@ -16,6 +16,9 @@ MIN_GAP = 1e-3
 LEARNING_RATE = 1.0
 BATCH_ROWS = 128
 
+# The result is the mean of snapshots from the second half of the fit, which evens out the batches.
+STEPS_PER_SNAPSHOT = 10
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -81,6 +84,7 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         excess = np.maximum(np.abs(pull[columns]) - penalty * step, 0)
         return LEARNING_RATE * np.copysign(excess, pull[columns]) / np.sqrt(squares[columns])
 
+    snapshots = []
     for step in range(n_steps):
         chosen = random.integers(len(grades), size=BATCH_ROWS)
         batch = rows.take(chosen)
@@ -93,7 +97,9 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         squares[used] += slope ** 2
         threshold_squares += by_threshold ** 2
         thresholds = _ascending(thresholds - LEARNING_RATE * by_threshold / np.sqrt(threshold_squares))
-    return weights_of(slice(None), n_steps), thresholds
+        if 2 * step >= n_steps - 1 and (n_steps - 1 - step) % STEPS_PER_SNAPSHOT == 0:
+            snapshots.append((weights_of(slice(None), step + 1), thresholds))
+    return tuple(np.mean(values, axis=0) for values in zip(*snapshots))
 
 
 def _ascending(thresholds: np.ndarray) -> np.ndarray:
