@@ -53,6 +53,9 @@ NAMES = rf"[+/_-]*(?:{NAME_PART}(?:[+/_-]+|$))*=*"
 # A single word of an unusual language can tokenize as badly as a short key.
 WORD = r"[A-Z]?[a-z]{1,31}|[A-Z]{1,31}"
 
+# Fewer different characters than this make a ruler or a pattern, however it tokenizes.
+MIN_DISTINCT_CHARACTERS = 7
+
 # The pattern by which the rank files expect a text to be split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -128,7 +131,9 @@ class _Finder:
 
     def _looks_random(self, candidate: str) -> bool:
         rest = re.sub(f"(?<![A-Za-z0-9])(?:{DIGESTS_AND_IDS})(?![A-Za-z0-9])", "", candidate)
-        if len(rest) < self.settings.min_length or re.fullmatch(f"(?:{WORD})=*|{NAMES}", rest):
+        if len(rest) < self.settings.min_length or len(set(rest)) < MIN_DISTINCT_CHARACTERS:
+            return False
+        if re.fullmatch(f"(?:{WORD})=*|{NAMES}", rest):
             return False
         return len(rest) <= self.settings.max_chars_per_token * self._count_tokens(rest)
 
