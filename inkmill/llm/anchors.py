@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from inkmill.llm.arrays import (
+from inkmill.functions.arrays import (
     from_lists,
     mix,
     offsets_of,

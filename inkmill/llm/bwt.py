@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from inkmill.llm.arrays import offsets_of, opens_run, owners_of, ranges, stable_order
+from inkmill.functions.arrays import offsets_of, opens_run, owners_of, ranges, stable_order
 
 # Symbols by which a shard's suffixes are sorted before the depth starts doubling.
 FIRST_DEPTH = 4

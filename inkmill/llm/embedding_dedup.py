@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
-from inkmill.llm.arrays import from_lists, mix, owners_of, to_lists
+from inkmill.functions.arrays import from_lists, mix, owners_of, to_lists
 from inkmill.llm.cells import ROWS_AT_ONCE, Cells
 from inkmill.llm.components import connected_components, smallest_reachable
 from inkmill.llm.proximity_graph import Graph, build_graph, entry_points

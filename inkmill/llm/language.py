@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, map_tables, split_by
-from inkmill.llm.arrays import GOLDEN_RATIO, mix, offsets_of, owners_of, ranges
+from inkmill.functions.arrays import GOLDEN_RATIO, mix, offsets_of, owners_of, ranges
 from inkmill.llm.text import Words, annotate, hash_strings, text_slices, whole_text
 from inkmill.sources.workspace import Workspace
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from inkmill.functions.arrow import ArrowColumn
-from inkmill.llm.arrays import GOLDEN_RATIO, mix, offsets_of, opens_run, owners_of, ranges
+from inkmill.functions.arrays import GOLDEN_RATIO, mix, offsets_of, opens_run, owners_of, ranges
 from inkmill.llm.text import Words, hash_strings
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, map_tables
-from inkmill.llm.arrays import mix, owners_of, ranges
+from inkmill.functions.arrays import mix, owners_of, ranges
 from inkmill.llm.rows import one_per_key, row_hash
 from inkmill.llm.text import SPACE, whole_text
 from inkmill.operators.numbering import shuffled_totals

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables
-from inkmill.llm.arrays import to_lists
+from inkmill.functions.arrays import to_lists
 from inkmill.llm.components import connected_components
 from inkmill.llm.minhash import HashedSets, shingle_set
 from inkmill.llm.rows import one_per_key

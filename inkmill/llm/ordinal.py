@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from inkmill.llm.arrays import offsets_of, owners_of, ranges
+from inkmill.functions.arrays import offsets_of, owners_of, ranges
 
 # The least distance between two thresholds.
 MIN_GAP = 1e-3

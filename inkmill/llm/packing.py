@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import offsets_of
+from inkmill.functions.arrays import offsets_of
 from inkmill.llm.patterns import Plan, plan_packing
 from inkmill.llm.rows import row_hash
 from inkmill.operators.numbering import shuffled_ordinals

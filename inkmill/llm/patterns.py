@@ -11,7 +11,7 @@ from collections import Counter
 
 import numpy as np
 
-from inkmill.llm.arrays import opens_run
+from inkmill.functions.arrays import opens_run
 
 # The pieces of a sequence as (length, how many), and how many sequences look like that.
 Pattern = tuple[tuple[int, int], ...]

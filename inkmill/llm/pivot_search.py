@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
-from inkmill.llm.arrays import ranges, runs
+from inkmill.functions.arrays import ranges, runs
 from inkmill.llm.rows import sample_rows
 from inkmill.llm.vectors import is_finite, padded_matrix, pair_products, vector_per_id
 from inkmill.sources.workspace import Workspace

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from inkmill.llm.arrays import offsets_of, opens_run, ranges
+from inkmill.functions.arrays import offsets_of, opens_run, ranges
 from inkmill.llm.vectors import pair_products
 
 # An edge is pruned if a kept neighbour is this many times closer to its end than the node is.

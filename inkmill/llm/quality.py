@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import ArrowColumn, Layout
-from inkmill.llm.arrays import (
+from inkmill.functions.arrays import (
     from_binaries,
     from_lists,
     opens_run,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.arrow import Layout
 from inkmill.llm import anchors
 from inkmill.llm.anchors import AnchorRuns
-from inkmill.llm.arrays import (
+from inkmill.functions.arrays import (
     chunks,
     from_binaries,
     from_lists,

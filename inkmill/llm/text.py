@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from inkmill.functions.arrow import ArrowColumn, Layout, as_array, map_tables
-from inkmill.llm.arrays import chunks, owners_of
+from inkmill.functions.arrays import chunks, owners_of
 
 # ASCII white space, for use in a character class. A word is a run of any other characters.
 SPACE = r"\x20\x09-\x0D"

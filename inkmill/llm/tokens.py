@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from inkmill.functions.arrow import ArrowColumn, Layout
-from inkmill.llm.arrays import from_binaries, offsets_of, owners_of, ranges, to_binaries
+from inkmill.functions.arrays import from_binaries, offsets_of, owners_of, ranges, to_binaries
 from inkmill.llm.text import Words, map_texts, whole_text
 from inkmill.llm.vocabulary import read_vocabulary
 

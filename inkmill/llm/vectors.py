@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import ArrowColumn
-from inkmill.llm.arrays import from_lists
+from inkmill.functions.arrays import from_lists
 
 # Components that are gathered at once; they stay in the processor's cache.
 GATHERED_VALUES = 1 << 16

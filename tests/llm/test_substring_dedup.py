@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from inkmill.llm import jobs
-from inkmill.llm.arrays import offsets_of
+from inkmill.functions.arrays import offsets_of
 from inkmill.llm.bwt import Transforms
 from inkmill.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, edited, prose, read_rows
