@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from inkmill.sources.workspace import empty_frame, materialize
 # Groups whose Spark jobs ``map_groups_on_cluster`` runs side by side.
 CONCURRENT_GROUPS = 8
 
+# Classifiers keep something for every label, so a group with more labels than this is refused.
+MAX_CLASSES = 4096
+
 
 class GroupSizes:
     """The row count of each group of ``rows``. Without ``by``, all rows are one group."""
@@ -44,6 +48,17 @@ class GroupSizes:
         return map(Row.asDict, self._counts.where(f"group_rows > {n_rows}").toLocalIterator())
 
 
+def count_labels(rows: DataFrame | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of a group in ascending order, and the sum of ``copies`` for each."""
+    if isinstance(rows, DataFrame):
+        rows = rows.groupBy("label").agg(F.sum("copies").alias("copies"))
+        rows = rows.limit(MAX_CLASSES + 1).toArrow()
+    labels, places = np.unique(rows["label"].to_numpy(), return_inverse=True)
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"the labels have more than {MAX_CLASSES} different values")
+    return labels, np.bincount(places, rows["copies"].to_numpy()).astype(np.int64)
+
+
 def rows_of_group(frame: DataFrame, by: Sequence[str], group: dict) -> DataFrame:
     """The rows whose ``by`` columns have the values in ``group``."""
     return reduce(lambda kept, name: kept.where(F.col(name) == group[name]), by, frame)

@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, StructType
 from inkmill.functions.arrow import Layout, map_tables, repeat_keys, split_by
 from inkmill.functions.features import compact, feature_matrix
 from inkmill.operators.groups import GroupSizes
-from inkmill.sources.workspace import materialize
 
 # The session setting for the size in bytes up to which a model table is sent to every executor.
 BROADCAST_SETTING = "spark.inkmill.maxBroadcastBytes"
@@ -69,11 +68,9 @@ def apply_by_broadcast(rows: DataFrame, models: DataFrame, by: Sequence[str], sc
 def apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], scorer: Scorer,
                      layout: Layout) -> DataFrame:
     """``apply_models`` for a model table of any size."""
-    # The draw is stored with the rows, so a retried task sends each of them to the same slice.
-    rows = materialize(compact(rows).withColumn("_draw", F.rand()))
-    sizes = GroupSizes(rows, by)
+    sizes, rows = GroupSizes(rows, by), compact(rows)
     n_slices = f"greatest(ceil(group_rows / {ROWS_PER_SLICE}), 1)"
-    slices = sizes.attach(rows).withColumn("_slice", F.expr(f"floor(_draw * {n_slices})"))
+    slices = sizes.attach(rows).withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.expr(n_slices)))
     copies = sizes.attach(models).withColumn(
         "_slice", F.expr(f"explode(sequence(0L, {n_slices} - 1))")
     )
