@@ -129,6 +129,8 @@ def fit_centers(samples: DataFrame, sizes: Sequence[int], seed: int = 0) -> list
             models[index] = models[index].recenter(totals)
             if totals.inertia.sum() < (1 - TOLERANCE) * losses.pop(index):
                 losses[index] = totals.inertia.sum()
+    if losses:
+        raise ArithmeticError(f"k-means did not settle in {MAX_STEPS} steps")
     return models
 
 

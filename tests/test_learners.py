@@ -16,9 +16,11 @@ from inkmill.models import (
     RandomForest,
     kmeans,
     pca,
+    splitting,
 )
 from inkmill.models.centers import Centers
-from inkmill.models.trees import Examples, grow
+from inkmill.models.forest_scoring import TOP
+from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, grow
 from inkmill.operators import groups, scoring
 from tests import brute_force as plain
 from tests.odd_tables import digits, normalised
@@ -60,7 +62,7 @@ def test_svm_refuses_what_it_cannot_do(options):
         LinearSvm(**options)
 
 
-@pytest.mark.parametrize("loss, power, margin", [("squared_hinge", 2, 1.002), ("hinge", 1, 1.03)])
+@pytest.mark.parametrize("loss, power, margin", [("squared_hinge", 2, 1 + 1e-8), ("hinge", 1, 1.01)])
 def test_svm_spreads_a_large_group_and_keeps_a_small_one_in_a_task(spark, loss, power, margin):
     pixels, labels = digits(500)
     pixels, labels, batch = pixels[:, :20], labels % 3, np.arange(500) // 450
@@ -87,7 +89,47 @@ def test_fitting_and_scoring_in_one_go_also_copes_with_large_groups(spark, monke
 
     in_tasks = rows_of(LinearSvm().fit_predict(samples, ["batch"]).drop("margin"))
 
-    assert_rows(LinearSvm(max_task_rows=32).fit_predict(samples, ["batch"]), in_tasks, 0.002)
+    assert_rows(LinearSvm(max_task_rows=32).fit_predict(samples, ["batch"]), in_tasks, 1e-6)
+
+
+def test_svm_gives_the_same_held_out_predictions_in_tasks_and_on_the_cluster(spark):
+    pixels, labels = digits(700)
+    labels[::9] = labels[::-9][:len(labels[::9])]
+    samples = frame_of(spark, pixels, labels % 3)
+    training, held_out = samples.where("id < 400"), samples.where("id >= 400")
+
+    in_tasks, on_cluster = (
+        rows_of(svm.predict(svm.fit(training).cache(), held_out))
+        for svm in (LinearSvm(), LinearSvm(max_task_rows=100))
+    )
+
+    assert_rows(on_cluster, in_tasks, 1e-4)
+
+
+@pytest.mark.parametrize("max_task_rows", [10, 1000])
+def test_too_many_labels_are_refused_at_every_size(spark, monkeypatch, max_task_rows):
+    monkeypatch.setattr(groups, "MAX_CLASSES", 9)
+
+    with pytest.raises((ValueError, PythonException), match="more than 9"):
+        LinearSvm(max_task_rows=max_task_rows).fit(frame_of(spark, *digits(100))).collect()
+
+
+def one_tree(pixels, classes, weights, max_depth):
+    root = np.arange(1)
+    builder = TreeBuilder(root, np.arange(classes.max() + 1))
+    image_no = np.unique(pixels, axis=0, return_inverse=True)[1]
+    examples = Examples(pixels, image_no, classes, splitting.shuffled_decks(pixels.shape[1]))
+    row = np.flatnonzero(weights)
+    level = OpenNodes(root, splitting.root_keys(0, root), root)
+    grow(builder, level, examples, 0 * row, row, weights[row], max_depth)
+    return builder.trees()
+
+
+@pytest.mark.parametrize("mean", [0.1, 1, 30, 5000])
+def test_bootstrap_counts_are_poisson(mean):
+    counts = splitting.bootstrap(np.arange(10**5, dtype=np.uint64), np.full(10**5, mean), np.uint64(7))
+
+    assert (counts.mean(), counts.var()) == pytest.approx((mean, mean), rel=0.03)
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -101,70 +143,92 @@ def test_a_stump_takes_the_split_of_least_gini_impurity(seed):
                                                                    values > threshold)]
         return sum(n.sum() - n @ n / n.sum() for n in sides if n.sum())
 
-    stump = grow(Examples(values[:, None], values, np.arange(3), classes), weights[None], 1, rng)
+    stump = one_tree(values[:, None], classes, weights, max_depth=1)
 
     assert len(stump.feature) == 3
     assert impurity(stump.threshold[0]) == pytest.approx(min(map(impurity, range(255))))
 
 
-def test_a_tree_copes_with_billions_of_copies():
+def test_a_tree_copes_with_the_largest_bootstrap():
     pixels, labels = digits(50)
-    weights = np.array([[4 * 10**10] + [1] * 49])
-    examples = Examples(pixels, np.arange(50), np.arange(10), labels)
+    rows = np.arange(50)
 
-    tree = grow(examples, weights, np.inf, np.random.default_rng(0))
+    tree = one_tree(pixels, labels, np.array([RandomForest().bootstrap_rows] + [1] * 49), np.inf)
 
-    assert tree.vote(pixels).argmax(axis=1).tolist() == labels.tolist()
+    votes = tree.tally(rows, tree.descend(pixels, rows, 0 * rows), 50)
+    assert votes.argmax(axis=1).tolist() == labels.tolist()
 
 
 def test_forest_does_not_depend_on_partitioning(spark):
-    samples, forest = frame_of(spark, *digits(80)), RandomForest(n_trees=9, n_teams=4)
+    samples, forest = frame_of(spark, *digits(80)), RandomForest(n_trees=9)
 
     model = rows_of(forest.fit(samples))
 
-    assert sum(len(row["roots"]) for row in model) == 9
+    assert sum(len(row["stems"]) for row in model if row["piece"] != TOP) == 9
     assert_rows(forest.fit(samples.orderBy(F.desc("id")).coalesce(1)), model)
 
 
-def test_forest_divides_rows_that_outgrow_a_task(spark, out, setting):
+def root_splits(model):
+    """The first split of every tree, whether it lies in the top or in a piece."""
+    n_trees = len(next(row for row in model if row["piece"] == TOP)["stems"])
+    return sorted(
+        (stem, row["feature"][root], row["threshold"][root])
+        for row in model for root, stem in enumerate(row["stems"])
+        if stem < n_trees and row["feature"][root] >= 0
+    )
+
+
+@pytest.mark.parametrize("max_depth, bootstrap_rows", [(2, 700), (8, 500), (None, 700)])
+def test_forest_is_the_same_whether_or_not_its_rows_fit_a_task(spark, out, setting, max_depth,
+                                                              bootstrap_rows):
     pixels, labels = digits(900)
     # A third of the training rows are copies of one image.
     pixels[:230], labels[:230] = pixels[0], labels[0]
     samples = frame_of(spark, pixels, labels)
-    forest = RandomForest(n_trees=24, n_teams=8, max_task_rows=64)
-
-    model = out.write("model", forest.fit(samples.where("id < 700")))
+    whole, divided = (RandomForest(24, max_depth, 0, bootstrap_rows, bound) for bound in (700, 150))
 
-    predictions = out.write("predictions", forest.predict(model, samples))
-    assert not model.where("is_crown").isEmpty()
-    assert predictions.count() == 900
-    assert accuracy(predictions.where("id < 700")) >= 0.98
-    assert accuracy(predictions.where("id >= 700")) >= 0.85
-    setting(scoring.BROADCAST_SETTING, "0")
-    assert_rows(forest.predict(model, samples), rows_of(predictions))
+    in_tasks = out.write("in_tasks", whole.fit(samples.where("id < 700")))
+    on_cluster = out.write("on_cluster", divided.fit(samples.where("id < 700")))
 
+    roots = root_splits(rows_of(on_cluster))
+    assert roots == root_splits(rows_of(on_cluster.where(F.col("piece") == TOP)))
+    assert roots == root_splits(rows_of(in_tasks))
+    assert len({root[1:] for root in roots}) >= 20
+    predictions = out.write("predictions", whole.predict(in_tasks, samples))
+    assert_rows(divided.predict(on_cluster, samples), rows_of(predictions), 0)
+    if max_depth is None:
+        assert accuracy(predictions.where("id < 700")) >= 0.98
+        assert accuracy(predictions.where("id >= 700")) >= 0.85
+        setting(scoring.BROADCAST_SETTING, "0")
+        assert_rows(divided.predict(on_cluster, samples), rows_of(predictions))
 
-def test_forest_ends_large_cells_at_the_depth_limit(spark, out):
-    samples = frame_of(spark, *digits(600))
-    forest = RandomForest(n_trees=2, max_depth=2, max_task_rows=64)
 
-    model = out.write("model", forest.fit(samples))
+def test_repeated_images_change_the_top_splits(spark):
+    pixels, labels = digits(300)
+    forest = RandomForest(n_trees=8, max_depth=1, max_task_rows=64)
 
-    leaves = model.where("NOT is_crown").groupBy("team").agg(
-        F.expr("sum(size(filter(feature, f -> f < 0))) AS n")
+    once, repeated = (
+        root_splits(rows_of(forest.fit(frame_of(spark, pixels[rows], labels[rows]))))
+        for rows in (np.arange(300), np.append(np.arange(300), [0, 1] * 200))
     )
-    assert [row.n for row in leaves.collect()] == [4, 4]
-    assert forest.predict(model, samples).where("prediction IS NOT NULL").count() == 600
 
+    assert sum(one != other for one, other in zip(once, repeated)) >= 6
 
-def test_forest_takes_features_on_another_scale(spark):
+
+def test_forest_takes_features_on_any_scale(spark):
     samples = points(spark, 100, 300, 900)
     samples = samples.union(samples.withColumn("id", F.col("id") + 3))
-    forest = RandomForest(value_range=(0.0, 1000.0))
 
-    assert accuracy(forest.predict(forest.fit(samples), samples)) == 1
-    with pytest.raises(PythonException, match="value_range"):
-        RandomForest().fit(samples).count()
+    model = RandomForest().fit(samples)
+
+    assert accuracy(RandomForest().predict(model, points(spark, -5, 350, 1e9))) == 1
+
+
+def test_kmeans_says_when_it_has_not_settled(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        kmeans.fit_centers(frame_of(spark, *digits(50)), [3])
 
 
 @pytest.mark.parametrize("make", [
