@@ -120,7 +120,7 @@ class EmbeddingDuplicates:
         members = placed.withColumn("cell", F.explode("cells"))
         sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / self.shard_rows).alias("n_parts"))
         part = F.pmod(F.xxhash64("node", "cell"), F.col("n_parts"))
-        return members.join(sizes, "cell").withColumn("part", part)
+        return members.join(work.write("cells", sizes), "cell").withColumn("part", part)
 
     def _build(self, members: DataFrame) -> DataFrame:
         """Each node's ``neighbors``: the union of its adjacency lists in all of its shards."""
