@@ -31,6 +31,9 @@ BAD_MESSAGE = "bad_message"
 _PLAIN_RECORD = ", ".join(f'"{key}": (?:0|[1-9][0-9]?+[0-9]?+)' for key in RECORD_KEYS)
 _PLAIN_LINE = (r'\{(?:"[0-9]++": \{' + _PLAIN_RECORD + r'\}(?:, (?=")|(?=\})))++\}').encode()
 
+# What stands before each value of a JSON object.
+_KEY = r'\s*[{,]\s*"(?:[^"\\]|\\.)*+"\s*:\s*'
+
 _RECORDS = (
     "records ARRAY<STRUCT<record_no: INT, image: BINARY, label: INT, reason: STRING, "
     "text: STRING, keys: ARRAY<STRING>>>"
@@ -109,10 +112,23 @@ def _parse_line(line: bytes | None, with_keys: bool) -> list[dict]:
     if not isinstance(message, dict):
         text = None if line is None else line.decode(errors="replace")
         return [{"record_no": -1, "reason": BAD_MESSAGE, "text": text}]
-    return [
+    records = [
         {"record_no": record_no, **_parse_record(record, with_keys)}
         for record_no, record in enumerate(message.values())
     ]
+    n_needed = max((record["record_no"] + 1 for record in records if "reason" in record), default=0)
+    for record, text in zip(records[:n_needed], _record_texts(line)):
+        if "reason" in record:
+            record["text"] = text
+    return records
+
+
+def _record_texts(line: bytes) -> Iterator[str]:
+    """The records of a valid message, exactly as they were written."""
+    text, end, decoder = line.decode(), 0, json.JSONDecoder(parse_int=float)
+    while key := re.compile(_KEY).match(text, end):
+        _, end = decoder.raw_decode(text, key.end())
+        yield text[key.end():end]
 
 
 def _parse_plain_line(line: bytes) -> list[dict]:
@@ -150,7 +166,7 @@ def _load(line: bytes) -> object:
 
 def _parse_record(record: object, with_keys: bool) -> dict:
     def bad(reason: str) -> dict:
-        return {"reason": reason, "text": json.dumps(record)}
+        return {"reason": reason}
 
     if not isinstance(record, dict):
         return bad("not_object")
