@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 ROW_BITS = 12
 TOTAL_BITS = 18
 
+# If more rows than this share an id, they are cut into blocks by the next order column.
+CROWDED_ROWS = 1 << 14
+
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str],
                    amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before`` and ``<amount>_total`` for each of the columns ``amounts``.
 
     They are its sums over the earlier rows and over all rows of the same ``by`` group. The
-    ``order`` columns must identify a row within its group, and the first must be an integer.
+    ``order`` columns must identify a row within its group, and be integers.
     Neither they nor the ``by`` columns may be null. These columns are read more than once.
     """
-    low, high = rows.selectExpr(f"min({order[0]})", f"max({order[0]})").first()
+    ids = rows.groupBy(*by, order[0]).count() if order[1:] else rows.withColumn("count", F.lit(1))
+    low, high, crowd = ids.agg(F.min(order[0]), F.max(order[0]), F.max("count")).first()
+    if crowd and crowd > CROWDED_ROWS:
+        return _nested_totals(rows, list(by), order, amounts)
     level_bits = [ROW_BITS]
     while low is not None and (high - low) >> sum(level_bits) >> TOTAL_BITS:
         level_bits.append(TOTAL_BITS)
@@ -56,6 +62,16 @@ def shuffled_ordinals(rows: DataFrame, by: Sequence[str], key: str, seed: int =
     return counted.drop("_one", "_one_total").withColumnRenamed("_one_before", "ordinal")
 
 
+def _nested_totals(rows: DataFrame, by: list[str], order: Sequence[str],
+                   amounts: Sequence[str]) -> DataFrame:
+    """Running totals within each value of the first order column, and then across those."""
+    keys = [*by, order[0]]
+    sums = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+    within = running_totals(rows, keys, order[1:], amounts)
+    within = within.drop(*[f"{name}_total" for name in amounts])
+    return _shifted(within, running_totals(sums, by, order[:1], amounts), keys, amounts)
+
+
 def _running_totals(rows: DataFrame, by: list[str], order: list[str], amounts: list[str],
                     level_bits: Sequence[int]) -> DataFrame:
     if not level_bits:
@@ -67,18 +83,21 @@ def _running_totals(rows: DataFrame, by: list[str], order: list[str], amounts: l
     keys = [*by, block]
     rows = rows.withColumn(block, F.shiftright(F.col(order[0]).cast("bigint"), level_bits[0]))
     sums = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
-    offsets = _running_totals(sums, by, [block], amounts, level_bits[1:]).selectExpr(
+    across = _running_totals(sums, by, [block], amounts, level_bits[1:])
+    return _shifted(_with_earlier(rows, keys, order, amounts), across, keys, amounts).drop(block)
+
+
+def _shifted(within: DataFrame, across: DataFrame, keys: list[str],
+             amounts: Sequence[str]) -> DataFrame:
+    """Add to the running totals ``within`` each block those of all blocks before it."""
+    offsets = across.selectExpr(
         *keys,
         *[f"{name}_before AS {name}_offset" for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
     shifted = {f"{name}_before": F.expr(f"{name}_before + {name}_offset") for name in amounts}
-    return (
-        _with_earlier(rows, keys, order, amounts)
-        .join(offsets, keys)
-        .withColumns(shifted)
-        .drop(block, *[f"{name}_offset" for name in amounts])
-    )
+    joined = within.join(offsets, keys).withColumns(shifted)
+    return joined.drop(*[f"{name}_offset" for name in amounts])
 
 
 def _with_earlier(rows: DataFrame, by: list[str], order: list[str],

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from inkmill.operators import lookup, metrics
+from inkmill.operators import lookup, metrics, numbering
 from inkmill.operators.batching import full_batches
 from inkmill.operators.groups import GroupSizes
 from inkmill.operators.naming import apply_names, majority_labels
@@ -32,6 +32,27 @@ def test_running_totals_hold_for_any_ids(spark, entries):
     ])
 
 
+def test_rows_that_share_an_id_are_numbered_in_blocks_of_the_next_column(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "CROWDED_ROWS", 10)
+    rows = spark.range(300).selectExpr("id", "id div 100 AS message", "id % 100 * 999 AS sender")
+
+    numbered = number_rows(rows, [], ["message", "sender"])
+
+    assert "shiftright(sender" in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(numbered, [{"id": n, "ordinal": n, "n_items": 300} for n in range(300)])
+
+
+def test_a_shuffled_order_has_no_gaps_and_ignores_the_partitioning(spark):
+    rows = spark.range(500).selectExpr("id div 2 AS key", "int(id > 99) AS kind")
+
+    one, other = (sorted(numbering.shuffled_ordinals(each, ["kind"], "key").collect())
+                  for each in (rows, rows.repartition(3)))
+
+    assert one == other
+    assert sorted(row.ordinal for row in one if row.kind) == list(range(400))
+    assert [row.ordinal for row in one if row.kind] != list(range(400))
+
+
 def test_leftovers_are_dropped_in_every_epoch(spark):
     numbered = number_rows(spark.range(10).withColumn("split", F.lit("a")), ["split"], ["id"])
 
