@@ -8,13 +8,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inkmill.constants import HEIGHT, WIDTH
 from inkmill.functions.arrow import Layout, list_column, map_tables
 from inkmill.functions.features import restored_matrix
 from inkmill.operators.batching import cut, require_positive
 from inkmill.operators.numbering import number_rows
-from inkmill.sources.files import put_file
+from inkmill.sources.files import PlannedFiles, put_file
+from inkmill.sources.workspace import Workspace
 
 # Blank pixels around every image of a sheet.
 PADDING = 2
@@ -45,23 +47,23 @@ def contact_sheets(samples: DataFrame, by: Sequence[str], order: Sequence[str],
     return pages.groupBy(*keys).applyInArrow(assemble, layout.schema)
 
 
-def write_pictures(sheets: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
-    """Plan one greyscale PNG file per sheet. They are written when the result is computed.
+def write_pictures(sheets: DataFrame, by: Sequence[str], folder: Workspace) -> PlannedFiles:
+    """Plan one greyscale PNG file per sheet.
 
-    It has the columns of ``sheets``, with the ``file`` within ``folder`` in place of the pixels.
+    The listing has the columns of ``sheets``, with the ``file`` in place of the pixels.
     """
-    layout = Layout(sheets, [name for name in sheets.columns if name != "sheet"], "file STRING")
+    parents, root = "".join(f"{key}=%s/" for key in by), folder.root
+    named = sheets.withColumn("file", F.format_string(f"{parents}page-%010d.png", *by, "page_no"))
+    layout = Layout(named, [name for name in sheets.columns if name != "sheet"], "file STRING")
 
     def write(pages: pa.Table) -> Iterator[pa.Table]:
-        names = []
         for page, sheet in zip(pages.drop_columns("sheet").to_pylist(), pages["sheet"]):
-            parents = [f"{key}={page[key]}" for key in by]
-            names.append("/".join([*parents, f"page-{page['page_no']:010d}.png"]))
             pixels = sheet.values.to_numpy().reshape(page["height"], page["width"])
-            put_file(f"{folder}/{names[-1]}", _png(pixels))
-        yield layout.extend(pages, {"file": names})
+            put_file(f"{root}/{page['file']}", _png(pixels))
+        yield layout.extend(pages, {"file": pages["file"]})
 
-    return map_tables(sheets, write, layout)
+    naming = parents.replace("%s", "[^/]*") + "page-[0-9]+[.]png"
+    return PlannedFiles(folder, naming, named.select("file"), map_tables(named, write, layout))
 
 
 def _png(pixels: np.ndarray) -> bytes:

@@ -16,7 +16,6 @@ from inkmill.operators.screening import usable
 from inkmill.operators.sheets import contact_sheets, write_pictures
 from inkmill.plans import inputs
 from inkmill.session import cached
-from inkmill.sources.files import write_manifest
 from inkmill.sources.tables import read_model, read_table
 from inkmill.sources.workspace import Workspace
 
@@ -114,8 +113,7 @@ def class_sheet_pictures(spark: SparkSession, data_dir: str, output_dir: str | N
     out = Workspace.for_job(spark, "class_sheet_pictures", output_dir)
     with _classified(spark, data_dir, model, out) as named:
         sheets = contact_sheets(named, ["prediction"], ["row_id"], page_size, per_row)
-        pictures = write_pictures(sheets, ["prediction"], out.path("pictures"))
-        return write_manifest(out, pictures, "file")
+        return write_pictures(sheets, ["prediction"], out.child("pictures")).write(out)
 
 
 def _sound_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.constants import TEST, TRAIN
 from inkmill.functions.features import with_pixel_arrays
 from inkmill.functions.splits import both_splits
 from inkmill.operators.numbering import number_rows, running_totals
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.sources import idx
-from inkmill.sources.files import write_manifest
 from inkmill.sources.idx_folders import read_deliveries, write_shards
 from inkmill.sources.workspace import Workspace
 
@@ -30,7 +28,7 @@ def idx_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each folder and split whether its two files are there, sound and equally long."""
     deliveries = read_deliveries(spark, data_dir)
     expected = deliveries.select("folder_id").distinct().withColumn("split", both_splits())
-    pairs = idx.check_pairs(deliveries, keep_bytes=False)
+    pairs = idx.check_pairs(deliveries)
     return expected.join(pairs, ["folder_id", "split"], "left").selectExpr(
         "folder_id", "split", "n_images", "n_labels", "coalesce(status, 'missing') AS status"
     )
@@ -39,15 +37,13 @@ def idx_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def idx_image_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound current image files, one row per image, whether or not they have labels."""
     out = Workspace.for_job(spark, "idx_image_scan", output_dir)
-    files = idx.accept(idx.check_files(read_deliveries(spark, data_dir), idx.IMAGES), out)
-    return with_pixel_arrays(idx.spread(idx.scan_images(files)))
+    return with_pixel_arrays(idx.spread(_items(spark, data_dir, idx.IMAGES, out)))
 
 
 def idx_label_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound current label files, one row per label."""
     out = Workspace.for_job(spark, "idx_label_scan", output_dir)
-    files = idx.accept(idx.check_files(read_deliveries(spark, data_dir), idx.LABELS), out)
-    return idx.scan_labels(files)
+    return _items(spark, data_dir, idx.LABELS, out)
 
 
 def idx_load_samples(spark: SparkSession, data_dir: str,
@@ -66,7 +62,7 @@ def idx_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     target = out.child("shards")
     numbered = _numbered_samples(spark, data_dir, out).withColumn("ordinal", F.col("sample_no"))
     shards = write_shards(numbered, target, shard_size, origin="folder_id")
-    return write_manifest(target, shards, "folder").select(
+    return shards.write(target).select(
         "split", "shard_no", "n_items", "first_folder_id", "last_folder_id", "images_sha256",
         "labels_sha256",
     )
@@ -79,12 +75,10 @@ def export_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     target = out.child("shards")
     with screened(inputs.digit_samples(spark, data_dir), out) as samples:
         numbered = number_rows(samples, ["split"], ["sample_id"])
-        shards = write_manifest(target, write_shards(numbered, target, shard_size), "folder")
+        shards = write_shards(numbered, target, shard_size).write(target)
     files = [
         F.struct(
-            F.when(F.col("split") == TRAIN, kind.names[TRAIN])
-            .otherwise(kind.names[TEST])
-            .alias("file_name"),
+            kind.name_of_split().alias("file_name"),
             "n_items",
             F.expr(f"{kind.header_bytes} + n_items * {kind.item_bytes}").alias("raw_bytes"),
             F.col(f"{kind.item}s_sha256").alias("raw_sha256"),
@@ -94,13 +88,21 @@ def export_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     return shards.select("split", "shard_no", F.inline(F.array(*files)))
 
 
+def _items(spark: SparkSession, data_dir: str, kind: idx.FileKind, out: Workspace) -> DataFrame:
+    deliveries = read_deliveries(spark, data_dir)
+    return idx.scan(idx.accept(idx.check_files(deliveries, kind), out), deliveries, [kind])
+
+
 def _numbered_samples(spark: SparkSession, data_dir: str, out: Workspace) -> DataFrame:
     """The samples of the sound pairs, with ``sample_no`` by folder and then place in the file.
 
+    Folders on storage are in the order of their paths, and those of a table in that of their ids.
     Only the pairs are numbered, from the counts in their headers; no image has to be sorted.
     """
-    pairs = idx.accept(idx.check_pairs(read_deliveries(spark, data_dir)), out)
-    counts = pairs.select("split", "folder_id", "n_images")
-    offsets = running_totals(counts, ["split"], ["folder_id"], ["n_images"])
-    samples = idx.scan_pairs(pairs.join(offsets, ["split", "folder_id"]), "n_images_before")
+    deliveries = read_deliveries(spark, data_dir)
+    checked = idx.check_pairs(deliveries).withColumn("place", F.col("folder_id"))
+    if "folder" in checked.columns:
+        checked = checked.orderBy("folder").withColumn("place", F.monotonically_increasing_id())
+    pairs = running_totals(idx.accept(checked, out), ["split"], ["place"], ["n_images"])
+    samples = idx.scan(out.write("offsets", pairs), deliveries, carried=["n_images_before"])
     return samples.withColumn("sample_no", F.expr("n_images_before + ordinal"))

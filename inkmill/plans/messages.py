@@ -10,9 +10,8 @@ from inkmill.operators.numbering import number_rows
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.sources import idx, messages
-from inkmill.sources.files import write_manifest
 from inkmill.sources.idx_folders import read_deliveries
-from inkmill.sources.message_files import write_messages
+from inkmill.sources.message_files import replay_pairs, write_messages
 from inkmill.sources.tables import read_table
 from inkmill.sources.workspace import Workspace
 
@@ -27,9 +26,9 @@ def message_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     with screened(inputs.digit_samples(spark, data_dir), out) as samples:
         batches = full_batches(number_rows(samples, ["split"], ["sample_id"]), batch_size)
         lines = write_messages(
-            batches.withColumn("sender_id", F.lit(0)), out.path("lines"), batch_size, ["sample_id"]
+            batches.withColumn("sender_id", F.lit(0)), out.child("lines"), batch_size, ["sample_id"]
         )
-        written = write_manifest(out, lines, "file")
+        written = lines.write(out)
     return written.selectExpr(
         "split", "batch_no", "sample_id AS first_sample_id", "line_bytes", "line_sha256"
     )
@@ -42,13 +41,11 @@ def replay_idx_to_messages(spark: SparkSession, data_dir: str, output_dir: str |
     Every folder acts as a sender of its own, and repeats its full batches in every epoch.
     """
     out = Workspace.for_job(spark, "replay_idx_to_messages", output_dir)
-    pairs = idx.accept(idx.check_pairs(read_deliveries(spark, data_dir), split), out)
-    samples = idx.scan_pairs(pairs, "n_images").withColumnsRenamed(
-        {"folder_id": "sender_id", "n_images": "n_items"}
-    )
-    batches = full_batches(samples, batch_size, epochs)
-    lines = write_messages(batches, out.path("lines"), batch_size, ["epoch"])
-    return write_manifest(out, lines, "file").selectExpr(
+    deliveries = read_deliveries(spark, data_dir)
+    pairs = idx.accept(idx.check_pairs(deliveries, split), out)
+    senders = pairs.withColumn("sender_id", F.col("folder_id"))
+    lines = replay_pairs(senders, deliveries, out.child("lines"), batch_size, epochs)
+    return lines.write(out).selectExpr(
         "sender_id AS folder_id", "epoch", "batch_no AS message_no", "line_bytes", "line_sha256"
     )
 

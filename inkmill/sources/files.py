@@ -9,14 +9,15 @@ import os
 import posixpath
 import re
 import uuid
-import warnings
+from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from inkmill.sources.workspace import Workspace, materialize
+from inkmill.sources.workspace import Workspace
 
-# The table, next to a set of such files, that lists the ones which belong to the latest run.
+# The table, next to a set of such files, that lists them.
 MANIFEST = "manifest"
 
 
@@ -37,18 +38,40 @@ def put_file(location: str, content: bytes, modified: float | None = None) -> No
     files.move(draft, path)
 
 
-def write_manifest(out: Workspace, listing: DataFrame, column: str) -> DataFrame:
-    """Compute ``listing``, which writes the files named in its ``column``, and store it.
+def list_files(folder: Workspace, pattern: str = "*") -> DataFrame:
+    """Spark's ``binaryFile`` columns for the files in and below a folder, with ``relative`` paths."""
+    reader = folder.spark.read.format("binaryFile")
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder.root)
+    return files.withColumn("relative", F.expr(f"substr(path, {len(folder.root) + 2})"))
 
-    Files that only an earlier run listed are not deleted, but they are pointed out.
+
+@dataclass(frozen=True)
+class PlannedFiles:
+    """Files that are written when ``listing`` is computed.
+
+    ``names`` has their paths within ``folder``, and the regular expression ``naming`` matches every
+    path that this kind of job could write.
     """
-    if not out.is_complete(MANIFEST):
-        return out.write(MANIFEST, listing)
-    earlier = materialize(out.read(MANIFEST).select(column))
-    manifest = out.write(MANIFEST, listing)
-    if n_left := earlier.subtract(manifest.select(column)).count():
-        warnings.warn(f"{out.root} still holds {n_left} {column}s of an earlier run", stacklevel=2)
-    return manifest
+
+    folder: Workspace
+    naming: str
+    names: DataFrame
+    listing: DataFrame
+
+    def write(self, out: Workspace) -> DataFrame:
+        """Write or replace the files, and store and return the listing as the manifest of ``out``.
+
+        Jobs delete no files. A rerun that would leave some of an earlier run's behind, for readers
+        to take as part of this one, is therefore refused before it changes anything.
+        """
+        if self.folder.exists("."):
+            present = list_files(self.folder).where(F.col("relative").rlike(f"^{self.naming}$"))
+            if left_over := present.select("relative").subtract(self.names.distinct()).first():
+                raise FileExistsError(
+                    f"{self.folder.root} holds files of an earlier run that this one would not "
+                    f"replace, such as {left_over[0]}; remove them or choose another output folder"
+                )
+        return out.write(MANIFEST, self.listing)
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:

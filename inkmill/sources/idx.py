@@ -1,8 +1,12 @@
 """Reading gzip IDX files of images and labels.
 
-The input is a table of *deliveries*: ``file_id``, ``folder_id``, ``file_name``, ``modified_at``
-and ``file_bytes``. The *current* file of a folder and name is the latest delivery, even if it is
-broken. A *pair* is a folder's current image file and label file of one split.
+The input is a table of *deliveries*: ``file_id``, ``copy_id``, ``folder_id``, ``file_name``,
+``modified_at``, ``file_bytes`` and perhaps the path of the ``folder``. The *current* file of a
+folder and name is the latest delivery, even if it is broken. A *pair* is a folder's current image
+file and label file of one split.
+
+Files are checked where they are read, so only verdicts are shuffled and stored. The bytes of the
+sound files are then fetched by ``copy_id``, which tells repeated rows of one delivery apart.
 
 gzip cannot be split, so one task inflates a file. It does so piece by piece, and the images are
 spread over the cluster before anything else is done with them.
@@ -25,7 +29,7 @@ from inkmill.constants import HEIGHT, TEST, TRAIN, WIDTH
 from inkmill.functions.arrow import Layout, binary_column, map_tables
 from inkmill.functions.splits import resolve_split
 from inkmill.operators.lookup import look_up
-from inkmill.sources.workspace import Workspace, materialize
+from inkmill.sources.workspace import Workspace
 
 OK = "ok"
 ITEMS_PER_PIECE = 4096
@@ -55,6 +59,10 @@ class FileKind:
         """The header of a file with ``n_items`` items."""
         return struct.pack(f">{2 + len(self.shape)}i", self.magic, n_items, *self.shape)
 
+    def name_of_split(self) -> Column:
+        """The file name for a row's ``split``."""
+        return F.when(F.col("split") == TRAIN, self.names[TRAIN]).otherwise(self.names[TEST])
+
 
 # The format's magic numbers, and the file names of each split.
 IMAGES = FileKind("image", 2051, (HEIGHT, WIDTH), {
@@ -75,7 +83,6 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
     latest = deliveries.groupBy(*names).agg(
         F.expr("max(struct(modified_at, file_id)).file_id AS current_id")
     )
-    # Files are checked where they are read, so only the verdicts are shuffled.
     verdicts = _with_status(deliveries, ["file_id", *names]).distinct()
     return look_up(verdicts, latest, names).selectExpr(
         "file_id", *names, "file_id = current_id AS is_current", "status", "n_items"
@@ -94,78 +101,44 @@ def current_files(deliveries: DataFrame, kinds: Sequence[FileKind] = KINDS) -> D
 
 
 def check_files(deliveries: DataFrame, kind: FileKind) -> DataFrame:
-    """The ``current_files`` of one kind, with their ``status`` and ``n_items``."""
-    current = current_files(deliveries, [kind])
-    return _with_status(current, current.columns)
+    """One row per current file of a kind, with its ``file_id`` and ``status``."""
+    plain_names = {f"{kind.item}_{name}": name for name in ("file_id", "status")}
+    return _current_verdicts(deliveries, [kind]).withColumnsRenamed(plain_names)
 
 
-def check_pairs(deliveries: DataFrame, split: str | None = None,
-                keep_bytes: bool = True) -> DataFrame:
+def check_pairs(deliveries: DataFrame, split: str | None = None) -> DataFrame:
     """One row per folder and split that has at least one of its files, of ``split`` if given.
 
-    ``status`` is ``missing``, ``bad_file``, ``count_mismatch`` or ``ok``. ``image_status`` and
-    ``label_status`` tell what is wrong with either file.
+    ``status`` is ``missing``, ``bad_file``, ``count_mismatch`` or ``ok``. ``image_status`` tells
+    what is wrong with the image file, and ``image_hash`` stands for its content; so for labels.
     """
-
-    def latest(kind: FileKind) -> Column:
-        names = ", ".join(f"'{name}'" for name in kind.names.values())
-        file = f"struct(file_id AS {kind.item}_file_id, file_bytes AS {kind.item}_bytes)"
-        return F.expr(
-            f"max_by({file}, struct(modified_at, file_id)) FILTER (WHERE file_name IN ({names}))"
-        ).alias(kind.item)
-
-    pairs = (
-        _named(deliveries, KINDS, split)
-        .groupBy("folder_id", "split")
-        .agg(latest(IMAGES), latest(LABELS))
-        .select("folder_id", "split", "image.*", "label.*")
-    )
-    kept = [name for name in pairs.columns if keep_bytes or not name.endswith("_bytes")]
-    layout = Layout(
-        pairs, kept, "image_status STRING, n_images BIGINT, label_status STRING, n_labels BIGINT"
-    )
-
-    def check(rows: pa.Table) -> Iterator[pa.Table]:
-        added = {}
-        for kind in KINDS:
-            verdicts = [_inspect(content.as_py(), kind) for content in rows[f"{kind.item}_bytes"]]
-            added[f"{kind.item}_status"], added[f"n_{kind.item}s"] = zip(*verdicts)
-        yield layout.extend(rows, added)
-
     status = (
         F.when(F.expr("image_file_id IS NULL OR label_file_id IS NULL"), "missing")
         .when(F.expr("n_images IS NULL OR n_labels IS NULL"), "bad_file")
         .when(F.expr("n_images != n_labels"), "count_mismatch")
         .otherwise(OK)
     )
-    return map_tables(pairs, check, layout).withColumn("status", status)
+    return _current_verdicts(deliveries, KINDS, split).withColumn("status", status)
 
 
 def accept(checked: DataFrame, out: Workspace) -> DataFrame:
     """The sound ones of checked files or pairs. The others go to the table ``refused``."""
-    stored = materialize(checked)
-    verdicts = stored.drop("file_bytes", "image_bytes", "label_bytes")
+    verdicts = out.write("verdicts", checked)
     out.save("refused", verdicts.where(F.col("status") != OK))
-    return stored.where(F.col("status") == OK)
+    return verdicts.where(F.col("status") == OK)
 
 
-def scan_images(files: DataFrame) -> DataFrame:
-    """One row per image of sound image files: ``ordinal`` and ``image``, its bytes."""
-    return _scan(files, ["folder_id", "split"], {"file_bytes": IMAGES})
+def scan(sound: DataFrame, deliveries: DataFrame, kinds: Sequence[FileKind] = KINDS,
+         carried: Sequence[str] = ()) -> DataFrame:
+    """One row per item of sound files or pairs: ``ordinal``, ``image`` or ``label``, ``carried``.
 
-
-def scan_labels(files: DataFrame) -> DataFrame:
-    """One row per label of sound label files: ``ordinal`` and ``label``."""
-    return _scan(files, ["folder_id", "split"], {"file_bytes": LABELS})
-
-
-def scan_pairs(pairs: DataFrame, *carried: str) -> DataFrame:
-    """One row per sample of sound pairs: ``ordinal``, ``image``, ``label`` and ``carried``.
-
-    Both files are read in step, so the i-th label meets the i-th image without a join.
+    A pair's files are read in step, so the i-th label meets the i-th image without a join.
     """
-    contents = {"image_bytes": IMAGES, "label_bytes": LABELS}
-    return _scan(pairs, ["folder_id", "split", *carried], contents)
+    # The large image files are fetched last, so that they move once at most.
+    for kind in reversed(kinds):
+        names = f"{kind.item}_copy_id", f"{kind.item}_bytes"
+        sound = sound.join(_named(deliveries, [kind]).select("copy_id", "file_bytes").toDF(*names), names[0])
+    return _unpack(sound, ["folder_id", "split", *carried], {f"{k.item}_bytes": k for k in kinds})
 
 
 def spread(samples: DataFrame) -> DataFrame:
@@ -182,6 +155,22 @@ def _named(deliveries: DataFrame, kinds: Sequence[FileKind], split: str | None =
     return wanted.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
 
 
+def _current_verdicts(deliveries: DataFrame, kinds: Sequence[FileKind],
+                      split: str | None = None) -> DataFrame:
+    def latest(kind: FileKind) -> Column:
+        verdict = F.struct(
+            *[F.col(name).alias(f"{kind.item}_{name}") for name in ("file_id", "copy_id", "hash", "status")],
+            F.col("n_items").alias(f"n_{kind.item}s"),
+        )
+        is_own = F.col("file_name").isin(*kind.names.values())
+        return F.max_by(verdict, F.when(is_own, F.struct("modified_at", "file_id", "copy_id"))).alias(kind.item)
+
+    files = _named(deliveries, kinds, split).withColumn("hash", F.xxhash64("file_bytes"))
+    keys = [name for name in ("folder_id", "folder", "split") if name in files.columns]
+    verdicts = _with_status(files, files.drop("file_bytes").columns)
+    return verdicts.groupBy(*keys).agg(*map(latest, kinds)).select(*keys, *[f"{k.item}.*" for k in kinds])
+
+
 def _with_status(files: DataFrame, kept: list[str]) -> DataFrame:
     layout = Layout(files, kept, "status STRING, n_items BIGINT")
 
@@ -219,7 +208,7 @@ def _inspect(content: bytes | None, kind: FileKind | None) -> tuple[str, int | N
     return OK, n_items
 
 
-def _scan(files: DataFrame, kept: list[str], contents: dict[str, FileKind]) -> DataFrame:
+def _unpack(files: DataFrame, kept: list[str], contents: dict[str, FileKind]) -> DataFrame:
     kinds = list(contents.values())
     fields = ", ".join(f"{kind.item} {'BINARY' if kind.shape else 'INT'}" for kind in kinds)
     layout = Layout(files, kept, f"ordinal BIGINT, {fields}")

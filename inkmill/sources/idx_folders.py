@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill.constants import TEST, TRAIN
 from inkmill.functions.arrow import Layout, to_matrix
 from inkmill.operators.batching import cut
-from inkmill.operators.lookup import look_up
-from inkmill.session import apply_defaults
-from inkmill.sources.files import MANIFEST, put_file
-from inkmill.sources.idx import IMAGES, LABELS
+from inkmill.sources.files import MANIFEST, PlannedFiles, list_files, put_file
+from inkmill.sources.idx import IMAGES, KIND_OF_NAME, KINDS, LABELS
 from inkmill.sources.tables import read_table
 from inkmill.sources.workspace import Workspace
 
@@ -23,29 +22,30 @@ MAX_SHARD_SIZE = 250_000
 
 
 def write_shards(numbered: DataFrame, target: Workspace, shard_size: int, by: Sequence[str] = (),
-                 origin: str | None = None) -> DataFrame:
+                 origin: str | None = None) -> PlannedFiles:
     """Plan one folder with an image file and a label file for every ``shard_size`` samples.
 
     ``numbered`` has ``split``, the ``by`` columns, ``ordinal`` within those, ``image`` as bytes
-    and ``label``, which is stored modulo 256. The files are written when the result is computed.
-    It has one row per shard: ``shard_no``, ``folder`` (within ``target``), ``n_items``, the
-    SHA-256 of each file's uncompressed bytes, and the first and last value of column ``origin``.
+    and ``label``, which is stored modulo 256. The listing has one row per shard: ``shard_no``,
+    ``folder`` (within ``target``), ``n_items``, the SHA-256 of each file's uncompressed bytes, and
+    the first and last value of column ``origin``.
     """
     if shard_size > MAX_SHARD_SIZE:
         raise ValueError(f"a shard holds at most {MAX_SHARD_SIZE} samples, not {shard_size}")
-    keys = ["split", *by, "shard_no"]
+    keys = ["split", *by, "shard_no", "folder"]
     origins = [origin] if origin else []
-    shards = cut(numbered, shard_size, "shard_no").select(*keys, *origins, "slot", "image", "label")
-    fields = "folder STRING, n_items BIGINT, images_sha256 STRING, labels_sha256 STRING"
+    folder = F.concat_ws("/", "split", *by, F.format_string("shard-%010d", "shard_no"))
+    shards = cut(numbered, shard_size, "shard_no").withColumn("folder", folder)
+    shards = shards.select(*keys, *origins, "slot", "image", "label")
+    fields = "n_items BIGINT, images_sha256 STRING, labels_sha256 STRING"
     fields += "".join(f", first_{name} BIGINT, last_{name} BIGINT" for name in origins)
     layout = Layout(shards, keys, fields)
     root = target.root
 
     def write(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("slot")
-        split, *parents, shard_no = (shard[key][0].as_py() for key in keys)
-        folder = "/".join([split, *map(str, parents), f"shard-{shard_no:010d}"])
-        summary = {"folder": [folder], "n_items": [shard.num_rows]}
+        split, folder = (shard[key][0].as_py() for key in ("split", "folder"))
+        summary = {"n_items": [shard.num_rows]}
         bodies = ((IMAGES, to_matrix(shard["image"])), (LABELS, shard["label"].to_numpy()))
         for kind, items in bodies:
             content = kind.header(shard.num_rows) + items.astype(np.uint8).tobytes()
@@ -57,31 +57,27 @@ def write_shards(numbered: DataFrame, target: Workspace, shard_size: int, by: Se
             summary[f"last_{name}"] = [shard[name][-1].as_py()]
         return layout.summarize(shard, summary)
 
-    return shards.groupBy(*keys).applyInArrow(write, layout.schema)
+    names = F.explode(F.array(*[F.concat_ws("/", "folder", kind.name_of_split()) for kind in KINDS]))
+    naming = rf"({TRAIN}|{TEST})/(-?\d+/)*shard-\d+/({'|'.join(KIND_OF_NAME)})"
+    listing = shards.groupBy(*keys).applyInArrow(write, layout.schema)
+    return PlannedFiles(target, naming, shards.select(names), listing)
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in and below ``root`` as deliveries. Folders are numbered in order of their path.
+    """The files in and below ``root`` as deliveries, with the path of their ``folder``.
 
-    If ``root`` was written by an export, only the shards in its manifest are read. Files are
-    never deleted, so shards of an earlier and longer export may still lie next to them.
+    Ids are hashes of the paths, so they stay the same when other folders come or go. If ``root``
+    was written by an export, only the shards in its manifest are read.
     """
     source = Workspace(spark, root)
-    files = (
-        apply_defaults(spark).read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(source.root)
-        .withColumn("relative", F.expr(f"substr(path, {len(source.root) + 2})"))
-        .withColumn("folder", F.regexp_replace("relative", "/?[^/]*$", ""))
-    )
+    files = list_files(source).withColumn("folder", F.regexp_replace("relative", "/?[^/]*$", ""))
     if source.exists(MANIFEST):
         files = files.join(source.read(MANIFEST, "folder STRING"), "folder", "left_semi")
-    # No larger than the listing of these files, which Spark already holds in this process.
-    folders = sorted(row.folder for row in files.select("folder").distinct().collect())
-    numbers = pa.table({"folder": pa.array(folders, "str"), "folder_id": np.arange(len(folders))})
-    return look_up(files, spark.createDataFrame(numbers), ["folder"]).selectExpr(
+    return files.selectExpr(
         "xxhash64(relative) AS file_id",
-        "folder_id",
+        "xxhash64(relative) AS copy_id",
+        "shiftrightunsigned(xxhash64(folder), 1) AS folder_id",
+        "folder",
         "substring_index(relative, '/', -1) AS file_name",
         "modificationTime AS modified_at",
         "content AS file_bytes",
@@ -91,5 +87,6 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``idx_files`` of ``data_dir`` or, if it has none, the files that lie below it."""
     if Workspace(spark, data_dir).exists("idx_files.parquet"):
-        return read_table(spark, data_dir, "idx_files")
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        return read_table(spark, data_dir, "idx_files").withColumn("copy_id", place)
     return read_folders(spark, data_dir)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from inkmill.constants import TEST, TRAIN
 from inkmill.functions.arrow import Layout
-from inkmill.operators.batching import require_positive
-from inkmill.sources.files import put_file
+from inkmill.operators.batching import full_batches, require_positive
+from inkmill.sources import idx
+from inkmill.sources.files import PlannedFiles, put_file
 from inkmill.sources.messages import RECORD_KEYS
 from inkmill.sources.tables import file_stream, stream_table
 from inkmill.sources.workspace import Workspace
@@ -30,41 +31,49 @@ MAX_BATCH_SIZE = 16_384
 PAUSE_SECONDS = 3
 
 _RECORD = ('"%d": {' + ", ".join(f'"{key}": %d' for key in RECORD_KEYS) + "}").encode()
-_FILE_NAME = r"([^/]*)/(-?\\d+)_(\\d+)[.]jsonl$"
+_FILE_NAME = r"([^/]*)/(-?[0-9]+)_([0-9]+)[.]jsonl$"
 
 
-def write_messages(batches: DataFrame, folder: str, batch_size: int,
-                   carried: Sequence[str] = ()) -> DataFrame:
-    """Plan one JSON line for each full batch. They are written when the result is computed.
+def write_messages(batches: DataFrame, folder: Workspace, batch_size: int,
+                   carried: Sequence[str] = ()) -> PlannedFiles:
+    """Plan one JSON line for each full batch.
 
     ``batches`` has ``split``, ``sender_id``, ``batch_no``, ``slot``, ``image`` as bytes and
-    ``label``. The result has one row per line, with the ``carried`` columns of its first sample,
+    ``label``. The listing has one row per line, with the ``carried`` columns of its first sample,
     its ``file``, and its length and SHA-256 without the line break.
     """
     require_positive(batch_size=batch_size)
     if batch_size > MAX_BATCH_SIZE:
         raise ValueError(f"a message holds at most {MAX_BATCH_SIZE} samples, not {batch_size}")
     kept = ["split", "sender_id", "batch_no", *carried]
-    file_no = F.expr(f"batch_no div {max(SAMPLES_PER_FILE // batch_size, 1)} AS file_no")
-    samples = batches.select(*kept, file_no, "slot", "image", "label")
-    layout = Layout(samples, kept, "file STRING, line_bytes BIGINT, line_sha256 STRING")
-    started = int(time.time())
+    lines_per_file = max(SAMPLES_PER_FILE // batch_size, 1)
+    file_no = F.expr(f"batch_no div {lines_per_file}")
+    file = F.format_string("%s/%019d_%019d.jsonl", "split", "sender_id", file_no * lines_per_file)
+    samples = batches.select(*kept, file_no.alias("file_no"), file.alias("file"), "slot", "image", "label")
+    layout = Layout(samples, [*kept, "file"], "line_bytes BIGINT, line_sha256 STRING")
+    root, started = folder.root, int(time.time())
 
     def write(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("batch_no", "ascending"), ("slot", "ascending")])
         starts = np.arange(0, rows.num_rows, batch_size)
         lines = [_encode(rows.slice(start, batch_size)) for start in starts]
-        split, sender_id, first = (rows[name][0].as_py() for name in kept[:3])
-        name = f"{split}/{sender_id:019d}_{first:019d}.jsonl"
         modified = started + (rows["file_no"][0].as_py() + 0.5) / 1000
-        put_file(f"{folder}/{name}", b"\n".join([*lines, b""]), modified)
+        put_file(f"{root}/{rows['file'][0].as_py()}", b"\n".join([*lines, b""]), modified)
         return layout.extend(rows.take(starts), {
-            "file": [name] * len(lines),
             "line_bytes": [len(line) for line in lines],
             "line_sha256": [hashlib.sha256(line).hexdigest() for line in lines],
         })
 
-    return samples.groupBy("split", "sender_id", "file_no").applyInArrow(write, layout.schema)
+    listing = samples.groupBy("file").applyInArrow(write, layout.schema)
+    return PlannedFiles(folder, _FILE_NAME, samples.select("file"), listing)
+
+
+def replay_pairs(senders: DataFrame, deliveries: DataFrame, folder: Workspace, batch_size: int,
+                 epochs: int = 1) -> PlannedFiles:
+    """Plan the lines of sound IDX pairs, each of which repeats its full batches as ``sender_id``."""
+    samples = idx.scan(senders, deliveries, carried=["sender_id", "n_images"])
+    batches = full_batches(samples.withColumnRenamed("n_images", "n_items"), batch_size, epochs)
+    return write_messages(batches, folder, batch_size, ["epoch"])
 
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:

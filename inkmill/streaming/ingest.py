@@ -17,6 +17,7 @@ SAMPLE_SCHEMA = (
 )
 
 FOLDERS_PER_PART = 256
+FOLDERS_PER_FILE = 32
 # A live job rewrites the changed parts of its tables this often.
 REFRESH_SECONDS = 60
 
@@ -35,15 +36,19 @@ def ingest_deliveries(deliveries: DataFrame, out: Workspace,
         newest = idx.current_files(arrived)
         files.accumulate(newest, idx.current_files, trigger)
         current = files.matching(newest.select("folder_id", "split"), newest.schema)
+        current = current.withColumn("copy_id", F.col("file_id"))
         pairs = out.write("last_checked", idx.check_pairs(current))
         keys = pairs.select("folder_id", "split")
         sound = pairs.where(F.col("status") == idx.OK)
-        rows = idx.scan_pairs(sound, "image_file_id", "label_file_id")
-        rows = rows.repartitionByRange("folder_id", "split", "ordinal")
+        rows = idx.scan(sound, current, carried=["image_file_id", "label_file_id"])
+        # Neighbouring folders stay together, which keeps files few, but a long one is spread out.
+        rows = rows.repartition(
+            F.expr(f"folder_id div {FOLDERS_PER_FILE}"), F.expr(f"ordinal div {idx.ITEMS_PER_PIECE}")
+        )
         run_together(
             out.spark,
             lambda: samples.replace(keys, with_pixel_arrays(rows), trigger),
-            lambda: verdicts.replace(keys, pairs.drop("image_bytes", "label_bytes"), trigger),
+            lambda: verdicts.replace(keys, pairs, trigger),
         )
 
     return runner.start(deliveries, out, on_trigger, live, REFRESH_SECONDS)

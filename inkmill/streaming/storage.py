@@ -48,7 +48,7 @@ def archive(lines: DataFrame, out: Workspace, shard_size: int,
     def rewrite(arrival: Arrival) -> None:
         numbered = number_rows(arrival.samples(), ["split", "batch_id"], SAMPLE_KEYS)
         shards = write_shards(numbered, out.child("shards"), shard_size, ["batch_id"])
-        arrival.save(f"shards/{MANIFEST}", shards)
+        arrival.save(f"shards/{MANIFEST}", shards.listing)
 
     return follow_batches(lines, out, Intake(split=None, live=live), rewrite)
 

@@ -112,11 +112,18 @@ def test_export_writes_the_literal_format(spark, tmp_path):
     )
 
 
-def test_export_can_be_loaded_again_after_a_shorter_rerun(spark, built, out):
+def test_an_export_holds_just_its_manifest_after_any_rerun(spark, built, out, tmp_path):
+    shards = tmp_path / "out" / "shards"
+    idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=40)
+    (shards / "train" / "notes.txt").write_text("someone else's file")
+
     idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=9)
-    with pytest.warns(UserWarning, match="earlier run"):
+    with pytest.raises(FileExistsError, match="earlier run"):
         idx_files.export_idx_dataset(spark, built.path, out.root, shard_size=40)
 
+    listed = {row["folder"] for row in rows_of(out.read("shards/manifest"))}
+    assert {str(file.parent.relative_to(shards)) for file in shards.rglob("*.gz")} == listed
+    assert (shards / "train" / "notes.txt").exists()
     loaded = idx_files.idx_load_samples(spark, out.path("shards"))
 
     assert_rows(loaded, [

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from inkmill.plans import messages
+from inkmill.sources import message_files
 from inkmill.sources.messages import decode_records
 from tests import brute_force as plain
 from tests.odd_tables import KEYS, START, digits, message, record
@@ -96,6 +98,29 @@ def test_replay_writes_each_line_once_and_in_order(spark, tables, tmp_path):
     assert plain.sha256(written) == plain.sha256("".join(f"{text}\n" for text in texts))
 
 
+@pytest.mark.parametrize("change", [{"batch_size": 8}, {"epochs": 1}])
+def test_a_replay_that_would_mix_with_an_earlier_one_is_refused(spark, built, tmp_path, monkeypatch,
+                                                                change):
+    monkeypatch.setattr(message_files, "SAMPLES_PER_FILE", 32)
+    messages.replay_idx_to_messages(spark, built.path, str(tmp_path))
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*.jsonl")}
+
+    with pytest.raises(FileExistsError, match="earlier run"):
+        messages.replay_idx_to_messages(spark, built.path, str(tmp_path), **change)
+
+    assert {file: file.read_bytes() for file in tmp_path.rglob("*.jsonl")} == before
+
+
+def test_a_bad_record_is_kept_in_its_own_words(spark):
+    # Made up for the test: records that a JSON writer would spell differently.
+    texts = ['{"a":1e999 }', '[1.50,"}\\" é"]', "-0"]
+    line = ' {"0" :%s, "\\":":\t%s ,"2": %s }' % tuple(texts)
+
+    records = decode_records(spark.range(1).withColumn("payload", F.lit(line)))
+
+    assert_rows(records, [{"record_no": n, "text": text} for n, text in enumerate(texts)])
+
+
 def test_decoding_undoes_encoding(spark, built, out):
     messages.message_encode(spark, built.path, out.root, batch_size=7)
 

@@ -51,3 +51,9 @@ def test_lines_are_decoded_before_the_first_shuffle(plan_of):
     exchanges = re.findall(r"\) Exchange\nInput.*", plan_of("message_decode"))
 
     assert len(exchanges) == 1 and "payload" not in exchanges[0]
+
+
+def test_file_bodies_are_neither_sorted_nor_shuffled_for_an_audit(plan_of):
+    steps = re.findall(r"\) (?:Sort|\w*Exchange)\nInput.*", plan_of("idx_pair_audit"))
+
+    assert steps and not any("_bytes" in step for step in steps)
