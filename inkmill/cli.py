@@ -6,14 +6,15 @@ import typing
 from collections.abc import Callable, Sequence
 
 from inkmill.catalog import jobs
-from inkmill.models import KMeans, Learner, LinearSvm, NearestClassMean, RandomForest
+from inkmill.models import Learner, LinearSvm, NearestClassMean, RandomForest
 from inkmill.session import get_session
+from inkmill.streaming.clustering import IncrementalKMeans
 
 LEARNERS = {
     "svm": LinearSvm(),
     "hinge-svm": LinearSvm(loss="hinge"),
     "forest": RandomForest(),
-    "kmeans": KMeans(),
+    "kmeans": IncrementalKMeans(),
     "nearest-mean": NearestClassMean(),
 }
 

@@ -76,6 +76,14 @@ def with_restored_pixels(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_pixel_bytes(samples: DataFrame) -> DataFrame:
+    """Turn an image column in any form into the bytes whose standard features are nearest to it."""
+    return convert_column(
+        samples, "image", lambda images: binary_column(_nearest_bytes(feature_matrix(images))),
+        "image BINARY",
+    )
+
+
 def with_feature_arrays(samples: DataFrame) -> DataFrame:
     """Turn an image column in any form into an array of features."""
     return convert_column(
@@ -88,6 +96,10 @@ def with_feature_vectors(samples: DataFrame) -> DataFrame:
     return with_feature_arrays(samples).withColumn("image", array_to_vector("image"))
 
 
+def _nearest_bytes(features: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(pixel_scale(features)), 0, 255).astype(np.uint8)
+
+
 def _pack_pixels(images: pa.Array) -> pa.Array:
     return binary_column(to_matrix(images).astype(np.uint8))
 
@@ -99,7 +111,7 @@ def _unpack_pixels(images: pa.Array) -> pa.Array:
 def _pack_features(images: pa.Array) -> pa.Array:
     """Bytes for the images that are exactly normalised bytes, and doubles for all others."""
     features = feature_matrix(images)
-    pixels = np.clip(np.rint(pixel_scale(features)), 0, 255).astype(np.uint8)
+    pixels = _nearest_bytes(features)
     lossless = (FEATURE_OF_BYTE[pixels] == features).all(axis=1)
     return pa.StructArray.from_arrays(
         [

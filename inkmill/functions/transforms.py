@@ -54,6 +54,16 @@ def mirror(grid: Column) -> Column:
     return F.transform(grid, F.reverse)
 
 
+def binarize(grid: np.ndarray) -> np.ndarray:
+    """For a ``NumpyStep``: the lighter half of the values becomes paper, and the darker half ink."""
+    return np.where(grid < 128, 0, 255)
+
+
+def smear(grid: np.ndarray) -> np.ndarray:
+    """For a ``NumpyStep``: each value's mean with its right neighbour, or with 0 at the edge."""
+    return (grid + np.pad(grid[:, 1:], ((0, 0), (0, 1)))) / 2
+
+
 STANDARD: tuple[Step, ...] = (Normalize(),)
 
 

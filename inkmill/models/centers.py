@@ -55,7 +55,7 @@ class Centers:
     def to_table(self, **columns) -> pa.Table:
         """One row per center, with further columns given as arrays or as one value for all."""
         return pa.table({
-            "cluster_no": self.cluster_no,
+            "cluster_no": self.cluster_no.astype(np.int32),
             "center": list_column(self.vectors),
             "n_seen": self.n_seen,
             **{

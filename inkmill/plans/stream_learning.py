@@ -1,6 +1,8 @@
 """Jobs that train and evaluate models on the message stream.
 
 ``data_dir`` holds the table ``stream_messages``, or is the ``lines`` folder of a replay.
+``transforms`` turn a sample's 28 by 28 bytes into its features; a stored model must be given the
+ones that it was trained with.
 
 A job works off the lines that are there and returns its results so far. Called again with the
 same ``output_dir``, it takes only the files that were added since. With ``live`` it keeps
@@ -9,22 +11,46 @@ running, and the call returns when the query is stopped.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmill.constants import BATCH_SECONDS, TEST, TRAIN
-from inkmill.functions.transforms import STANDARD, Step
+from inkmill.functions.features import with_pixel_bytes
+from inkmill.functions.transforms import (
+    STANDARD,
+    Normalize,
+    NumpyStep,
+    Step,
+    binarize,
+    prepare,
+    smear,
+)
 from inkmill.models import Learner, LinearSvm, NearestClassMean, RandomForest, pca
 from inkmill.models.centers import Centers
 from inkmill.operators import metrics
 from inkmill.operators.screening import screened
 from inkmill.plans import inputs
 from inkmill.plans.messages import replay_idx_to_messages
-from inkmill.sources.message_files import stream_line_files, stream_lines
-from inkmill.sources.socket import DEFAULT_PORT, socket_lines
+from inkmill.sources import idx
+from inkmill.sources.files import MANIFEST
+from inkmill.sources.idx_folders import read_deliveries
+from inkmill.sources.message_files import (
+    PAUSE_SECONDS,
+    replay_pairs,
+    stream_line_files,
+    stream_lines,
+)
+from inkmill.sources.socket import DEFAULT_PORT, socket_lines, with_heartbeat
 from inkmill.sources.tables import read_model
 from inkmill.sources.workspace import Workspace
-from inkmill.streaming import clustering, components, trainer
+from inkmill.streaming import clustering, components, trainer, validation
 from inkmill.streaming.batches import Intake, read_reports
+from inkmill.streaming.clustering import IncrementalKMeans
+
+# Two ready-made chains. Both end on the scale from -1 to 1.
+SOFT_STROKES = (NumpyStep(binarize), NumpyStep(smear), Normalize(0.5, 0.5))
+TRANSPOSED = (NumpyStep(np.transpose), Normalize(0.5, 0.5))
 
 
 def stream_train_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -37,80 +63,143 @@ def stream_train_svm(spark: SparkSession, data_dir: str, output_dir: str | None
     return _train(stream_lines(spark, data_dir), learner, out, intake)
 
 
+def stream_train_hinge(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                       loss: str = "hinge", penalty: str = "l2", c: float = 1.0, split: str = TRAIN,
+                       transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
+                       live: bool = False) -> DataFrame:
+    """Fit a linear SVM with the plain hinge to each batch, and report its scores on that batch."""
+    return stream_train_svm(spark, data_dir, output_dir, learner=LinearSvm(loss, penalty, c),
+                            split=split, transforms=transforms, batch_seconds=batch_seconds, live=live)
+
+
+def stream_transform_train(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                           learner: Learner = LinearSvm(), split: str = TRAIN,
+                           transforms: Sequence[Step] = SOFT_STROKES, batch_seconds: float = 5,
+                           live: bool = False) -> DataFrame:
+    """Train on five-second batches of images that were made black and white, and then softened."""
+    return stream_train_svm(spark, data_dir, output_dir, learner=learner, split=split,
+                            transforms=transforms, batch_seconds=batch_seconds, live=live)
+
+
 def stream_train_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                         n_trees: int = 100, max_depth: int | None = None, split: str = TRAIN,
-                        batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
+                        transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
+                        live: bool = False) -> DataFrame:
     """Fit a random forest to each batch of the stream, and report its scores on that batch."""
     out = Workspace.for_job(spark, "stream_train_forest", output_dir)
-    intake = Intake(split, batch_seconds=batch_seconds, live=live)
+    intake = Intake(split, transforms, batch_seconds, live=live)
     forest = RandomForest(n_trees, max_depth)
     return _train(stream_lines(spark, data_dir), forest, out, intake).drop("objective")
 
 
 def stream_custom_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                         learner: Learner = NearestClassMean(), split: str = TRAIN,
-                        batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
+                        transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
+                        live: bool = False) -> DataFrame:
     """Let the stream trainer drive any learner, by default a nearest-class-mean classifier."""
     out = Workspace.for_job(spark, "stream_custom_model", output_dir)
-    intake = Intake(split, batch_seconds=batch_seconds, live=live)
+    intake = Intake(split, transforms, batch_seconds, live=live)
     return _train(stream_lines(spark, data_dir), learner, out, intake).drop("objective")
 
 
 def stream_socket_train(spark: SparkSession, data_dir: str | None = None,
                         output_dir: str | None = None, *, host: str | None = None,
                         port: int = DEFAULT_PORT, learner: Learner = LinearSvm(),
+                        transforms: Sequence[Step] = STANDARD,
                         batch_seconds: float = BATCH_SECONDS) -> DataFrame:
     """Train on the lines of a TCP connection, cut by the wall clock, until the query is stopped.
 
-    A connection carries bare lines, so a batch is whatever arrived since the last trigger.
-    Without ``host`` no connection is made: the job rehearses on the bare payloads of the stored
-    lines, each of which counts as it would on a socket, and ends with them.
+    An interval without lines reports a count of 0, and an ``IncrementalKMeans`` is carried from
+    batch to batch. Without ``host`` no connection is made: the job rehearses on the stored training
+    lines at their recorded times, and ends with them.
     """
     if not host and not data_dir:
         raise ValueError("give either the host of a sender or a data_dir with stored lines")
     out = Workspace.for_job(spark, "stream_socket_train", output_dir)
-    lines = socket_lines(spark, host, port) if host else stream_lines(spark, data_dir)
-    intake = Intake(batch_seconds=batch_seconds, by_trigger=True, live=bool(host))
-    return _train(lines.select("payload"), learner, out, intake)
+    if host:
+        lines = with_heartbeat(socket_lines(spark, host, port), batch_seconds)
+    else:
+        lines = stream_lines(spark, data_dir)
+    return _train(lines, learner, out, Intake(TRAIN, transforms, batch_seconds, live=bool(host)))
 
 
 def idx_to_svm_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                       batch_size: int = 32, split: str = TRAIN) -> DataFrame:
-    """Run sender and trainer end to end: IDX folders to JSON lines to one SVM per message."""
+                       batch_size: int = 32, split: str = TRAIN,
+                       transforms: Sequence[Step] = STANDARD) -> DataFrame:
+    """Run sender and trainer end to end: IDX folders to JSON lines to one SVM per message.
+
+    Each content of a folder sends under an id of its own. A resumed run therefore trains on just
+    the new and redelivered folders, and returns the same reports as a fresh one.
+    """
     out = Workspace.for_job(spark, "idx_to_svm_reports", output_dir)
-    replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=1)
+    deliveries = read_deliveries(spark, data_dir)
+    content = F.xxhash64("folder_id", "split", "image_hash", "label_hash", F.lit(batch_size))
+    pairs = idx.accept(idx.check_pairs(deliveries, split), out)
+    senders = pairs.withColumn("sender_id", F.shiftrightunsigned(content, 1))
+    out.save(MANIFEST, replay_pairs(senders, deliveries, out.child("lines"), batch_size).listing)
+
     lines = stream_line_files(spark, out.path("lines"))
-    intake = Intake(split, by_trigger=True)
+    intake = Intake(None, transforms, by_trigger=True)
     trainer.train_per_message(lines, LinearSvm(), out, intake).awaitTermination()
-    return read_reports(out, trainer.MESSAGE_REPORT).where("n_rows > 0").selectExpr(
-        "sender_id AS folder_id", "message_id AS message_no", "n_labels", "objective",
-        *metrics.SCORES,
+    reports = out.read("reports", trainer.MESSAGE_REPORT)
+    return reports.join(senders.select("sender_id", "folder_id"), "sender_id").selectExpr(
+        "folder_id", "message_id AS message_no", "n_labels", "objective", *metrics.SCORES
     )
 
 
+def replay_to_kmeans_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                             model: str = "cold", split: str = TRAIN, batch_size: int = 32,
+                             epochs: int = 3, pause_seconds: float = PAUSE_SECONDS,
+                             transforms: Sequence[Step] = STANDARD,
+                             batch_seconds: float = BATCH_SECONDS) -> DataFrame:
+    """Replay all IDX folders at once as paced senders, and carry a k-means model across them."""
+    out = Workspace.for_job(spark, "replay_to_kmeans_reports", output_dir)
+    start = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model))
+    replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=epochs)
+    lines = stream_line_files(spark, out.path("lines"), pause_seconds)
+    kmeans = IncrementalKMeans(start=start, reassign=False)
+    return _train(lines, kmeans, out, Intake(split, transforms, batch_seconds))
+
+
 def stream_svm_next_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                           learner: Learner = LinearSvm(), split: str = TRAIN,
-                          live: bool = False) -> DataFrame:
+                          transforms: Sequence[Step] = STANDARD,
+                          batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Score each batch with the SVM of the batch before it: held-out scores during training."""
     out = Workspace.for_job(spark, "stream_svm_next_batch", output_dir)
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    trainer.validate_on_next_batch(lines, learner, out, intake).awaitTermination()
-    return trainer.held_out_reports(out)
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    trainer.validate_on_next_batch(stream_lines(spark, data_dir), learner, out, intake).awaitTermination()
+    return read_reports(out, trainer.HELD_OUT_REPORT).where("n_rows > 0")
+
+
+def stream_train_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+                          models: dict[str, Learner | IncrementalKMeans] | None = None,
+                          transforms: Sequence[Step] = TRANSPOSED,
+                          batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
+    """Train SVM, forest and k-means on the training lines; score test lines with the latest ones."""
+    out = Workspace.for_job(spark, "stream_train_validate", output_dir)
+    models = models or {"svm": LinearSvm(), "forest": RandomForest(), "kmeans": IncrementalKMeans()}
+    intake = Intake(None, transforms, batch_seconds, live=live)
+    validation.train_and_validate(stream_lines(spark, data_dir), models, out, intake).awaitTermination()
+    return validation.validation_reports(out, list(models)).drop(*metrics.SCORES[1:])
 
 
 def stream_evaluate_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                        model: str = "live", split: str = TEST, live: bool = False) -> DataFrame:
+                        model: str = "live", split: str = TEST,
+                        transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
+                        live: bool = False) -> DataFrame:
     """Score each batch with a stored linear SVM, with a confusion matrix for each."""
     out = Workspace.for_job(spark, "stream_evaluate_svm", output_dir)
     weights = read_model(spark, data_dir, "linear_models", model)
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    return _evaluate(lines, LinearSvm(), weights, out, intake)
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    return _evaluate(stream_lines(spark, data_dir), LinearSvm(), weights, out, intake)
 
 
 def stream_evaluate_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                            model: str | None = None, n_trees: int = 100,
                            max_depth: int | None = None, split: str = TEST,
-                           live: bool = False) -> DataFrame:
+                           transforms: Sequence[Step] = STANDARD,
+                           batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Score each batch with a saved random forest, with a confusion matrix for each.
 
     Unless ``model`` is the folder of one, it is first fitted to ``training_rows``, once.
@@ -120,55 +209,63 @@ def stream_evaluate_forest(spark: SparkSession, data_dir: str, output_dir: str |
     if not model and not out.is_complete("model"):
         rows = inputs.training_rows(spark, data_dir, TRAIN).select("row_id", "label", "image")
         with screened(rows, out) as samples:
-            out.save("model", forest.fit(samples))
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    return _evaluate(lines, forest, spark.read.parquet(model or out.path("model")), out, intake)
+            out.save("model", forest.fit(prepare(with_pixel_bytes(samples), transforms)))
+    saved = spark.read.parquet(model or out.path("model"))
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    return _evaluate(stream_lines(spark, data_dir), forest, saved, out, intake)
 
 
 def stream_train_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                         n_clusters: int = 10, split: str = TRAIN, seed: int = 0,
+                        transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
                         live: bool = False) -> DataFrame:
     """Carry one k-means model across the batches, and report its loss and scores on each."""
     out = Workspace.for_job(spark, "stream_train_kmeans", output_dir)
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    kmeans = clustering.IncrementalKMeans(n_clusters, seed)
-    clustering.train_stream(lines, kmeans, out, intake).awaitTermination()
-    return read_reports(out, clustering.CLUSTER_REPORT).drop(*metrics.RAW_SCORES)
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    return _train(stream_lines(spark, data_dir), IncrementalKMeans(n_clusters, seed), out, intake)
 
 
 def stream_kmeans_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                         model: str = "cold", split: str = TRAIN, live: bool = False) -> DataFrame:
+                         model: str = "cold", split: str = TRAIN,
+                         transforms: Sequence[Step] = STANDARD,
+                         batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Continue a stored k-means model over the stream, and return its state after each batch."""
     out = Workspace.for_job(spark, "stream_kmeans_resume", output_dir)
     start = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model))
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    kmeans = clustering.IncrementalKMeans(start=start, reassign=False)
-    clustering.update_stream(lines, kmeans, out, intake).awaitTermination()
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    kmeans = IncrementalKMeans(start=start, reassign=False)
+    clustering.update_stream(stream_lines(spark, data_dir), kmeans, out, intake).awaitTermination()
     return clustering.center_versions(out).read().drop("trigger_no")
 
 
 def stream_evaluate_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
-                           model: str = "live", split: str = TEST, live: bool = False) -> DataFrame:
+                           model: str = "live", split: str = TEST,
+                           transforms: Sequence[Step] = STANDARD,
+                           batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
     """Classify each batch by stored centers, with a confusion matrix and contact sheets."""
     out = Workspace.for_job(spark, "stream_evaluate_kmeans", output_dir)
     centers = read_model(spark, data_dir, "cluster_centers", model)
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
-    clustering.evaluate_stream(lines, centers, out, intake).awaitTermination()
+    intake = Intake(split, transforms, batch_seconds, live=live)
+    clustering.evaluate_stream(stream_lines(spark, data_dir), centers, out, intake).awaitTermination()
     return read_reports(out, clustering.CLUSTER_REPORT)
 
 
 def stream_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
                n_components: int = pca.N_COMPONENTS, split: str = TRAIN,
-               live: bool = False) -> DataFrame:
+               transforms: Sequence[Step] = STANDARD, live: bool = False) -> DataFrame:
     """Keep the leading principal components of all streamed samples up to date."""
     out = Workspace.for_job(spark, "stream_pca", output_dir)
-    lines, intake = stream_lines(spark, data_dir), Intake(split, live=live)
+    lines, intake = stream_lines(spark, data_dir), Intake(split, transforms, live=live)
     components.track_components(lines, out, intake, n_components).awaitTermination()
     return components.latest_components(out).drop("mean", "variance_share")
 
 
-def _train(lines: DataFrame, learner: Learner, out: Workspace, intake: Intake) -> DataFrame:
-    trainer.train_stream(lines, learner, out, intake).awaitTermination()
+def _train(lines: DataFrame, model: Learner | IncrementalKMeans, out: Workspace,
+           intake: Intake) -> DataFrame:
+    if isinstance(model, IncrementalKMeans):
+        clustering.train_stream(lines, model, out, intake).awaitTermination()
+        return read_reports(out, clustering.CLUSTER_REPORT).drop(*metrics.RAW_SCORES)
+    trainer.train_stream(lines, model, out, intake).awaitTermination()
     return read_reports(out, trainer.TRAINING_REPORT)
 
 

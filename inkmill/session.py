@@ -28,7 +28,7 @@ WORKER_ENVIRONMENT = {
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
+def _apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply the defaults above, leaving alone every setting that the session already has."""
     for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
@@ -50,7 +50,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     )
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    return _apply_defaults(builder.getOrCreate())
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = MAX_ROWS_PER_TASK) -> int:

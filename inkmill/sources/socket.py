@@ -1,20 +1,36 @@
 """Lines from a live sender."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
 
-from inkmill.session import apply_defaults
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Where a sender listens unless it is told otherwise.
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 6100
 
+# A readable line without any record.
+EMPTY_MESSAGE = "{}"
+
 
 def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST,
                  port: int = DEFAULT_PORT) -> DataFrame:
-    """Stream the lines of a TCP connection as ``payload``. It connects when the query starts.
+    """Stream a TCP connection as ``payload`` and ``received_at``. It connects when the query starts.
 
     A socket cannot be replayed: lines that were received but not yet stored are lost in a crash.
     Where that matters, let the sender write files or a table.
     """
-    reader = apply_defaults(spark).readStream.format("socket").options(host=host, port=port)
-    return reader.load().withColumnRenamed("value", "payload")
+    reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
+    return reader.load().toDF("payload", "received_at")
+
+
+def with_heartbeat(lines: DataFrame, batch_seconds: float) -> DataFrame:
+    """Add an empty message every second, so that intervals are reported while the sender is silent.
+
+    It is dated one interval back, and so only ever touches a batch that is over.
+    """
+    beats = lines.sparkSession.readStream.format("rate").option("numPartitions", 1).load().select(
+        F.lit(EMPTY_MESSAGE).alias("payload"),
+        (F.col("timestamp") - timedelta(seconds=batch_seconds)).alias("received_at"),
+    )
+    return lines.unionByName(beats)

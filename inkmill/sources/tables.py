@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from inkmill.session import apply_defaults
 from inkmill.sources.workspace import Workspace
 
-# The session setting for how many files a trigger takes. Unset, it takes all that are waiting.
+# The session settings for how much of a backlog a trigger takes. A number of files comes first.
 FILES_PER_TRIGGER_SETTING = "spark.inkmill.filesPerTrigger"
+BYTES_PER_TRIGGER_SETTING = "spark.inkmill.bytesPerTrigger"
+DEFAULT_TRIGGER_BYTES_PER_CORE = 128 << 20
 
 SCHEMAS = {
     # The labelled data set: flat images of raw pixels.
@@ -46,7 +47,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,10 +58,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file, however old its timestamp, at the session's pace."""
-    reader = apply_defaults(spark).readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_trigger := spark.conf.get(FILES_PER_TRIGGER_SETTING, None):
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
+    default = DEFAULT_TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_TRIGGER_SETTING, str(default)))
 
 
 def read_model(spark: SparkSession, data_dir: str, table: str, model: str) -> DataFrame:

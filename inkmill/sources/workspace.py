@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ class Workspace:
         listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(int(value) for value in re.findall(rf"/{column}=(-?\d+)[,}}]", listing))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(self.path(name)))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, content: str) -> None:
+        """Write or replace a small file, without a Spark job."""
+        with closing(self._files.create(self._hadoop_path(self.path(name)))) as stream:
+            stream.write(content.encode())
+
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write or replace a table."""
         self._overwrite(name, frame, partition_by, "static")

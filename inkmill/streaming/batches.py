@@ -7,11 +7,12 @@ hands the batches that changed to a job's step. The step replaces those batches'
 outcome does not depend on how the stream was cut, ordered or restarted.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,26 +22,23 @@ from inkmill.functions.splits import in_split, split_of
 from inkmill.functions.transforms import STANDARD, Step, prepare
 from inkmill.session import cached, run_together
 from inkmill.sources import messages
-from inkmill.sources.keyed_table import KeyedTable
 from inkmill.sources.workspace import Workspace, empty_frame
 from inkmill.streaming import runner
 from inkmill.streaming.arrivals import ArrivalLog, gathered, period_of
+from inkmill.streaming.progress import RECENT_BATCHES, Progress
 
 # What identifies a sample within its batch, in the order in which samples are listed.
 SAMPLE_KEYS = ("message_id", "sender_id", "record_no")
 
-# Batches per partition of a table with one row per batch: an hour at the usual interval.
-BATCHES_PER_PART = 1800
-
 
 @dataclass(frozen=True)
 class Intake:
     """Which lines a job takes and how it cuts and prepares them.
 
-    A ``split`` of None takes both. Lines have the columns of the ``stream_messages`` table. With
-    ``by_trigger``, ``payload`` is enough: a batch is then whatever a trigger brings, and it is
-    never reopened. A ``live`` job triggers every ``batch_seconds`` until it is stopped; others end
-    with their input.
+    A ``split`` of None takes both. Lines have the columns of the ``stream_messages`` table; without
+    ids, every line counts as new. With ``by_trigger``, ``payload`` is enough: a batch is then
+    whatever a trigger brings, and it is never reopened. A ``live`` job triggers every
+    ``batch_seconds`` until it is stopped; others end with their input.
     """
 
     split: str | None = TRAIN
@@ -55,28 +53,43 @@ class Arrival:
     """What a step gets from one trigger."""
 
     out: Workspace
+    log: ArrivalLog
     trigger: int
-    # The batches that gained samples, ascending, and the first and last that got any line.
+    # The batches that gained samples, ascending.
     changed: list[int]
-    span: tuple[int, int]
+    before: Progress
+    after: Progress
     intake: Intake
     sample_schema: StructType
     report_schema: str | None
 
-    def samples(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """All samples so far of the given batches, or else of the changed ones."""
+    def narrowed(self, folder: str, split: str, report_schema: str | None = None) -> "Arrival":
+        """The same for one split's samples, with its results in a folder of their own."""
+        intake = replace(self.intake, split=split)
+        return replace(self, out=self.out.child(folder), intake=intake, report_schema=report_schema)
+
+    def received(self, batch_ids: Sequence[int] | None = None,
+                 trigger: int | None = None) -> DataFrame:
+        """The raw samples so far, or of one trigger, of the given batches or the changed ones."""
         batch_ids = self.changed if batch_ids is None else batch_ids
-        rows = _sample_log(self.out).read(batch_ids, self.sample_schema)
-        return prepare(rows, self.intake.transforms)
+        rows = self.log.read(batch_ids, self.sample_schema, trigger)
+        return rows if self.intake.split is None else rows.where(in_split(self.intake.split))
+
+    def samples(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """What the transforms make of the ``received`` samples."""
+        return prepare(self.received(batch_ids), self.intake.transforms)
 
     def new_samples(self) -> DataFrame:
         """The samples that no earlier trigger had."""
-        rows = _sample_log(self.out).read(self.changed, self.sample_schema, self.trigger)
-        return prepare(rows, self.intake.transforms)
+        return prepare(self.received(trigger=self.trigger), self.intake.transforms)
+
+    def filled_from(self, batch_id: int) -> list[int]:
+        """This and all later batches that have samples, ascending."""
+        return sorted(takewhile(lambda each: each >= batch_id, self._filled_backwards()))
 
-    def filled_batches(self) -> list[int]:
-        """All batches that have samples so far, ascending."""
-        return _sample_log(self.out).periods()
+    def filled_before(self, batch_id: int) -> Iterator[int]:
+        """The earlier batches that have samples, the latest first."""
+        return (each for each in self._filled_backwards() if each < batch_id)
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace, in a table partitioned by ``batch_id``, the batches that occur in ``rows``."""
@@ -89,19 +102,26 @@ class Arrival:
         batch_ids = self.changed if batch_ids is None else batch_ids
         return self.out.read_partitions(name, "batch_id", batch_ids, rows.schema)
 
-    def report(self, scores: DataFrame, batch_ids: Sequence[int] | None = None) -> None:
-        """Put the ``scores`` of the given or changed batches into the table ``reports``.
+    def report(self, scores: DataFrame) -> None:
+        """Log one row of ``scores`` per batch in ``reports``, where it supersedes earlier ones.
 
         Batches that the stream has now passed without a sample get a row with a count of 0. A live
         job also prints the new rows, since it has no end at which to return them.
         """
-        table = _report_table(self.out)
-        scored = self.changed if batch_ids is None else batch_ids
-        due = unlisted_batches(table, self.trigger, self.span, scored)
-        rows = due.join(scores, "batch_id", "left").fillna(0, ["n_rows"])
-        table.replace(due, rows.to(StructType.fromDDL(self.report_schema)), self.trigger)
+        passed = self.after.passed_since(self.before, self.out.spark)
+        rows = passed.join(scores, "batch_id", "full").fillna(0, ["n_rows"])
+        written = self.out.write(
+            f"reports/trigger_no={self.trigger}", rows.to(StructType.fromDDL(self.report_schema))
+        )
         if self.intake.live:
-            table.matching(due, self.report_schema).orderBy("batch_id").show()
+            written.orderBy("batch_id").show()
+
+    def _filled_backwards(self) -> Iterator[int]:
+        """Only a line that is later than all remembered batches makes this list the whole log."""
+        recent = self.after.recent
+        yield from reversed(recent)
+        if len(recent) == RECENT_BATCHES:
+            yield from (each for each in reversed(self.log.periods()) if each < recent[0])
 
 
 def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
@@ -112,25 +132,26 @@ def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
         lines = lines.withColumn("split", F.lit(intake.split).cast("string"))
     if intake.split is not None:
         lines = lines.where(in_split(intake.split))
-    quarantine = ArrivalLog(out, "quarantine", "batch_id", SAMPLE_KEYS)
+    log, quarantine = (ArrivalLog(out, name, "batch_id", SAMPLE_KEYS)
+                       for name in ("samples", "quarantine"))
 
     def on_trigger(arrived: DataFrame, trigger: int) -> None:
         with cached(messages.decode_records(_identify(arrived, intake, trigger))) as records:
             touched = records.groupBy("batch_id").agg(F.count("label"), F.count("reason")).collect()
-            if not touched:
-                return
-            batch_ids = sorted(batch_id for batch_id, _, _ in touched)
             changed = sorted(batch_id for batch_id, n_good, _ in touched if n_good)
             spoiled = [batch_id for batch_id, _, n_bad in touched if n_bad]
+            before = Progress.before(out, trigger)
+            after = before.advance(out, trigger, [row.batch_id for row in touched], changed)
             samples = messages.good_samples(records)
-            span = (batch_ids[0], batch_ids[-1])
-            arrival = Arrival(out, trigger, changed, span, intake, samples.schema, report_schema)
+            arrival = Arrival(
+                out, log, trigger, changed, before, after, intake, samples.schema, report_schema
+            )
 
             def process() -> None:
                 if changed:
-                    _sample_log(out).append(samples, trigger, changed)
+                    log.append(samples, trigger, changed)
                     step(arrival)
-                elif report_schema:
+                elif report_schema and touched and after.span != before.span:
                     arrival.report(empty_frame(out.spark, report_schema))
 
             rejects = messages.rejects(records)
@@ -141,43 +162,16 @@ def follow_batches(lines: DataFrame, out: Workspace, intake: Intake,
 
 
 def read_reports(out: Workspace, schema: str) -> DataFrame:
-    """The reports that a job has written to ``out`` so far."""
-    return _report_table(out).read(schema)
-
-
-def unlisted_batches(table: KeyedTable, trigger: int, span: tuple[int, int],
-                     anyway: Sequence[int] = ()) -> DataFrame:
-    """Each ``batch_id`` that ``table`` needs to cover ``span`` without gaps, and ``anyway``."""
-    spark, (first, last) = table.out.spark, span
-    low = high = None
-    # A repeat of the first trigger starts the table anew, whatever the first try has written.
-    if trigger and table.out.is_complete(table.name):
-        low, high = table.read("batch_id BIGINT").agg(F.min("batch_id"), F.max("batch_id")).first()
-
-    def between(start: int, end: int) -> DataFrame:
-        return spark.range(start, end, 1, 1 + (end - start) // 1_000_000).toDF("batch_id")
-
-    if low is None:
-        return between(first, last + 1)
-    listed = pa.array([batch_id for batch_id in anyway if low <= batch_id <= high], pa.int64())
-    again = spark.createDataFrame(pa.table({"batch_id": listed}))
-    return between(min(first, low), low).union(between(high + 1, max(last, high) + 1)).union(again)
+    """The latest report of each batch that a job has logged in ``out``."""
+    age = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.desc("trigger_no")))
+    logged = out.read("reports", f"{schema}, trigger_no BIGINT")
+    return logged.withColumn("age", age).where("age = 1").drop("age", "trigger_no")
 
 
 def _identify(lines: DataFrame, intake: Intake, trigger: int) -> DataFrame:
-    """The lines with their ``batch_id``. Lines without ids are numbered within their trigger."""
-    if intake.by_trigger:
-        batch_id = F.lit(trigger).cast("bigint")
-        defaults = {"sender_id": F.expr("0L"), "message_id": F.monotonically_increasing_id()}
-        lines = lines.withColumns({k: v for k, v in defaults.items() if k not in lines.columns})
-    else:
-        batch_id = period_of("received_at", intake.batch_seconds)
+    """The lines with their ``batch_id``. Lines without ids are numbered, their trigger as sender."""
+    trigger_no = F.lit(trigger).cast("bigint")
+    batch_id = trigger_no if intake.by_trigger else period_of("received_at", intake.batch_seconds)
+    defaults = {"sender_id": trigger_no, "message_id": F.monotonically_increasing_id()}
+    lines = lines.withColumns({k: v for k, v in defaults.items() if k not in lines.columns})
     return lines.select(batch_id.alias("batch_id"), "split", "sender_id", "message_id", "payload")
-
-
-def _sample_log(out: Workspace) -> ArrivalLog:
-    return ArrivalLog(out, "samples", "batch_id", SAMPLE_KEYS)
-
-
-def _report_table(out: Workspace) -> KeyedTable:
-    return KeyedTable(out, "reports", "batch_id", BATCHES_PER_PART, ordered=True)

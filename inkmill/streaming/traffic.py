@@ -14,7 +14,10 @@ from inkmill.sources.keyed_table import KeyedTable
 from inkmill.sources.workspace import Workspace
 from inkmill.streaming import runner
 from inkmill.streaming.arrivals import ArrivalLog, period_of
-from inkmill.streaming.batches import BATCHES_PER_PART, unlisted_batches
+from inkmill.streaming.progress import Progress
+
+# Batches per partition of the table of counts: an hour at the usual interval.
+BATCHES_PER_PART = 1800
 
 _BATCH_COUNTS = ("n_messages", "n_bad_messages", "n_rows", "n_bad_records")
 _SENDER_COUNTS = ("n_messages", "n_bad_messages", "n_rows", "payload_bytes")
@@ -31,11 +34,11 @@ def count_batches(lines: DataFrame, out: Workspace, batch_seconds: float = BATCH
         )
 
     def add(counted: DataFrame, trigger: int) -> None:
-        counts = combine(counted)
-        span = counted.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if span[0] is not None:
-            passed = unlisted_batches(table, trigger, span).withColumn("split", both_splits())
-            counts = counts.unionByName(passed, allowMissingColumns=True)
+        ends = counted.agg(F.min("batch_id"), F.max("batch_id")).first()
+        before = Progress.before(out, trigger)
+        after = before.advance(out, trigger, [end for end in ends if end is not None])
+        passed = after.passed_since(before, out.spark).withColumn("split", both_splits())
+        counts = combine(counted).unionByName(passed, allowMissingColumns=True)
         table.accumulate(counts, combine, trigger)
 
     return _follow_lines(lines, out, add, batch_seconds, live)

@@ -3,7 +3,12 @@
 import numpy as np
 import pytest
 
+from inkmill.models.centers import Centers
 from inkmill.plans import idx_files, stream_learning, stream_tables
+from inkmill.streaming import batches as batching
+from inkmill.streaming import progress
+from inkmill.streaming.batches import read_reports
+from inkmill.streaming.clustering import CLUSTER_REPORT, IncrementalKMeans
 from tests import brute_force as plain
 from tests.support import assert_rows, rows_of, run_stream
 
@@ -65,6 +70,76 @@ def test_train_svm(stream, tables, out):
     assert out.read("quarantine", "reason STRING").count() == n_bad
 
 
+def test_train_hinge(stream, tables, out):
+    batches = plain.stream_batches(tables, "train")
+
+    result = rows_of(stream(stream_learning.stream_train_hinge))
+
+    assert_rows(result, reports(batches, written(out)))
+    for row in (row for row in result if row["n_rows"]):
+        x, labels = plain.matrix(batches[row["batch_id"]]), plain.labels_of(batches[row["batch_id"]])
+        signs = [np.where(labels == label, 1.0, -1.0) for label in set(labels)]
+        minimum = sum(plain.svm_objective(plain.svm_weights(x, y, 1), x, y, 1) for y in signs)
+        assert (1 - 1e-6) * minimum <= row["objective"] <= 1.01 * minimum
+
+
+def test_transform_train(stream, tables):
+    def softened(sample):
+        ink = [255 * (pixel >= 128) for pixel in sample["pixels"]]
+        means = [(ink[at] + (ink[at + 1] if at % 28 < 27 else 0)) / 2 for at in range(784)]
+        return {**sample, "x": (np.array(means) / 255 - 0.5) / 0.5}
+
+    def period(row):
+        return int(row["received_at"].timestamp() // 5)
+
+    filled = plain.grouped(map(softened, plain.only(plain.stream_samples(tables), "train")), period)
+    ids = [period(line) for line in plain.only(plain.lines(tables), "train")]
+
+    assert_rows(stream(stream_learning.stream_transform_train), [
+        {"batch_id": n, "n_rows": len(filled.get(n, [])), **svm_report(filled.get(n))}
+        for n in range(min(ids), max(ids) + 1)
+    ], 1e-6)
+
+
+def test_train_and_validate(stream, tables, out):
+    samples = [{**sample, "x": (np.reshape(sample["pixels"], (28, 28)).T.ravel() / 255 - 0.5) / 0.5}
+               for sample in plain.stream_samples(tables)]
+    train, test = (plain.grouped(plain.only(samples, split), lambda sample: sample["batch_id"])
+                   for split in ("train", "test"))
+
+    result = stream(stream_learning.stream_train_validate)
+
+    states = plain.grouped(rows_of(out.read("kmeans/centers")), lambda row: row["batch_id"])
+    seeded = min(n for n, batch in train.items() if len(batch) >= 10)
+    assert {n: sum(row["n_new"] for row in rows) for n, rows in states.items()} == {
+        n: len(batch) for n, batch in train.items() if n >= seeded
+    }
+
+    def by_clusters(version, batch):
+        centers = np.array([row["center"] for row in plain.once(states[version], "cluster_no")])
+        members, _ = plain.nearest(plain.matrix(train[version]), centers)
+        names = plain.cluster_names(members, plain.labels_of(train[version]))
+        index, distances = plain.nearest(plain.matrix(batch), centers)
+        return [names.get(place) for place in index], distances.sum()
+
+    by_forest, expected = written(out.child("forest")), []
+    scorers = {
+        "svm": lambda n, batch: (plain.exact_svm(train[n])[1](plain.matrix(batch)), None),
+        "forest": lambda _, batch: (by_forest(batch), None),
+        "kmeans": by_clusters,
+    }
+    for kind, score in scorers.items():
+        for batch_id, batch in test.items():
+            version = max((n for n in (states if kind == "kmeans" else train) if n < batch_id), default=None)
+            predictions, loss = score(version, batch) if version else (None, None)
+            accuracy = np.mean(predictions == plain.labels_of(batch)) if version else None
+            expected.append({"model_kind": kind, "batch_id": batch_id, "model_batch_id": version,
+                             "n_rows": len(batch), "accuracy": accuracy, "loss": loss})
+    assert_rows(result, expected)
+    scored = {n: batch for n, batch in test.items() if n > min(train)}
+    assert_rows(out.read("forest/confusion"), confusions(scored, by_forest))
+
+
 def test_train_forest(stream, tables, out):
     batches = plain.stream_batches(tables, "train")
 
@@ -87,7 +162,10 @@ def test_custom_model(stream, tables):
     assert_rows(stream(stream_learning.stream_custom_model), expected)
 
 
-def test_next_batch(stream, tables):
+def test_next_batch(stream, tables, monkeypatch):
+    # Late lines then reach further back than the stream remembers.
+    for module in (batching, progress):
+        monkeypatch.setattr(module, "RECENT_BATCHES", 2)
     filled = [(n, batch) for n, batch in plain.stream_batches(tables, "train").items() if batch]
     expected = []
     for (model_batch_id, train), (batch_id, test) in zip(filled, filled[1:]):
@@ -171,7 +249,7 @@ def test_train_kmeans(stream, tables, out):
                 assert np.array_equal(counts[kept], totals[kept])
             expected[-1].update(cluster_report(batch, np.arange(10), centers)[0])
             previous, spread = (centers, counts), spread + x.var(axis=0).sum() * len(x)
-    assert_rows(out.read("reports"), expected)
+    assert_rows(read_reports(out, CLUSTER_REPORT), expected)
     assert_rows(result, plain.picked(expected, *result[0]))
     assert sum(row["loss"] or 0 for row in result) < spread
 
@@ -284,10 +362,39 @@ def test_sender_and_trainer_end_to_end(spark, tables, out):
         assert_rows(result, expected, 1e-6)
 
 
-def test_bare_lines_are_batched_by_trigger(spark, built):
-    by_message = plain.grouped(plain.stream_samples(built), lambda sample: sample["message_id"])
-    batch = sum((by_message.get(row["message_id"], []) for row in built["stream_messages"]), [])
+def carried_reports(tables, batches):
+    """The reports of one k-means model that starts cold and folds in one batch after the other."""
+    numbers, centers, counts = plain.stored_centers(tables, "cold")
+    for batch_id, batch in batches.items():
+        report = unscored(batch_id, batch)
+        if batch:
+            centers, counts = plain.fold(centers, counts, plain.matrix(batch))
+            report |= cluster_report(batch, numbers, centers)[0]
+        yield report
+
+
+def test_paced_replay_carries_kmeans_through_the_epochs(spark, tables, out):
+    train, filled = plain.only(plain.idx_samples(tables), "train"), {}
+    for samples in plain.grouped(train, lambda sample: sample["folder_id"]).values():
+        for message_no, batch in enumerate(3 * plain.chunks(samples, 32, keep_rest=False)):
+            filled.setdefault(3 * message_no // 2, []).extend(batch)
+
+    result = stream_learning.replay_to_kmeans_reports(spark, tables.path, out.root)
+
+    expected = list(carried_reports(tables, {n: filled.get(n, []) for n in range(max(filled) + 1)}))
+    assert_rows(result, plain.picked(expected, *result.columns))
+    stream_learning.replay_to_kmeans_reports(spark, tables.path, out.root)
+    assert_rows(read_reports(out, CLUSTER_REPORT), expected)
+
+
+def test_the_socket_trainer_rehearses_on_training_lines_in_their_intervals(spark, built):
+    batches = plain.stream_batches(built, "train")
+    carried = IncrementalKMeans(start=Centers(*plain.stored_centers(built, "cold")), reassign=False)
 
-    result = stream_learning.stream_socket_train(spark, built.path)
+    refitted = stream_learning.stream_socket_train(spark, built.path)
+    updated = stream_learning.stream_socket_train(spark, built.path, learner=carried)
 
-    assert_rows(result, [{"batch_id": 0, "n_rows": len(batch), **svm_report(batch)}], 1e-6)
+    assert_rows(refitted, [
+        {"batch_id": n, "n_rows": len(batch), **svm_report(batch)} for n, batch in batches.items()
+    ], 1e-6)
+    assert_rows(updated, plain.picked(carried_reports(built, batches), *updated.columns))
