@@ -4,8 +4,9 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from inkmill.catalog import jobs
+from inkmill.catalog import MODULES, jobs
 from inkmill.models import Learner, LinearSvm, NearestClassMean, RandomForest
 from inkmill.session import get_session
 from inkmill.streaming.clustering import IncrementalKMeans
@@ -19,13 +20,13 @@ LEARNERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's plain parameters as options."""
     parser = argparse.ArgumentParser("inkmill", description="Run a job and show its result.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has chosen one")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
@@ -33,12 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    options = vars(build_parser(modules).parse_args(argv))
     job, master, show, result_dir = map(options.pop, ("job", "master", "show", "result_dir"))
     spark = get_session(master)
-    result = jobs()[job](spark, **options)
+    result = jobs(modules)[job](spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
         result = spark.read.parquet(result_dir)
