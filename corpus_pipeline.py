@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage is a function of ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read back
-as the next stage's ``docs``. All but the last return the columns of ``documents``.
+Every stage is a function of ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read
+back as the next stage's ``docs``. All but the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target. A document comes once for each time it is taken."""
+    """Repeat or thin out each source to its target, with a row for each time a text is taken."""
     return _recounted(recipe.source_mix(docs).documents())
 
 
