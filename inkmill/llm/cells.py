@@ -1,8 +1,8 @@
 """Overlapping clusters of vectors, from two small codebooks.
 
 Each half of a vector has its own k-means centers, and a cell is one center of each (the inverted
-multi-index of Babenko and Lempitsky, 2012). So k centers per half make k² cells, and codebooks of a
-few megabytes are enough for billions of vectors.
+multi-index of Babenko and Lempitsky, 2012). So k centers per half make k² cells, and codebooks of
+a few megabytes are enough for billions of vectors.
 """
 
 import math
@@ -33,7 +33,7 @@ class Cells:
         return sum(centers.shape[1] for centers in self.codebooks)
 
     def nearest(self, vectors: np.ndarray, n_cells: int) -> np.ndarray:
-        """Each vector's ``n_cells`` nearest cells, or all if there are fewer, in ascending order."""
+        """Each vector's ``n_cells`` nearest cells, or all if there are fewer, ascending."""
         (first, first_costs), (second, second_costs) = (
             _nearest_centers(half, centers, n_cells)
             for half, centers in zip(np.array_split(vectors, 2, axis=1), self.codebooks)
@@ -44,7 +44,8 @@ class Cells:
         return np.sort(np.take_along_axis(cells, chosen, axis=1), axis=1)
 
 
-def _nearest_centers(rows: np.ndarray, centers: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest_centers(rows: np.ndarray, centers: np.ndarray,
+                     n: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ``n`` nearest centers, and their squared distances less the row's own length."""
     n, lengths, parts = min(n, len(centers)), (centers ** 2).sum(axis=1), []
     for first in range(0, len(rows), ROWS_AT_ONCE):

@@ -75,10 +75,10 @@ class EmbeddingDuplicates:
     def find(self, embeddings: DataFrame, work_dir: str | None = None) -> Duplicates:
         """One result row per ``vec_id``; a component is named after its smallest id, which is kept.
 
-        An ``embedding`` that is null, zero, or holds a null or non-finite number links with nothing,
-        and vectors of different lengths never link. Rows that share an id count once, with their
-        greatest usable vector. Rows without an id are left out, and other columns are ignored. An
-        empty table gives an empty result. Raises if ``min_recall`` cannot be reached.
+        An ``embedding`` that is null, zero, or holds a null or non-finite number links with
+        nothing, and vectors of different lengths never link. Rows that share an id count once, with
+        their greatest usable vector. Rows without an id are left out, and other columns are
+        ignored. An empty table gives an empty result. Raises if ``min_recall`` cannot be reached.
         """
         work = Workspace.for_job(embeddings.sparkSession, "embedding-duplicates", work_dir)
         is_usable = is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
@@ -106,7 +106,8 @@ class EmbeddingDuplicates:
         width = int(np.median(from_lists(sample)[1])) if len(sample) else 0
         # Cells are aimed at half a shard, so that few of them have to be split.
         n_cells = math.ceil(2 * self.overlap * nodes.count() / self.shard_rows)
-        fitted = Cells.fit(unit_rows(padded_matrix(sample, width)), n_cells).codebooks if width else ()
+        units = unit_rows(padded_matrix(sample, width))
+        fitted = Cells.fit(units, n_cells).codebooks if width else ()
         codebooks = nodes.sparkSession.sparkContext.broadcast(fitted)
         layout = Layout(nodes, nodes.columns, "cells ARRAY<BIGINT>")
 
@@ -130,8 +131,9 @@ class EmbeddingDuplicates:
             shard = shard.take(np.argsort(mix(shard["node"].to_numpy())))
             units = unit_rows(to_matrix(shard["vector"])).astype(np.float32)
             adjacency = build_graph(units, self.degree, self.beam)
-            neighbors = shard["node"].to_numpy()[adjacency[adjacency >= 0]]
-            return layout.extend(shard, {"neighbors": to_lists(neighbors, (adjacency >= 0).sum(axis=1))})
+            is_edge = adjacency >= 0
+            neighbors = shard["node"].to_numpy()[adjacency[is_edge]]
+            return layout.extend(shard, {"neighbors": to_lists(neighbors, is_edge.sum(axis=1))})
 
         shards = members.select("cell", "part", "node", "vector").groupBy("cell", "part")
         return shards.applyInArrow(build, layout.schema).groupBy("node").agg(
@@ -152,7 +154,9 @@ class EmbeddingDuplicates:
             return layout.extend(rows, {"n_links": n_links, "root": roots}).filter(n_links > 0)
 
         meetings = members.withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
-        meetings = meetings.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        meetings = meetings.withColumns(
+            {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+        )
         return meetings.groupBy("cell", "low", "high").applyInArrow(search, layout.schema)
 
     def _close_pairs(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +174,9 @@ class EmbeddingDuplicates:
             entries = entry_points(graph.vectors, len(visitors))
             if visitors is shard:
                 entries = np.column_stack([entries, np.arange(len(shard))])
-            queries, hits = graph.within(rough[visitors], entries, radius, self.beam, BEAM_GROWTH * self.beam)
+            queries, hits = graph.within(
+                rough[visitors], entries, radius, self.beam, BEAM_GROWTH * self.beam
+            )
             found[visitors[queries], shard[hits]] = True
 
         cells = to_matrix(rows["cells"])
@@ -189,26 +195,29 @@ class EmbeddingDuplicates:
         sample = sample_rows(counted, "node", self.audit_rows, seed=1)
         if not sample.num_rows:
             return 1.0
-        probes = counted.sparkSession.sparkContext.broadcast(dict(_by_length(sample)))
-
-        def count_links(batch: pa.RecordBatch) -> list[tuple[np.ndarray]]:
-            totals, rows = np.zeros(n_probes, np.int64), pa.table(batch)
-            for length, (places, units) in _by_length(rows):
-                if length in probes.value:
-                    probe_places, probe_units = probes.value[length]
-                    for first in range(0, len(places), ROWS_AT_ONCE):
-                        part = slice(first, first + ROWS_AT_ONCE)
-                        hit, other = np.nonzero(probe_units @ units[part].T >= self.min_cosine)
-                        np.add.at(totals, probe_places[hit], rows["copies"].to_numpy()[places[part][other]])
-            return [(totals,)]
-
-        n_probes = sample.num_rows
-        [(totals,)] = sum_batches(counted.select("vector", "copies"), count_links)
+        probes = counted.sparkSession.sparkContext.broadcast(sample)
+        [(totals,)] = sum_batches(
+            counted.select("vector", "copies"),
+            lambda batch: [(_count_close(probes.value, pa.table(batch), self.min_cosine),)],
+        )
         exact = totals - sample["copies"].to_numpy()
         found, exact = sample["n_links"].to_numpy()[exact > 0], exact[exact > 0]
         return float(min(found.sum() / exact.sum(), np.mean(found / exact))) if len(exact) else 1.0
 
 
+def _count_close(probes: pa.Table, nodes: pa.Table, min_cosine: float) -> np.ndarray:
+    """For each probe, the ``copies`` of all nodes that have at least ``min_cosine`` with it."""
+    totals, copies = np.zeros(probes.num_rows, np.int64), nodes["copies"].to_numpy()
+    ours, theirs = dict(_by_length(probes)), dict(_by_length(nodes))
+    for length in ours.keys() & theirs.keys():
+        (probe_places, probe_units), (places, units) = ours[length], theirs[length]
+        for first in range(0, len(places), ROWS_AT_ONCE):
+            part = slice(first, first + ROWS_AT_ONCE)
+            hit, other = np.nonzero(probe_units @ units[part].T >= min_cosine)
+            np.add.at(totals, probe_places[hit], copies[places[part][other]])
+    return totals
+
+
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
     """For each length of vector, the places of its rows and their unit vectors."""
     lengths = from_lists(rows["vector"])[1]

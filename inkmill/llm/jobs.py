@@ -49,7 +49,8 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4)
     return NearDuplicates(shingle_words).components(read_corpus(spark, data_dir))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str,
+                  tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the tokenized documents into sequences, and report each piece's place and checksum."""
     pieces = recipe.token_pieces(read_corpus(spark, data_dir), tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_TOKENS)
@@ -62,14 +63,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5,
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str,
+                    tokenizer_dir: str | None = None) -> DataFrame:
     """List each document's secrets, with counts by kind and a digest of those of known shapes."""
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+        spans = F.filter("secrets", lambda span: span.kind == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     known = F.filter("secrets", lambda span: span.kind != RANDOM)
     return SecretScanner(tokenizer_dir=tokenizer_dir).scan(read_corpus(spark, data_dir)).select(
@@ -83,7 +87,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn grades from ``labels``, grade every document, and mark the probably clean ones."""
     docs = read_corpus(spark, data_dir)
     model = recipe.quality_model(docs, read_corpus(spark, data_dir, "labels"))
-    return model.grade(docs, recipe.CLEAN).select("doc_id", "expected_grade", "tail_probability", "keep")
+    return model.grade(docs, recipe.CLEAN).select(
+        "doc_id", "expected_grade", "tail_probability", "keep"
+    )
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
@@ -95,5 +101,6 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
         "unhex(sha2(text, 256)) AS digest",
     ))
     return assign_shards(measured, "digest", "size", n_shards, work.root).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
+        "int(NULL) AS grown_shard",
     )

@@ -70,7 +70,7 @@ class LanguageModel:
         entries = _commonest(counts, max_entries).toArrow().sort_by("lang")
 
         named = entries["lang"].combine_chunks().dictionary_encode()
-        gains = np.log(entries["frequency"].to_numpy() * entries["largest"].to_numpy() / UNSEEN_COUNT)
+        gains = np.log(entries["scaled_count"].to_numpy() / UNSEEN_COUNT)
         order = np.argsort(entries["feature"].to_numpy(), kind="stable")
         return cls(named.dictionary.to_pylist(), max_order, entries["feature"].to_numpy()[order],
                    named.indices.to_numpy()[order], gains[order])
@@ -105,7 +105,8 @@ class LanguageModel:
             return np.bincount(text_of_token, per_token[tokens.codes], len(texts))
 
         n_words = total_by_text(np.ones(len(words.dictionary)))
-        totals = np.stack([total_by_text(scores) for scores in self.score_words(words.dictionary).T])
+        by_language = self.score_words(words.dictionary).T
+        totals = np.stack([total_by_text(scores) for scores in by_language])
         odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
         best = np.where(n_words > 0, totals.argmax(axis=0), len(self.languages))
         return {
@@ -167,8 +168,9 @@ def _count_words(labelled: DataFrame) -> DataFrame:
             for part in text_slices(rows["text"], COUNT_SLICE_BYTES):
                 tokens = Words.of(rows["text"][part])
                 words, token_of_word = _letter_runs(tokens.distinct)
-                counts = np.bincount(words.indices.to_numpy(), np.bincount(tokens.codes)[token_of_word])
-                yield layout.summarize(rows, {"text": words.dictionary, "n": counts.astype(np.int64)})
+                uses = np.bincount(tokens.codes)[token_of_word]
+                counts = np.bincount(words.indices.to_numpy(), uses).astype(np.int64)
+                yield layout.summarize(rows, {"text": words.dictionary, "n": counts})
 
     return map_tables(labelled, count, layout)
 
@@ -196,11 +198,13 @@ def _commonest(counts: DataFrame, max_entries: int) -> DataFrame:
     """At most ``max_entries`` rows of ``counts``, cut by a histogram instead of a global sort.
 
     Entries of about the same count are split into lots by their hash, which are kept or dropped
-    as a whole.
+    as a whole. ``scaled_count`` is what the count would be in the largest language.
     """
     grade = F.floor(GRADES_PER_DOUBLING * F.log2("n"))
     counts = counts.withColumn("lot", grade * LOTS_PER_GRADE + F.pmod("feature", LOTS_PER_GRADE))
-    lots = counts.groupBy("lang", "order", "lot").agg(F.count("*").alias("size"), F.sum("n").alias("mass"))
+    lots = counts.groupBy("lang", "order", "lot").agg(
+        F.count("*").alias("size"), F.sum("n").alias("mass")
+    )
     n_tables = max(lots.select("lang", "order").distinct().count(), 1)
     table = Window.partitionBy("lang", "order")
     kept = (
@@ -210,5 +214,5 @@ def _commonest(counts: DataFrame, max_entries: int) -> DataFrame:
         .where(F.col("so_far") <= max_entries // n_tables)
     )
     return counts.join(kept, ["lang", "order", "lot"]).selectExpr(
-        "lang", "feature", "n / total AS frequency", "largest"
+        "lang", "feature", "n / total * largest AS scaled_count"
     )

@@ -92,14 +92,17 @@ class Mix:
             F.collect_list(F.struct("shard", "slot", "offset", "start", "length")).alias("pieces")
         )
         words = F.regexp_extract_all(whole_text("row.text"), F.lit(f"[^{SPACE}]+"), 0)
-        part = F.struct("offset", "doc_id", _slice("words", F.col("start"), F.col("length")).alias("words"))
+        taken = _slice("words", F.col("start"), F.col("length"))
+        part = F.struct("offset", "doc_id", taken.alias("words"))
         return (
             one_per_key(self.docs, _key(self.docs)).join(wanted, "key")
             .select("key.doc_id", "row.source", words.alias("words"), "pieces")
             .select("doc_id", "source", "words", F.inline("pieces"))
             .select("shard", "slot", "source", part.alias("part"))
-            .groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-            .selectExpr("shard", "slot", "source", "parts.doc_id AS doc_ids", "flatten(parts.words) AS words")
+            .groupBy("shard", "slot", "source")
+            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+            .selectExpr("shard", "slot", "source", "parts.doc_id AS doc_ids",
+                        "flatten(parts.words) AS words")
         )
 
 
@@ -129,8 +132,10 @@ def mix_sources(docs: DataFrame, weights: Weights, volume: float = 1.0, max_epoc
     }))
 
     numbered = sized.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source")))
-    streams = shuffled_totals(numbered.select("key", "source_no", "size"), ["source_no"], "key", "size", seed)
-    layout = work.write("layout", streams.selectExpr("key", "source_no", "size", "size_before AS first_word"))
+    streams = shuffled_totals(numbered, ["source_no"], "key", "size", seed).selectExpr(
+        "key", "source_no", "size", "size_before AS first_word"
+    )
+    layout = work.write("layout", streams)
     draws = Draws(sizes, np.rint(targets).astype(np.int64), block_words, blocks_per_shard, seed)
     pieces = (
         _cut_into_blocks(layout, block_words).join(_slots(spark, draws), ["source_no", "block"])
@@ -221,7 +226,7 @@ class Draws:
         sources = owners_of(counts)
         sizes = self.sizes[sources]
         epochs, turns = np.divmod(ranges(before, counts), self.n_blocks[sources])
-        words_left = np.minimum(self.wanted[sources] - epochs * sizes, sizes) - turns * self.block_words
+        epoch_words = np.minimum(self.wanted[sources] - epochs * sizes, sizes)
         # A source's short block has the last turn of every epoch.
         n_full, blocks = sizes // self.block_words, turns.copy()
         full = turns < n_full
@@ -233,7 +238,7 @@ class Draws:
             "source_no": sources,
             "epoch": epochs,
             "block": blocks,
-            "n_words": np.minimum(words_left, self.block_words),
+            "n_words": np.minimum(epoch_words - turns * self.block_words, self.block_words),
         }
 
 

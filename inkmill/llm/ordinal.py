@@ -78,7 +78,8 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         return weights, thresholds
 
     random, penalty = np.random.default_rng(seed), sparsity * BATCH_ROWS / np.sqrt(len(grades))
-    pull, squares, threshold_squares = np.zeros(n_columns), np.ones(n_columns), np.ones(n_grades - 1)
+    pull = np.zeros(n_columns)
+    squares, threshold_squares = np.ones(n_columns), np.ones(n_grades - 1)
 
     def weights_of(columns: np.ndarray | slice, step: int) -> np.ndarray:
         excess = np.maximum(np.abs(pull[columns]) - penalty * step, 0)
@@ -96,7 +97,8 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         pull[used] += widened * weights[used] / LEARNING_RATE - slope
         squares[used] += slope ** 2
         threshold_squares += by_threshold ** 2
-        thresholds = _ascending(thresholds - LEARNING_RATE * by_threshold / np.sqrt(threshold_squares))
+        shift = LEARNING_RATE * by_threshold / np.sqrt(threshold_squares)
+        thresholds = _ascending(thresholds - shift)
         if 2 * step >= n_steps - 1 and (n_steps - 1 - step) % STEPS_PER_SNAPSHOT == 0:
             snapshots.append((weights_of(slice(None), step + 1), thresholds))
     return tuple(np.mean(values, axis=0) for values in zip(*snapshots))

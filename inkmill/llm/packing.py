@@ -36,7 +36,8 @@ def pack(pieces: DataFrame, capacity: int, work_dir: str | None = None) -> DataF
     histogram[counts["length"].to_numpy()] = counts["count"].to_numpy()
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {capacity}")
-    lanes, first_of_length = spark.sparkContext.broadcast(_lanes(plan_packing(histogram))), offsets_of(histogram)
+    lanes = spark.sparkContext.broadcast(_lanes(plan_packing(histogram)))
+    first_of_length = offsets_of(histogram)
 
     @F.arrow_udf("sequence_id BIGINT, offset BIGINT")
     def place(lengths: pa.Array, ordinals: pa.Array) -> pa.Array:
@@ -51,7 +52,8 @@ def pack(pieces: DataFrame, capacity: int, work_dir: str | None = None) -> DataF
     ranked = shuffled_ordinals(stored, ["length"], "hash")
     placed = ranked.select("row", place("length", "ordinal").alias("place"))
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
-    return placed.select(row.withField("offset", F.col("place.offset")).alias("row")).select("row.*")
+    row = row.withField("offset", F.col("place.offset"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def assemble(packed: DataFrame) -> DataFrame:
 def _lanes(plan: Plan) -> np.ndarray:
     """The plan by length. A lane is the places of one length in all sequences of one pattern.
 
-    The rows are each lane's length, first sequence, first offset, pieces per sequence and sequences.
+    The rows are each lane's length, first sequence, first offset, pieces per sequence, and number
+    of sequences.
     """
 
     def lanes() -> Iterator[tuple[int, ...]]:

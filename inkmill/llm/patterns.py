@@ -52,7 +52,8 @@ def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:
     return patterns[opens_run(*patterns.T)][::-1, ::-1]
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, n_steps: int = FIT_STEPS) -> np.ndarray:
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray,
+                n_steps: int = FIT_STEPS) -> np.ndarray:
     """Repeat counts of 0 or more that minimise the squared misses, each divided by its count.
 
     Multiplicative updates (Lee and Seung, 2001) keep the counts non-negative and never raise the
@@ -85,7 +86,7 @@ def round_repeats(patterns: np.ndarray, repeats: np.ndarray,
 
 
 def best_fit_decreasing(histogram: np.ndarray) -> Plan:
-    """Put each piece, longest first, where it leaves the least room; equal sequences go together."""
+    """Put each piece, longest first, where it leaves the least room, many sequences at a time."""
     capacity = len(histogram) - 1
     unopened = (capacity, (), int(histogram.sum()))
     by_room = [unopened]

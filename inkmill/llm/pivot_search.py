@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with a table of distances to pivots (Micó et al., 1994).
 
 For every pivot p, |d(q, p) - d(x, p)| is at most d(q, x). The largest of these lower bounds gives
-a ceiling for the score, since q·x = (|q|² + |x|² - d(q, x)²) / 2. Candidates are scored in the order
-of their ceilings, and the search stops as soon as no ceiling reaches the k-th best score.
+a ceiling for the score, since q·x = (|q|² + |x|² - d(q, x)²) / 2. Candidates are scored in the
+order of their ceilings, and the search stops as soon as no ceiling reaches the k-th best score.
 
 Candidates lie in blocks of a bounded size, grouped by their nearest pivot. A query first searches
 one block near it. The k-th score found there is its floor in all other blocks, where it rules out
@@ -11,13 +11,14 @@ data: most of it in clustered data, and little in data that fills many dimension
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
@@ -47,6 +48,12 @@ class Points:
     vectors: np.ndarray
     distances: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table, width: int) -> "Points":
+        """Rows of the pivot table, with their vectors filled up to ``width``."""
+        vectors = padded_matrix(rows["vector"], width)
+        return cls(rows["id"].to_numpy(), vectors, to_matrix(rows["distances"]))
+
     def __getitem__(self, rows: slice) -> "Points":
         return Points(self.ids[rows], self.vectors[rows], self.distances[rows])
 
@@ -57,9 +64,9 @@ class Points:
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """Replace each component x of ``embedding`` by floor(scale x); null if that is no 64-bit one."""
+    """Replace each component x of ``embedding`` by floor(scale x); null if that does not fit."""
 
-    def to_integer(x):
+    def to_integer(x: Column) -> Column:
         scaled = x.cast("double") * scale
         return F.when(F.abs(scaled) < MAX_SQUARED_LENGTH, F.floor(scaled))
 
@@ -94,11 +101,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, n_pivots: int = 32,
     table, queries = table.withColumn("block", home), queries.withColumn("block", home)
     n_batches = max(math.ceil(queries.count() / block_rows), 1)
 
-    near = work.write("near", _search(queries.withColumn("floor", F.lit(NO_SCORE)), table, k, n_batches))
+    first_visits = queries.withColumn("floor", F.lit(NO_SCORE))
+    near = work.write("near", _search(first_visits, table, k, n_batches))
     floors = near.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
-    other_blocks = F.array_remove(F.sequence(F.lit(0), F.lit(int(n_blocks.sum()) - 1)), F.col("block"))
+    other_blocks = F.expr(f"array_remove(sequence(0, {n_blocks.sum() - 1}), block)")
     visits = queries.join(floors, "id", "left").withColumn("block", F.explode(other_blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
@@ -161,7 +169,7 @@ def _measure(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add the ``distances`` to all pivots, within the pivots' dimensions, and the ``nearest``."""
     layout = Layout(vectors, vectors.columns, "distances ARRAY<DOUBLE>, nearest INT")
 
-    def measure(batch: pa.Table):
+    def measure(batch: pa.Table) -> Iterator[pa.Table]:
         matrix = padded_matrix(batch["vector"], pivots.shape[1]).astype(float)
         distances = np.stack([np.linalg.norm(matrix - pivot, axis=1) for pivot in pivots], axis=1)
         # The origin is nearest to nearly all vectors of equal length, so it gets none of them.
@@ -180,14 +188,13 @@ def _search(visits: DataFrame, table: DataFrame, k: int, n_batches: int) -> Data
             return layout.arrow_schema.empty_table()
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py()
                     for side in (visitors, rows))
-        queries, block = (
-            Points(side["id"].to_numpy(), padded_matrix(side["vector"], width), to_matrix(side["distances"]))
-            for side in (visitors, rows)
-        )
+        queries, block = Points.of(visitors, width), Points.of(rows, width)
         floors = visitors["floor"].fill_null(NO_SCORE).to_numpy()
         step = max(BOUNDS_AT_ONCE // rows.num_rows, 16)
         parts = (slice(first, first + step) for first in range(0, len(floors), step))
-        return pa.concat_tables(layout.table(_best(queries[part], floors[part], block, k)) for part in parts)
+        return pa.concat_tables(
+            layout.table(_best(queries[part], floors[part], block, k)) for part in parts
+        )
 
     batches = visits.withColumn("batch", F.pmod(F.hash("id"), F.lit(n_batches)))
     blocks = table.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
@@ -199,9 +206,11 @@ def _search(visits: DataFrame, table: DataFrame, k: int, n_batches: int) -> Data
 def _best(queries: Points, floors: np.ndarray, block: Points, k: int) -> dict[str, np.ndarray]:
     scores = score_until_sure(queries, floors, block, k)
     place = max(scores.shape[1] - k, 0)
-    bars = np.maximum(np.partition(scores, place, axis=1)[:, place], np.maximum(floors, NO_SCORE + 1))
-    rows, columns = np.nonzero(scores >= bars[:, None])
+    bars = np.maximum(np.partition(scores, place, axis=1)[:, place], floors)
+    rows, columns = np.nonzero((scores >= bars[:, None]) & (scores != NO_SCORE))
     order = np.lexsort((block.ids[columns], -scores[rows, columns], rows))
     chosen = order[ranges(0, runs(rows)[1]) < k]
     rows, columns = rows[chosen], columns[chosen]
-    return {"query_id": queries.ids[rows], "vec_id": block.ids[columns], "score": scores[rows, columns]}
+    return {
+        "query_id": queries.ids[rows], "vec_id": block.ids[columns], "score": scores[rows, columns]
+    }

@@ -84,12 +84,14 @@ class Graph:
             rows, nodes = rows[tickets], nodes[tickets]
 
             distances = np.abs(1 - pair_products(queries, rows, self.vectors, nodes))
-            arrivals = distances.view(np.uint32).astype(np.uint64) << 32 | (nodes << 1).view(np.uint64)
+            distance_bits = distances.view(np.uint32).astype(np.uint64)
+            arrivals = distance_bits << 32 | (nodes << 1).view(np.uint64)
             beams = np.hstack([beams, _padded(rows, arrivals, n_queries, NO_ENTRY)])
             beams = np.sort(beams, axis=1)[:, :width]
 
             unexpanded = beams & 1 == 0
-            rows, places = np.nonzero(unexpanded & (unexpanded.cumsum(axis=1) <= max(width // 4, 1)))
+            is_next = unexpanded & (unexpanded.cumsum(axis=1) <= max(width // 4, 1))
+            rows, places = np.nonzero(is_next)
             if not len(rows):
                 return beams
             beams[rows, places] |= 1
@@ -116,8 +118,10 @@ def build_graph(vectors: np.ndarray, degree: int, width: int) -> np.ndarray:
         batch = np.arange(n_inserted, min(2 * n_inserted, len(vectors)))
         sources, targets = np.nonzero(adjacency >= 0)[0], adjacency[adjacency >= 0]
         graph = Graph.from_edges(vectors[:n_inserted], sources, targets)
-        rows, found, _ = graph.search(vectors[batch], entry_points(graph.vectors, len(batch)), width)
-        adjacency[batch] = robust_prune(vectors, batch, _padded(rows, found, len(batch), -1), degree)
+        entries = entry_points(graph.vectors, len(batch))
+        rows, found, _ = graph.search(vectors[batch], entries, width)
+        candidates = _padded(rows, found, len(batch), -1)
+        adjacency[batch] = robust_prune(vectors, batch, candidates, degree)
 
         new, places = np.nonzero(adjacency[batch] >= 0)
         sources, targets = _distinct_pairs(

@@ -98,7 +98,8 @@ class QualityModel:
         """
         if not 1 <= min_grade <= len(self.thresholds):
             raise ValueError(f"min_grade must lie between 1 and {len(self.thresholds)}")
-        weights, thresholds = docs.sparkSession.sparkContext.broadcast(self.weights), self.thresholds
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        thresholds = self.thresholds
 
         def describe(texts: pa.Array) -> dict[str, np.ndarray]:
             rows = text_features(texts)
@@ -111,7 +112,9 @@ class QualityModel:
                 "keep": tail >= min_probability,
             }
 
-        return annotate(docs, describe, "expected_grade DOUBLE, tail_probability DOUBLE, keep BOOLEAN")
+        return annotate(
+            docs, describe, "expected_grade DOUBLE, tail_probability DOUBLE, keep BOOLEAN"
+        )
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """The rows that ``grade`` keeps, with just their own columns."""

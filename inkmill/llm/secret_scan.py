@@ -24,9 +24,12 @@ from inkmill.llm.vocabulary import read_vocabulary
 
 FINDINGS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
+# What secrets are called where they are assigned.
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
+
 # Known shapes: the kind, a pattern whose group is the secret, and that group's least length.
 SHAPES = (
-    ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    ("assign", rf"""(?i)(?:{SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]{24,})", 24),
 )
@@ -36,10 +39,11 @@ KINDS = (*(kind for kind, _, _ in SHAPES), RANDOM)
 # The characters of base64 in both its alphabets, which most keys are written in.
 KEY_CHARACTERS = "[A-Za-z0-9+/_-]"
 
-# Strings that tokenize badly but are public, wherever they stand within a candidate.
+# Strings that tokenize badly but are no keys, wherever they stand within a candidate: UUIDs, MD5
+# and SHA digests, integrity hashes, ULIDs, account numbers and timestamps.
 DIGESTS_AND_IDS = "|".join((
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
-    r"(?i:(?:0x)?(?:[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32}))",
+    *(f"(?i:(?:0x)?[0-9a-f]{{{length}}})" for length in (32, 40, 56, 64, 96, 128)),
     r"sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*",
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     r"[A-Z]{2}\d\d[A-Z]{0,4}\d{8,26}",
@@ -80,7 +84,9 @@ class SecretScanner:
         a span of a known shape is not reported again as random.
         """
         finder = self._finder(docs)
-        return annotate(docs, lambda texts: {"secrets": finder.find_all(texts)}, f"secrets {FINDINGS}")
+        return annotate(
+            docs, lambda texts: {"secrets": finder.find_all(texts)}, f"secrets {FINDINGS}"
+        )
 
     def redact(self, docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
         """Replace every run of overlapping secrets in ``text`` by ``mark``; null stays null."""
@@ -122,7 +128,8 @@ class _Finder:
                     found[row].append((kind, *match.span(1)))
 
         known = {row: _coverage(spans) for row, spans in enumerate(found) if spans}
-        for row, match in _matches(texts, f"{KEY_CHARACTERS}{{{self.settings.min_length},}}={{0,2}}"):
+        candidate = f"{KEY_CHARACTERS}{{{self.settings.min_length},}}={{0,2}}"
+        for row, match in _matches(texts, candidate):
             start, end = match.span()
             is_known = row in known and known[row][start:end].sum() == end - start
             if not is_known and self._looks_random(match[0]):

@@ -45,7 +45,8 @@ def assign_shards(rows: DataFrame, group: str, size: str, n_shards: int,
     placed = shuffled_ordinals(groups, ["size"], "group").join(schedule, "size").selectExpr(
         "`group`", "shards[size(filter(ends, bound -> bound <= ordinal))] AS shard"
     )
-    numbered = shuffled_ordinals(keyed.join(work.write("placed", placed), "group"), ["shard"], "hash")
+    dealt = keyed.join(work.write("placed", placed), "group")
+    numbered = shuffled_ordinals(dealt, ["shard"], "hash")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("ordinal"))
     return numbered.select(row.alias("row")).select("row.*")
 
@@ -70,7 +71,9 @@ def deal(heap: list[tuple[int, int]], size: int, n_groups: int) -> Counter:
         spare = (n_groups - len(heap)) * size
         totals = accumulate(sorted(load for load, _ in heap))
         level = min((total + spare) // n_filled for n_filled, total in enumerate(totals, 1))
-        dealt.update({shard: (level - load) // size for load, shard in heap if load + size <= level})
+        dealt.update(
+            {shard: (level - load) // size for load, shard in heap if load + size <= level}
+        )
         heap[:] = sorted((load + dealt[shard] * size, shard) for load, shard in heap)
     for _ in range(n_groups - dealt.total()):
         load, shard = heap[0]

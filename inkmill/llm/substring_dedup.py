@@ -71,7 +71,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(window).cast("bigint"))).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_bytes / shard_bytes), n_cores)
     n_buckets = BUCKETS_PER_SHARD * n_shards
     crowded_load = shard_bytes // BUCKETS_PER_SHARD // window
     census, routes, parcels, repeats = (
@@ -93,7 +94,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         shard = _Shard.of(group)
         found = AnchorRuns.of(shard.text, shard.lengths, window, n_shards)
         starts, lengths, route = _passages(shard.text, found, found.routes(answers), window)
-        return pa.concat_tables(map(parcels.table, shard.parcels(starts, lengths, route % n_buckets)))
+        packed = shard.parcels(starts, lengths, route % n_buckets)
+        return pa.concat_tables(map(parcels.table, packed))
 
     def merge(group: pa.Table) -> pa.Table:
         return repeats.table(_bucket_repeats(group, window))
@@ -103,7 +105,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         return result.extend(shard.rows, shard.without(spans))
 
     hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
-    shards = hashed.withColumn("shard", F.pmod("hash", F.lit(n_shards)).cast("int")).groupBy("shard")
+    shards = hashed.withColumn("shard", F.expr(f"int(pmod(hash, {n_shards}))")).groupBy("shard")
     counted = shards.applyInArrow(take_census, census.schema)
     routed = counted.groupBy("part").applyInArrow(choose_routes, routes.schema)
     sent = shards.cogroup(routed.groupBy("shard")).applyInArrow(transform, parcels.schema)
@@ -196,17 +198,18 @@ def _passages(text: np.ndarray, found: AnchorRuns, routes: np.ndarray,
     first = np.flatnonzero(opens_run(routes, found.documents, blocks))
     n_windows = np.add.reduceat(found.n_windows, first)
     routed = routes[first] != anchors.UNIQUE
-    starts, n_windows, routes = found.starts[first][routed], n_windows[routed], routes[first][routed]
+    first, n_windows = first[routed], n_windows[routed]
+    starts, routes = found.starts[first], routes[first]
 
     crowded = routes == anchors.CROWDED
     crowded_lengths = n_windows[crowded] + window - 1
     hashes = anchors.window_hashes(text[ranges(starts[crowded], crowded_lengths)], window)
-    own_routes = anchors.to_route(hashes[ranges(offsets_of(crowded_lengths)[:-1], n_windows[crowded])])
+    own_hashes = hashes[ranges(offsets_of(crowded_lengths)[:-1], n_windows[crowded])]
 
     n_parts = np.where(crowded, n_windows, 1)
     lengths = np.repeat(np.where(crowded, 1, n_windows) + window - 1, n_parts)
     routes = np.repeat(routes, n_parts)
-    routes[routes == anchors.CROWDED] = own_routes
+    routes[routes == anchors.CROWDED] = anchors.to_route(own_hashes)
     return ranges(starts, n_parts), lengths, routes
 
 
@@ -222,13 +225,15 @@ def _bucket_repeats(parcels: pa.Table, window: int) -> dict[str, object]:
     """``REPEATS`` columns for the ``PARCELS`` rows of one bucket."""
     known = parcels.filter(parcels["transform"].is_null())
     starts, n_spans = from_lists(known["starts"])
-    ends, shards = starts + from_lists(known["lengths"])[0], known["shard"].to_numpy().repeat(n_spans)
+    ends = starts + from_lists(known["lengths"])[0]
+    shards = known["shard"].to_numpy().repeat(n_spans)
 
     parcels = parcels.filter(parcels["transform"].is_valid())
     if parcels.num_rows:
         lengths, n_passages = from_lists(parcels["lengths"])
         transforms = Transforms(from_binaries(parcels["transform"])[0], n_passages, lengths)
-        passages, begins, stops = _repeated_spans(transforms, from_lists(parcels["doc_ids"])[0], window)
+        doc_ids = from_lists(parcels["doc_ids"])[0]
+        passages, begins, stops = _repeated_spans(transforms, doc_ids, window)
         n_starts = from_lists(parcels["n_starts"])[0]
         n_places = n_starts[passages]
         places = from_lists(parcels["starts"])[0][ranges(offsets_of(n_starts)[passages], n_places)]
@@ -237,7 +242,9 @@ def _bucket_repeats(parcels: pa.Table, window: int) -> dict[str, object]:
         ends = np.concatenate([ends, places + stops.repeat(n_places)])
         shards = np.concatenate([shards, senders.repeat(n_places)])
     first, counts = runs(shards)
-    return {"shard": shards[first], "starts": to_lists(starts, counts), "ends": to_lists(ends, counts)}
+    return {
+        "shard": shards[first], "starts": to_lists(starts, counts), "ends": to_lists(ends, counts)
+    }
 
 
 def _repeated_spans(transforms: Transforms, doc_ids: np.ndarray,

@@ -77,7 +77,9 @@ class _Encoder:
         return tokenizer
 
     def by_text(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encodings = (
+            self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts
+        )
         ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 

@@ -18,7 +18,7 @@ def is_finite(vector: Column) -> Column:
 
 
 def vector_per_id(embeddings: DataFrame, is_usable: Column) -> DataFrame:
-    """``id`` and ``vector`` for every ``vec_id`` but null: its greatest usable one, or else null."""
+    """``id`` and ``vector`` for every ``vec_id`` but null: its greatest usable one, or null."""
     return (
         embeddings.where("vec_id IS NOT NULL")
         .groupBy(F.col("vec_id").cast("bigint").alias("id"))

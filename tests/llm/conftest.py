@@ -22,6 +22,8 @@ def frame(spark, tmp_path_factory):
     """A function from rows to a stored table with clashing extra columns."""
 
     def store(rows, name="documents"):
-        return read_corpus(spark, write_corpus(tmp_path_factory.mktemp("rows"), **{name: rows}), name)
+        return read_corpus(
+            spark, write_corpus(tmp_path_factory.mktemp("rows"), **{name: rows}), name
+        )
 
     return store

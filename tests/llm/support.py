@@ -46,7 +46,9 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def documents(texts, first_id: int = 0, **columns) -> list[dict]:
     """Rows with consecutive ids."""
-    return [{"doc_id": doc_id, "text": text, **columns} for doc_id, text in enumerate(texts, first_id)]
+    return [
+        {"doc_id": doc_id, "text": text, **columns} for doc_id, text in enumerate(texts, first_id)
+    ]
 
 
 def odd_documents() -> list[dict]:
@@ -75,7 +77,9 @@ def graded_documents(count: int, first_id: int = 0) -> tuple[list[dict], list[di
     rows, labels = [], []
     for doc_id in range(first_id, first_id + count):
         text, kind = prose(doc_id, 60 + doc_id % 90), doc_id % 8
-        spoiled = [text.upper().replace(" ", "!! "), f"{text.split()[0]} " * 80, f"{text} Dolt, you."]
+        spoiled = [
+            text.upper().replace(" ", "!! "), f"{text.split()[0]} " * 80, f"{text} Dolt, you."
+        ]
         rows.append({"doc_id": doc_id, "text": spoiled[kind] if kind < 3 else text,
                      "source": "abc"[doc_id % 3]})
         labels.append({"doc_id": doc_id, "quality": int(kind > 1), "toxic": int(kind == 2)})

@@ -20,4 +20,6 @@ def test_chains_hubs_loops_and_repeats(spark, out, setting, links_per_task):
     found = connected_components(table, out, links_per_task).collect()
 
     expected = smallest_reachable(ids, links)
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, found)) == sorted(
+        pair for pair in expected.items() if pair[0] != pair[1]
+    )

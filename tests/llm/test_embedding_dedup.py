@@ -79,7 +79,9 @@ def test_pruning_drops_an_edge_that_a_nearer_neighbour_covers():
     angles = np.radians([0, 10, 20, -30])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
 
-    assert robust_prune(vectors, np.array([0]), np.array([[3, 2, 1, -1]]), 3).tolist() == [[1, 3, -1]]
+    assert robust_prune(
+        vectors, np.array([0]), np.array([[3, 2, 1, -1]]), 3
+    ).tolist() == [[1, 3, -1]]
 
 
 def test_greedy_search_gets_from_the_medoid_to_a_new_querys_neighbour():

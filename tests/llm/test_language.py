@@ -50,7 +50,9 @@ def test_words_come_first_and_then_ever_shorter_ngrams(frame):
 
 
 def test_a_small_model_keeps_its_bound_and_reads_whole_texts(frame):
-    training = [{"text": prose(seed, 400, lang), "lang": lang} for seed, lang in enumerate(SYLLABLES)]
+    training = [
+        {"text": prose(seed, 400, lang), "lang": lang} for seed, lang in enumerate(SYLLABLES)
+    ]
     model = LanguageModel.fit(frame(training), max_entries=600)
     mostly_south = prose(1, 3000, "north") + " " + prose(2, 20_000, "south")
 
@@ -62,7 +64,9 @@ def test_a_small_model_keeps_its_bound_and_reads_whole_texts(frame):
 
 def test_ties_go_to_the_first_language_and_no_training_gives_und(frame):
     texts = pa.array(["same"])
-    tied = LanguageModel.fit(frame([{"text": "same", "lang": lang} for lang in "ba"])).identify(texts)
+    tied = LanguageModel.fit(
+        frame([{"text": "same", "lang": lang} for lang in "ba"])
+    ).identify(texts)
     untrained = LanguageModel.fit(frame([{"text": "same"}, {"lang": "a"}])).identify(texts)
 
     assert (tied["lang_pred"].to_pylist(), tied["score"].tolist()) == (["a"], [0.5])

@@ -1,6 +1,6 @@
 """The mix against its targets, and its blocks and documents against its own plan."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -75,7 +75,9 @@ def test_blocks_and_documents_hold_the_planned_words_however_the_rows_lie(frame)
     blocks, documents = mix.blocks().collect(), mix.documents().collect()
 
     in_blocks = Counter(word for block in blocks for word in block.words)
-    planned = sum((Counter({str(row.doc_id): row.taken}) for row in mix.usage().collect()), Counter())
+    planned = sum(
+        (Counter({str(row.doc_id): row.taken}) for row in mix.usage().collect()), Counter()
+    )
     assert Counter(word.split(":")[0] for word in in_blocks.elements()) == planned
     assert Counter(word for row in documents for word in row.text.split()) == in_blocks
     assert all(row.text in rows[row.doc_id]["text"] for row in documents)

@@ -51,7 +51,9 @@ def test_patterns_hold_most_of_a_large_corpus():
     histogram = np.bincount(lengths, minlength=4097)
     candidates = patterns.enumerate_patterns(histogram)
 
-    _, left = patterns.round_repeats(candidates, patterns.fit_repeats(candidates, histogram), histogram)
+    _, left = patterns.round_repeats(
+        candidates, patterns.fit_repeats(candidates, histogram), histogram
+    )
 
     assert left @ np.arange(4097) < 0.05 * lengths.sum()
     assert sum(n for _, n in patterns.plan_packing(histogram)) < 1.001 * lengths.sum() / 4096
@@ -80,7 +82,9 @@ def test_sequences_give_back_each_text_whether_tokenized_whole_or_by_word(frame)
         "It's  Ünḯ ́x y\x1cz ΟΔΟΣ a<|endoftext|>b 12'll", " ", None, "a " * 15,
         "a " * 16, prose(1, 200, "east"),
     ]))
-    whole, by_word = (tokenize_pieces(docs, recipe.VOCABULARY, 1, 16, each) for each in (False, True))
+    whole, by_word = (
+        tokenize_pieces(docs, recipe.VOCABULARY, 1, 16, each) for each in (False, True)
+    )
     packed = pack(by_word, 16)
 
     sequences = {row.sequence_id: row.ids for row in assemble(packed).collect()}

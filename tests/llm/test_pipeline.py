@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from inkmill import cli
+from inkmill.catalog import jobs as jobs_of
 from inkmill.llm import jobs
 from inkmill.llm.recipe import read_corpus
 from tests.llm.brute_force import words
@@ -35,7 +37,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out):
     assert all(stage.dtypes == read_corpus(spark, folder).dtypes for stage in stages)
     clean, unique, redacted, mixed = (stage.collect() for stage in stages)
     sound = {label["doc_id"] for label in labels if label["quality"] and not label["toxic"]}
-    assert {row.doc_id for row in clean if (row.doc_id or 0) >= 1000} == sound | {*range(5000, 5004)}
+    assert {
+        row.doc_id for row in clean if (row.doc_id or 0) >= 1000
+    } == sound | {*range(5000, 5004)}
     assert {row.doc_id for row in unique if (row.doc_id or 0) >= 1000} == sound | {5000, 5003}
     changed = {row[:2] for row in redacted} - {row[:2] for row in unique}
     assert changed == {(5003, planted[3].replace("made-up-1", "[REDACTED]"))}
@@ -48,10 +52,16 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == visits
 
 
-@pytest.mark.parametrize("job", [
-    jobs.identify_languages, jobs.embedding_duplicates, jobs.source_mix_usage, jobs.repeated_passages,
-    jobs.near_duplicates, jobs.packed_pieces, jobs.nearest_embeddings, jobs.secret_findings,
-    jobs.quality_grades, jobs.balanced_shards, corpus_pipeline.run,
-])
+@pytest.mark.parametrize("job", [*jobs_of([jobs]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
-    assert job(spark, write_corpus(tmp_path, documents=[], embeddings=[], labels=[])).collect() == []
+    assert job(
+        spark, write_corpus(tmp_path, documents=[], embeddings=[], labels=[])
+    ).collect() == []
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, odd_corpus, out):
+    options = ["--data-dir", odd_corpus, "--n-shards", "3", "--result-dir", out.path("result")]
+
+    cli.main(["balanced_shards", *options], [jobs])
+
+    assert out.read("result").select("shard").distinct().count() == 3

@@ -26,12 +26,16 @@ def odd_embeddings():
     vectors[1:6] = [math.nan] * 6, [math.inf] * 6, [], [9.0, 9.0], [2.0] * 9
     vectors[250], vectors[251] = [3e6] * 6, [3e6 + 1] * 6
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in enumerate(vectors)]
-    return [*rows, rows[100], rows[7], {"embedding": [5.0] * 6}, {"vec_id": -50, "embedding": [1.0]}]
+    return [
+        *rows, rows[100], rows[7], {"embedding": [5.0] * 6}, {"vec_id": -50, "embedding": [1.0]}
+    ]
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_the_job_finds_the_highest_scores(spark, tmp_path, name):
-    folder = write_corpus(tmp_path, embeddings=odd_embeddings()) if name == "odd" else given_corpus(name)
+    folder = write_corpus(
+        tmp_path, embeddings=odd_embeddings()
+    ) if name == "odd" else given_corpus(name)
     vectors = {
         row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]]
         for row in read_rows(folder, "embeddings")
@@ -57,7 +61,9 @@ def test_many_ties_in_many_blocks_and_fewer_candidates_than_k(spark, n_rows):
 
 def test_most_of_clustered_data_is_never_scored():
     rng = np.random.default_rng(2)
-    vectors = (rng.normal(0, 50, (20, 64)).repeat(100, 0) + rng.normal(0, 3, (2000, 64))).astype(int)
+    vectors = (
+        rng.normal(0, 50, (20, 64)).repeat(100, 0) + rng.normal(0, 3, (2000, 64))
+    ).astype(int)
     pivots = choose_pivots(vectors.astype(float), 32)
     block = Points(np.arange(2000), vectors, np.linalg.norm(vectors[:, None] - pivots, axis=2))
 

@@ -17,7 +17,9 @@ def test_gradients_are_those_of_the_likelihood():
         return -np.log(-np.diff(tails, prepend=1, append=0)[np.arange(5), grades]).sum()
 
     numeric = [(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(8)]
-    assert np.concatenate(gradients(point[:5], grades, point[5:])) == pytest.approx(numeric, abs=1e-6)
+    assert np.concatenate(
+        gradients(point[:5], grades, point[5:])
+    ) == pytest.approx(numeric, abs=1e-6)
 
 
 def test_the_weights_and_thresholds_of_five_grades_are_recovered():
@@ -34,7 +36,9 @@ def test_the_weights_and_thresholds_of_five_grades_are_recovered():
 def test_unrated_documents_get_their_grade_and_odd_ones_a_defined_result(spark, tmp_path):
     rows, labels = graded_documents(300, first_id=1000)
     odd_labels = [{"doc_id": 1000}, {"quality": 0}, {"doc_id": -77, "quality": 1}, labels[0]]
-    folder = write_corpus(tmp_path, documents=rows + odd_documents(), labels=labels[:200] + odd_labels)
+    folder = write_corpus(
+        tmp_path, documents=rows + odd_documents(), labels=labels[:200] + odd_labels
+    )
 
     result = jobs.quality_grades(spark, folder).collect()
 
@@ -49,7 +53,9 @@ def test_unrated_documents_get_their_grade_and_odd_ones_a_defined_result(spark,
 
 
 def test_held_out_labels_of_the_given_corpus(spark):
-    docs, labels = (recipe.read_corpus(spark, given_corpus("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        recipe.read_corpus(spark, given_corpus("sf0.1"), name) for name in ("documents", "labels")
+    )
     model = recipe.quality_model(docs, labels.where("doc_id % 4 > 0"))
 
     graded = model.grade(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), recipe.CLEAN)

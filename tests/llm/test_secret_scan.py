@@ -19,8 +19,11 @@ KEY = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=3
 
 
 def known_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    spans = [
+        ("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -74,8 +77,10 @@ def test_random_strings_give_themselves_away(frame):
 
 def test_digests_and_identifiers_are_not_random(frame):
     harmless = [
-        str(uuid.UUID(int=random.Random(2).getrandbits(128))), f"build/{uuid.uuid5(uuid.NAMESPACE_URL, 'a')}",
-        hashlib.sha256(b"a").hexdigest().upper(), f"sha384-{KEY}{KEY}", "01ARZ3NDEKTSV4RRFFQ69G5FAV",
+        str(uuid.UUID(int=random.Random(2).getrandbits(128))),
+        f"build/{uuid.uuid5(uuid.NAMESPACE_URL, 'a')}",
+        hashlib.sha256(b"a").hexdigest().upper(), f"sha384-{KEY}{KEY}",
+        "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         "x86_64-pc-linux-gnu-v2-rc1", "AbstractSingletonProxyFactoryBean", "getElementsByTagName",
         "/usr/lib64/gcc/x86/12/cc1", "4929181726354019283746", "Donaudampfschifffahrtsgesellschaft",
         "XX00123456789012345678", "-" * 100_000, "ab-" * 30_000 + "xY", "z" * 100_000,
@@ -90,4 +95,6 @@ def test_redaction_covers_overlapping_secrets_and_touches_nothing_else(frame):
     redacted = SecretScanner().redact(docs, "#")
 
     assert redacted.columns == docs.columns
-    assert [row.text for row in sorted(redacted.collect())] == ["é token=#, #!", "nothing to hide", None, ""]
+    assert [row.text for row in sorted(redacted.collect())] == [
+        "é token=#, #!", "nothing to hide", None, ""
+    ]

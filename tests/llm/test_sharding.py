@@ -19,7 +19,9 @@ def largest_first_loads(sizes, n_shards):
     return loads
 
 
-@given(st.lists(st.integers(0, 300), min_size=1, max_size=8), st.integers(0, 40), st.integers(1, 200))
+@given(
+    st.lists(st.integers(0, 300), min_size=1, max_size=8), st.integers(0, 40), st.integers(1, 200)
+)
 def test_dealing_in_bulk_equals_dealing_one_by_one(loads, size, n_groups):
     heap = sorted((load, shard) for shard, load in enumerate(loads))
     slow, expected = heap.copy(), Counter()
@@ -51,7 +53,8 @@ def test_the_job_has_the_loads_of_the_plain_schedule(spark, corpus):
 
 def test_a_crowded_group_nulls_and_clashing_names_are_written_in_slot_order(spark, tmp_path):
     rows = spark.range(900).selectExpr(
-        "id", "if(id % 3 = 0, NULL, id % 50) AS `group`", "nullif(id % 7, 3) - 1 AS size", "'x' AS slot"
+        "id", "if(id % 3 = 0, NULL, id % 50) AS `group`", "nullif(id % 7, 3) - 1 AS size",
+        "'x' AS slot",
     )
     assigned = assign_shards(rows, "group", "size", 3)
 

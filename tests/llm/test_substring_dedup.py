@@ -39,7 +39,9 @@ def expected_removals(rows, window):
 
 def removals(docs, window, shard_bytes):
     rows = remove_repeats(docs, window, shard_bytes).collect()
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept) for row in rows)
+    return Counter(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept) for row in rows
+    )
 
 
 @settings(deadline=None)
@@ -87,7 +89,9 @@ def test_rare_frequent_and_crowded_passages(frame, shard_bytes):
 @pytest.mark.parametrize("window", [1, 9])
 def test_overlaps_and_document_borders_in_a_tiny_alphabet(frame, window):
     rng = random.Random(window)
-    rows = documents("".join(rng.choices("ab\x00é", [8, 8, 1, 1], k=rng.randrange(40))) for _ in range(150))
+    rows = documents(
+        "".join(rng.choices("ab\x00é", [8, 8, 1, 1], k=rng.randrange(40))) for _ in range(150)
+    )
 
     assert removals(frame(rows), window, 1000) == Counter(expected_removals(rows, window))
 
