@@ -55,7 +55,7 @@ def mirror(grid: Column) -> Column:
 
 
 def binarize(grid: np.ndarray) -> np.ndarray:
-    """For a ``NumpyStep``: the lighter half of the values becomes paper, and the darker half ink."""
+    """For a ``NumpyStep``: the lighter half of the values becomes paper, and the rest ink."""
     return np.where(grid < 128, 0, 255)
 
 

@@ -70,7 +70,8 @@ def apply_by_shuffle(rows: DataFrame, models: DataFrame, by: Sequence[str], scor
     """``apply_models`` for a model table of any size."""
     sizes, rows = GroupSizes(rows, by), compact(rows)
     n_slices = f"greatest(ceil(group_rows / {ROWS_PER_SLICE}), 1)"
-    slices = sizes.attach(rows).withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.expr(n_slices)))
+    draw = F.pmod(F.xxhash64(*rows.columns), F.expr(n_slices))
+    slices = sizes.attach(rows).withColumn("_slice", draw)
     copies = sizes.attach(models).withColumn(
         "_slice", F.expr(f"explode(sequence(0L, {n_slices} - 1))")
     )

@@ -68,8 +68,9 @@ def stream_train_hinge(spark: SparkSession, data_dir: str, output_dir: str | Non
                        transforms: Sequence[Step] = STANDARD, batch_seconds: float = BATCH_SECONDS,
                        live: bool = False) -> DataFrame:
     """Fit a linear SVM with the plain hinge to each batch, and report its scores on that batch."""
-    return stream_train_svm(spark, data_dir, output_dir, learner=LinearSvm(loss, penalty, c),
-                            split=split, transforms=transforms, batch_seconds=batch_seconds, live=live)
+    svm = LinearSvm(loss, penalty, c)
+    return stream_train_svm(spark, data_dir, output_dir, learner=svm, split=split,
+                            transforms=transforms, batch_seconds=batch_seconds, live=live)
 
 
 def stream_transform_train(spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
@@ -155,7 +156,9 @@ def replay_to_kmeans_reports(spark: SparkSession, data_dir: str, output_dir: str
     """Replay all IDX folders at once as paced senders, and carry a k-means model across them."""
     out = Workspace.for_job(spark, "replay_to_kmeans_reports", output_dir)
     start = Centers.from_frame(read_model(spark, data_dir, "cluster_centers", model))
-    replay_idx_to_messages(spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=epochs)
+    replay_idx_to_messages(
+        spark, data_dir, out.root, batch_size=batch_size, split=split, epochs=epochs
+    )
     lines = stream_line_files(spark, out.path("lines"), pause_seconds)
     kmeans = IncrementalKMeans(start=start, reassign=False)
     return _train(lines, kmeans, out, Intake(split, transforms, batch_seconds))
@@ -168,7 +171,8 @@ def stream_svm_next_batch(spark: SparkSession, data_dir: str, output_dir: str |
     """Score each batch with the SVM of the batch before it: held-out scores during training."""
     out = Workspace.for_job(spark, "stream_svm_next_batch", output_dir)
     intake = Intake(split, transforms, batch_seconds, live=live)
-    trainer.validate_on_next_batch(stream_lines(spark, data_dir), learner, out, intake).awaitTermination()
+    lines = stream_lines(spark, data_dir)
+    trainer.validate_on_next_batch(lines, learner, out, intake).awaitTermination()
     return read_reports(out, trainer.HELD_OUT_REPORT).where("n_rows > 0")
 
 
@@ -176,11 +180,12 @@ def stream_train_validate(spark: SparkSession, data_dir: str, output_dir: str |
                           models: dict[str, Learner | IncrementalKMeans] | None = None,
                           transforms: Sequence[Step] = TRANSPOSED,
                           batch_seconds: float = BATCH_SECONDS, live: bool = False) -> DataFrame:
-    """Train SVM, forest and k-means on the training lines; score test lines with the latest ones."""
+    """Train SVM, forest and k-means on the training lines; score test lines with the latest."""
     out = Workspace.for_job(spark, "stream_train_validate", output_dir)
     models = models or {"svm": LinearSvm(), "forest": RandomForest(), "kmeans": IncrementalKMeans()}
     intake = Intake(None, transforms, batch_seconds, live=live)
-    validation.train_and_validate(stream_lines(spark, data_dir), models, out, intake).awaitTermination()
+    lines = stream_lines(spark, data_dir)
+    validation.train_and_validate(lines, models, out, intake).awaitTermination()
     return validation.validation_reports(out, list(models)).drop(*metrics.SCORES[1:])
 
 
@@ -246,7 +251,8 @@ def stream_evaluate_kmeans(spark: SparkSession, data_dir: str, output_dir: str |
     out = Workspace.for_job(spark, "stream_evaluate_kmeans", output_dir)
     centers = read_model(spark, data_dir, "cluster_centers", model)
     intake = Intake(split, transforms, batch_seconds, live=live)
-    clustering.evaluate_stream(stream_lines(spark, data_dir), centers, out, intake).awaitTermination()
+    lines = stream_lines(spark, data_dir)
+    clustering.evaluate_stream(lines, centers, out, intake).awaitTermination()
     return read_reports(out, clustering.CLUSTER_REPORT)
 
 

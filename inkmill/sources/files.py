@@ -39,7 +39,7 @@ def put_file(location: str, content: bytes, modified: float | None = None) -> No
 
 
 def list_files(folder: Workspace, pattern: str = "*") -> DataFrame:
-    """Spark's ``binaryFile`` columns for the files in and below a folder, with ``relative`` paths."""
+    """Spark's ``binaryFile`` columns for the files below a folder, with ``relative`` paths."""
     reader = folder.spark.read.format("binaryFile")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder.root)
     return files.withColumn("relative", F.expr(f"substr(path, {len(folder.root) + 2})"))

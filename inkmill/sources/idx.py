@@ -136,8 +136,9 @@ def scan(sound: DataFrame, deliveries: DataFrame, kinds: Sequence[FileKind] = KI
     """
     # The large image files are fetched last, so that they move once at most.
     for kind in reversed(kinds):
-        names = f"{kind.item}_copy_id", f"{kind.item}_bytes"
-        sound = sound.join(_named(deliveries, [kind]).select("copy_id", "file_bytes").toDF(*names), names[0])
+        key, files = f"{kind.item}_copy_id", _named(deliveries, [kind])
+        bodies = files.selectExpr(f"copy_id AS {key}", f"file_bytes AS {kind.item}_bytes")
+        sound = sound.join(bodies, key)
     return _unpack(sound, ["folder_id", "split", *carried], {f"{k.item}_bytes": k for k in kinds})
 
 
@@ -158,17 +159,18 @@ def _named(deliveries: DataFrame, kinds: Sequence[FileKind], split: str | None =
 def _current_verdicts(deliveries: DataFrame, kinds: Sequence[FileKind],
                       split: str | None = None) -> DataFrame:
     def latest(kind: FileKind) -> Column:
-        verdict = F.struct(
-            *[F.col(name).alias(f"{kind.item}_{name}") for name in ("file_id", "copy_id", "hash", "status")],
-            F.col("n_items").alias(f"n_{kind.item}s"),
-        )
+        fields = [F.col(name).alias(f"{kind.item}_{name}")
+                  for name in ("file_id", "copy_id", "hash", "status")]
+        verdict = F.struct(*fields, F.col("n_items").alias(f"n_{kind.item}s"))
         is_own = F.col("file_name").isin(*kind.names.values())
-        return F.max_by(verdict, F.when(is_own, F.struct("modified_at", "file_id", "copy_id"))).alias(kind.item)
+        recency = F.when(is_own, F.struct("modified_at", "file_id", "copy_id"))
+        return F.max_by(verdict, recency).alias(kind.item)
 
     files = _named(deliveries, kinds, split).withColumn("hash", F.xxhash64("file_bytes"))
     keys = [name for name in ("folder_id", "folder", "split") if name in files.columns]
     verdicts = _with_status(files, files.drop("file_bytes").columns)
-    return verdicts.groupBy(*keys).agg(*map(latest, kinds)).select(*keys, *[f"{k.item}.*" for k in kinds])
+    current = verdicts.groupBy(*keys).agg(*map(latest, kinds))
+    return current.select(*keys, *[f"{kind.item}.*" for kind in kinds])
 
 
 def _with_status(files: DataFrame, kept: list[str]) -> DataFrame:

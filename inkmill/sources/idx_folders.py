@@ -57,7 +57,9 @@ def write_shards(numbered: DataFrame, target: Workspace, shard_size: int, by: Se
             summary[f"last_{name}"] = [shard[name][-1].as_py()]
         return layout.summarize(shard, summary)
 
-    names = F.explode(F.array(*[F.concat_ws("/", "folder", kind.name_of_split()) for kind in KINDS]))
+    names = F.explode(
+        F.array(*[F.concat_ws("/", "folder", kind.name_of_split()) for kind in KINDS])
+    )
     naming = rf"({TRAIN}|{TEST})/(-?\d+/)*shard-\d+/({'|'.join(KIND_OF_NAME)})"
     listing = shards.groupBy(*keys).applyInArrow(write, layout.schema)
     return PlannedFiles(target, naming, shards.select(names), listing)

@@ -49,7 +49,9 @@ def write_messages(batches: DataFrame, folder: Workspace, batch_size: int,
     lines_per_file = max(SAMPLES_PER_FILE // batch_size, 1)
     file_no = F.expr(f"batch_no div {lines_per_file}")
     file = F.format_string("%s/%019d_%019d.jsonl", "split", "sender_id", file_no * lines_per_file)
-    samples = batches.select(*kept, file_no.alias("file_no"), file.alias("file"), "slot", "image", "label")
+    samples = batches.select(
+        *kept, file_no.alias("file_no"), file.alias("file"), "slot", "image", "label"
+    )
     layout = Layout(samples, [*kept, "file"], "line_bytes BIGINT, line_sha256 STRING")
     root, started = folder.root, int(time.time())
 
@@ -70,7 +72,7 @@ def write_messages(batches: DataFrame, folder: Workspace, batch_size: int,
 
 def replay_pairs(senders: DataFrame, deliveries: DataFrame, folder: Workspace, batch_size: int,
                  epochs: int = 1) -> PlannedFiles:
-    """Plan the lines of sound IDX pairs, each of which repeats its full batches as ``sender_id``."""
+    """Plan the lines of sound IDX pairs, each repeating its full batches as ``sender_id``."""
     samples = idx.scan(senders, deliveries, carried=["sender_id", "n_images"])
     batches = full_batches(samples.withColumnRenamed("n_images", "n_items"), batch_size, epochs)
     return write_messages(batches, folder, batch_size, ["epoch"])

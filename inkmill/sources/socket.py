@@ -15,7 +15,7 @@ EMPTY_MESSAGE = "{}"
 
 def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST,
                  port: int = DEFAULT_PORT) -> DataFrame:
-    """Stream a TCP connection as ``payload`` and ``received_at``. It connects when the query starts.
+    """Stream a TCP connection as ``payload`` and ``received_at``, once the query starts.
 
     A socket cannot be replayed: lines that were received but not yet stored are lost in a crash.
     Where that matters, let the sender write files or a table.

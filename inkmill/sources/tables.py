@@ -62,7 +62,8 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     if files_per_trigger := spark.conf.get(FILES_PER_TRIGGER_SETTING, None):
         return reader.option("maxFilesPerTrigger", files_per_trigger)
     default = DEFAULT_TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_TRIGGER_SETTING, str(default)))
+    bytes_per_trigger = spark.conf.get(BYTES_PER_TRIGGER_SETTING, str(default))
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger)
 
 
 def read_model(spark: SparkSession, data_dir: str, table: str, model: str) -> DataFrame:

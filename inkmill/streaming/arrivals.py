@@ -50,7 +50,8 @@ class ArrivalLog:
             return
         identity = [self.period, *self.keys]
         fresh = rows.dropDuplicates(identity)
-        if trigger and any(self.out.exists(f"{self.name}/{self.period}={each}") for each in periods):
+        folders = (f"{self.name}/{self.period}={period}" for period in periods)
+        if trigger and any(map(self.out.exists, folders)):
             # Ids tend to rise over time, so their range lets the scan skip most of a period.
             low, high = rows.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
             nearby = self._read(periods, rows.schema).where(F.col(self.keys[0]).between(low, high))

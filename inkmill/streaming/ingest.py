@@ -43,7 +43,8 @@ def ingest_deliveries(deliveries: DataFrame, out: Workspace,
         rows = idx.scan(sound, current, carried=["image_file_id", "label_file_id"])
         # Neighbouring folders stay together, which keeps files few, but a long one is spread out.
         rows = rows.repartition(
-            F.expr(f"folder_id div {FOLDERS_PER_FILE}"), F.expr(f"ordinal div {idx.ITEMS_PER_PIECE}")
+            F.expr(f"folder_id div {FOLDERS_PER_FILE}"),
+            F.expr(f"ordinal div {idx.ITEMS_PER_PIECE}"),
         )
         run_together(
             out.spark,

@@ -1,4 +1,4 @@
-"""How far a stream has come, kept in one small file so that no trigger has to search its history."""
+"""How far a stream has come, kept in a small file so that no trigger searches its history."""
 
 import json
 from collections.abc import Sequence

@@ -62,7 +62,9 @@ def test_svm_refuses_what_it_cannot_do(options):
         LinearSvm(**options)
 
 
-@pytest.mark.parametrize("loss, power, margin", [("squared_hinge", 2, 1 + 1e-8), ("hinge", 1, 1.01)])
+@pytest.mark.parametrize(
+    "loss, power, margin", [("squared_hinge", 2, 1 + 1e-8), ("hinge", 1, 1.01)]
+)
 def test_svm_spreads_a_large_group_and_keeps_a_small_one_in_a_task(spark, loss, power, margin):
     pixels, labels = digits(500)
     pixels, labels, batch = pixels[:, :20], labels % 3, np.arange(500) // 450
@@ -127,7 +129,9 @@ def one_tree(pixels, classes, weights, max_depth):
 
 @pytest.mark.parametrize("mean", [0.1, 1, 30, 5000])
 def test_bootstrap_counts_are_poisson(mean):
-    counts = splitting.bootstrap(np.arange(10**5, dtype=np.uint64), np.full(10**5, mean), np.uint64(7))
+    counts = splitting.bootstrap(
+        np.arange(10**5, dtype=np.uint64), np.full(10**5, mean), np.uint64(7)
+    )
 
     assert (counts.mean(), counts.var()) == pytest.approx((mean, mean), rel=0.03)
 

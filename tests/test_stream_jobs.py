@@ -77,7 +77,9 @@ def test_train_hinge(stream, tables, out):
 
     assert_rows(result, reports(batches, written(out)))
     for row in (row for row in result if row["n_rows"]):
-        x, labels = plain.matrix(batches[row["batch_id"]]), plain.labels_of(batches[row["batch_id"]])
+        x, labels = plain.matrix(batches[row["batch_id"]]), plain.labels_of(
+            batches[row["batch_id"]]
+        )
         signs = [np.where(labels == label, 1.0, -1.0) for label in set(labels)]
         minimum = sum(plain.svm_objective(plain.svm_weights(x, y, 1), x, y, 1) for y in signs)
         assert (1 - 1e-6) * minimum <= row["objective"] <= 1.01 * minimum
@@ -130,7 +132,9 @@ def test_train_and_validate(stream, tables, out):
     }
     for kind, score in scorers.items():
         for batch_id, batch in test.items():
-            version = max((n for n in (states if kind == "kmeans" else train) if n < batch_id), default=None)
+            version = max(
+                (n for n in (states if kind == "kmeans" else train) if n < batch_id), default=None
+            )
             predictions, loss = score(version, batch) if version else (None, None)
             accuracy = np.mean(predictions == plain.labels_of(batch)) if version else None
             expected.append({"model_kind": kind, "batch_id": batch_id, "model_batch_id": version,

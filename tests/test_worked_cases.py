@@ -21,7 +21,8 @@ LOG = [
     (13, 99, 10, None, 4, 4, None),
 ]
 RUNS = [
-    (1, "svm", "train", 8, {"loss": "hinge"}, START), (2, "kmeans", "train", 8, {"n_clusters": 5}, START),
+    (1, "svm", "train", 8, {"loss": "hinge"}, START),
+    (2, "kmeans", "train", 8, {"n_clusters": 5}, START),
     (3, "svm", None, 8, None, START), (4, "svm", "test", 8, None, START),
 ]
 
@@ -44,8 +45,8 @@ def folder(tmp_path_factory):
         (4, "train", [0] * 783, 1), (5, "Train", [51] * 784, 9), (6, None, [255] * 784, None),
     ])
     write_table(folder, "training_rows", [
-        (30, 0, "train", [0.0] * 784, 6), (10, 0, "test", [2.0] * 784, 6), (20, 0, None, [0.5] * 784, 8),
-        (40, 0, "train", [1.0] * 784, None),
+        (30, 0, "train", [0.0] * 784, 6), (10, 0, "test", [2.0] * 784, 6),
+        (20, 0, None, [0.5] * 784, 8), (40, 0, "train", [1.0] * 784, None),
     ])
     write_table(folder, "cluster_centers", [
         (name, number, [value] * 784, 1)
@@ -96,8 +97,8 @@ def test_a_second_report_replaces_only_its_own_batch(spark, folder, out, tmp_pat
 
 def test_stream_confusion_counts(spark, folder):
     expect(stream_tables.stream_confusion_counts(spark, folder),
-           ("svm", 3, 3, 2, 0.4), ("svm", 3, 5, 2, 0.4), ("svm", 3, 12, 1, 0.2), ("svm", 5, 5, 1, 1.0),
-           ("unknown", 4, 4, 1, 1.0))
+           ("svm", 3, 3, 2, 0.4), ("svm", 3, 5, 2, 0.4), ("svm", 3, 12, 1, 0.2),
+           ("svm", 5, 5, 1, 1.0), ("unknown", 4, 4, 1, 1.0))
 
 
 def test_stream_latest_predictions(spark, folder):
