@@ -43,6 +43,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     builder = (
         SparkSession.builder.appName("inkmill")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Both shorten the planning of the many small jobs that a stream repeats in every trigger.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,7 +110,7 @@ class Workspace:
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -130,8 +130,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    return Workspace.for_job(frame.sparkSession, "scratch").write("rows", frame)
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark frees it once it is out of use.
+    """
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
