@@ -96,6 +96,8 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         widened = np.sqrt(squares[used] + slope ** 2) - np.sqrt(squares[used])
         pull[used] += widened * weights[used] / LEARNING_RATE - slope
         squares[used] += slope ** 2
+        # Two thresholds that touch repel without bound, which would freeze their step size.
+        by_threshold = np.clip(by_threshold, -BATCH_ROWS, BATCH_ROWS)
         threshold_squares += by_threshold ** 2
         shift = LEARNING_RATE * by_threshold / np.sqrt(threshold_squares)
         thresholds = _ascending(thresholds - shift)
