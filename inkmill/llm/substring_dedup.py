@@ -69,8 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     repeated rows among them, take nothing from each other. A null id counts as the largest. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(window).cast("bigint"))).first()[0] or 0
+    rows, n_bytes = _measured_rows(docs, window, shard_bytes)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_bytes / shard_bytes), n_cores)
     n_buckets = BUCKETS_PER_SHARD * n_shards
@@ -78,7 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     census, routes, parcels, repeats = (
         Layout(rows, [], schema) for schema in (anchors.CENSUS, anchors.ROUTES, PARCELS, REPEATS)
     )
-    result = Layout(rows, ["doc_id"], RESULT)
+    result = Layout(rows, ["doc_id", "copies"], RESULT)
 
     def take_census(group: pa.Table) -> pa.Table:
         shard = _Shard.of(group)
@@ -104,13 +103,28 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         shard = _Shard.of(group)
         return result.extend(shard.rows, shard.without(spans))
 
-    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
-    shards = hashed.withColumn("shard", F.expr(f"int(pmod(hash, {n_shards}))")).groupBy("shard")
+    shards = rows.withColumn("shard", F.expr(f"int(pmod(hash, {n_shards}))")).groupBy("shard")
     counted = shards.applyInArrow(take_census, census.schema)
     routed = counted.groupBy("part").applyInArrow(choose_routes, routes.schema)
     sent = shards.cogroup(routed.groupBy("shard")).applyInArrow(transform, parcels.schema)
     merged = sent.groupBy("bucket").applyInArrow(merge, repeats.schema)
-    return shards.cogroup(merged.groupBy("shard")).applyInArrow(cut, result.schema)
+    done = shards.cogroup(merged.groupBy("shard")).applyInArrow(cut, result.schema)
+    return done.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+
+
+def _measured_rows(docs: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the ``hash`` that picks their shard, and about how many bytes they take.
+
+    Repeats of a whole row share a shard. If they would overfill it, they travel as ``copies``.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    rows = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
+    size = F.octet_length("text").cast("bigint") + window
+    loads = rows.groupBy("hash").agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    n_bytes, repeated = loads.selectExpr("sum(total)", "max(total - once)").fillna(0).first()
+    if repeated > shard_bytes:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), n_bytes
+    return rows.withColumn("copies", F.lit(1)), n_bytes
 
 
 @dataclass(frozen=True)

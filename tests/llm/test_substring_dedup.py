@@ -96,6 +96,13 @@ def test_overlaps_and_document_borders_in_a_tiny_alphabet(frame, window):
     assert removals(frame(rows), window, 1000) == Counter(expected_removals(rows, window))
 
 
+def test_a_row_that_is_repeated_beyond_a_shard_comes_back_as_often(frame):
+    text = prose(1, 40)
+    rows = documents([text[:80], text, f"{text}!"]) + documents([text], first_id=1) * 200
+
+    assert removals(frame(rows), 50, 4000) == Counter(expected_removals(rows, 50))
+
+
 def test_a_repeat_needs_the_full_window_in_an_earlier_document(frame):
     text = "".join(random.Random(0).choices("abcdefgh", k=100))
     rows = documents([text + text, f"<{text[:49]}>", f"<{text[50:]}>"])
