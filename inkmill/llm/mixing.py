@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, map_tables
 from inkmill.functions.arrays import mix, owners_of, ranges
-from inkmill.llm.rows import one_per_key, row_hash
+from inkmill.llm.rows import one_per_key, row_hash, unwrapped
 from inkmill.llm.text import SPACE, whole_text
 from inkmill.operators.numbering import shuffled_totals
 from inkmill.sources.workspace import Workspace
@@ -84,7 +84,7 @@ class Mix:
             F.array_join(_slice(spaced, F.col("start"), length), "")
         )
         joined = one_per_key(self.docs, _key(self.docs)).join(excerpts, "key")
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return unwrapped(joined, text=text)
 
     def blocks(self) -> DataFrame:
         """One row per output block: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``words``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrays import offsets_of
 from inkmill.llm.patterns import Plan, plan_packing
-from inkmill.llm.rows import row_hash
+from inkmill.llm.rows import row_hash, unwrapped, wrapped
 from inkmill.operators.numbering import shuffled_ordinals
 from inkmill.sources.workspace import Workspace
 
@@ -27,9 +27,8 @@ def pack(pieces: DataFrame, capacity: int, work_dir: str | None = None) -> DataF
     equal length are ordered by a hash of their columns, so a rerun packs the same way.
     """
     spark = pieces.sparkSession
-    stored = Workspace.for_job(spark, "packing", work_dir).write("pieces", pieces.select(
-        F.col("length").cast("bigint"), row_hash(pieces).alias("hash"), F.struct("*").alias("row")
-    ))
+    keyed = wrapped(pieces, F.col("length").cast("bigint"), row_hash(pieces).alias("hash"))
+    stored = Workspace.for_job(spark, "packing", work_dir).write("pieces", keyed)
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = stored.groupBy(valid.alias("length")).count().toArrow()
     histogram = np.zeros(capacity + 1, np.int64)
@@ -51,9 +50,7 @@ def pack(pieces: DataFrame, capacity: int, work_dir: str | None = None) -> DataF
 
     ranked = shuffled_ordinals(stored, ["length"], "hash")
     placed = ranked.select("row", place("length", "ordinal").alias("place"))
-    row = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
-    row = row.withField("offset", F.col("place.offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return unwrapped(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from inkmill.functions.arrays import (
     to_lists,
 )
 from inkmill.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
-from inkmill.llm.rows import one_per_key, sample_rows
+from inkmill.llm.rows import one_per_key, sample_rows, unwrapped, wrapped
 from inkmill.llm.text import Words, annotate, hash_strings, map_texts, whole_text
 
 # The feature columns: hashed words, then hashed shapes, then the measures.
@@ -70,7 +70,7 @@ class QualityModel:
         chosen = chosen.filter(np.cumsum(chosen["n_bytes"].to_numpy()) <= max_bytes)
 
         sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
-        sample = one_per_key(sample, F.col("doc_id")).select("row.*")
+        sample = unwrapped(one_per_key(sample, F.col("doc_id")))
         layout = Layout(sample, ["doc_id", "grade"], "columns ARRAY<INT>, values ARRAY<FLOAT>")
 
         def describe(batch: pa.Table) -> pa.Table:
@@ -118,8 +118,8 @@ class QualityModel:
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """The rows that ``grade`` keeps, with just their own columns."""
-        rows = docs.select("text", F.struct("*").alias("row"))
-        return self.grade(rows, min_grade, min_probability).where("keep").select("row.*")
+        graded = self.grade(wrapped(docs, F.col("text")), min_grade, min_probability)
+        return unwrapped(graded.where("keep"))
 
 
 def text_features(texts: ArrowColumn) -> SparseRows:

@@ -4,21 +4,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkmill.sources.workspace import quoted
+
 
 def row_hash(rows: DataFrame) -> Column:
     """A 64-bit hash of all columns, whatever their names and types."""
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    columns = map(quoted, rows.columns)
     return F.xxhash64(*[part for each in columns for part in (each.isNull(), each.cast("string"))])
 
 
+def wrapped(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Each row as the struct ``row``, whose fields cannot clash with the ``columns`` beside it."""
+    # With a ``row_hash`` in front of the struct, the optimiser would derive a constraint for every
+    # subset of the fields.
+    return rows.select(F.struct("*").alias("row"), *columns)
+
+
+def unwrapped(rows: DataFrame, **fields: Column) -> DataFrame:
+    """The columns in the struct ``row``, with ``fields`` replaced or added."""
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def one_per_key(rows: DataFrame, key: Column) -> DataFrame:
-    """One row for each value of ``key``, as the columns ``key`` and ``row`` (a struct).
+    """One ``wrapped`` row for each value of ``key``.
 
     Each task drops its own repeats before the shuffle, so a crowded key is harmless.
     """
-    keyed = rows.select(key.alias("key"), row_hash(rows).alias("hash"), F.struct("*").alias("row"))
+    keyed = wrapped(rows, key.alias("key"), row_hash(rows).alias("hash"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("hash"))
-    return keyed.withColumn("place", place).where("place = 1").select("key", "row")
+    return keyed.withColumn("place", place).where("place = 1").select("row", "key")
 
 
 def sample_rows(rows: DataFrame, key: str, n_rows: int, seed: int = 0) -> pa.Table:

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmill.llm.rows import unwrapped, wrapped
 from inkmill.llm.text import annotate
 from inkmill.llm.vocabulary import read_vocabulary
 
@@ -97,9 +98,8 @@ class SecretScanner:
             return {"redacted": [_redacted(text.as_py(), spans, mark) if spans else None
                                  for text, spans in found]}
 
-        rows = annotate(docs.select("text", F.struct("*").alias("row")), rewrite, "redacted STRING")
-        row = F.col("row").withField("text", F.coalesce("redacted", "text"))
-        return rows.select(row.alias("row")).select("row.*")
+        rows = annotate(wrapped(docs, F.col("text")), rewrite, "redacted STRING")
+        return unwrapped(rows, text=F.coalesce("redacted", "text"))
 
     def _finder(self, docs: DataFrame) -> "_Finder":
         lines = map(bytes.split, read_vocabulary(self.vocabulary, self.tokenizer_dir).splitlines())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout
-from inkmill.llm.rows import row_hash
+from inkmill.llm.rows import row_hash, unwrapped, wrapped
 from inkmill.operators.numbering import shuffled_ordinals
 from inkmill.sources.workspace import Workspace
 
@@ -34,11 +34,11 @@ def assign_shards(rows: DataFrame, group: str, size: str, n_shards: int,
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     work = Workspace.for_job(rows.sparkSession, "sharding", work_dir)
-    keyed = rows.select(
+    keyed = wrapped(
+        rows,
         F.struct(group).alias("group"),
         F.greatest(F.col(size).cast("bigint"), F.lit(0)).alias("size"),
         row_hash(rows).alias("hash"),
-        F.struct("*").alias("row"),
     )
     groups = work.write("groups", keyed.groupBy("group").agg(F.sum("size").alias("size")))
     schedule = _schedule(groups.groupBy("size").count(), n_shards)
@@ -47,8 +47,7 @@ def assign_shards(rows: DataFrame, group: str, size: str, n_shards: int,
     )
     dealt = keyed.join(work.write("placed", placed), "group")
     numbered = shuffled_ordinals(dealt, ["shard"], "hash")
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("ordinal"))
-    return numbered.select(row.alias("row")).select("row.*")
+    return unwrapped(numbered, shard=F.col("shard"), slot=F.col("ordinal"))
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
