@@ -28,6 +28,12 @@ class SparseRows:
     values: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def stack(cls, parts: list["SparseRows"]) -> "SparseRows":
+        """The rows of all parts."""
+        nothing = cls(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, np.int64))
+        return cls(*map(np.concatenate, zip(*[vars(part).values() for part in (nothing, *parts)])))
+
     def take(self, rows: np.ndarray) -> "SparseRows":
         """These rows, in this order."""
         cells = ranges(offsets_of(self.lengths)[rows], self.lengths[rows])

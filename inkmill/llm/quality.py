@@ -41,6 +41,9 @@ DENSE_SCALE = 8.0
 # A feature that fewer documents of the sample have gets no weight.
 MIN_DOCUMENTS = 3
 
+# Rows of the sample that are counted and rescaled at once.
+ROWS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -81,12 +84,16 @@ class QualityModel:
             })
 
         table = map_texts(sample, describe, layout).toArrow().sort_by("doc_id")
-        rows = SparseRows(from_lists(table["columns"])[0], *from_lists(table["values"]))
-        grades = table["grade"].to_numpy()
-        scales = _column_scales(rows, grades, n_grades)
+        parts = [
+            (SparseRows(from_lists(batch["columns"])[0], *from_lists(batch["values"])),
+             batch["grade"].to_numpy())
+            for batch in table.to_batches(ROWS_AT_ONCE)
+        ]
+        scales = _column_scales(parts, n_grades)
+        rows = SparseRows.stack([part.rescaled(scales) for part, _ in parts])
         used, weights = np.flatnonzero(scales), np.zeros(N_COLUMNS, np.float32)
         weights[used], thresholds = fit_ordinal(
-            rows.rescaled(scales), grades, len(used), n_grades, sparsity, n_steps, seed
+            rows, table["grade"].to_numpy(), len(used), n_grades, sparsity, n_steps, seed
         )
         return cls(weights * scales, thresholds)
 
@@ -166,15 +173,16 @@ def text_features(texts: ArrowColumn) -> SparseRows:
     return SparseRows(columns[order], values[order], np.bincount(rows, minlength=len(texts)))
 
 
-def _column_scales(rows: SparseRows, grades: np.ndarray, n_grades: int) -> np.ndarray:
+def _column_scales(parts: list[tuple[SparseRows, np.ndarray]], n_grades: int) -> np.ndarray:
     """How readily each column gets a weight: a word, by how unevenly the grades use it.
 
     Without this, the few words that tell the grades apart drown in a long text's other words.
     """
-    grade_of_cell = grades.repeat(rows.lengths)
-    counts = np.stack([np.bincount(rows.columns[grade_of_cell == grade], minlength=N_COLUMNS)
-                       for grade in range(n_grades)], dtype=np.float32)
-    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(len(rows.columns), 1)
+    counts = np.zeros((n_grades, N_COLUMNS), np.float32)
+    for rows, grades in parts:
+        cells = grades.repeat(rows.lengths) * N_COLUMNS + rows.columns
+        np.add.at(counts.reshape(-1), cells, np.float32(1))
+    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
     scales = np.ptp(np.log((counts + 1) / (expected + 1)), axis=0)
     scales[WORD_COLUMNS:] = DENSE_SCALE
     return scales * (counts.sum(axis=0) >= MIN_DOCUMENTS)
