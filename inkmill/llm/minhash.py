@@ -6,6 +6,7 @@ depends only on its own number, and copies the first one that is filled: the opt
 of Shrivastava (2017). Two sets then agree in any bin with their Jaccard similarity as probability.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -17,6 +18,8 @@ from inkmill.functions.arrow import ArrowColumn
 from inkmill.functions.arrays import GOLDEN_RATIO, mix, offsets_of, opens_run, owners_of, ranges
 from inkmill.llm.text import Words, hash_strings
 
+SHINGLES_PER_PRODUCT = 2048
+
 
 def shingle_set(text: bytes, n_words: int) -> set[tuple[bytes, ...]]:
     """The runs of ``n_words`` words, with A to Z in lower case. Fewer words are one shingle."""
@@ -56,6 +59,14 @@ class HashedSets:
         bounds = pairwise(offsets_of(self.sizes).tolist())
         return [xxhash.xxh3_128_digest(self.hashes[start:end].tobytes()) for start, end in bounds]
 
+    def intersections(self, others: "HashedSets") -> np.ndarray:
+        """The size of each set's intersection with each of ``others``."""
+        shared = np.intersect1d(self.hashes, others.hashes)
+        sizes = np.zeros((len(self.sizes), len(others.sizes)), np.int64)
+        for ours, theirs in zip(self._incidences(shared), others._incidences(shared)):
+            sizes += (ours @ theirs.T).astype(np.int64)
+        return sizes
+
     def signatures(self, n_bins: int) -> np.ndarray:
         """One densified row of ``n_bins`` hashes per set; all zeros for an empty set."""
         owners = owners_of(self.sizes)
@@ -82,3 +93,15 @@ class HashedSets:
         for place in range(band_bins):
             keys = mix(keys + bands[:, place])
         return keys.view(np.int64)
+
+    def _incidences(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Which set has which of the ascending ``shingles``, a bounded number of them at a time."""
+        cells = np.flatnonzero(np.isin(self.hashes, shingles))
+        cells = cells[np.argsort(self.hashes[cells])]
+        rows, columns = owners_of(self.sizes)[cells], shingles.searchsorted(self.hashes[cells])
+        for first in range(0, len(shingles), SHINGLES_PER_PRODUCT):
+            width = min(SHINGLES_PER_PRODUCT, len(shingles) - first)
+            part = slice(*columns.searchsorted([first, first + width]))
+            matrix = np.zeros((len(self.sizes), width), np.float32)
+            matrix[rows[part], columns[part] - first] = 1
+            yield matrix

@@ -2,18 +2,26 @@
 
 Documents with equal shingle sets are one node. Nodes that agree in a band of their signatures share
 a bucket, and each is compared only with the bucket's center, so a bucket of n nodes costs n - 1
-comparisons. Every link is confirmed on the full sets of the texts themselves.
+comparisons. Every link is confirmed on the full sets of shingles.
 
-Two members of a bucket can resemble each other but not its center. Buckets that still hold several
-components therefore get further stars, until no such pair is left. An exact bound first retires the
-members that have too many shingles of their own to link with anything, such as the many documents
-that share only a template. The components are thus those of comparing all pairs in every bucket.
+Two members of a bucket can resemble each other but not its center. So the buckets that still hold
+several components go through three more steps, each of which leaves few for the next:
+
+1. An exact bound retires the members that have too many shingles of their own to link with
+   anything, such as the many documents that share only a template.
+2. The bucket's most typical members become the centers of further stars.
+3. The strays that are left meet the rest of their bucket in blocks of a bounded size. Only here does
+   the work grow with strays times members, and a block reports a spanning forest, not its pairs.
+
+The components are thus those of comparing all pairs in every bucket.
+
+Totals by bucket or shingle are stored before they are joined back. Spark splits a crowded key in a
+join of two tables, but not in a join that directly follows an aggregation.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +30,20 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables
 from inkmill.functions.arrays import to_lists
-from inkmill.llm.components import connected_components
+from inkmill.llm.components import connected_components, smallest_reachable
 from inkmill.llm.minhash import HashedSets, shingle_set
 from inkmill.llm.rows import one_per_key
 from inkmill.llm.text import map_texts, whole_text
 from inkmill.sources.workspace import Workspace
 
-# Each further round gives a bucket this many times the centers of the last, up to a number that
-# Spark still picks in every task before the shuffle.
-CENTER_GROWTH = 8
-MAX_CENTERS_PER_ROUND = 512
+Numbers = Column | np.ndarray | int
+
+# The further stars of a bucket that its first one has not settled.
+TYPICAL_CENTERS = 4
+
+# A block has about this many shingles, where every member counts for some more than its own.
+BLOCK_SHINGLES = 500_000
+MEMBER_SHINGLES = 500
 
 
 @dataclass(frozen=True)
@@ -98,30 +110,30 @@ class NearDuplicates:
         """``(node, root)`` for the nodes that reach a smaller one."""
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
         shared = entries.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("n"))
-        members = work.write("members", entries.join(shared.where("n > 1"), "bucket"))
+        shared = work.write("buckets", shared.where("n > 1"))
+        members = work.write("members", entries.join(shared, "bucket"))
         texts = work.write("texts", texts.join(members.select("node").distinct(), "node", "left_semi"))
         pairs = members.where("node != center")
-        waiting = pairs.where("n > 2").select("bucket", "node")
-        roots = members.selectExpr("node", "center AS root").limit(0)
-
-        for round_no in count(1):
-            step = work.child(f"stars-{round_no}")
-            roots = connected_components(roots.union(self._confirm(pairs, texts)), step)
-            waiting = step.write("unsettled", _unsettled(_with_components(waiting, roots)))
-            if not waiting.isEmpty():
-                waiting = step.write("hopeful", _unsettled(self._hopeful(waiting, texts, step)))
-            if waiting.isEmpty():
-                return roots
-            n_centers = min(CENTER_GROWTH ** round_no, MAX_CENTERS_PER_ROUND)
-            centers = step.write("centers", _next_centers(waiting, n_centers))
-            pairs = waiting.join(centers, "bucket").where(
-                (F.col("component") != F.col("center_component"))
-                & self._suffices(F.least("n_shared", "center_shared"), F.expr("size + center_size"))
-            )
-            served = centers.selectExpr("bucket", "center AS node")
-            waiting = waiting.join(served, ["bucket", "node"], "left_anti").select("bucket", "node")
-
-    def _suffices(self, n_common: Column | int, both_sizes: Column | int) -> Column | bool:
+        roots = connected_components(self._confirm(pairs, texts), work.child("first-stars"))
+
+        waiting = _unsettled(_with_components(pairs.where("n > 2"), roots), work.child("unsettled"))
+        if waiting is not None:
+            waiting = _unsettled(self._hopeful(waiting, texts, work), work.child("hopeful"))
+        if waiting is None:
+            return roots
+        pairs = waiting.join(work.write("centers", _most_typical(waiting)), "bucket").where(
+            (F.col("component") != F.col("center_component"))
+            & self._suffices(F.least("n_shared", "center_shared"), F.expr("size + center_size"))
+        )
+        roots = connected_components(roots.union(self._confirm(pairs, texts)), work.child("more-stars"))
+
+        waiting = _unsettled(_with_components(waiting, roots, "size"), work.child("strays"))
+        if waiting is None:
+            return roots
+        forests = self._meet_in_blocks(waiting, texts, work)
+        return connected_components(roots.union(forests), work.child("all-links"))
+
+    def _suffices(self, n_common: Numbers, both_sizes: Numbers) -> Numbers:
         """Whether two sets with this intersection and this sum of sizes are similar enough."""
         return 100 * n_common >= self.min_percent * (both_sizes - n_common)
 
@@ -163,42 +175,78 @@ class NearDuplicates:
         crossing = shingles.groupBy("shingle").agg(
             (F.min("component") != F.max("component")).alias("crosses")
         )
-        counts = shingles.join(crossing.where("crosses"), "shingle").groupBy("node").agg(
+        crossing = work.write("crossing", crossing.where("crosses"))
+        counts = shingles.join(crossing, "shingle").groupBy("node").agg(
             F.min("size").alias("size"), F.count("*").alias("n_shared")
         )
         able = counts.where(self._suffices(F.col("n_shared"), F.expr("size + n_shared")))
         members = members.join(work.write("shared-counts", able), "node")
         smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
-        return members.join(smallest, "bucket").where(
+        return members.join(work.write("smallest", smallest), "bucket").where(
             self._suffices(F.col("n_shared"), F.expr("size + smallest"))
         ).drop("smallest")
 
+    def _meet_in_blocks(self, members: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+        """Stars of ``(node, root)`` that connect what the links of strays in their buckets connect.
+
+        A stray is a member outside its bucket's largest component.
+        """
+        weight = F.sum(F.col("size") + MEMBER_SHINGLES) / BLOCK_SHINGLES
+        weights = members.groupBy("bucket", "component").agg(weight.alias("weight"))
+        plans = work.write("blocks", weights.groupBy("bucket").agg(
+            F.expr("max(struct(weight, component)).component AS largest"),
+            F.expr("ceil(sum(weight) - max(weight)) AS n_stray_blocks"),
+            F.expr("ceil(sum(weight)) AS n_blocks"),
+        ))
+        planned = members.join(plans, "bucket")
+        strays = planned.where("component != largest").selectExpr(
+            "bucket", "node", "true AS is_stray", "pmod(xxhash64(node), n_stray_blocks) AS stray_block",
+            "explode(sequence(0, n_blocks - 1)) AS block",
+        )
+        others = planned.selectExpr(
+            "bucket", "node", "false AS is_stray", "explode(sequence(0, n_stray_blocks - 1)) AS stray_block",
+            "pmod(xxhash64(node), n_blocks) AS block",
+        )
+        layout = Layout(members, [], "node BIGINT, root BIGINT")
+
+        def meet(rows: pa.Table) -> pa.Table:
+            nodes, places = np.unique(rows["node"], return_inverse=True)
+            is_stray = rows["is_stray"].to_numpy()
+            one, other = (HashedSets.of(rows["text"].filter(side), self.shingle_words)
+                          for side in (is_stray, ~is_stray))
+            common = one.intersections(other)
+            left, right = np.nonzero((common > 0) & self._suffices(common, one.sizes[:, None] + other.sizes))
+            roots = nodes[smallest_reachable(len(nodes), places[is_stray][left], places[~is_stray][right])]
+            return layout.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+        meetings = strays.union(others).join(texts, "node").groupBy("bucket", "stray_block", "block")
+        return meetings.applyInArrow(meet, layout.schema)
+
 
 def _key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
-def _with_components(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_components(members: DataFrame, roots: DataFrame, *kept: str) -> DataFrame:
     return members.join(roots, "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("component")
+        "bucket", "node", *kept, F.coalesce("root", "node").alias("component")
     )
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
+def _unsettled(members: DataFrame, work: Workspace) -> DataFrame | None:
+    """The members of the buckets that hold more than one component, if there are any."""
     spread = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
-    return members.join(spread.where("mixed"), "bucket", "left_semi")
+    mixed = work.write("buckets", spread.where("mixed"))
+    if mixed.isEmpty():
+        return None
+    return work.write("members", members.join(mixed, "bucket", "left_semi"))
 
 
-def _next_centers(members: DataFrame, n_centers: int) -> DataFrame:
-    """Each bucket's smallest sets outside its largest component, whose members need no star."""
-    largest = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest")
-    )
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "node"))
+def _most_typical(members: DataFrame) -> DataFrame:
+    """Each bucket's members with the fewest shingles of their own, as centers."""
+    order = Window.partitionBy("bucket").orderBy(F.expr("size - n_shared"), "size", "node")
     return (
-        members.join(largest, "bucket").where("component != largest")
-        .withColumn("turn", turn).where(F.col("turn") <= n_centers)
+        members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= TYPICAL_CENTERS)
         .selectExpr("bucket", "node AS center", "component AS center_component",
                     "size AS center_size", "n_shared AS center_shared")
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from inkmill.llm import jobs
+from inkmill.llm import jobs, near_dedup
 from inkmill.llm.minhash import HashedSets
 from inkmill.llm.near_dedup import NearDuplicates
 from tests.llm.brute_force import smallest_reachable, words
@@ -58,7 +58,8 @@ def test_chains_crowds_and_templates(frame):
     assert Counter(map(tuple, found)) == expected_components(rows, 5)
 
 
-def test_no_link_within_a_bucket_is_lost_to_its_center(frame):
+def test_no_link_within_a_bucket_is_lost_to_its_center(frame, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 5000)
     rows = hard_documents()
     buckets = HashedSets.of(pa.array([row["text"] for row in rows]), 5).buckets(1, 1)[:, 0]
 
