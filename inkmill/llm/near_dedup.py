@@ -10,8 +10,8 @@ several components go through three more steps, each of which leaves few for the
 1. An exact bound retires the members that have too many shingles of their own to link with
    anything, such as the many documents that share only a template.
 2. The bucket's most typical members become the centers of further stars.
-3. The strays that are left meet the rest of their bucket in blocks of a bounded size. Only here does
-   the work grow with strays times members, and a block reports a spanning forest, not its pairs.
+3. The strays that are left meet the rest of their bucket in blocks of a bounded size. Only here
+   does the work grow with strays times members, and a block reports a spanning forest, not pairs.
 
 The components are thus those of comparing all pairs in every bucket.
 
@@ -32,7 +32,7 @@ from inkmill.functions.arrow import Layout, list_column, map_tables
 from inkmill.functions.arrays import to_lists
 from inkmill.llm.components import connected_components, smallest_reachable
 from inkmill.llm.minhash import HashedSets, shingle_set
-from inkmill.llm.rows import one_per_key
+from inkmill.llm.rows import one_per_key, unwrapped
 from inkmill.llm.text import map_texts, whole_text
 from inkmill.sources.workspace import Workspace
 
@@ -67,12 +67,13 @@ class NearDuplicates:
 
         A component is named after its smallest id, and only that document is kept.
         """
-        return self._label(docs, work_dir).select("key.doc_id", "n_shingles", "component_id", "kept")
+        labelled = self._label(docs, work_dir)
+        return labelled.select("key.doc_id", "n_shingles", "component_id", "kept")
 
     def drop(self, docs: DataFrame, work_dir: str | None = None) -> DataFrame:
         """The kept documents with all their columns; of rows with equal id and text only one."""
         kept = self._label(docs, work_dir).where("kept").select("key").distinct()
-        return one_per_key(docs, _key()).join(kept, "key", "left_semi").select("row.*")
+        return unwrapped(one_per_key(docs, _key()).join(kept, "key", "left_semi"))
 
     def _label(self, docs: DataFrame, work_dir: str | None) -> DataFrame:
         work = Workspace.for_job(docs.sparkSession, "near-duplicates", work_dir)
@@ -82,7 +83,7 @@ class NearDuplicates:
             sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
             .groupBy("digest", "n_shingles", "buckets").agg(F.min("key.doc_id").alias("node"))
         ))
-        texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
+        texts = rows.selectExpr("key.doc_id AS node", "text")
         roots = nodes.join(self._link(nodes, texts, work), "node", "left").select(
             "digest", F.coalesce("root", "node").alias("root")
         )
@@ -109,10 +110,13 @@ class NearDuplicates:
     def _link(self, nodes: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """``(node, root)`` for the nodes that reach a smaller one."""
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = entries.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("n"))
+        shared = entries.groupBy("bucket").agg(
+            F.min("node").alias("center"), F.count("*").alias("n")
+        )
         shared = work.write("buckets", shared.where("n > 1"))
         members = work.write("members", entries.join(shared, "bucket"))
-        texts = work.write("texts", texts.join(members.select("node").distinct(), "node", "left_semi"))
+        candidates = members.select("node").distinct()
+        texts = work.write("texts", texts.join(candidates, "node", "left_semi"))
         pairs = members.where("node != center")
         roots = connected_components(self._confirm(pairs, texts), work.child("first-stars"))
 
@@ -125,7 +129,8 @@ class NearDuplicates:
             (F.col("component") != F.col("center_component"))
             & self._suffices(F.least("n_shared", "center_shared"), F.expr("size + center_size"))
         )
-        roots = connected_components(roots.union(self._confirm(pairs, texts)), work.child("more-stars"))
+        links = roots.union(self._confirm(pairs, texts))
+        roots = connected_components(links, work.child("more-stars"))
 
         waiting = _unsettled(_with_components(waiting, roots, "size"), work.child("strays"))
         if waiting is None:
@@ -151,7 +156,8 @@ class NearDuplicates:
             similar = []
             for text, center_text in zip(batch["text"], batch["center_text"]):
                 one, other = shingles(text.as_py()), shingles(center_text.as_py())
-                similar.append(bool(one) and self._suffices(len(one & other), len(one) + len(other)))
+                n_common = len(one & other)
+                similar.append(n_common > 0 and self._suffices(n_common, len(one) + len(other)))
             yield layout.extend(batch, {"similar": similar})
 
         return map_tables(both, compare, layout).where("similar").drop("similar")
@@ -167,15 +173,14 @@ class NearDuplicates:
 
         def hash_shingles(batch: pa.Table) -> pa.Table:
             sets = HashedSets.of(batch["text"], self.shingle_words)
-            return layout.extend(batch, {"shingles": to_lists(sets.hashes.view(np.int64), sets.sizes)})
+            return layout.extend(
+                batch, {"shingles": to_lists(sets.hashes.view(np.int64), sets.sizes)}
+            )
 
         shingles = map_texts(rows, hash_shingles, layout).selectExpr(
             "node", "component", "bigint(size(shingles)) AS size", "shingles"
         ).select("node", "component", "size", F.explode("shingles").alias("shingle"))
-        crossing = shingles.groupBy("shingle").agg(
-            (F.min("component") != F.max("component")).alias("crosses")
-        )
-        crossing = work.write("crossing", crossing.where("crosses"))
+        crossing = work.write("crossing", _in_several_components(shingles, "shingle"))
         counts = shingles.join(crossing, "shingle").groupBy("node").agg(
             F.min("size").alias("size"), F.count("*").alias("n_shared")
         )
@@ -200,11 +205,13 @@ class NearDuplicates:
         ))
         planned = members.join(plans, "bucket")
         strays = planned.where("component != largest").selectExpr(
-            "bucket", "node", "true AS is_stray", "pmod(xxhash64(node), n_stray_blocks) AS stray_block",
+            "bucket", "node", "true AS is_stray",
+            "pmod(xxhash64(node), n_stray_blocks) AS stray_block",
             "explode(sequence(0, n_blocks - 1)) AS block",
         )
         others = planned.selectExpr(
-            "bucket", "node", "false AS is_stray", "explode(sequence(0, n_stray_blocks - 1)) AS stray_block",
+            "bucket", "node", "false AS is_stray",
+            "explode(sequence(0, n_stray_blocks - 1)) AS stray_block",
             "pmod(xxhash64(node), n_blocks) AS block",
         )
         layout = Layout(members, [], "node BIGINT, root BIGINT")
@@ -215,16 +222,20 @@ class NearDuplicates:
             one, other = (HashedSets.of(rows["text"].filter(side), self.shingle_words)
                           for side in (is_stray, ~is_stray))
             common = one.intersections(other)
-            left, right = np.nonzero((common > 0) & self._suffices(common, one.sizes[:, None] + other.sizes))
-            roots = nodes[smallest_reachable(len(nodes), places[is_stray][left], places[~is_stray][right])]
+            similar = (common > 0) & self._suffices(common, one.sizes[:, None] + other.sizes)
+            left, right = np.nonzero(similar)
+            ends = places[is_stray][left], places[~is_stray][right]
+            roots = nodes[smallest_reachable(len(nodes), *ends)]
             return layout.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-        meetings = strays.union(others).join(texts, "node").groupBy("bucket", "stray_block", "block")
-        return meetings.applyInArrow(meet, layout.schema)
+        meetings = strays.union(others).join(texts, "node")
+        return meetings.groupBy("bucket", "stray_block", "block").applyInArrow(meet, layout.schema)
 
 
 def _key() -> Column:
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    return F.struct(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash")
+    )
 
 
 def _with_components(members: DataFrame, roots: DataFrame, *kept: str) -> DataFrame:
@@ -233,10 +244,15 @@ def _with_components(members: DataFrame, roots: DataFrame, *kept: str) -> DataFr
     )
 
 
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows do not all have the same ``component``."""
+    spread = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("several"))
+    return spread.where("several").select(key)
+
+
 def _unsettled(members: DataFrame, work: Workspace) -> DataFrame | None:
     """The members of the buckets that hold more than one component, if there are any."""
-    spread = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
-    mixed = work.write("buckets", spread.where("mixed"))
+    mixed = work.write("buckets", _in_several_components(members, "bucket"))
     if mixed.isEmpty():
         return None
     return work.write("members", members.join(mixed, "bucket", "left_semi"))
@@ -246,7 +262,8 @@ def _most_typical(members: DataFrame) -> DataFrame:
     """Each bucket's members with the fewest shingles of their own, as centers."""
     order = Window.partitionBy("bucket").orderBy(F.expr("size - n_shared"), "size", "node")
     return (
-        members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= TYPICAL_CENTERS)
+        members.withColumn("turn", F.row_number().over(order))
+        .where(F.col("turn") <= TYPICAL_CENTERS)
         .selectExpr("bucket", "node AS center", "component AS center_component",
                     "size AS center_size", "n_shared AS center_shared")
     )

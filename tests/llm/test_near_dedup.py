@@ -19,7 +19,9 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def shingles(text, n_words):
     found = words((text or "").translate(LOWER))
-    return {tuple(found[at:at + n_words]) for at in range(max(len(found) - n_words + 1, bool(found)))}
+    return {
+        tuple(found[at:at + n_words]) for at in range(max(len(found) - n_words + 1, bool(found)))
+    }
 
 
 def expected_components(rows, n_words, may_meet=lambda one, other: True):

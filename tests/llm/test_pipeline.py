@@ -48,7 +48,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out):
     before, after = (sum(len(words(row.text)) for row in each) for each in (redacted, mixed))
     assert after == pytest.approx(before, abs=5)
     visits = Counter(row.doc_id for row in mixed)
-    assert visits[5000] > 1
+    assert max(visits.values()) > 1 and len(visits) < 0.9 * len(redacted)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == visits
 
 
