@@ -28,7 +28,8 @@ def expected_components(rows, n_words, may_meet=lambda one, other: True):
     sets = [(row["doc_id"], shingles(row["text"], n_words)) for row in rows]
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
     links = [(one, other) for (one, ours), (other, theirs) in itertools.combinations(named, 2)
-             if ours and 100 * len(ours & theirs) >= 80 * len(ours | theirs) and may_meet(one, other)]
+             if ours and 100 * len(ours & theirs) >= 80 * len(ours | theirs)
+             and may_meet(one, other)]
     roots = smallest_reachable(dict(named), links)
     return Counter((doc_id, len(own), roots.get(doc_id), roots.get(doc_id) == doc_id)
                    for doc_id, own in sets)
