@@ -31,7 +31,13 @@ class Workspace:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> "Workspace":
         """``output_dir`` if it is given, else a new folder under ``spark.checkpoint.dir``."""
-        return cls(spark, output_dir or f"{shared_dir(spark)}/inkmill/{job}-{uuid.uuid4().hex}")
+        return cls(spark, output_dir) if output_dir else cls.fresh(spark, job)
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, job: str, parent: str | None = None) -> "Workspace":
+        """A new folder under ``parent``, or else under ``spark.checkpoint.dir``."""
+        parent = parent or f"{shared_dir(spark)}/inkmill"
+        return cls(spark, f"{parent}/{job}-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
         """The full location of a table or file."""
