@@ -80,7 +80,7 @@ class EmbeddingDuplicates:
         their greatest usable vector. Rows without an id are left out, and other columns are
         ignored. An empty table gives an empty result. Raises if ``min_recall`` cannot be reached.
         """
-        work = Workspace.for_job(embeddings.sparkSession, "embedding-duplicates", work_dir)
+        work = Workspace.fresh(embeddings.sparkSession, "embedding-duplicates", work_dir)
         is_usable = is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
         vectors = work.write("vectors", vector_per_id(embeddings, is_usable))
         nodes = work.write("nodes", vectors.dropna().groupBy("vector").agg(

@@ -94,7 +94,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, with equal texts together."""
-    work = Workspace.for_job(spark, "balanced-shards")
+    work = Workspace.fresh(spark, "balanced-shards")
     texts = read_corpus(spark, data_dir).select("doc_id", whole_text().cast("binary").alias("text"))
     measured = work.write("measured", texts.selectExpr(
         "doc_id", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32",

@@ -62,7 +62,7 @@ class LanguageModel:
 
         Every language and order gets an equal share of ``max_entries``.
         """
-        work = Workspace.for_job(docs.sparkSession, "language-model", work_dir)
+        work = Workspace.fresh(docs.sparkSession, "language-model", work_dir)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         words = _count_words(labelled).groupBy("lang", "text").agg(F.sum("n").alias("n"))
         counts = work.write("counts", _count_features(words, max_order)

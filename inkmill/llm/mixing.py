@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: Weights, volume: float = 1.0, max_epoc
     carried along, and an empty table gives an empty mix.
     """
     spark = docs.sparkSession
-    work = Workspace.for_job(spark, "mixing", work_dir)
+    work = Workspace.fresh(spark, "mixing", work_dir)
     sized = work.write("sizes", docs.select(
         _key(docs).alias("key"),
         F.col("source").cast("string").alias("name"),

@@ -76,7 +76,7 @@ class NearDuplicates:
         return unwrapped(one_per_key(docs, _key()).join(kept, "key", "left_semi"))
 
     def _label(self, docs: DataFrame, work_dir: str | None) -> DataFrame:
-        work = Workspace.for_job(docs.sparkSession, "near-duplicates", work_dir)
+        work = Workspace.fresh(docs.sparkSession, "near-duplicates", work_dir)
         rows = docs.select(_key().alias("key"), whole_text().alias("text"))
         sketches = work.write("sketches", self._sketch(rows))
         nodes = work.write("nodes", (

@@ -28,7 +28,7 @@ def pack(pieces: DataFrame, capacity: int, work_dir: str | None = None) -> DataF
     """
     spark = pieces.sparkSession
     keyed = wrapped(pieces, F.col("length").cast("bigint"), row_hash(pieces).alias("hash"))
-    stored = Workspace.for_job(spark, "packing", work_dir).write("pieces", keyed)
+    stored = Workspace.fresh(spark, "packing", work_dir).write("pieces", keyed)
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = stored.groupBy(valid.alias("length")).count().toArrow()
     histogram = np.zeros(capacity + 1, np.int64)

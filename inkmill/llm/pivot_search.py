@@ -84,7 +84,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, n_pivots: int = 32,
     64-bit scores. Rows that share an id count once, with their greatest vector. A shorter vector is
     filled up with zeros. If either table is empty, so is the result.
     """
-    work = Workspace.for_job(candidates.sparkSession, "pivot-search", work_dir)
+    work = Workspace.fresh(candidates.sparkSession, "pivot-search", work_dir)
     candidates = _usable(candidates)
     sample = sample_rows(candidates, "id", PIVOT_SAMPLE_ROWS)
     pivots = choose_pivots(padded_matrix(sample["vector"]).astype(float), n_pivots)

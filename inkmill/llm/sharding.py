@@ -33,7 +33,7 @@ def assign_shards(rows: DataFrame, group: str, size: str, n_shards: int,
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    work = Workspace.for_job(rows.sparkSession, "sharding", work_dir)
+    work = Workspace.fresh(rows.sparkSession, "sharding", work_dir)
     keyed = wrapped(
         rows,
         F.struct(group).alias("group"),

@@ -56,12 +56,12 @@ def test_nearly_all_links_are_found_and_no_false_one(frame):
     assert (kept == (components == ids)).all()
 
 
-def test_a_poor_recall_widens_the_search(frame, out):
+def test_a_poor_recall_widens_the_search(frame, tmp_path):
     narrow = EmbeddingDuplicates(overlap=1, shard_rows=400)
 
-    found = narrow.find(frame(as_rows(planted_vectors()[:1800]), "embeddings"), out.root)
+    found = narrow.find(frame(as_rows(planted_vectors()[:1800]), "embeddings"), str(tmp_path))
 
-    assert out.exists("attempt-1") and found.recall >= 0.95
+    assert any(tmp_path.glob("*/attempt-1")) and found.recall >= 0.95
 
 
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
