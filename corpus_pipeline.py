@@ -50,11 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result under its name."""
+    """Apply all stages to ``documents``, storing each result in a new folder of its name."""
     out = Workspace.for_job(spark, "corpus-pipeline", output_dir)
     docs = recipe.read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = out.write(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(out.path(name))
+        docs = out.read(name)
     return docs
 
 
