@@ -11,8 +11,8 @@
 5. A sample of nodes is compared with all nodes. If too few of its links were found, the job is done
    again with more overlap and wider beams.
 
-Exact link counts take comparisons in proportion to the links. A crowd of nearly, but not exactly,
-equal vectors is therefore spread over one task per pair of its shards.
+A split cell takes one task per pair of its shards. A tight group that outgrows a shard would make
+those pairs many, so it gets shards of its own, which never meet each other (see ``crowds``).
 """
 
 import math
@@ -21,13 +21,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
 from inkmill.functions.arrays import from_lists, mix, owners_of, to_lists
 from inkmill.llm.cells import ROWS_AT_ONCE, Cells
 from inkmill.llm.components import connected_components, smallest_reachable
+from inkmill.llm.crowds import NO_CROWD, crowd_of, find_crowds
 from inkmill.llm.proximity_graph import Graph, build_graph, entry_points
 from inkmill.llm.rows import sample_rows
 from inkmill.llm.vectors import is_finite, padded_matrix, pair_products, unit_rows, vector_per_id
@@ -89,9 +90,11 @@ class EmbeddingDuplicates:
         settings = self
         for attempt in range(MAX_ATTEMPTS):
             step = work.child(f"attempt-{attempt}")
-            members = settings._place(nodes, step)
+            placed = step.write("placed", settings._place(nodes))
+            members = settings._shard(placed, step)
             graph = step.write("graph", settings._build(members))
-            found = step.write("found", settings._search(members.join(graph, "node")))
+            searched = settings._search(members.join(graph, "node"))
+            found = step.write("found", searched.union(_links_within_crowds(placed)))
             counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
             counted = nodes.join(counts, "node", "left").fillna(0, ["n_links"])
             if (recall := self._audit(counted)) >= self.min_recall:
@@ -100,28 +103,48 @@ class EmbeddingDuplicates:
             settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
         raise RuntimeError(f"the recall stays at {recall:.3f}; raise overlap, beam or shard_rows")
 
-    def _place(self, nodes: DataFrame, work: Workspace) -> DataFrame:
-        """One row per node and ``cell``, with its ``part`` of the cell's ``n_parts``."""
+    def _place(self, nodes: DataFrame) -> DataFrame:
+        """Add each node's ``cells`` and its ``crowd``."""
         sample = sample_rows(nodes, "node", self.sample_rows)["vector"]
         width = int(np.median(from_lists(sample)[1])) if len(sample) else 0
+        sample = unit_rows(padded_matrix(sample, width))
+        shard_share = self.shard_rows / max(nodes.count(), 1)
         # Cells are aimed at half a shard, so that few of them have to be split.
-        n_cells = math.ceil(2 * self.overlap * nodes.count() / self.shard_rows)
-        units = unit_rows(padded_matrix(sample, width))
-        fitted = Cells.fit(units, n_cells).codebooks if width else ()
-        codebooks = nodes.sparkSession.sparkContext.broadcast(fitted)
-        layout = Layout(nodes, nodes.columns, "cells ARRAY<BIGINT>")
+        n_cells = math.ceil(2 * self.overlap / shard_share)
+        context = nodes.sparkSession.sparkContext
+        codebooks = context.broadcast(Cells.fit(sample, n_cells).codebooks if width else ())
+        centers = context.broadcast(find_crowds(sample, self.min_cosine, shard_share))
+        layout = Layout(nodes, nodes.columns, "cells ARRAY<BIGINT>, crowd INT")
 
         def assign(batch: pa.Table) -> Iterator[pa.Table]:
             units = unit_rows(padded_matrix(batch["vector"], width))
             nearest = Cells(codebooks.value).nearest(units, self.overlap)
+            crowds = crowd_of(units, centers.value, self.min_cosine)
             lengths = from_lists(batch["vector"])[1]
-            yield layout.extend(batch, {"cells": list_column(lengths[:, None] << 32 | nearest)})
+            yield layout.extend(batch, {
+                "cells": list_column(lengths[:, None] << 32 | nearest),
+                "crowd": np.where(lengths == width, crowds, NO_CROWD),
+            })
 
-        placed = work.write("placed", map_tables(nodes, assign, layout))
-        members = placed.withColumn("cell", F.explode("cells"))
-        sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / self.shard_rows).alias("n_parts"))
-        part = F.pmod(F.xxhash64("node", "cell"), F.col("n_parts"))
-        return members.join(work.write("cells", sizes), "cell").withColumn("part", part)
+        return map_tables(nodes, assign, layout)
+
+    def _shard(self, placed: DataFrame, work: Workspace) -> DataFrame:
+        """One row per node and ``cell``, with its ``part`` of the cell's ``n_parts``.
+
+        A node meets ``n_met`` parts, counted round from ``next_part``, the first after its crowd's.
+        """
+        members, cell = placed.withColumn("cell", F.explode("cells")), Window.partitionBy("cell")
+        own_parts = F.col("own_parts")
+        skipped = F.when(F.col("crowd") != NO_CROWD, own_parts).otherwise(0)
+        plans = (
+            members.groupBy("cell", "crowd")
+            .agg(F.ceil(F.count("*") / self.shard_rows).alias("own_parts"))
+            .withColumn("next_part", F.sum(own_parts).over(cell.orderBy("crowd")))
+            .withColumn("n_parts", F.sum(own_parts).over(cell))
+            .withColumn("n_met", F.col("n_parts") - skipped)
+        )
+        part = F.col("next_part") - 1 - F.pmod(F.xxhash64("node", "cell"), own_parts)
+        return members.join(work.write("cells", plans), ["cell", "crowd"]).withColumn("part", part)
 
     def _build(self, members: DataFrame) -> DataFrame:
         """Each node's ``neighbors``: the union of its adjacency lists in all of its shards."""
@@ -153,7 +176,8 @@ class EmbeddingDuplicates:
             roots = nodes[smallest_reachable(len(nodes), left, right)]
             return layout.extend(rows, {"n_links": n_links, "root": roots}).filter(n_links > 0)
 
-        meetings = members.withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
+        others = F.expr("transform(sequence(0, n_met - 1), step -> (next_part + step) % n_parts)")
+        meetings = members.where("n_met > 0").withColumn("other", F.explode(others))
         meetings = meetings.withColumns(
             {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
         )
@@ -205,6 +229,16 @@ class EmbeddingDuplicates:
         return float(min(found.sum() / exact.sum(), np.mean(found / exact))) if len(exact) else 1.0
 
 
+def _links_within_crowds(placed: DataFrame) -> DataFrame:
+    """For each member of a crowd, ``n_links`` to the others, and the smallest as ``root``."""
+    members = placed.where(F.col("crowd") != NO_CROWD)
+    # There are fewer crowds than sampled vectors.
+    crowds = members.groupBy("crowd").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("root")
+    )
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "size - copies", "root")
+
+
 def _count_close(probes: pa.Table, nodes: pa.Table, min_cosine: float) -> np.ndarray:
     """For each probe, the ``copies`` of all nodes that have at least ``min_cosine`` with it."""
     totals, copies = np.zeros(probes.num_rows, np.int64), nodes["copies"].to_numpy()

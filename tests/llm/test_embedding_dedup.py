@@ -20,12 +20,12 @@ def turned(vectors, cosines, rng):
     return cosines * vectors + np.sqrt(1 - cosines ** 2) * across
 
 
-def planted_vectors():
+def planted_vectors(tightness=0.995):
     """Pairs on both sides of the threshold, a crowd of near copies, and exact copies."""
     rng = np.random.default_rng(0)
     base = unit_rows(rng.normal(size=(1500, 48)))
     pairs = turned(base[:600], rng.uniform(0.94, 0.97, (600, 1)), rng)
-    crowd = turned(base[[700] * 500], 0.995, rng)
+    crowd = turned(base[[700] * 600], rng.uniform(tightness, tightness + 0.004, (600, 1)), rng)
     vectors = np.vstack([base, 3 * pairs, crowd, base[[5] * 40]]).astype(np.float32)
     return rng.permutation(vectors)
 
@@ -34,8 +34,9 @@ def as_rows(vectors):
     return [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in enumerate(vectors)]
 
 
-def test_nearly_all_links_are_found_and_no_false_one(frame):
-    vectors = planted_vectors()
+@pytest.mark.parametrize("tightness", [0.975, 0.986], ids=["loose group", "crowd with a fringe"])
+def test_nearly_all_links_are_found_and_no_false_one(frame, tightness):
+    vectors = planted_vectors(tightness)
     linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     roots = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
 
@@ -56,6 +57,18 @@ def test_nearly_all_links_are_found_and_no_false_one(frame):
     assert (kept == (components == ids)).all()
 
 
+def test_a_crowd_is_counted_without_a_search(spark, frame, tmp_path):
+    rng = np.random.default_rng(3)
+    crowd = turned(unit_rows(np.ones((900, 16))), 0.995, rng)
+    table = frame(as_rows(crowd.tolist()), "embeddings")
+
+    found = EmbeddingDuplicates(shard_rows=100).find(table, str(tmp_path))
+
+    assert sorted(found.vectors.collect()) == [(n, 899, 0, n == 0) for n in range(900)]
+    # A search would have reported each node once for every cell and shard that it met.
+    assert spark.read.parquet(f"{tmp_path}/*/attempt-0/found").count() == 900
+
+
 def test_a_poor_recall_widens_the_search(frame, tmp_path):
     narrow = EmbeddingDuplicates(overlap=1, shard_rows=400)
 

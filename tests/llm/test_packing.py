@@ -26,7 +26,7 @@ def sequence_lengths(placed):
     return list(lengths.values())
 
 
-@settings(deadline=None)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10 ** 9]), min_size=1, max_size=40))
 def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
     plan, used = patterns.plan_packing(np.array([0, *counts])), Counter()

@@ -4,7 +4,7 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from inkmill.llm import jobs
@@ -19,6 +19,7 @@ def largest_first_loads(sizes, n_shards):
     return loads
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.integers(0, 300), min_size=1, max_size=8), st.integers(0, 40), st.integers(1, 200)
 )

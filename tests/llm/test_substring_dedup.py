@@ -44,7 +44,7 @@ def removals(docs, window, shard_bytes):
     )
 
 
-@settings(deadline=None)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text("ab", min_size=1, max_size=24), min_size=1, max_size=3),
                 min_size=1, max_size=4), st.integers(1, 12), st.integers(1, 5))
 def test_the_merge_orders_all_suffixes_and_finds_their_common_prefixes(shards, depth, stride):
