@@ -12,8 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkmill.llm import jobs
 from inkmill.functions.arrays import offsets_of
+from inkmill.llm import jobs
 from inkmill.llm.bwt import Transforms
 from inkmill.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, edited, prose, read_rows
@@ -103,6 +103,14 @@ def test_a_row_that_is_repeated_beyond_a_shard_comes_back_as_often(frame):
     assert removals(frame(rows), 50, 4000) == Counter(expected_removals(rows, 50))
 
 
+def test_the_three_passes_share_one_shuffle_of_the_corpus(frame):
+    result = remove_repeats(frame(documents([prose(1, 50)] * 2)))
+
+    result.collect()
+
+    assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
 def test_a_repeat_needs_the_full_window_in_an_earlier_document(frame):
     text = "".join(random.Random(0).choices("abcdefgh", k=100))
     rows = documents([text + text, f"<{text[:49]}>", f"<{text[50:]}>"])
