@@ -185,7 +185,7 @@ class NearDuplicates:
             F.min("size").alias("size"), F.count("*").alias("n_shared")
         )
         able = counts.where(self._suffices(F.col("n_shared"), F.expr("size + n_shared")))
-        members = members.join(work.write("shared-counts", able), "node")
+        members = work.write("able", members.join(able, "node"))
         smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
         return members.join(work.write("smallest", smallest), "bucket").where(
             self._suffices(F.col("n_shared"), F.expr("size + smallest"))
