@@ -18,8 +18,8 @@ from inkmill.llm.vocabulary import read_vocabulary
 # Ids are stored as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# What a worker remembers of the words that it has tokenized: about 150 MB.
-CACHED_WORDS = 1_200_000
+# What a worker remembers of the words that it has tokenized: about 100 MB.
+CACHED_WORDS = 680_000
 CACHED_WORD_LENGTH = 32
 
 WORDS_PER_CALL = 512
