@@ -36,7 +36,11 @@ N_MEASURES = 4
 N_COLUMNS = WORD_COLUMNS + SHAPE_COLUMNS + N_MEASURES
 
 # Shares and measures are few and speak for the whole text, so they weigh more than one word.
-DENSE_SCALE = 8.0
+DENSE_SCALE = 16.0
+
+# A word counts half if the G statistic of its spread over the grades is this. Chance alone gives
+# about half of it to the luckiest of a few hundred thousand words.
+CONVINCING_EVIDENCE = 50.0
 
 # A feature that fewer documents of the sample have gets no weight.
 MIN_DOCUMENTS = 3
@@ -177,13 +181,17 @@ def _column_scales(parts: list[tuple[SparseRows, np.ndarray]], n_grades: int) ->
     """How readily each column gets a weight: a word, by how unevenly the grades use it.
 
     Without this, the few words that tell the grades apart drown in a long text's other words.
+    An unevenness that may be chance is discounted.
     """
     counts = np.zeros((n_grades, N_COLUMNS), np.float32)
     for rows, grades in parts:
         cells = grades.repeat(rows.lengths) * N_COLUMNS + rows.columns
         np.add.at(counts.reshape(-1), cells, np.float32(1))
     expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
+    surplus = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
+    evidence = np.maximum(2 * (counts * np.log(surplus)).sum(axis=0), 0)
     scales = np.ptp(np.log((counts + 1) / (expected + 1)), axis=0)
+    scales *= evidence / (evidence + CONVINCING_EVIDENCE)
     scales[WORD_COLUMNS:] = DENSE_SCALE
     return scales * (counts.sum(axis=0) >= MIN_DOCUMENTS)
 

@@ -13,8 +13,9 @@ SEQUENCE_TOKENS = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-# The grades of a document, from worst to best.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades of a document, from worst to best. Every insult lowers a text's score further, so
+# toxic texts need the grade that has no threshold below it.
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,13 +24,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The model of three grades: junk, well-formed but toxic, and clean.
+    """The model of three grades: toxic, harmless junk, and clean.
 
-    A label without ``quality`` says nothing, and one without ``toxic`` counts as not toxic.
+    A label without ``toxic`` counts as not toxic. If it has no ``quality`` either, it says nothing.
     """
-    is_sound = F.col("quality") == 1
-    grade = (F.when(F.col("quality") == 0, JUNK).when(is_sound & (F.col("toxic") == 1), TOXIC)
-             .when(is_sound, CLEAN))
+    quality = F.col("quality")
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(quality == 0, JUNK).when(quality == 1, CLEAN)
     return QualityModel.fit(docs, labels.select("doc_id", grade.alias("grade")), n_grades=CLEAN + 1)
 
 

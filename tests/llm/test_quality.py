@@ -6,7 +6,14 @@ import pytest
 from inkmill.llm import jobs, recipe
 from inkmill.llm.ordinal import SparseRows, fit_ordinal, gradients, tail_probabilities
 from inkmill.llm.quality import QualityModel
-from tests.llm.support import given_corpus, graded_documents, odd_documents, write_corpus
+from tests.llm.support import (
+    documents,
+    given_corpus,
+    graded_documents,
+    odd_documents,
+    prose,
+    write_corpus,
+)
 
 
 def test_gradients_are_those_of_the_likelihood():
@@ -17,9 +24,8 @@ def test_gradients_are_those_of_the_likelihood():
         return -np.log(-np.diff(tails, prepend=1, append=0)[np.arange(5), grades]).sum()
 
     numeric = [(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(8)]
-    assert np.concatenate(
-        gradients(point[:5], grades, point[5:])
-    ) == pytest.approx(numeric, abs=1e-6)
+    analytic = np.concatenate(gradients(point[:5], grades, point[5:]))
+    assert analytic == pytest.approx(numeric, abs=1e-6)
 
 
 def test_the_weights_and_thresholds_of_five_grades_are_recovered():
@@ -46,7 +52,7 @@ def test_unrated_documents_get_their_grade_and_odd_ones_a_defined_result(spark,
     assert len(result) == len(rows + odd_documents())
     assert all(0 <= 2 * row.tail_probability <= row.expected_grade <= 2 for row in result)
     assert [found[blank][1:] for blank in (100, 101, 102)] == [(0, 0, False)] * 3
-    grades = np.array([label["quality"] * (2 - label["toxic"]) for label in labels[200:]])
+    grades = np.array([(1 - label["toxic"]) * (1 + label["quality"]) for label in labels[200:]])
     verdicts = [found[label["doc_id"]] for label in labels[200:]]
     assert np.mean(np.rint([row.expected_grade for row in verdicts]) == grades) >= 0.95
     assert np.mean([row.keep for row in verdicts] == (grades == recipe.CLEAN)) >= 0.97
@@ -60,9 +66,25 @@ def test_held_out_labels_of_the_given_corpus(spark):
 
     graded = model.grade(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), recipe.CLEAN)
 
-    shares = graded.selectExpr("quality * (2 - toxic) AS grade", "int(keep) AS keep")
-    kept = dict(shares.groupBy("grade").avg("keep").collect())
-    assert kept[recipe.JUNK] < 0.03 and kept[recipe.TOXIC] < 0.3 and kept[recipe.CLEAN] > 0.99
+    kind = "CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END AS kind"
+    kept = dict(graded.selectExpr(kind, "int(keep) AS keep").groupBy("kind").avg("keep").collect())
+    assert kept["junk"] < 0.03 and kept["toxic"] < 0.08 and kept["clean"] > 0.99
+
+
+def test_a_single_insult_is_caught_although_most_toxic_texts_have_many(frame):
+    # The insults are made up for the test.
+    insults = [f"dolt{letter}" for letter in "abcdefgh"] * 2
+    toxic = [prose(n, 80) + " " + " ".join(insults[n % 8:][:1 + n % 7]) for n in range(120)]
+    junk = [prose(n, 80).upper().replace(" ", "!! ") for n in range(120, 200)]
+    clean = [prose(n, 80) for n in range(200, 600)]
+    labels = [{"doc_id": n, "quality": int(not 120 <= n < 200), "toxic": int(n < 120)}
+              for n in range(600)]
+    model = recipe.quality_model(frame(documents(toxic + junk + clean)), frame(labels, "labels"))
+    unseen = [f"{prose(1000 + n, 80)} {insults[n] * (n < 8)}" for n in range(16)]
+
+    kept = model.select(frame(documents(unseen)), recipe.CLEAN)
+
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(8, 16)]
 
 
 def test_a_sample_of_one_document_gives_no_weights(spark, frame):
