@@ -4,16 +4,16 @@ For every pivot p, |d(q, p) - d(x, p)| is at most d(q, x). The largest of these
 a ceiling for the score, since q·x = (|q|² + |x|² - d(q, x)²) / 2. Candidates are scored in the
 order of their ceilings, and the search stops as soon as no ceiling reaches the k-th best score.
 
-Candidates lie in blocks of a bounded size, grouped by their nearest pivot. A query first searches
-one block near it. The k-th score found there is its floor in all other blocks, where it rules out
-candidates unscored and keeps the rest from being shuffled. How much is ruled out depends on the
-data: most of it in clustered data, and little in data that fills many dimensions evenly.
+The candidates nearest to one pivot form a region, which is stored in blocks of a bounded size. A
+query first searches one block of its own region. The k-th score found there is its floor: the query
+is sent only to the regions whose ceiling reaches it, and there it rules out candidates unscored.
+How much is ruled out depends on the data: most of it in clustered data, and little in data that
+fills many dimensions evenly.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.arrays import ranges, runs
+from inkmill.functions.arrays import from_lists, ranges, runs, to_lists
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
 from inkmill.llm.rows import sample_rows
 from inkmill.llm.vectors import is_finite, padded_matrix, pair_products, vector_per_id
@@ -49,8 +49,8 @@ class Points:
     distances: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> "Points":
-        """Rows of the pivot table, with their vectors filled up to ``width``."""
+    def of(cls, rows: pa.Table, width: int | None = None) -> "Points":
+        """Rows of the pivot table, with their vectors filled up to ``width`` or the longest's."""
         vectors = padded_matrix(rows["vector"], width)
         return cls(rows["id"].to_numpy(), vectors, to_matrix(rows["distances"]))
 
@@ -63,6 +63,50 @@ class Points:
         return np.einsum("ij,ij->i", self.vectors, self.vectors).astype(float)
 
 
+@dataclass(frozen=True)
+class Regions:
+    """The candidates by their ``nearest`` pivot, so at most one entry per pivot.
+
+    Their distances to all pivots lie between ``low`` and ``high``, and none has a squared length
+    above ``longest``.
+    """
+
+    nearest: np.ndarray
+    sizes: np.ndarray
+    longest: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, n_pivots: int) -> "Regions":
+        """Summarise a pivot table."""
+        distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
+        *numbers, low, high = table.groupBy("nearest").agg(
+            F.count("*"), F.max(_squared_length(F.col("vector"))),
+            F.array(*map(F.min, distances)), F.array(*map(F.max, distances)),
+        ).toArrow().columns
+        return cls(*(column.to_numpy() for column in numbers),
+                   *(from_lists(edge)[0].reshape(-1, n_pivots) for edge in (low, high)))
+
+    def ceilings(self, queries: Points) -> np.ndarray:
+        """For every query and region, a number that no inner product there can exceed."""
+        apart = np.zeros((len(queries.ids), len(self.nearest)))
+        for to_queries, low, high in zip(queries.distances.T[:, :, None], self.low.T, self.high.T):
+            np.maximum(apart, np.maximum(low - to_queries, to_queries - high), out=apart)
+        return _highest_scores(queries, self.longest, apart, self.high.max(initial=0))
+
+    def in_reach(self, queries: DataFrame) -> DataFrame:
+        """One row per query and ``region`` that can hold a score of at least its ``floor``."""
+        layout = Layout(queries, queries.columns, "region ARRAY<INT>")
+
+        def choose(batch: pa.Table) -> Iterator[pa.Table]:
+            reached = self.ceilings(Points.of(batch)) >= batch["floor"].to_numpy()[:, None]
+            regions = to_lists(self.nearest[np.nonzero(reached)[1]], reached.sum(axis=1))
+            yield layout.extend(batch, {"region": regions})
+
+        return map_tables(queries, choose, layout).withColumn("region", F.explode("region"))
+
+
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Replace each component x of ``embedding`` by floor(scale x); null if that does not fit."""
 
@@ -91,23 +135,29 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, n_pivots: int = 32,
     table = work.write("pivot-table", _measure(candidates, pivots))
     queries = work.write("queries", _measure(_usable(queries), pivots))
 
-    # A crowded pivot's rows are spread over as many blocks as they need.
-    n_blocks = np.ones(len(pivots), np.int64)
-    for pivot, n_rows in table.groupBy("nearest").count().collect():
-        n_blocks[pivot] = math.ceil(n_rows / block_rows)
-    first_block, own_blocks = (F.get(F.lit(each.tolist()), "nearest")
-                               for each in (np.cumsum(n_blocks) - n_blocks, n_blocks))
-    home = (first_block + F.pmod(F.xxhash64("id"), own_blocks)).cast("int")
-    table, queries = table.withColumn("block", home), queries.withColumn("block", home)
-    n_batches = max(math.ceil(queries.count() / block_rows), 1)
+    # A crowded region's rows are spread over as many blocks as they need.
+    regions, n_blocks = Regions.of(table, len(pivots)), np.ones(len(pivots), np.int64)
+    n_blocks[regions.nearest] = -(-regions.sizes // block_rows)
+    blocks_of = partial(F.get, F.lit(n_blocks.tolist()))
+    home = {"region": F.col("nearest"),
+            "block": F.pmod(F.xxhash64("id"), blocks_of("nearest")).cast("int")}
+    table, queries = table.withColumns(home), queries.withColumns(home)
+    n_batches = max(-(-queries.count() // block_rows), 1)
 
     first_visits = queries.withColumn("floor", F.lit(NO_SCORE))
     near = work.write("near", _search(first_visits, table, k, n_batches))
     floors = near.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
-    other_blocks = F.expr(f"array_remove(sequence(0, {n_blocks.sum() - 1}), block)")
-    visits = queries.join(floors, "id", "left").withColumn("block", F.explode(other_blocks))
+    floored = queries.join(floors, "id", "left").select(
+        "id", "vector", "distances", "nearest", F.col("block").alias("searched"),
+        F.coalesce("floor", F.lit(NO_SCORE)).alias("floor"),
+    )
+    visits = (
+        regions.in_reach(floored)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks_of("region") - 1)))
+        .where("region != nearest OR block != searched")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         near.union(_search(visits, table, k, n_batches))
@@ -131,9 +181,7 @@ def ceilings(queries: Points, block: Points) -> np.ndarray:
     for to_queries, to_block in zip(queries.distances.T, np.ascontiguousarray(block.distances.T)):
         gap = to_queries[:, None] - to_block
         np.maximum(apart, np.abs(gap, out=gap), out=apart)
-    apart = np.maximum(apart - SLACK * (queries.distances.max() + block.distances.max()), 0)
-    lengths = queries.squared_lengths[:, None] + block.squared_lengths
-    return ((1 + SLACK) * lengths - apart ** 2) / 2
+    return _highest_scores(queries, block.squared_lengths, apart, block.distances.max())
 
 
 def score_until_sure(queries: Points, floors: np.ndarray, block: Points, k: int) -> np.ndarray:
@@ -158,10 +206,21 @@ def score_until_sure(queries: Points, floors: np.ndarray, block: Points, k: int)
     return scores
 
 
+def _highest_scores(queries: Points, squared_lengths: np.ndarray, apart: np.ndarray,
+                    farthest: float) -> np.ndarray:
+    """The most that vectors of these lengths can score if they are at least so far ``apart``."""
+    apart = np.maximum(apart - SLACK * (queries.distances.max() + farthest), 0)
+    return ((1 + SLACK) * (queries.squared_lengths[:, None] + squared_lengths) - apart ** 2) / 2
+
+
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    vectors = vector_per_id(embeddings, is_finite(vector) & (squared_length < MAX_SQUARED_LENGTH))
+    fits = _squared_length(vector) < MAX_SQUARED_LENGTH
+    vectors = vector_per_id(embeddings, is_finite(vector) & fits)
     return vectors.dropna().withColumn("vector", F.col("vector").cast("array<bigint>"))
 
 
@@ -189,7 +248,7 @@ def _search(visits: DataFrame, table: DataFrame, k: int, n_batches: int) -> Data
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py()
                     for side in (visitors, rows))
         queries, block = Points.of(visitors, width), Points.of(rows, width)
-        floors = visitors["floor"].fill_null(NO_SCORE).to_numpy()
+        floors = visitors["floor"].to_numpy()
         step = max(BOUNDS_AT_ONCE // rows.num_rows, 16)
         parts = (slice(first, first + step) for first in range(0, len(floors), step))
         return pa.concat_tables(
@@ -198,9 +257,8 @@ def _search(visits: DataFrame, table: DataFrame, k: int, n_batches: int) -> Data
 
     batches = visits.withColumn("batch", F.pmod(F.hash("id"), F.lit(n_batches)))
     blocks = table.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-    return batches.groupBy("block", "batch").cogroup(blocks.groupBy("block", "batch")).applyInArrow(
-        search, layout.schema
-    )
+    task = ["region", "block", "batch"]
+    return batches.groupBy(*task).cogroup(blocks.groupBy(*task)).applyInArrow(search, layout.schema)
 
 
 def _best(queries: Points, floors: np.ndarray, block: Points, k: int) -> dict[str, np.ndarray]:

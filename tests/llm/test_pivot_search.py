@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from inkmill.llm import jobs
-from inkmill.llm.pivot_search import NO_SCORE, Points, choose_pivots, score_until_sure, top_k
+from inkmill.llm.pivot_search import (
+    NO_SCORE,
+    Points,
+    Regions,
+    choose_pivots,
+    score_until_sure,
+    top_k,
+)
 from tests.llm.support import given_corpus, read_rows, write_corpus
 
 
@@ -33,9 +40,8 @@ def odd_embeddings():
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_the_job_finds_the_highest_scores(spark, tmp_path, name):
-    folder = write_corpus(
-        tmp_path, embeddings=odd_embeddings()
-    ) if name == "odd" else given_corpus(name)
+    is_odd = name == "odd"
+    folder = write_corpus(tmp_path, embeddings=odd_embeddings()) if is_odd else given_corpus(name)
     vectors = {
         row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]]
         for row in read_rows(folder, "embeddings")
@@ -59,11 +65,29 @@ def test_many_ties_in_many_blocks_and_fewer_candidates_than_k(spark, n_rows):
     assert sorted(map(tuple, found)) == sorted(expected_matches(vectors, vectors, 7))
 
 
-def test_most_of_clustered_data_is_never_scored():
+def clustered_vectors():
     rng = np.random.default_rng(2)
-    vectors = (
-        rng.normal(0, 50, (20, 64)).repeat(100, 0) + rng.normal(0, 3, (2000, 64))
-    ).astype(int)
+    return (rng.normal(0, 50, (20, 64)).repeat(100, 0) + rng.normal(0, 3, (2000, 64))).astype(int)
+
+
+def test_queries_are_not_sent_to_regions_out_of_their_reach(spark, monkeypatch):
+    vectors, sent, in_reach = dict(enumerate(clustered_vectors().tolist())), [], Regions.in_reach
+    table = spark.createDataFrame(vectors.items(), "vec_id BIGINT, embedding ARRAY<BIGINT>")
+
+    def recorded(regions, queries):
+        sent.append(in_reach(regions, queries))
+        return sent[-1]
+
+    monkeypatch.setattr(Regions, "in_reach", recorded)
+
+    found = top_k(table.where("vec_id % 50 = 0"), table, 5, block_rows=64).collect()
+
+    assert sorted(map(tuple, found)) == sorted(expected_matches(vectors, range(0, 2000, 50), 5))
+    assert sent[0].count() < 0.15 * 40 * 31
+
+
+def test_most_of_clustered_data_is_never_scored():
+    vectors = clustered_vectors()
     pivots = choose_pivots(vectors.astype(float), 32)
     block = Points(np.arange(2000), vectors, np.linalg.norm(vectors[:, None] - pivots, axis=2))
 
