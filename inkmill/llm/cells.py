@@ -22,10 +22,14 @@ class Cells:
     codebooks: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> "Cells":
-        """About ``n_cells`` cells, from unit vectors in a random order."""
-        n_centers = min(math.ceil(math.sqrt(n_cells)), MAX_CENTERS)
-        return cls(tuple(_lloyd(half, n_centers) for half in np.array_split(sample, 2, axis=1)))
+    def fit(cls, sample: np.ndarray, n_cells: int, min_cosine: float) -> "Cells":
+        """About ``n_cells`` cells, from unit vectors in a random order.
+
+        No two centers start within ``min_cosine``, which would scatter a group of near copies.
+        """
+        seeds = _seeds(sample, min(math.ceil(math.sqrt(n_cells)), MAX_CENTERS), min_cosine)
+        halves = (np.array_split(rows, 2, axis=1) for rows in (sample, seeds))
+        return cls(tuple(map(_lloyd, *halves)))
 
     @property
     def width(self) -> int:
@@ -38,25 +42,46 @@ class Cells:
             _nearest_centers(half, centers, n_cells)
             for half, centers in zip(np.array_split(vectors, 2, axis=1), self.codebooks)
         )
-        cells = (first[:, :, None] * MAX_CENTERS + second[:, None, :]).reshape(len(vectors), -1)
-        costs = (first_costs[:, :, None] + second_costs[:, None, :]).reshape(cells.shape)
+        # The cell of the i-th and the j-th nearest center has i * j - 1 cells before it.
+        ranks = np.outer(np.arange(first.shape[1]) + 1, np.arange(second.shape[1]) + 1)
+        one, other = np.nonzero(ranks <= n_cells)
+        cells = first[:, one] * MAX_CENTERS + second[:, other]
+        costs = first_costs[:, one] + second_costs[:, other]
         chosen = np.argsort(costs, axis=1, kind="stable")[:, :n_cells]
         return np.sort(np.take_along_axis(cells, chosen, axis=1), axis=1)
 
+    def meeting_share(self, left: np.ndarray, right: np.ndarray, overlap: int) -> float:
+        """The share of pairs of rows that have one of their ``overlap`` nearest cells in common."""
+        cells = np.sort(np.hstack([self.nearest(left, overlap), self.nearest(right, overlap)]))
+        return float((np.diff(cells) == 0).any(axis=1).mean())
+
+
+def _seeds(sample: np.ndarray, n_seeds: int, min_cosine: float) -> np.ndarray:
+    seeds = sample[:0]
+    for first in range(0, len(sample), ROWS_AT_ONCE):
+        rows = sample[first:first + ROWS_AT_ONCE]
+        close = np.tril(rows @ np.vstack([seeds, rows]).T >= min_cosine, len(seeds) - 1)
+        seeds = np.vstack([seeds, rows[~close.any(axis=1)]])
+        if len(seeds) >= n_seeds:
+            break
+    return seeds[:n_seeds]
+
 
 def _nearest_centers(rows: np.ndarray, centers: np.ndarray,
                      n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's ``n`` nearest centers, and their squared distances less the row's own length."""
+    """Each row's ``n`` nearest centers in order, and their squared distances less its length."""
     n, lengths, parts = min(n, len(centers)), (centers ** 2).sum(axis=1), []
     for first in range(0, len(rows), ROWS_AT_ONCE):
         costs = lengths - 2 * rows[first:first + ROWS_AT_ONCE] @ centers.T
-        nearest = np.argpartition(costs, n - 1, axis=1)[:, :n].copy()
+        nearest = np.argpartition(costs, n - 1, axis=1)[:, :n]
+        order = np.take_along_axis(costs, nearest, axis=1).argsort(axis=1)
+        nearest = np.take_along_axis(nearest, order, axis=1)
         parts.append((nearest, np.take_along_axis(costs, nearest, axis=1)))
     return tuple(map(np.vstack, zip(*parts)))
 
 
-def _lloyd(rows: np.ndarray, n_centers: int) -> np.ndarray:
-    centers = rows[:n_centers].copy()
+def _lloyd(rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    centers = seeds.copy()
     for _ in range(LLOYD_STEPS):
         nearest = _nearest_centers(rows, centers, 1)[0][:, 0]
         sums, counts = np.zeros_like(centers), np.bincount(nearest, minlength=len(centers))

@@ -1,15 +1,15 @@
 """Groups of nearly equal embeddings, by searching a robust-pruned graph for all close pairs.
 
-1. Equal vectors become one node. Every node joins its few nearest cells (see ``cells``), and a cell
-   with too many nodes is split into shards of a bounded size.
+1. Equal vectors become one node. Every node joins its nearest cells (see ``cells``), as many as it
+   takes for pairs at the very threshold to meet. A cell with too many nodes is split into shards.
 2. Each shard builds its own graph (see ``proximity_graph``). A node's adjacency lists from all its
    shards are united, which gives one flat graph over the corpus.
 3. Each node searches the part of that graph that lies in each shard of its cells, from the shard's
    medoid, widening its beam for as long as it keeps finding nodes in range.
 4. What it finds is verified in double precision. A pair counts only in the first cell that holds
    both ends, so tasks report link counts and a spanning forest, and never the pairs themselves.
-5. A sample of nodes is compared with all nodes. If too few of its links were found, the job is done
-   again with more overlap and wider beams.
+5. A sample of all nodes and one of those with few links are compared with all nodes. If too few of
+   either's links were found, the job is done again with more overlap and wider beams.
 
 A split cell takes one task per pair of its shards. A tight group that outgrows a shard would make
 those pairs many, so it gets shards of its own, which never meet each other (see ``crowds``).
@@ -43,17 +43,31 @@ BEAM_GROWTH = 4
 
 MAX_ATTEMPTS = 3
 
+# The overlap is raised from here, until enough of so many pairs at the threshold share a cell.
+MIN_OVERLAP = 3
+TRIAL_PAIRS = 4096
+
+# A node with more links than this belongs to a large group.
+FEW_LINKS = 32
+
 
 @dataclass(frozen=True)
 class Duplicates:
     """``vectors`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    ``recall`` is the audited share of links found, and ``graph`` has each node's ``neighbors``.
+    ``recall`` is the audited share of links found, and ``sparse_recall`` that among the nodes with
+    few links. Each is None if its sample had no link. ``graph`` has each node's ``neighbors``.
     """
 
     vectors: DataFrame
     graph: DataFrame
-    recall: float
+    recall: float | None
+    sparse_recall: float | None
+
+    @property
+    def least_recall(self) -> float | None:
+        """The lower of the two recalls, or None if no link was audited."""
+        return _least(self.recall, self.sparse_recall)
 
 
 @dataclass(frozen=True)
@@ -61,12 +75,13 @@ class EmbeddingDuplicates:
     """Links vectors whose cosine is at least ``min_cosine``, and none below it.
 
     The cells are fitted to ``sample_rows`` vectors and the recall is audited on ``audit_rows``, but
-    every vector is indexed and searched for.
+    every vector is indexed and searched for. ``overlap``, the cells that a vector joins at first,
+    is measured from the table unless it is given: more cells need more of it.
     """
 
     min_cosine: float = 0.95
     min_recall: float = 0.95
-    overlap: int = 3
+    overlap: int | None = None
     shard_rows: int = 2048
     degree: int = 16
     beam: int = 24
@@ -90,35 +105,56 @@ class EmbeddingDuplicates:
         settings = self
         for attempt in range(MAX_ATTEMPTS):
             step = work.child(f"attempt-{attempt}")
-            placed = step.write("placed", settings._place(nodes))
+            placed, overlap = settings._place(nodes)
+            placed = step.write("placed", placed)
             members = settings._shard(placed, step)
             graph = step.write("graph", settings._build(members))
             searched = settings._search(members.join(graph, "node"))
             found = step.write("found", searched.union(_links_within_crowds(placed)))
             counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
             counted = nodes.join(counts, "node", "left").fillna(0, ["n_links"])
-            if (recall := self._audit(counted)) >= self.min_recall:
+            counted = step.write("counted", counted)
+            recalls = self._audit(counted), self._audit(counted, FEW_LINKS, seed=2)
+            if (recall := _least(*recalls)) is None or recall >= self.min_recall:
                 roots = connected_components(found.select("node", "root"), step)
-                return Duplicates(_per_vector(vectors, counted, roots), graph, recall)
-            settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
+                return Duplicates(_per_vector(vectors, counted, roots), graph, *recalls)
+            settings = replace(settings, overlap=2 * overlap, beam=2 * settings.beam)
         raise RuntimeError(f"the recall stays at {recall:.3f}; raise overlap, beam or shard_rows")
 
-    def _place(self, nodes: DataFrame) -> DataFrame:
-        """Add each node's ``cells`` and its ``crowd``."""
-        sample = sample_rows(nodes, "node", self.sample_rows)["vector"]
-        width = int(np.median(from_lists(sample)[1])) if len(sample) else 0
-        sample = unit_rows(padded_matrix(sample, width))
-        shard_share = self.shard_rows / max(nodes.count(), 1)
-        # Cells are aimed at half a shard, so that few of them have to be split.
-        n_cells = math.ceil(2 * self.overlap / shard_share)
+    def fit_cells(self, sample: pa.Table, width: int, n_nodes: int) -> tuple[Cells, int]:
+        """The cells for ``n_nodes`` vectors like the sample's, and how many each has to join.
+
+        The cells may lose half of the pairs that ``min_recall`` spares, which leaves the other half
+        to the search. They are tried on the sample's end, which they are not fitted to if the
+        sample is longer than ``sample_rows``.
+        """
+        units = unit_rows(padded_matrix(sample["vector"][:self.sample_rows], width))
+        tried = sample.take(np.resize(np.arange(sample.num_rows)[::-1], TRIAL_PAIRS))
+        pairs = _pairs_at(tried, self.min_cosine, width)
+        overlap, wanted = self.overlap or MIN_OVERLAP, min((1 + self.min_recall) / 2, 1)
+        while True:
+            # Cells are aimed at half a shard, so that few of them have to be split.
+            n_cells = math.ceil(2 * overlap * n_nodes / self.shard_rows)
+            cells = Cells.fit(units, n_cells, self.min_cosine)
+            if self.overlap or cells.meeting_share(*pairs, overlap) >= wanted:
+                return cells, overlap
+            overlap += math.ceil(overlap / 5)
+
+    def _place(self, nodes: DataFrame) -> tuple[DataFrame, int]:
+        """The nodes with their ``cells`` and ``crowd``, and the overlap that was used."""
+        sample = sample_rows(nodes, "node", self.sample_rows + TRIAL_PAIRS)
+        width = int(np.median(from_lists(sample["vector"])[1])) if sample.num_rows else 0
+        n_nodes = max(nodes.count(), 1)
+        cells, overlap = self.fit_cells(sample, width, n_nodes) if width else (Cells(()), 1)
+        units = unit_rows(padded_matrix(sample["vector"], width))
         context = nodes.sparkSession.sparkContext
-        codebooks = context.broadcast(Cells.fit(sample, n_cells).codebooks if width else ())
-        centers = context.broadcast(find_crowds(sample, self.min_cosine, shard_share))
+        codebooks = context.broadcast(cells.codebooks)
+        centers = context.broadcast(find_crowds(units, self.min_cosine, self.shard_rows / n_nodes))
         layout = Layout(nodes, nodes.columns, "cells ARRAY<BIGINT>, crowd INT")
 
         def assign(batch: pa.Table) -> Iterator[pa.Table]:
             units = unit_rows(padded_matrix(batch["vector"], width))
-            nearest = Cells(codebooks.value).nearest(units, self.overlap)
+            nearest = Cells(codebooks.value).nearest(units, overlap)
             crowds = crowd_of(units, centers.value, self.min_cosine)
             lengths = from_lists(batch["vector"])[1]
             yield layout.extend(batch, {
@@ -126,7 +162,7 @@ class EmbeddingDuplicates:
                 "crowd": np.where(lengths == width, crowds, NO_CROWD),
             })
 
-        return map_tables(nodes, assign, layout)
+        return map_tables(nodes, assign, layout), overlap
 
     def _shard(self, placed: DataFrame, work: Workspace) -> DataFrame:
         """One row per node and ``cell``, with its ``part`` of the cell's ``n_parts``.
@@ -211,22 +247,41 @@ class EmbeddingDuplicates:
         verified = pair_products(units, left, units, right) >= self.min_cosine
         return left[verified], right[verified]
 
-    def _audit(self, counted: DataFrame) -> float:
-        """The sample's share of links found, over all of them or as a mean by node if that is less.
+    def _audit(self, counted: DataFrame, max_links: float = math.inf,
+               seed: int = 1) -> float | None:
+        """A sample's share of links found, over all of them or as a mean by node if that is less.
 
-        Every link found is a true one, so counting the true ones is enough.
+        Only nodes with at most ``max_links`` count, and without a link among them there is no
+        result. Every link found is a true one, so counting the true ones is enough.
         """
-        sample = sample_rows(counted, "node", self.audit_rows, seed=1)
+        eligible = counted.where(F.col("n_links") <= max_links)
+        sample = sample_rows(eligible, "node", self.audit_rows, seed)
         if not sample.num_rows:
-            return 1.0
+            return None
         probes = counted.sparkSession.sparkContext.broadcast(sample)
         [(totals,)] = sum_batches(
             counted.select("vector", "copies"),
             lambda batch: [(_count_close(probes.value, pa.table(batch), self.min_cosine),)],
         )
         exact = totals - sample["copies"].to_numpy()
-        found, exact = sample["n_links"].to_numpy()[exact > 0], exact[exact > 0]
-        return float(min(found.sum() / exact.sum(), np.mean(found / exact))) if len(exact) else 1.0
+        audited = (exact > 0) & (exact <= max_links)
+        found, exact = sample["n_links"].to_numpy()[audited], exact[audited]
+        return float(min(found.sum() / exact.sum(), np.mean(found / exact))) if len(exact) else None
+
+
+def _least(*recalls: float | None) -> float | None:
+    return min((recall for recall in recalls if recall is not None), default=None)
+
+
+def _pairs_at(rows: pa.Table, cosine: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector and a copy turned at random to ``cosine``, as cells of ``width`` see them."""
+    rng, pairs = np.random.default_rng(0), []
+    for _, (_, units) in _by_length(rows):
+        noise = rng.normal(size=units.shape)
+        across = unit_rows(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+        ends = units, cosine * units + math.sqrt(max(1 - cosine ** 2, 0)) * across
+        pairs.append([unit_rows(padded_matrix(list_column(end), width)) for end in ends])
+    return tuple(map(np.vstack, zip(*pairs)))
 
 
 def _links_within_crowds(placed: DataFrame) -> DataFrame:

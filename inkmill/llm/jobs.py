@@ -28,7 +28,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
     """Group the embeddings that point nearly the same way, and report the audited recall."""
     found = EmbeddingDuplicates(min_cosine).find(read_corpus(spark, data_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.least_recall).cast("double"))
 
 
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:

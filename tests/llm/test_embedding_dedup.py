@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from inkmill.functions.arrow import list_column
 from inkmill.llm import jobs
 from inkmill.llm.embedding_dedup import EmbeddingDuplicates
 from inkmill.llm.proximity_graph import Graph, build_graph, entry_points, robust_prune
@@ -77,6 +79,39 @@ def test_a_poor_recall_widens_the_search(frame, tmp_path):
     assert any(tmp_path.glob("*/attempt-1")) and found.recall >= 0.95
 
 
+def test_pairs_at_the_threshold_share_a_cell_in_a_large_table():
+    rng = np.random.default_rng(4)
+    sample, unseen = np.split(unit_rows(rng.normal(size=(15_000, 64))), [12_500])
+    settings = EmbeddingDuplicates(sample_rows=8192)
+
+    cells, overlap = settings.fit_cells(pa.table({"vector": list_column(sample)}), 64, 10 ** 6)
+
+    ends = [cells.nearest(end, overlap) for end in (unseen, turned(unseen, 0.95, rng))]
+    assert np.mean([bool(set(one) & set(other)) for one, other in zip(*ends)]) >= 0.96
+
+
+def test_no_recall_is_reported_if_no_link_was_audited(spark, tmp_path):
+    folder = write_corpus(tmp_path, embeddings=as_rows(np.eye(8).tolist()))
+
+    found = jobs.embedding_duplicates(spark, folder)
+
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in found.collect()] == [None] * 8
+
+
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(frame):
+    rng = np.random.default_rng(5)
+    base = unit_rows(rng.normal(size=(500, 48)))
+    crowd = turned(base[[-1] * 1200], 0.999, rng)
+    vectors = np.vstack([turned(base[:40], 0.951, rng), base, crowd])
+
+    found = EmbeddingDuplicates(overlap=1, shard_rows=400).find(
+        frame(as_rows(vectors.tolist()), "embeddings")
+    )
+
+    assert found.vectors.where("vec_id < 40 AND n_links = 1").count() >= 38
+
+
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 0]]
     rows = as_rows([[1, 0], [3e38, 1e37], [1e-40, 0], [1, 0], [0, 1], [1, 0, 0], [-1], *odd, *odd])
