@@ -6,8 +6,9 @@
    shards are united, which gives one flat graph over the corpus.
 3. Each node searches the part of that graph that lies in each shard of its cells, from the shard's
    medoid, widening its beam for as long as it keeps finding nodes in range.
-4. What it finds is verified in double precision. A pair counts only in the first cell that holds
-   both ends, so tasks report link counts and a spanning forest, and never the pairs themselves.
+4. What it finds is verified in double precision. A node with few links lists them from all of its
+   cells, and the distinct ones count. Pairs of two *busy* nodes are too many to list, so they are
+   counted by an exact product in the first cell that holds both ends.
 5. A sample of all nodes and one of those with few links are compared with all nodes. If too few of
    either's links were found, the job is done again with more overlap and wider beams.
 
@@ -16,7 +17,7 @@ those pairs many, so it gets shards of its own, which never meet each other (see
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.arrays import from_lists, mix, owners_of, to_lists
+from inkmill.functions.arrays import from_lists, mix, owners_of, runs, to_lists
 from inkmill.functions.arrow import Layout, list_column, map_tables, to_matrix
 from inkmill.llm.cells import ROWS_AT_ONCE, Cells
 from inkmill.llm.components import connected_components, smallest_reachable
@@ -109,8 +110,9 @@ class EmbeddingDuplicates:
             placed = step.write("placed", placed)
             members = settings._shard(placed, step)
             graph = step.write("graph", settings._build(members))
-            searched = settings._search(members.join(graph, "node"))
-            found = step.write("found", searched.union(_links_within_crowds(placed)))
+            searched = step.write("searched", settings._search(members.join(graph, "node")))
+            links = settings._count_links(searched, members)
+            found = step.write("found", links.union(_links_within_crowds(placed)))
             counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
             counted = nodes.join(counts, "node", "left").fillna(0, ["n_links"])
             counted = step.write("counted", counted)
@@ -200,27 +202,43 @@ class EmbeddingDuplicates:
         )
 
     def _search(self, members: DataFrame) -> DataFrame:
-        """For each task's linked nodes, ``n_links`` found there and the ``root`` reached there."""
-        layout = Layout(members, ["node"], "n_links BIGINT, root BIGINT")
+        """Each ``partner`` that a task finds for a node, or one null where they are too many."""
+        layout = Layout(members, ["node", "copies"], "partner BIGINT, partner_copies BIGINT")
 
         def search(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("node")
+            ends, (left, right) = rows.select(layout.kept), self._close_pairs(rows)
+            own, other = np.append(left, right), np.append(right, left)
+            is_busy = np.bincount(own, minlength=rows.num_rows) > FEW_LINKS
+            listed, partners = (ends.take(end[~is_busy[own]]) for end in (own, other))
+            return pa.concat_tables([
+                layout.extend(listed, dict(zip(layout.added, partners.columns))),
+                layout.extend(ends.filter(is_busy), {}),
+            ])
+
+        return _map_meetings(members, search, layout)
+
+    def _count_links(self, searched: DataFrame, members: DataFrame) -> DataFrame:
+        """Rows that tie a ``node`` to a ``root``, and whose ``n_links`` count each pair once."""
+        layout = Layout(members, ["node"], "n_links BIGINT, root BIGINT")
+
+        def count(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("node")
             nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-            left, right = self._close_pairs(rows)
+            left, right = self._first_met_pairs(rows)
             n_links = (np.bincount(left, copies[right], len(nodes))
                        + np.bincount(right, copies[left], len(nodes))).astype(np.int64)
             roots = nodes[smallest_reachable(len(nodes), left, right)]
             return layout.extend(rows, {"n_links": n_links, "root": roots}).filter(n_links > 0)
 
-        others = F.expr("transform(sequence(0, n_met - 1), step -> (next_part + step) % n_parts)")
-        meetings = members.where("n_met > 0").withColumn("other", F.explode(others))
-        meetings = meetings.withColumns(
-            {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-        )
-        return meetings.groupBy("cell", "low", "high").applyInArrow(search, layout.schema)
+        busy = searched.where("partner IS NULL").select("node").distinct()
+        listed = searched.join(busy, "node", "left_anti").selectExpr(
+            "stack(2, node, partner_copies, partner, partner, copies, node)"
+        ).toDF(*layout.schema.names).distinct()
+        return listed.union(_map_meetings(members.join(busy, "node", "left_semi"), count, layout))
 
     def _close_pairs(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The verified pairs within one shard, or between two, that no earlier cell holds."""
+        """The verified pairs that the search finds within one shard, or between two."""
         nodes, parts = rows["node"].to_numpy(), rows["part"].to_numpy()
         units = unit_rows(to_matrix(rows["vector"]))
         rough, radius = units.astype(np.float32), 1 - self.min_cosine + SEARCH_MARGIN
@@ -238,12 +256,25 @@ class EmbeddingDuplicates:
                 rough[visitors], entries, radius, self.beam, BEAM_GROWTH * self.beam
             )
             found[visitors[queries], shard[hits]] = True
-
+        return self._verified(units, found | found.T)
+
+    def _first_met_pairs(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All close pairs within one shard, or between two, that no earlier cell holds."""
+        units, parts = unit_rows(to_matrix(rows["vector"])), rows["part"].to_numpy()
+        rough = units.astype(np.float32)
+        close = rough @ rough.T >= self.min_cosine - SEARCH_MARGIN
+        if rows["low"][0] != rows["high"][0]:
+            close &= parts[:, None] != parts
         cells = to_matrix(rows["cells"])
-        for earlier in cells.T:
-            for theirs in cells.T:
-                found &= (earlier[:, None] != theirs) | (theirs >= rows["cell"][0].as_py())
-        left, right = np.nonzero(np.triu(found | found.T, 1))
+        is_earlier = cells < rows["cell"][0].as_py()
+        order = cells[is_earlier].argsort(kind="stable")
+        starts, _ = runs(cells[is_earlier][order])
+        for together in np.split(np.nonzero(is_earlier)[0][order], starts[1:]):
+            close[np.ix_(together, together)] = False
+        return self._verified(units, close)
+
+    def _verified(self, units: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = np.nonzero(np.triu(close, 1))
         verified = pair_products(units, left, units, right) >= self.min_cosine
         return left[verified], right[verified]
 
@@ -269,6 +300,17 @@ class EmbeddingDuplicates:
         return float(min(found.sum() / exact.sum(), np.mean(found / exact))) if len(exact) else None
 
 
+def _map_meetings(members: DataFrame, function: Callable[[pa.Table], pa.Table],
+                  layout: Layout) -> DataFrame:
+    """Apply ``function`` to the rows of every two parts, ``low`` and ``high``, that meet."""
+    others = F.expr("transform(sequence(0, n_met - 1), step -> (next_part + step) % n_parts)")
+    meetings = members.where("n_met > 0").withColumn("other", F.explode(others))
+    meetings = meetings.withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    )
+    return meetings.groupBy("cell", "low", "high").applyInArrow(function, layout.schema)
+
+
 def _least(*recalls: float | None) -> float | None:
     return min((recall for recall in recalls if recall is not None), default=None)
 

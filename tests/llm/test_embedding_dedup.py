@@ -112,6 +112,27 @@ def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(frame):
     assert found.vectors.where("vec_id < 40 AND n_links = 1").count() >= 38
 
 
+def test_a_link_that_only_a_later_cell_finds_counts_once(frame):
+    class BlindInFirstCell(EmbeddingDuplicates):
+        def _close_pairs(self, rows):
+            left, right = super()._close_pairs(rows)
+            cells, here = [set(own) for own in rows["cells"].to_pylist()], rows["cell"][0].as_py()
+            shared = [cells[one] & cells[other] for one, other in zip(left, right)]
+            seen = np.array([len(both) == 1 or min(both) < here for both in shared], bool)
+            return left[seen], right[seen]
+
+    rng = np.random.default_rng(6)
+    base = unit_rows(rng.normal(size=(200, 16)))
+    vectors = np.vstack([base, turned(base[[*range(50), *[60] * 70]], 0.999, rng), base[:3]])
+
+    found = BlindInFirstCell(shard_rows=200).find(frame(as_rows(vectors.tolist()), "embeddings"))
+
+    linked = vectors @ vectors.T >= 0.95
+    _, n_links, components, _ = np.array(sorted(found.vectors.collect())).T
+    assert n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert components.tolist() == linked.argmax(axis=1).tolist()
+
+
 def test_odd_vectors_link_with_nothing(spark, tmp_path):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 0]]
     rows = as_rows([[1, 0], [3e38, 1e37], [1e-40, 0], [1, 0], [0, 1], [1, 0, 0], [-1], *odd, *odd])
