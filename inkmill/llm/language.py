@@ -4,26 +4,29 @@ The method is that of Jauhiainen, Lindén and Jauhiainen (2016). A word that any
 scored by its log relative frequency in each, with a penalty where it is missing. A word that no
 language knows is scored in the same way by the mean over its longest n-grams that are known.
 
-Counts cover all training texts. The model then keeps each language's commonest words and n-grams,
-which bounds what is broadcast; the rare words that it drops are what the n-grams are for.
+The model holds every word and n-gram of the training texts. The commonest are broadcast, each with
+its entries for all languages. The others stay in a stored table, which texts meet by a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.arrays import GOLDEN_RATIO, mix, offsets_of, owners_of, ranges
-from inkmill.functions.arrow import Layout, map_tables, split_by
+from inkmill.functions.arrays import GOLDEN_RATIO, mix, offsets_of, owners_of, ranges, to_lists
+from inkmill.functions.arrow import Layout, as_array, list_column, map_tables, split_by, to_matrix
+from inkmill.llm.rows import unwrapped, wrapped
 from inkmill.llm.text import Words, annotate, hash_strings, text_slices, whole_text
 from inkmill.sources.workspace import Workspace
 
 UNDETERMINED = "und"
+VERDICT = "lang_pred STRING, score DOUBLE"
 
 # The order of whole words; an n-gram's order is its length.
 WORD = 0
@@ -37,7 +40,7 @@ UNSEEN_COUNT = 0.25
 # Counting is done in larger slices than scoring, since each slice sends all its distinct words.
 COUNT_SLICE_BYTES = 16 << 20
 
-# Counts are compared in steps of an eighth of a doubling when the model is cut to size.
+# Counts are compared in steps of an eighth of a doubling when the broadcast entries are chosen.
 GRADES_PER_DOUBLING = 8
 LOTS_PER_GRADE = 64
 
@@ -47,6 +50,8 @@ class LanguageModel:
     """The hashed words and n-grams of all languages, in ascending order of ``features``.
 
     An entry's ``gain`` is its log relative frequency above the penalty for a missing one.
+    ``stored`` has each ``feature`` that is not in memory with its ``gains`` in all languages, and
+    is None if there is no such feature.
     """
 
     languages: list[str]
@@ -54,68 +59,57 @@ class LanguageModel:
     features: np.ndarray
     language_nos: np.ndarray
     gains: np.ndarray
+    stored: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, max_order: int = 4, max_entries: int = 1_000_000,
             work_dir: str | None = None) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of all rows that have both; repeated rows all count.
 
-        Every language and order gets an equal share of ``max_entries``.
+        ``max_entries`` bounds what is held in memory and broadcast, and changes no result.
         """
         work = Workspace.fresh(docs.sparkSession, "language-model", work_dir)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         words = _count_words(labelled).groupBy("lang", "text").agg(F.sum("n").alias("n"))
         counts = work.write("counts", _count_features(words, max_order)
                             .groupBy("lang", "order", "feature").agg(F.sum("n").alias("n")))
-        entries = _commonest(counts, max_entries).toArrow().sort_by("lang")
-
-        named = entries["lang"].combine_chunks().dictionary_encode()
-        gains = np.log(entries["scaled_count"].to_numpy() / UNSEEN_COUNT)
-        order = np.argsort(entries["feature"].to_numpy(), kind="stable")
-        return cls(named.dictionary.to_pylist(), max_order, entries["feature"].to_numpy()[order],
-                   named.indices.to_numpy()[order], gains[order])
+        languages, table = _gains(counts)
+        table = work.write("gains", table)
+        is_common = F.col("lot") > (last_stored := _last_stored_lot(table, max_entries))
+        entries = (
+            table.where(is_common).select("feature", F.posexplode("gains").alias("place", "gain"))
+            .where("gain > 0").toArrow().sort_by("feature")
+        )
+        stored = table.where(~is_common).select("feature", "gains") if last_stored >= 0 else None
+        return cls(languages, max_order, *(each.to_numpy() for each in entries.columns), stored)
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def predict(self, docs: DataFrame, work_dir: str | None = None) -> DataFrame:
         """Add ``lang_pred`` and its ``score`` from 0 to 1, from each row's whole ``text`` alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
         was learned. Ties go to the first language by name. Columns named like the new ones are
         replaced; all rows stay, repeated or not.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
-        return annotate(
-            docs, lambda texts: LanguageModel(**shared.value).identify(texts),
-            "lang_pred STRING, score DOUBLE",
-        )
+        shared = docs.sparkSession.sparkContext.broadcast(vars(replace(self, stored=None)))
+        if self.stored is not None:
+            return self._predict_by_join(docs, shared, work_dir)
+        return annotate(docs, lambda texts: LanguageModel(**shared.value).identify(texts), VERDICT)
 
     def identify(self, texts: pa.Array) -> dict[str, object]:
-        """The columns of ``predict`` for texts in memory.
+        """The columns of ``predict`` for texts in memory, by a model that is wholly in memory.
 
         The score is a softmax of the mean word scores, sharpened by the root of the word count.
         """
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        tokens = Words.of(texts)
-        words, token_of_word = _letter_runs(tokens.distinct)
-        text_of_token = owners_of(tokens.counts)
-
-        def total_by_text(per_distinct_word: np.ndarray) -> np.ndarray:
-            per_word = per_distinct_word[words.indices.to_numpy()]
-            per_token = np.bincount(token_of_word, per_word, len(tokens.distinct))
-            return np.bincount(text_of_token, per_token[tokens.codes], len(texts))
-
-        n_words = total_by_text(np.ones(len(words.dictionary)))
-        by_language = self.score_words(words.dictionary).T
-        totals = np.stack([total_by_text(scores) for scores in by_language])
-        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
-        best = np.where(n_words > 0, totals.argmax(axis=0), len(self.languages))
-        return {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "score": (n_words > 0) / odds.sum(axis=0),
-        }
+        words, codes, owners = _word_uses(texts)
+        totals = _totals(self.score_words(words), codes, owners, len(texts))
+        return _verdicts(self.languages, totals, np.bincount(owners, minlength=len(texts)))
 
     def score_words(self, words: pa.Array) -> np.ndarray:
         """One row per lower-case word with its gain in each language; zeros if nothing is known."""
+        if self.stored is not None:
+            raise ValueError("a part of the model is stored; use predict, or raise max_entries")
         scores, n_known = self._look_up(hash_strings(words), np.arange(len(words)), len(words))
         unknown = np.flatnonzero(n_known == 0)
         for order in range(self.max_order, WORD, -1):
@@ -124,6 +118,89 @@ class LanguageModel:
             unknown = unknown[n_known == 0]
         return scores
 
+    def _predict_by_join(self, docs: DataFrame, shared: Broadcast,
+                         work_dir: str | None) -> DataFrame:
+        """Sum each distinct text's common words where it is read, and add its rare ones."""
+        work, languages = Workspace.fresh(docs.sparkSession, "languages", work_dir), self.languages
+        key = F.unhex(F.sha2(whole_text(), 256)).alias("key")
+        texts = work.write("texts", annotate(
+            docs.select(key, "text"), lambda texts: LanguageModel(**shared.value)._split(texts),
+            "n_words BIGINT, gains ARRAY<DOUBLE>, word ARRAY<STRING>, uses ARRAY<BIGINT>",
+        ).drop("text").repartition("key").dropDuplicates(["key"]))
+        rare = texts.select("key", F.inline(F.arrays_zip("word", "uses")))
+        scored = self._score_rare(rare.select("word").distinct(), shared)
+        totals = (
+            rare.join(work.write("words", scored), "word")
+            .selectExpr("key", "0L AS n_words", "gains", "uses")
+            .union(texts.selectExpr("key", "n_words", "gains", "1L"))
+            .groupBy("key").agg(F.sum("n_words").alias("n_words"), self._sum_gains(F.col("uses")))
+        )
+        layout = Layout(totals, ["key"], VERDICT)
+
+        def decide(rows: pa.Table) -> Iterator[pa.Table]:
+            gains, n_words = to_matrix(rows["gains"]), rows["n_words"].to_numpy()
+            yield layout.extend(rows, _verdicts(languages, gains, n_words))
+
+        decided = wrapped(docs, key).join(map_tables(totals, decide, layout), "key", "left")
+        return unwrapped(decided, **{name: F.col(name) for name in layout.added})
+
+    def _split(self, texts: pa.Array) -> dict[str, object]:
+        """Each text's ``gains`` from the words in memory, and its ``uses`` of each other word."""
+        words, codes, owners = _word_uses(texts)
+        scores, n_known = self._look_up(hash_strings(words), np.arange(len(words)), len(words))
+        is_rare = (n_known == 0)[codes]
+        pairs, uses = np.unique(owners[is_rare] << 32 | codes[is_rare], return_counts=True)
+        n_rare = np.bincount(pairs >> 32, minlength=len(texts))
+        return {
+            "n_words": np.bincount(owners, minlength=len(texts)),
+            "gains": list_column(_totals(scores, codes, owners, len(texts))),
+            "word": to_lists(words.take(pairs & 0xFFFFFFFF), n_rare),
+            "uses": to_lists(uses, n_rare),
+        }
+
+    def _score_rare(self, words: DataFrame, shared: Broadcast) -> DataFrame:
+        """The ``gains`` of each ``word`` that is not in memory, if anything of it is known."""
+        layout = Layout(words, ["word"], "order INT, feature BIGINT, n DOUBLE, gains ARRAY<DOUBLE>")
+
+        def hashed(rows: pa.Table) -> Iterator[pa.Table]:
+            features = hash_strings(as_array(rows["word"])).view(np.int64)
+            yield layout.extend(rows, {"feature": features})
+
+        def back_off(rows: pa.Table) -> Iterator[pa.Table]:
+            """Sum the n-grams in memory and list the others, down to the first order with a sum."""
+            model = LanguageModel(**shared.value)
+            for order in range(model.max_order, WORD, -1):
+                features, owners = _ngrams(as_array(rows["word"]), order)
+                sums, n_known = model._look_up(features, owners, rows.num_rows)
+                yield layout.extend(rows, {
+                    "order": np.full(rows.num_rows, order), "n": n_known, "gains": list_column(sums)
+                }).filter(n_known > 0)
+                features, place = features.view(np.int64), model.features.searchsorted
+                missing = place(features) == place(features, "right")
+                yield layout.extend(rows.take(owners[missing]), {
+                    "order": np.full(missing.sum(), order), "feature": features[missing]
+                })
+                if not (rows := rows.filter(n_known == 0)).num_rows:
+                    break
+
+        whole = map_tables(words, hashed, layout).select("word", "feature")
+        whole = whole.join(self.stored, "feature", "left")
+        ngrams = map_tables(whole.where("gains IS NULL").select("word"), back_off, layout)
+        # Finished sums have no feature. They get a key all the same, to spread over the tasks.
+        backed_off = (
+            ngrams.withColumn("feature", F.coalesce("feature", F.xxhash64("word")))
+            .join(self.stored.withColumnRenamed("gains", "stored"), "feature", "left")
+            .selectExpr("word", "order", "coalesce(n, 1) AS n", "coalesce(gains, stored) AS gains")
+            .where("gains IS NOT NULL")
+            .groupBy("word", "order").agg(F.sum("n").alias("n"), self._sum_gains(F.lit(1)))
+            .groupBy("word").agg(F.max_by(F.expr("transform(gains, gain -> gain / n)"), "order"))
+        )
+        return whole.where("gains IS NOT NULL").select("word", "gains").union(backed_off)
+
+    def _sum_gains(self, weight: Column) -> Column:
+        sums = [F.sum(weight * F.col("gains")[place]) for place in range(len(self.languages))]
+        return F.array(*sums).alias("gains")
+
     def _look_up(self, features: np.ndarray, owners: np.ndarray,
                  n_owners: int) -> tuple[np.ndarray, np.ndarray]:
         """For each owner, the summed gains of its features by language, and how many are known."""
@@ -137,6 +214,29 @@ class LanguageModel:
         return sums.reshape(n_owners, n_languages), np.bincount(owners, n_entries > 0, n_owners)
 
 
+def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, and for every use of one, its place there and its text."""
+    tokens = Words.of(texts)
+    words, token_of_word = _letter_runs(tokens.distinct)
+    per_token = np.bincount(token_of_word, minlength=len(tokens.distinct))
+    lengths = per_token[tokens.codes]
+    codes = words.indices.to_numpy()[ranges(offsets_of(per_token)[tokens.codes], lengths)]
+    return words.dictionary, codes, owners_of(tokens.counts).repeat(lengths)
+
+
+def _totals(scores: np.ndarray, codes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.column_stack([np.bincount(owners, gains[codes], n_texts) for gains in scores.T])
+
+
+def _verdicts(languages: list[str], totals: np.ndarray, n_words: np.ndarray) -> dict[str, object]:
+    odds = np.exp((totals.T - totals.max(axis=1)) / np.sqrt(np.maximum(n_words, 1)))
+    best = np.where(n_words > 0, totals.argmax(axis=1), len(languages))
+    return {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
+        "score": (n_words > 0) / odds.sum(axis=0),
+    }
+
+
 def _letter_runs(tokens: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-case words within tokens that hold no white space, and the token of each."""
     found = pa.array(regex.findall(WORD_OR_BREAK, "\n".join(_strings(tokens)).lower()), pa.string())
@@ -194,25 +294,28 @@ def _count_features(words: DataFrame, max_order: int) -> DataFrame:
     return map_tables(words, count, layout, min_bytes=4 << 20)
 
 
-def _commonest(counts: DataFrame, max_entries: int) -> DataFrame:
-    """At most ``max_entries`` rows of ``counts``, cut by a histogram instead of a global sort.
+def _gains(counts: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages by name, and each ``feature`` with its ``gains`` in them and its ``lot``.
 
-    Entries of about the same count are split into lots by their hash, which are kept or dropped
-    as a whole. ``scaled_count`` is what the count would be in the largest language.
+    A count is scaled to what it would be in the largest language. Commoner features have higher
+    lots, and those of about the same count are split into lots by their hash.
     """
-    grade = F.floor(GRADES_PER_DOUBLING * F.log2("n"))
-    counts = counts.withColumn("lot", grade * LOTS_PER_GRADE + F.pmod("feature", LOTS_PER_GRADE))
-    lots = counts.groupBy("lang", "order", "lot").agg(
-        F.count("*").alias("size"), F.sum("n").alias("mass")
-    )
-    n_tables = max(lots.select("lang", "order").distinct().count(), 1)
-    table = Window.partitionBy("lang", "order")
-    kept = (
-        lots.withColumn("total", F.sum("mass").over(table))
-        .withColumn("so_far", F.sum("size").over(table.orderBy(F.desc("lot"))))
-        .withColumn("largest", F.max("total").over(Window.partitionBy("order")))
-        .where(F.col("so_far") <= max_entries // n_tables)
-    )
-    return counts.join(kept, ["lang", "order", "lot"]).selectExpr(
-        "lang", "feature", "n / total * largest AS scaled_count"
+    totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
+    languages = sorted(row.lang for row in totals.select("lang").distinct().collect())
+    totals = totals.withColumn("largest", F.max("total").over(Window.partitionBy("order")))
+    gain = F.log(F.expr("n / total * largest") / UNSEEN_COUNT)
+    gains = [F.sum(F.when(F.col("lang") == name, gain).otherwise(0)) for name in languages]
+    grade = F.floor(GRADES_PER_DOUBLING * F.log2(F.sum("n")))
+    return languages, counts.join(F.broadcast(totals), ["lang", "order"]).groupBy("feature").agg(
+        F.array(*gains).cast("array<double>").alias("gains"),
+        F.count("*").alias("size"),
+        (grade * LOTS_PER_GRADE + F.pmod("feature", LOTS_PER_GRADE)).alias("lot"),
     )
+
+
+def _last_stored_lot(table: DataFrame, max_entries: int) -> int:
+    """The highest lot that does not fit into ``max_entries`` with those above it, or -1."""
+    for lot, size in sorted(table.groupBy("lot").sum("size").collect(), reverse=True):
+        if (max_entries := max_entries - size) < 0:
+            return lot
+    return -1

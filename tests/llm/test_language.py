@@ -9,7 +9,7 @@ import pytest
 
 from inkmill.llm import jobs
 from inkmill.llm.language import UNSEEN_COUNT, LanguageModel
-from tests.llm.support import SYLLABLES, documents, prose, read_rows
+from tests.llm.support import SYLLABLES, documents, odd_documents, prose, read_rows
 
 
 def test_held_out_documents_get_their_language(spark, corpus):
@@ -62,6 +62,22 @@ def test_a_small_model_keeps_its_bound_and_reads_whole_texts(frame):
     assert [row.lang_pred for row in sorted(verdicts)] == ["south", "south", "east"]
 
 
+@pytest.mark.parametrize("max_entries", [0, 600])
+def test_scores_do_not_depend_on_how_much_is_broadcast(frame, max_entries):
+    training = frame([*odd_documents()[:9], {"text": "vik malo", "lang": "east"}])
+    short = [f"{prose(seed, 2)} {prose(seed, 2, 'south')} qsuq" for seed in range(60)]
+    docs = frame([*odd_documents(), *documents(short, 1000)])
+    whole = LanguageModel.fit(training)
+
+    found = LanguageModel.fit(training, max_entries=max_entries).predict(docs)
+
+    rows = found.collect()
+    expected = whole.identify(pa.array([row.text or "" for row in rows]))
+    assert found.columns == whole.predict(docs).columns and len(rows) == docs.count()
+    assert [row.lang_pred for row in rows] == expected["lang_pred"].to_pylist()
+    assert [row.score for row in rows] == pytest.approx(expected["score"], abs=1e-12)
+
+
 def test_ties_go_to_the_first_language_and_no_training_gives_und(frame):
     texts = pa.array(["same"])
     tied = LanguageModel.fit(
