@@ -2,14 +2,17 @@
 
 A byte-pair vocabulary spends few tokens on anything that people write, and about one on every
 character and a half of a random string. So a long run of key-like characters with few characters
-per token is reported as ``random``, unless it has the shape of a digest or an identifier.
+per token is reported as ``random``, unless it has the shape of a digest or an identifier. Runs
+that could be words or code, those of one case and those with symbols, must tokenize worse still.
 """
 
 import base64
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmill.functions.arrays import merge_spans
 from inkmill.llm.rows import unwrapped, wrapped
 from inkmill.llm.text import annotate
 from inkmill.llm.vocabulary import read_vocabulary
@@ -40,6 +44,16 @@ KINDS = (*(kind for kind, _, _ in SHAPES), RANDOM)
 # The characters of base64 in both its alphabets, which most keys are written in.
 KEY_CHARACTERS = "[A-Za-z0-9+/_-]"
 
+# With the symbols that password generators commonly add. Some use all of printable ASCII.
+PASSWORD_CHARACTERS = "[A-Za-z0-9!@#$%^&*?~+/_-]"
+PRINTABLE = "[!-~]"
+
+# The name in front of an assigned value.
+LABEL = r"""["']?[A-Za-z_]{3,32}["']?[:=]"""
+
+# Text beyond ASCII, as it is written in a URL.
+URL_ESCAPES = "(?:%[0-9A-Fa-f]{2}){2,}"
+
 # Strings that tokenize badly but are no keys, wherever they stand within a candidate: UUIDs, MD5
 # and SHA digests, integrity hashes, ULIDs, account numbers and timestamps.
 DIGESTS_AND_IDS = "|".join((
@@ -55,7 +69,7 @@ DIGESTS_AND_IDS = "|".join((
 NAME_PART = r"(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})\d{0,4}|\d+[a-z]{0,2})"
 NAMES = rf"[+/_-]*(?:{NAME_PART}(?:[+/_-]+|$))*=*"
 
-# A single word of an unusual language can tokenize as badly as a short key.
+# A single word of an unusual language can tokenize almost as badly as a short key.
 WORD = r"[A-Z]?[a-z]{1,31}|[A-Z]{1,31}"
 
 # Fewer different characters than this make a ruler or a pattern, however it tokenizes.
@@ -69,6 +83,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class SecretScanner:
     """Reports runs of ``min_length`` key characters with at most ``max_chars_per_token``.
 
+    ``max_word_chars_per_token`` holds instead for a run with the shape of a word, and
+    ``max_symbol_chars_per_token`` for one with other symbols.
+
     A null or empty text has no secrets. Every row is scanned whole and on its own, with no shuffle,
     so repeated rows, other columns and empty tables pass through as they are.
     """
@@ -77,6 +94,8 @@ class SecretScanner:
     tokenizer_dir: str | None = None
     min_length: int = 16
     max_chars_per_token: float = 1.8
+    max_word_chars_per_token: float = 1.7
+    max_symbol_chars_per_token: float = 1.5
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``secrets``: spans of code points, by start and then in ``KINDS`` order.
@@ -127,22 +146,50 @@ class _Finder:
                 if len(match[1]) >= min_length:
                     found[row].append((kind, *match.span(1)))
 
-        known = {row: _coverage(spans) for row, spans in enumerate(found) if spans}
-        candidate = f"{KEY_CHARACTERS}{{{self.settings.min_length},}}={{0,2}}"
-        for row, match in _matches(texts, candidate):
-            start, end = match.span()
-            is_known = row in known and known[row][start:end].sum() == end - start
-            if not is_known and self._looks_random(match[0]):
-                found[row].append((RANDOM, start, end))
-        return [sorted(spans, key=lambda span: span[1]) for spans in found]
-
-    def _looks_random(self, candidate: str) -> bool:
-        rest = re.sub(f"(?<![A-Za-z0-9])(?:{DIGESTS_AND_IDS})(?![A-Za-z0-9])", "", candidate)
-        if len(rest) < self.settings.min_length or len(set(rest)) < MIN_DISTINCT_CHARACTERS:
+        long_run = f"{{{self.settings.min_length},}}"
+        for pattern, is_secret in (
+            (f"({KEY_CHARACTERS}{long_run}={{0,2}})", lambda run, _: self._is_key(run)),
+            (f"({PASSWORD_CHARACTERS}{long_run})", lambda run, _: self._is_password(run)),
+            # Judged without the secrets within it, or a key would take the code around it along.
+            (f"(?:{LABEL})?({PRINTABLE}{long_run})", lambda _, rest: self._is_password(rest)),
+        ):
+            known = {row: _coverage(spans) for row, spans in enumerate(found) if spans}
+            for row, match in _matches(texts, pattern):
+                covered = known[row][slice(*match.span(1))] if row in known else ()
+                rest = "".join(char for char, hit in zip_longest(match[1], covered) if not hit)
+                if rest and is_secret(match[1], rest):
+                    found[row].append((RANDOM, *match.span(1)))
+        return [sorted(_merge_random(spans), key=lambda span: span[1]) for spans in found]
+
+    def _is_key(self, candidate: str) -> bool:
+        rest = _without_ids(candidate)
+        if re.fullmatch(NAMES, rest):
+            return False
+        if re.fullmatch(f"(?:{WORD})=*", rest):
+            # In capitals, ordinary words tokenize as badly as random ones.
+            word = rest.rstrip("=").lower()
+            return self._looks_random(word, self.settings.max_word_chars_per_token)
+        return self._looks_random(rest, self.settings.max_chars_per_token)
+
+    def _is_password(self, candidate: str) -> bool:
+        """Whether a run with symbols is random, and not just names or numbers in syntax."""
+        rest = _without_ids(re.sub(URL_ESCAPES, "", candidate))
+        inner = rest.strip(string.punctuation)
+        if not re.search("[A-Za-z]", inner) or re.fullmatch(f"{KEY_CHARACTERS}*", rest):
+            return False
+        is_plain = re.fullmatch(f"{KEY_CHARACTERS}*", inner)
+        if is_plain and len(inner) >= self.settings.min_length:
             return False
-        if re.fullmatch(f"(?:{WORD})=*|{NAMES}", rest):
+        could_be_text = is_plain or not re.fullmatch(f"{PASSWORD_CHARACTERS}*", inner)
+        parts = re.findall("[A-Za-z0-9]+", inner)
+        if could_be_text and all(re.fullmatch(NAME_PART, part) for part in parts):
             return False
-        return len(rest) <= self.settings.max_chars_per_token * self._count_tokens(rest)
+        return self._looks_random(rest, self.settings.max_symbol_chars_per_token)
+
+    def _looks_random(self, run: str, max_chars_per_token: float) -> bool:
+        if len(run) < self.settings.min_length or len(set(run)) < MIN_DISTINCT_CHARACTERS:
+            return False
+        return len(run) <= max_chars_per_token * self._count_tokens(run)
 
     def _count_tokens(self, text: str) -> int:
         """In pieces, because merging byte pairs takes quadratic time in one long run of letters."""
@@ -157,6 +204,18 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
         yield from ((row, match) for match in compiled.finditer(texts[row].as_py()))
 
 
+def _without_ids(candidate: str) -> str:
+    return re.sub(f"(?<![A-Za-z0-9])(?:{DIGESTS_AND_IDS})(?![A-Za-z0-9])", "", candidate)
+
+
+def _merge_random(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    ends = [span[1:] for span in spans if span[0] == RANDOM]
+    if len(ends) < 2:
+        return spans
+    merged = np.transpose(merge_spans(*np.transpose(ends))).tolist()
+    return [span for span in spans if span[0] != RANDOM] + [(RANDOM, *each) for each in merged]
+
+
 def _coverage(spans: list[tuple[str, int, int]]) -> np.ndarray:
     covered = np.zeros(max(end for _, _, end in spans), bool)
     for _, start, end in spans:

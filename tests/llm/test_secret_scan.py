@@ -7,6 +7,8 @@ import string
 import uuid
 from collections import Counter
 
+import pytest
+
 from inkmill.llm import jobs
 from inkmill.llm.secret_scan import SecretScanner
 from tests.llm.support import documents, needs_tokenizers, prose, read_rows, write_corpus
@@ -75,6 +77,31 @@ def test_random_strings_give_themselves_away(frame):
     assert found.count(["random"]) >= 0.96 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet, share", [
+    (string.ascii_lowercase, 0.75), (string.ascii_uppercase, 0.75),
+    (string.ascii_letters + string.digits + "!@#$%^&*", 0.95),
+    (string.ascii_letters + string.digits + string.punctuation, 0.85),
+], ids=["lower case", "upper case", "common symbols", "all symbols"])
+def test_generated_passwords_are_redacted_whole(frame, alphabet, share):
+    # The passwords are made up for the test.
+    rng = random.Random(3)
+    texts = [f"use {''.join(rng.choices(alphabet, k=rng.randint(16, 20)))} now" for _ in range(300)]
+
+    redacted = SecretScanner().redact(frame(documents(texts)), "#")
+
+    assert redacted.where("text = 'use # now'").count() >= share * len(texts)
+
+
+def test_long_words_addresses_and_code_are_not_passwords(frame):
+    # The addresses are made up for the test.
+    harmless = [
+        "najprawdopodobniej", "NAJPRAWDOPODOBNIEJ", "r.23@mail3.example.com", "192.0.2.17:8080/v1",
+        "a[i]=b[j]+c[k]*d[l];", "https://example.com/?q=%E4%B8%AD%E6%96%87%E4%B8%AD%E6%96%87",
+    ]
+
+    assert kinds_found(frame, harmless) == [[]] * len(harmless)
+
+
 def test_digests_and_identifiers_are_not_random(frame):
     harmless = [
         str(uuid.UUID(int=random.Random(2).getrandbits(128))),
