@@ -40,6 +40,11 @@ def points(spark, *values):
     return spark.createDataFrame(rows, "id INT, label INT, image ARRAY<DOUBLE>")
 
 
+def fit_as_group(learner, samples):
+    """The model of the samples as one group, which is fitted in tasks if it is small."""
+    return learner.fit(samples.withColumn("batch", F.lit(0)), ["batch"]).drop("batch")
+
+
 def accuracy(predictions):
     return predictions.selectExpr("avg(int(label <=> prediction))").first()[0]
 
@@ -165,11 +170,19 @@ def test_a_tree_copes_with_the_largest_bootstrap():
 
 def test_forest_does_not_depend_on_partitioning(spark):
     samples, forest = frame_of(spark, *digits(80)), RandomForest(n_trees=9)
+    reordered = samples.orderBy(F.desc("id")).coalesce(1)
 
-    model = rows_of(forest.fit(samples))
+    model = rows_of(fit_as_group(forest, samples))
 
     assert sum(len(row["stems"]) for row in model if row["piece"] != TOP) == 9
-    assert_rows(forest.fit(samples.orderBy(F.desc("id")).coalesce(1)), model)
+    assert_rows(fit_as_group(forest, reordered), model)
+    assert_rows(forest.fit(reordered), rows_of(forest.fit(samples)))
+
+
+def test_the_cluster_splits_the_roots_of_a_small_ungrouped_table(spark):
+    model = RandomForest(n_trees=9).fit(frame_of(spark, *digits(80)))
+
+    assert len(root_splits(rows_of(model.where(F.col("piece") == TOP)))) == 9
 
 
 def root_splits(model):
@@ -191,7 +204,7 @@ def test_forest_is_the_same_whether_or_not_its_rows_fit_a_task(spark, out, setti
     samples = frame_of(spark, pixels, labels)
     whole, divided = (RandomForest(24, max_depth, 0, bootstrap_rows, bound) for bound in (700, 150))
 
-    in_tasks = out.write("in_tasks", whole.fit(samples.where("id < 700")))
+    in_tasks = out.write("in_tasks", fit_as_group(whole, samples.where("id < 700")))
     on_cluster = out.write("on_cluster", divided.fit(samples.where("id < 700")))
 
     roots = root_splits(rows_of(on_cluster))
