@@ -1,5 +1,7 @@
 """The learners by themselves, above all the ways that they take when a group outgrows a task."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,6 +19,7 @@ from inkmill.models import (
     kmeans,
     pca,
     splitting,
+    svm_passes,
 )
 from inkmill.models.centers import Centers
 from inkmill.models.forest_scoring import TOP
@@ -106,8 +109,9 @@ def test_svm_gives_the_same_held_out_predictions_in_tasks_and_on_the_cluster(spa
     training, held_out = samples.where("id < 400"), samples.where("id >= 400")
 
     in_tasks, on_cluster = (
-        rows_of(svm.predict(svm.fit(training).cache(), held_out))
-        for svm in (LinearSvm(), LinearSvm(max_task_rows=100))
+        rows_of(LinearSvm().predict(model.cache(), held_out))
+        for model in (fit_as_group(LinearSvm(), training),
+                      LinearSvm(max_task_rows=100).fit(training))
     )
 
     assert_rows(on_cluster, in_tasks, 1e-4)
@@ -119,6 +123,18 @@ def test_too_many_labels_are_refused_at_every_size(spark, monkeypatch, max_task_
 
     with pytest.raises((ValueError, PythonException), match="more than 9"):
         LinearSvm(max_task_rows=max_task_rows).fit(frame_of(spark, *digits(100))).collect()
+    with pytest.raises((ValueError, PythonException), match="more than 9"):
+        fit_as_group(LinearSvm(max_task_rows=max_task_rows), frame_of(spark, *digits(100))).first()
+
+
+def test_the_cluster_sums_the_gradients_of_a_small_ungrouped_table(spark, monkeypatch):
+    monkeypatch.setattr(svm_passes, "solve", solve := Mock(wraps=svm_passes.solve))
+
+    model = LinearSvm().fit(points(spark, 0, 2))
+
+    monkeypatch.undo()
+    solve.assert_called_once()
+    assert_rows(model, rows_of(fit_as_group(LinearSvm(), points(spark, 0, 2))), 1e-9)
 
 
 def one_tree(pixels, classes, weights, max_depth):
