@@ -9,6 +9,7 @@ that could be words or code, those of one case and those with symbols, must toke
 import base64
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -101,7 +102,8 @@ class SecretScanner:
         """Add or replace ``secrets``: spans of code points, by start and then in ``KINDS`` order.
 
         Spans of one kind never overlap, but those of different kinds can. A string that lies within
-        a span of a known shape is not reported again as random.
+        a secret of a known shape is not reported again as random. The span of an assignment runs
+        from its name to the end of its value.
         """
         finder = self._finder(docs)
         return annotate(
@@ -109,11 +111,14 @@ class SecretScanner:
         )
 
     def redact(self, docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-        """Replace every run of overlapping secrets in ``text`` by ``mark``; null stays null."""
+        """Replace every run of overlapping secrets in ``text`` by ``mark``; null stays null.
+
+        An assignment loses its value and keeps its name.
+        """
         finder = self._finder(docs)
 
         def rewrite(texts: pa.Array) -> dict[str, list]:
-            found = zip(texts, finder.find_all(texts))
+            found = zip(texts, finder.find_all(texts, with_names=False))
             return {"redacted": [_redacted(text.as_py(), spans, mark) if spans else None
                                  for text, spans in found]}
 
@@ -139,12 +144,14 @@ class _Finder:
             "secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={}
         )
 
-    def find_all(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        found = [[] for _ in range(len(texts))]
+    def find_all(self, texts: pa.Array,
+                 with_names: bool = True) -> list[list[tuple[str, int, int]]]:
+        found, whole = [[] for _ in range(len(texts))], defaultdict(list)
         for kind, pattern, min_length in SHAPES:
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= min_length:
                     found[row].append((kind, *match.span(1)))
+                    whole[row].append((kind, *match.span()))
 
         long_run = f"{{{self.settings.min_length},}}"
         for pattern, is_secret in (
@@ -159,6 +166,9 @@ class _Finder:
                 rest = "".join(char for char, hit in zip_longest(match[1], covered) if not hit)
                 if rest and is_secret(match[1], rest):
                     found[row].append((RANDOM, *match.span(1)))
+        if with_names:
+            for row, spans in whole.items():
+                found[row][:len(spans)] = spans
         return [sorted(_merge_random(spans), key=lambda span: span[1]) for spans in found]
 
     def _is_key(self, candidate: str) -> bool:

@@ -24,7 +24,7 @@ def known_spans(text):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        ("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
     ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -63,7 +63,14 @@ def test_known_shapes_at_their_edges(spark, tmp_path):
     # One digit short of the hex shape, but as random as a key.
     expected[2] = (*expected[2][:5], "random:0:23", 1)
     assert sorted(map(tuple, found)) == expected
-    assert min(found).spans == "assign:12:44,hex:12:44,assign:59:79,access:59:79"
+    assert min(found).spans == "assign:3:44,hex:12:44,assign:50:79,access:59:79"
+
+
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(frame):
+    docs = frame(documents(["my passwd: 'abcdef'"]))
+
+    assert list(map(tuple, SecretScanner().scan(docs).first().secrets)) == [("assign", 3, 18)]
+    assert SecretScanner().redact(docs, "#").first().text == "my passwd: '#'"
 
 
 def test_random_strings_give_themselves_away(frame):
