@@ -137,6 +137,16 @@ def test_the_cluster_sums_the_gradients_of_a_small_ungrouped_table(spark, monkey
     assert_rows(model, rows_of(fit_as_group(LinearSvm(), points(spark, 0, 2))), 1e-9)
 
 
+def test_the_hinge_takes_few_passes_over_the_cluster(spark, monkeypatch):
+    pixels, labels = digits(1500)
+    labels[::9] = labels[::-9][:len(labels[::9])]
+    monkeypatch.setattr(svm_passes, "MAX_STEPS", 12)
+
+    model = LinearSvm("hinge", tolerance=1e-4).fit(frame_of(spark, pixels[:, :60], labels % 2))
+
+    assert model.count() == 2
+
+
 def one_tree(pixels, classes, weights, max_depth):
     root = np.arange(1)
     builder = TreeBuilder(root, np.arange(classes.max() + 1))
