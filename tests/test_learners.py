@@ -17,12 +17,14 @@ from inkmill.models import (
     NearestClassMean,
     RandomForest,
     kmeans,
+    parcels,
     pca,
     splitting,
     svm_passes,
 )
 from inkmill.models.centers import Centers
 from inkmill.models.forest_scoring import TOP
+from inkmill.models.tree_tops import bare_tops
 from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, grow
 from inkmill.operators import groups, scoring
 from tests import brute_force as plain
@@ -246,6 +248,22 @@ def test_forest_is_the_same_whether_or_not_its_rows_fit_a_task(spark, out, setti
         assert_rows(divided.predict(on_cluster, samples), rows_of(predictions))
 
 
+def test_an_image_travels_once_to_a_piece_and_compressed():
+    pixels, labels = digits(200)
+    pixels[:, 100:] = 0
+    rows = pa.table({"image": [row.tobytes() for row in pixels], "label": labels,
+                     "image_no": np.arange(200), "copies": np.ones(200, int)})
+    tops = bare_tops(np.unique(labels), np.zeros(30, int), seed=0, rate=1.0)
+
+    sent = [each for half in (rows[:90], rows[90:]) for each in parcels.pack(half, tops)]
+
+    examples, (stem, row, weight) = parcels.unpack(pa.concat_tables(map(pa.table, sent)))
+    expected = np.hstack(list(tops.arrivals(rows, np.arange(30))))
+    assert sum(len(each["images"][0]) for each in sent) < pixels.nbytes / 4
+    assert examples.pixels.tolist() == pixels.tolist()
+    assert sorted(zip(stem, row, weight)) == sorted(zip(*expected))
+
+
 def test_repeated_images_change_the_top_splits(spark):
     pixels, labels = digits(300)
     forest = RandomForest(n_trees=8, max_depth=1, max_task_rows=64)
