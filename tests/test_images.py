@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from inkmill.functions import features, images
+from inkmill.functions import features, images, transforms
 from inkmill.functions.transforms import Normalize, NumpyStep, apply_chain, mirror, transpose
 from inkmill.plans.images import transform_chain
 from inkmill.sources.tables import FILES_PER_TRIGGER_SETTING, stream_table
@@ -72,6 +72,18 @@ def test_numpy_steps_give_the_same_as_built_in_ones(spark, built):
     assert_rows(result, rows_of(transform_chain(spark, built.path, chains=same)))
 
 
+def test_a_numpy_chain_prepares_images_in_one_stage(spark):
+    pixels = np.random.default_rng(0).integers(0, 256, (3, 784), np.uint8)
+    rows = [*enumerate(map(bytes, pixels)), (3, None)]
+    samples = spark.createDataFrame(rows, "id INT, image BINARY").coalesce(1)
+
+    prepared = transforms.prepare(samples, [NumpyStep(np.transpose), Normalize(0.5, 0.5)])
+
+    same = transforms.prepare(samples, [transpose, Normalize(0.5, 0.5)])
+    assert prepared.collect() == same.collect()
+    assert prepared._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_the_same_chain_serves_a_stream(spark, built, out, setting):
     setting(FILES_PER_TRIGGER_SETTING, "2")
     grids = stream_table(spark, built.path, "image_grids")
