@@ -38,6 +38,17 @@ def test_compact_images_lose_nothing(spark):
     assert [row.image for row in features.with_feature_arrays(packed).collect()] == given
 
 
+def test_images_of_few_values_take_a_byte_per_pixel_on_any_scale(spark):
+    given = [[-1.0, 0.0, 1.0, -1.0] * 196, np.linspace(1, 0, 784).tolist(), None,
+             normalised([7] * 784).tolist(), [0.5] * 784]
+    frame = spark.createDataFrame(list(enumerate(given)), "id INT, image ARRAY<DOUBLE>").coalesce(1)
+
+    packed = features.compact(frame)
+
+    assert list(map(len, packed.first().image)) == [784, 3 * 8]
+    assert [row.image for row in features.with_feature_arrays(packed).collect()] == given
+
+
 def test_dense_and_sparse_vectors_are_read_alike(spark):
     vectors = [(Vectors.sparse(3, {2: 1.5}),), (Vectors.dense(1, 2, 3),), (Vectors.sparse(3, {}),)]
     frame = spark.createDataFrame(vectors, ["image"]).coalesce(1)
