@@ -186,6 +186,19 @@ def test_a_stump_takes_the_split_of_least_gini_impurity(seed):
     assert impurity(stump.threshold[0]) == pytest.approx(min(map(impurity, range(255))))
 
 
+def test_counting_a_nodes_values_gives_the_same_tree_as_sorting_them(monkeypatch):
+    pixels, labels = digits(300)
+    labels[::9] = labels[::-9][:len(labels[::9])]
+    trees = []
+
+    for cells_per_row in (0, 2000, 10**6):
+        monkeypatch.setattr(splitting, "CELLS_PER_ROW", cells_per_row)
+        tree = one_tree(pixels, labels, np.arange(300) % 4, np.inf)
+        trees.append([column.tolist() for column in vars(tree).values()])
+
+    assert trees[0] == trees[1] == trees[2]
+
+
 def test_a_tree_copes_with_the_largest_bootstrap():
     pixels, labels = digits(50)
     rows = np.arange(50)
