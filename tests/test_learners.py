@@ -24,7 +24,7 @@ from inkmill.models import (
 )
 from inkmill.models.centers import Centers
 from inkmill.models.forest_scoring import TOP
-from inkmill.models.tree_tops import bare_tops
+from inkmill.models.tree_tops import Tops, bare_tops
 from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, grow
 from inkmill.operators import groups, scoring
 from tests import brute_force as plain
@@ -277,6 +277,19 @@ def test_an_image_travels_once_to_a_piece_and_compressed():
     assert sorted(zip(stem, row, weight)) == sorted(zip(*expected))
 
 
+def test_a_pass_over_the_tops_leaves_out_finished_trees():
+    builder = TreeBuilder(np.arange(3), np.arange(2))
+    children = builder.split(np.arange(3), np.zeros(3, int), np.zeros(3, int))
+    builder.hand_over(children, 0)
+    deeper = builder.split(children[-1:], np.zeros(1, int), np.zeros(1, int))
+    builder.hand_over(deeper, 0)
+    waiting = np.array([children[1], deeper[0]])
+
+    tops = Tops(builder.trees(), OpenNodes(waiting, waiting, waiting), seed=0, rate=1.0)
+
+    assert tops.trees_with_stems().tolist() == [0, 2]
+
+
 def test_repeated_images_change_the_top_splits(spark):
     pixels, labels = digits(300)
     forest = RandomForest(n_trees=8, max_depth=1, max_task_rows=64)
