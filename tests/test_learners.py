@@ -25,7 +25,7 @@ from inkmill.models import (
 from inkmill.models.centers import Centers
 from inkmill.models.forest_scoring import TOP
 from inkmill.models.tree_tops import Tops, bare_tops
-from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, grow
+from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, Trees, grow
 from inkmill.operators import groups, scoring
 from tests import brute_force as plain
 from tests.odd_tables import digits, normalised
@@ -290,6 +290,21 @@ def test_a_pass_over_the_tops_leaves_out_finished_trees():
     assert tops.trees_with_stems().tolist() == [0, 2]
 
 
+def test_joined_pieces_vote_as_they_do_one_by_one():
+    pixels, labels = digits(120)
+    rows = np.arange(120)
+    pieces = [one_tree(pixels, labels, rows % 3, depth) for depth in (1, 3, np.inf)]
+    table = pa.concat_tables(pa.table({**piece.to_row(), "stems": [[stem]]})
+                             for piece, stem in zip(pieces, (9, 4, 7)))
+
+    joined = Trees.from_rows(table)
+
+    assert joined.stems.tolist() == [4, 7, 9]
+    for piece, root in zip(pieces, (2, 0, 1)):
+        votes = joined.tally(rows, joined.descend(pixels, rows, np.full(120, root)), 120)
+        assert (votes == piece.tally(rows, piece.descend(pixels, rows, 0 * rows), 120)).all()
+
+
 def test_repeated_images_change_the_top_splits(spark):
     pixels, labels = digits(300)
     forest = RandomForest(n_trees=8, max_depth=1, max_task_rows=64)
