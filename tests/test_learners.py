@@ -16,6 +16,7 @@ from inkmill.models import (
     MllibLearner,
     NearestClassMean,
     RandomForest,
+    forest_scoring,
     kmeans,
     parcels,
     pca,
@@ -305,6 +306,21 @@ def test_joined_pieces_vote_as_they_do_one_by_one():
         assert (votes == piece.tally(rows, piece.descend(pixels, rows, 0 * rows), 120)).all()
 
 
+def test_large_forests_meet_their_rows_in_bundles(spark, out, setting, monkeypatch):
+    samples = frame_of(spark, *digits(150), batch=np.arange(150) // 60)
+    forest = RandomForest(n_trees=16, max_depth=4)
+    model = out.write("model", forest.fit(samples.where("batch < 2"), ["batch"]))
+    expected = rows_of(forest.predict(model, samples, ["batch"]))
+    setting(scoring.BROADCAST_SETTING, "5000")
+    monkeypatch.setattr(forest_scoring, "NODES_PER_BUNDLE", 300)
+    monkeypatch.setattr(forest_scoring, "ROWS_PER_BUNDLE", 40)
+
+    predictions = forest.predict(model, samples, ["batch"])
+
+    assert "FlatMapCoGroupsInArrow" in predictions._jdf.queryExecution().toString()
+    assert_rows(predictions, expected)
+
+
 def test_repeated_images_change_the_top_splits(spark):
     pixels, labels = digits(300)
     forest = RandomForest(n_trees=8, max_depth=1, max_task_rows=64)
