@@ -150,6 +150,23 @@ def test_the_hinge_takes_few_passes_over_the_cluster(spark, monkeypatch):
     assert model.count() == 2
 
 
+def test_large_groups_share_the_cores_instead_of_each_taking_all(spark, monkeypatch):
+    pixels = np.random.default_rng(0).integers(0, 256, (24_000, 4), np.uint8)
+    batch = (np.arange(24_000) >= 18_000).astype(int)
+    solve, n_partitions = svm_passes.solve, []
+
+    def recorded(fits, rows, tolerance):
+        n_partitions.append(rows.rdd.getNumPartitions())
+        solve(fits, rows, tolerance)
+
+    monkeypatch.setattr(svm_passes, "solve", recorded)
+    samples = frame_of(spark, pixels, pixels[:, 0] % 2, batch=batch)
+
+    LinearSvm(max_task_rows=100).fit(samples, ["batch"])
+
+    assert sorted(n_partitions) == [1, 3]
+
+
 def one_tree(pixels, classes, weights, max_depth):
     root = np.arange(1)
     builder = TreeBuilder(root, np.arange(classes.max() + 1))
