@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from inkmill.functions.arrow import Layout, count_copies, map_tables, split_by
+from inkmill.functions.arrow import Layout, convert_column, count_copies, map_tables, split_by
 
 
 def test_groups_keep_their_rows_in_order():
@@ -27,3 +27,11 @@ def test_workers_survive_early_ends_and_failures(spark):
     with pytest.raises(PythonException, match="made up"):
         map_tables(rows, fail, layout).count()
     assert map_tables(rows, lambda table: [table], layout, min_bytes=200_000).count() == 300_000
+
+
+def test_a_conversion_gets_a_bounded_slice_of_a_large_batch(spark):
+    rows = spark.range(5000, numPartitions=1)
+
+    sizes = convert_column(rows, "id", lambda ids: pa.repeat(len(ids), len(ids)), "size BIGINT")
+
+    assert tuple(sizes.selectExpr("count(*)", "max(size)").first()) == (5000, 1024)
