@@ -8,6 +8,7 @@ from inkmill.catalog import jobs
 from inkmill.sources.keyed_table import KeyedTable
 from inkmill.sources.versions import Versions
 from inkmill.sources.workspace import Workspace, empty_frame
+from inkmill.streaming import clustering
 from tests.support import assert_rows, rows_of
 
 SCHEMA = "id BIGINT, n BIGINT"
@@ -79,3 +80,24 @@ def test_kmeans_goes_on_from_the_last_complete_version(spark, built, out, monkey
 
     assert_rows(job(spark, built.path, out.root), expected)
     assert attempts == batch_ids[:3] + batch_ids[2:]
+
+
+def test_a_backlog_of_small_batches_is_folded_in_stretches(spark, built, out, monkeypatch):
+    job = jobs()["stream_kmeans_resume"]
+    expected = rows_of(job(spark, built.path, out.path("one_by_one")))
+    batch_ids = out.partitions("one_by_one/centers", "batch_id")
+    mark, attempts = Workspace.mark_complete, []
+
+    def die_in_the_second_batch(workspace, name):
+        attempts.append(int(name.partition("=")[2]))
+        if len(attempts) == 2:
+            raise OSError("a failure made up for the test")
+        mark(workspace, name)
+
+    monkeypatch.setattr(clustering, "FEW_PERIODS", 1)
+    monkeypatch.setattr(Workspace, "mark_complete", die_in_the_second_batch)
+    with pytest.raises(StreamingQueryException):
+        job(spark, built.path, out.root)
+
+    assert_rows(job(spark, built.path, out.root), expected)
+    assert attempts == batch_ids[:2] + batch_ids[1:]
