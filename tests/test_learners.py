@@ -25,6 +25,7 @@ from inkmill.models import (
 )
 from inkmill.models.centers import Centers
 from inkmill.models.forest_scoring import TOP
+from inkmill.models.newton import ClassFit, Loss
 from inkmill.models.tree_tops import Tops, bare_tops
 from inkmill.models.trees import Examples, OpenNodes, TreeBuilder, Trees, grow
 from inkmill.operators import groups, scoring
@@ -167,6 +168,22 @@ def test_large_groups_share_the_cores_instead_of_each_taking_all(spark, monkeypa
     assert sorted(n_partitions) == [1, 3]
 
 
+def test_a_pass_expands_a_bounded_number_of_images_at_a_time(spark):
+    class Watchful(Loss):
+        def design(self, rows):
+            if "label" in rows.column_names and rows.num_rows > 2048:
+                raise MemoryError(f"{rows.num_rows} images at once")
+            return Loss.design(self, rows)
+
+    pixels = np.random.default_rng(0).integers(0, 256, (5000, 4), np.uint8)
+    rows = frame_of(spark, pixels, pixels[:, 0] % 2, copies=np.ones(5000, int)).coalesce(1)
+    fit = ClassFit(1, Watchful(True, 1.0), np.zeros(5))
+
+    svm_passes.solve([fit], rows, 1e-6)
+
+    assert fit.is_within(1e-6)
+
+
 def one_tree(pixels, classes, weights, max_depth):
     root = np.arange(1)
     builder = TreeBuilder(root, np.arange(classes.max() + 1))
