@@ -4,6 +4,7 @@ All grades share one weight vector. With a row's score s, the probability of a g
 sigmoid(s - threshold_k), and the thresholds ascend (McCullagh, 1980).
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +30,15 @@ class SparseRows:
     lengths: np.ndarray
 
     @classmethod
-    def stack(cls, parts: list["SparseRows"]) -> "SparseRows":
-        """The rows of all parts."""
-        nothing = cls(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, np.int64))
-        return cls(*map(np.concatenate, zip(*[vars(part).values() for part in (nothing, *parts)])))
+    def assemble(cls, parts: Iterable[tuple["SparseRows", np.ndarray]],
+                 lengths: np.ndarray) -> "SparseRows":
+        """Rows of these ``lengths``, filled in from one part at a time, at that part's places."""
+        firsts = offsets_of(lengths)
+        whole = cls(np.empty(firsts[-1], np.int32), np.empty(firsts[-1], np.float32), lengths)
+        for part, places in parts:
+            cells = ranges(firsts[places], part.lengths)
+            whole.columns[cells], whole.values[cells] = part.columns, part.values
+        return whole
 
     def take(self, rows: np.ndarray) -> "SparseRows":
         """These rows, in this order."""
@@ -91,7 +97,7 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         excess = np.maximum(np.abs(pull[columns]) - penalty * step, 0)
         return LEARNING_RATE * np.copysign(excess, pull[columns]) / np.sqrt(squares[columns])
 
-    snapshots = []
+    weight_sum, threshold_sum, n_snapshots = np.zeros(n_columns), np.zeros(n_grades - 1), 0
     for step in range(n_steps):
         chosen = random.integers(len(grades), size=BATCH_ROWS)
         batch = rows.take(chosen)
@@ -108,8 +114,10 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_columns: int, n_grades:
         shift = LEARNING_RATE * by_threshold / np.sqrt(threshold_squares)
         thresholds = _ascending(thresholds - shift)
         if 2 * step >= n_steps - 1 and (n_steps - 1 - step) % STEPS_PER_SNAPSHOT == 0:
-            snapshots.append((weights_of(slice(None), step + 1), thresholds))
-    return tuple(np.mean(values, axis=0) for values in zip(*snapshots))
+            weight_sum += weights_of(slice(None), step + 1)
+            threshold_sum += thresholds
+            n_snapshots += 1
+    return weight_sum / n_snapshots, threshold_sum / n_snapshots
 
 
 def _ascending(thresholds: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ bounded sample of the rated documents, and then grades every whole text where it
 """
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,14 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.arrays import (
     from_binaries,
-    from_lists,
     opens_run,
     owners_of,
     runs,
     stable_order,
     to_binaries,
-    to_lists,
 )
 from inkmill.functions.arrow import ArrowColumn, Layout
+from inkmill.functions.compression import pack_ints, pack_rising, unpack_ints, unpack_rising
 from inkmill.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
 from inkmill.llm.rows import one_per_key, sample_rows, unwrapped, wrapped
 from inkmill.llm.text import Words, annotate, hash_strings, map_texts, whole_text
@@ -45,8 +45,8 @@ CONVINCING_EVIDENCE = 50.0
 # A feature that fewer documents of the sample have gets no weight.
 MIN_DOCUMENTS = 3
 
-# Rows of the sample that are counted and rescaled at once.
-ROWS_AT_ONCE = 1024
+# Text whose features are compressed together, and later unpacked at once.
+SAMPLE_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -75,29 +75,15 @@ class QualityModel:
         candidates = rated.join(sizes.where(F.col("n_bytes") <= max_bytes), "doc_id")
         chosen = sample_rows(candidates, "doc_id", max_rows, seed)
         chosen = chosen.filter(np.cumsum(chosen["n_bytes"].to_numpy()) <= max_bytes)
+        chosen = chosen.sort_by("doc_id")
+        grades = chosen["grade"].to_numpy()
 
-        sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
-        sample = unwrapped(one_per_key(sample, F.col("doc_id")))
-        layout = Layout(sample, ["doc_id", "grade"], "columns ARRAY<INT>, values ARRAY<FLOAT>")
-
-        def describe(batch: pa.Table) -> pa.Table:
-            rows = text_features(batch["text"])
-            return layout.extend(batch, {
-                "columns": to_lists(rows.columns, rows.lengths),
-                "values": to_lists(rows.values, rows.lengths),
-            })
-
-        table = map_texts(sample, describe, layout).toArrow().sort_by("doc_id")
-        parts = [
-            (SparseRows(from_lists(batch["columns"])[0], *from_lists(batch["values"])),
-             batch["grade"].to_numpy())
-            for batch in table.to_batches(ROWS_AT_ONCE)
-        ]
-        scales = _column_scales(parts, n_grades)
-        rows = SparseRows.stack([part.rescaled(scales) for part, _ in parts])
+        sample = _packed_features(texts, chosen["doc_id"])
+        scales = _column_scales(((part, grades[at]) for part, at in _unpacked(sample)), n_grades)
         used, weights = np.flatnonzero(scales), np.zeros(N_COLUMNS, np.float32)
         weights[used], thresholds = fit_ordinal(
-            rows, table["grade"].to_numpy(), len(used), n_grades, sparsity, n_steps, seed
+            _rescaled(sample, scales, len(grades)), grades, len(used), n_grades, sparsity, n_steps,
+            seed,
         )
         return cls(weights * scales, thresholds)
 
@@ -177,7 +163,44 @@ def text_features(texts: ArrowColumn) -> SparseRows:
     return SparseRows(columns[order], values[order], np.bincount(rows, minlength=len(texts)))
 
 
-def _column_scales(parts: list[tuple[SparseRows, np.ndarray]], n_grades: int) -> np.ndarray:
+def _packed_features(texts: DataFrame, doc_ids: ArrowColumn) -> pa.Table:
+    """The features of the documents ``doc_ids`` in compressed slices, with their places there."""
+    chosen = pa.table({"doc_id": doc_ids, "place": np.arange(len(doc_ids))})
+    sample = texts.join(F.broadcast(texts.sparkSession.createDataFrame(chosen)), "doc_id")
+    sample = unwrapped(one_per_key(sample, F.col("doc_id")))
+    layout = Layout(sample, [], "places BINARY, lengths BINARY, columns BINARY, values BINARY")
+
+    def describe(batch: pa.Table) -> pa.Table:
+        rows = text_features(batch["text"])
+        return layout.table({
+            "places": [pack_ints(batch["place"].to_numpy())],
+            "lengths": [pack_ints(rows.lengths)],
+            "columns": [pack_rising(rows.columns)],
+            "values": [pack_ints(rows.values.view(np.int32))],
+        })
+
+    return map_texts(sample, describe, layout, SAMPLE_SLICE_BYTES).toArrow()
+
+
+def _unpacked(sample: pa.Table) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """The rows and places of one slice of ``_packed_features`` after the other."""
+    for places, lengths, columns, values in zip(*sample.columns):
+        values = unpack_ints(values).view(np.float32)
+        yield SparseRows(unpack_rising(columns), values, unpack_ints(lengths)), unpack_ints(places)
+
+
+def _rescaled(sample: pa.Table, scales: np.ndarray, n_rows: int) -> SparseRows:
+    """The whole sample as one matrix. It is measured first, so that it is only ever held once."""
+    lengths = np.zeros(n_rows, np.int64)
+    for part, places in _unpacked(sample):
+        lengths[places] = np.bincount(
+            owners_of(part.lengths)[scales[part.columns] > 0], minlength=len(places)
+        )
+    parts = ((part.rescaled(scales), places) for part, places in _unpacked(sample))
+    return SparseRows.assemble(parts, lengths)
+
+
+def _column_scales(parts: Iterable[tuple[SparseRows, np.ndarray]], n_grades: int) -> np.ndarray:
     """How readily each column gets a weight: a word, by how unevenly the grades use it.
 
     Without this, the few words that tell the grades apart drown in a long text's other words.
@@ -187,13 +210,17 @@ def _column_scales(parts: list[tuple[SparseRows, np.ndarray]], n_grades: int) ->
     for rows, grades in parts:
         cells = grades.repeat(rows.lengths) * N_COLUMNS + rows.columns
         np.add.at(counts.reshape(-1), cells, np.float32(1))
-    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
+    per_grade, total = counts.sum(axis=1, keepdims=True), max(counts.sum(), 1)
+    common = np.flatnonzero(counts.sum(axis=0) >= MIN_DOCUMENTS)
+    counts = counts.take(common, axis=1)
+    expected = counts.sum(axis=0) * per_grade / total
     surplus = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
     evidence = np.maximum(2 * (counts * np.log(surplus)).sum(axis=0), 0)
-    scales = np.ptp(np.log((counts + 1) / (expected + 1)), axis=0)
-    scales *= evidence / (evidence + CONVINCING_EVIDENCE)
-    scales[WORD_COLUMNS:] = DENSE_SCALE
-    return scales * (counts.sum(axis=0) >= MIN_DOCUMENTS)
+    unevenness = np.ptp(np.log((counts + 1) / (expected + 1)), axis=0)
+    unevenness *= evidence / (evidence + CONVINCING_EVIDENCE)
+    scales = np.zeros(N_COLUMNS, np.float32)
+    scales[common] = np.where(common < WORD_COLUMNS, unevenness, DENSE_SCALE)
+    return scales
 
 
 def _shapes(tokens: pa.Array) -> pa.Array:

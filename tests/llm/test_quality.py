@@ -1,5 +1,7 @@
 """The ordinal regression against its likelihood, and the grades against held-out ratings."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -87,6 +89,21 @@ def test_a_single_insult_is_caught_although_most_toxic_texts_have_many(frame):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(8, 16)]
 
 
+def test_fitting_holds_the_sample_only_once(spark):
+    words = "transform(sequence(1, 500), n -> concat('w', pmod(hash(id, n), 100000)))"
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    ratings = docs.selectExpr("doc_id", "doc_id % 3 AS grade")
+
+    tracemalloc.start()
+    try:
+        model = QualityModel.fit(docs, ratings, n_grades=3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert len(model.thresholds) == 2 and peak < 50 << 20
+
+
 def test_a_sample_of_one_document_gives_no_weights(spark, frame):
     ratings = spark.createDataFrame([(n, n % 2) for n in range(20)], "doc_id BIGINT, grade INT")
 
