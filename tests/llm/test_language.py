@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from inkmill.llm import jobs
+from inkmill.llm import jobs, language
 from inkmill.llm.language import UNSEEN_COUNT, LanguageModel
 from tests.llm.support import SYLLABLES, documents, odd_documents, prose, read_rows
+from tests.traffic import shuffled_bytes
 
 
 def test_held_out_documents_get_their_language(spark, corpus):
@@ -78,6 +79,25 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(frame, max_entries):
     assert [row.score for row in rows] == pytest.approx(expected["score"], abs=1e-12)
 
 
+def test_rare_words_meet_their_shards_in_a_few_bytes_each(spark, frame, monkeypatch):
+    # The words are random letters, made up for the test.
+    letters = np.random.default_rng(0).choice(list("abcdefgh"), (200, 300, 9))
+    texts = [" ".join(map("".join, words)) for words in letters]
+    rows = documents(texts[:100], lang="one") + documents(texts[100:], 100, lang="two")
+    docs, found = frame(rows), []
+    model = LanguageModel.fit(docs.where("doc_id % 3 > 0"), max_entries=30_000)
+    monkeypatch.setattr(language, "GAINS_PER_SHARD", 30_000)
+
+    n_bytes = shuffled_bytes(spark, lambda: found.extend(
+        model.predict(docs).select("doc_id", "lang_pred", "score").collect()
+    ))
+
+    expected = LanguageModel.fit(docs.where("doc_id % 3 > 0")).identify(pa.array(texts))
+    assert model.stored is not None and n_bytes < 35 * 200 * 300
+    assert [row.lang_pred for row in sorted(found)] == expected["lang_pred"].to_pylist()
+    assert [row.score for row in sorted(found)] == pytest.approx(expected["score"], abs=1e-12)
+
+
 def test_ties_go_to_the_first_language_and_no_training_gives_und(frame):
     texts = pa.array(["same"])
     tied = LanguageModel.fit(
